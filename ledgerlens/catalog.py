@@ -18,6 +18,7 @@ from ledgerlens.plans import (
     kpis,
     ledger,
     networks,
+    patterns,
     rules,
     sweep,
     timed_rules,
@@ -31,7 +32,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(full_run, files, feed, storage, checks),
-    *(views, kpis, rules, timed_rules, sweep),
+    *(views, kpis, rules, timed_rules, sweep, patterns),
     *(alerts, backtests, access, ledger, networks, estimates),
     *(live_feed, live_alerts, live_windows),
     *(classifiers, peers),

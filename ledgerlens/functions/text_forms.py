@@ -35,12 +35,15 @@ def is_json(text: Column) -> Column:
 
     Spark's JSON reader allows loose quoting and ignores whatever follows the first value. The
     pattern rules out the former. Against the latter the text is read inside an array and inside an
-    object: no trailing text can close both.
+    object: no trailing text can close both. Most payloads lack the characters that make the pattern
+    and the second reading necessary.
     """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
     return (
-        _matches(text, _STRICT_QUOTING)
-        & F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
-        & F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+        in_array.eqNullSafe(1)
+        & (~text.contains("]") | in_object.isNotNull())
+        & (_matches(text, r"[^'\x00-\x1f]*+") | _matches(text, _STRICT_QUOTING))
     )
 
 

@@ -18,13 +18,13 @@ from ledgerlens.schema import (
     MASTER_TABLES,
     MESSAGE_FIELDS,
     STORED_TABLES,
-    TABLES,
+    TRANSFERS,
     TXN_FEED,
     TXNS,
     Field,
 )
 from ledgerlens.sources.csv_lines import read_lines
-from ledgerlens.sources.tables import Source, read_table
+from ledgerlens.sources.tables import Source, read_table, snapshot
 
 _CHECKED_FIELDS = {spec.name: spec.fields for spec in STORED_TABLES} | {
     TXN_FEED.name: MESSAGE_FIELDS
@@ -137,14 +137,18 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     Ids are counted before they are looked up, so the busiest parent is looked up once.
     """
-    children = _counted(_declared_cells(spark, source, lambda field: field.parent, _is_present))
-    parent_tables = sorted({key.parent for spec in STORED_TABLES for key in spec.foreign_keys})
-    # A foreign key has the name of the key that it points at.
-    parents = stack(
-        _cells(read_table(spark, source, name), name, TABLES[name].fields[:1])
-        for name in parent_tables
-    )
-    return _as_text(children.join(parents, ["column_name", "bad_value"], "left_anti"))
+    tables = snapshot(spark, source, (name for name in _CHECKED_FIELDS if name != TRANSFERS.name))
+
+    def orphans(table: str, key: Field) -> DataFrame:
+        used = tables[table].where(F.col(key.name).isNotNull()).groupBy(key.name).count()
+        return used.join(tables[key.parent], key.name, "left_anti").select(
+            F.lit(table).alias("table_name"),
+            F.lit(key.name).alias("column_name"),
+            F.col(key.name).cast("string").alias("bad_value"),
+            F.col("count").alias("row_count"),
+        )
+
+    return stack(orphans(name, key) for name in tables for key in _CHECKED_FIELDS[name] if key.parent)
 
 
 def check_text_types(spark: SparkSession, source: Source) -> DataFrame:

@@ -24,7 +24,7 @@ def passing(parsed: DataFrame) -> DataFrame:
 
 def refused(parsed: DataFrame) -> DataFrame:
     """The refused rows as they came, with their verdict."""
-    return parsed.where(F.col("verdict").isNotNull()).drop("row")
+    return parsed.where(F.col("verdict").isNotNull()).drop("row", "assigned")
 
 
 def refuse_orphans(
@@ -84,12 +84,17 @@ def highest_id(holders: Iterable[DataFrame], key: str) -> int:
     return ids.agg(F.greatest(F.max(key), F.lit(0))).first()[0]
 
 
-def assign_keys(parsed: DataFrame, key: str, position: Sequence[str], after: int) -> DataFrame:
-    """Number the passing rows that lack a key from `after` + 1, by position. Adds `assigned`."""
-    marked = parsed.withColumn("assigned", F.col("verdict").isNull() & F.col("row")[key].isNull())
-    numbered = (
-        number_rows(marked.where("assigned"), position, "new_key", after)
-        .withColumn("row", F.col("row").withField(key, F.col("new_key")))
+def reserve_keys(parsed: DataFrame, key: str, position: Sequence[str], after: int) -> DataFrame:
+    """A `new_key` for the position of each passing row without one, counting on from `after`."""
+    keyless = passing(parsed).where(F.col("row")[key].isNull()).select(*position)
+    return number_rows(keyless, position, "new_key", after)
+
+
+def fill_keys(parsed: DataFrame, key: str, position: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Put reserved `keys` into their rows, and mark those as `assigned`."""
+    return (
+        parsed.join(keys, list(position), "left")
+        .withColumn("row", F.col("row").withField(key, F.coalesce(F.col("row")[key], "new_key")))
+        .withColumn("assigned", F.col("new_key").isNotNull())
         .drop("new_key")
     )
-    return marked.where("not assigned").unionByName(numbered)

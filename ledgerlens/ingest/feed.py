@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.ingest.constraints import passing, refuse_duplicates, refuse_orphans, refused
-from ledgerlens.ingest.journal import load_once, quarantine
+from ledgerlens.ingest.journal import Journal, quarantine
 from ledgerlens.ingest.parsing import parse_messages
 from ledgerlens.schema import TXNS
 from ledgerlens.session import materialize, new_folder
@@ -30,13 +30,14 @@ def load_txn_feed(spark: SparkSession, source: Source, output: str | None = None
     """
     output = output or new_folder(spark, "txn-feed")
     table = StoredTable(spark, output, TXNS).start_from(source)
-
-    def judge(messages: DataFrame) -> DataFrame:
-        return refuse_duplicates(_validate(messages, source), TXNS, ["feed_id"], table.read())
-
-    feed = read_table(spark, source, "txn_feed")
+    journal = Journal(table, output, "txn_feed", "feed_id")
+    messages = journal.unseen(read_table(spark, source, "txn_feed"))
+    if messages is not None:
+        valid = _validate(messages, source)
+        journal.record(refuse_duplicates(valid, TXNS, ["feed_id"], table.read()))
+        journal.carry_out()
     loaded = F.when(F.col("verdict") == "loaded", F.col("row"))
-    return load_once(feed, "feed_id", judge, table, output, "txn_feed").select(
+    return journal.verdicts().select(
         "feed_id",
         "transaction_id",
         "verdict",

@@ -5,17 +5,33 @@ Each job takes its files from `csv_folder` if that is given, else from the table
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.ingest import constraints
-from ledgerlens.ingest.constraints import passing, refused
-from ledgerlens.ingest.journal import load_once, quarantine
+from ledgerlens.ingest.constraints import (
+    fill_keys,
+    highest_id,
+    passing,
+    refuse_duplicates,
+    refuse_orphans,
+    refused,
+    reserve_keys,
+)
+from ledgerlens.ingest.journal import Journal, quarantine
 from ledgerlens.ingest.parsing import parse_lines
 from ledgerlens.operators.frames import stack
-from ledgerlens.schema import ACCOUNTS, CARDS, CUSTOMERS, MASTER_TABLES, STORED_TABLES, TableSpec
+from ledgerlens.schema import (
+    ACCOUNTS,
+    CARDS,
+    CUSTOMERS,
+    MASTER_TABLES,
+    STORED_TABLES,
+    TABLES,
+    TableSpec,
+)
 from ledgerlens.session import concurrently, materialize, new_folder
 from ledgerlens.sources.csv_lines import POSITION, read_lines
 from ledgerlens.sources.tables import Source, StoredTable, has_table, read_table, snapshot
@@ -33,6 +49,35 @@ def _parents_first() -> list[list[TableSpec]]:
     return waves
 
 
+class _TableLoad:
+    """One table's part in `load_master_files`. Creating it does all that needs no other table's."""
+
+    def __init__(self, spec: TableSpec, lines: DataFrame, given: Mapping[str, DataFrame], output: str):
+        table = StoredTable(lines.sparkSession, output, spec).start_from(given)
+        self.spec, self.journal = spec, Journal(table, output, spec.name, "file_id")
+        self.parsed = self.new_keys = None
+        new_lines = self.journal.unseen(lines.where(F.col("target_table") == spec.name))
+        self.stored = table.read()
+        if new_lines is not None:
+            self.parsed = materialize(parse_lines(new_lines, spec))
+        if new_lines is not None and spec.auto_key:
+            children = [rows for name, rows in given.items() if TABLES[name].refers_to(spec)]
+            last_id = highest_id([self.stored, self.parsed.select("row.*"), *children], spec.key)
+            self.new_keys = reserve_keys(self.parsed, spec.key, POSITION, last_id)
+
+    def decide(self, parents: Mapping[str, DataFrame]) -> DataFrame:
+        """Record the new lines' verdicts. Returns the keys that loaded lines spell out."""
+        if self.parsed is not None:
+            judged = refuse_orphans(self.parsed, self.spec, POSITION, parents)
+            judged = refuse_duplicates(judged, self.spec, POSITION, self.stored)
+            if self.spec.auto_key:
+                judged = fill_keys(judged, self.spec.key, POSITION, self.new_keys)
+            self.journal.record(judged)
+        loaded = self.journal.verdicts().where(F.col("verdict") == "loaded")
+        spelled_out = loaded.where("not assigned") if self.spec.auto_key else loaded
+        return spelled_out.select(f"row.{self.spec.key}")
+
+
 def load_master_files(
     spark: SparkSession, source: Source, output: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
@@ -45,36 +90,18 @@ def load_master_files(
     `output` has seen are not loaded again.
     """
     output = output or new_folder(spark, "master-files")
-    present = [spec for spec in STORED_TABLES if has_table(spark, source, spec.name)]
-    given = snapshot(spark, source, (spec.name for spec in present))
+    names = [spec.name for spec in STORED_TABLES if has_table(spark, source, spec.name)]
+    given = snapshot(spark, source, names)
     lines = read_lines(spark, source, csv_folder)
-    parents = dict(given)
-
-    def load(spec: TableSpec) -> DataFrame:
-        table = StoredTable(spark, output, spec).start_from(given)
+    loads = concurrently(spark, lambda spec: _TableLoad(spec, lines, given, output), MASTER_TABLES)
 
-        def judge(new_lines: DataFrame) -> DataFrame:
-            stored = table.read()
-            parsed = materialize(parse_lines(new_lines, spec))
-            judged = constraints.refuse_orphans(parsed, spec, POSITION, parents)
-            judged = constraints.refuse_duplicates(judged, spec, POSITION, stored)
-            if not spec.auto_key:
-                return judged.withColumn("assigned", F.lit(False))
-            children = [given[child.name] for child in present if child.refers_to(spec)]
-            last_id = constraints.highest_id([stored, parsed.select("row.*"), *children], spec.key)
-            return constraints.assign_keys(materialize(judged), spec.key, POSITION, last_id)
-
-        own_lines = lines.where(F.col("target_table") == spec.name)
-        return load_once(own_lines, "file_id", judge, table, output, spec.name)
-
-    verdicts = []
+    parents = dict(given)
     for wave in _parents_first():
-        for spec, journal in zip(wave, concurrently(spark, load, wave)):
-            spelled_out = journal.where((F.col("verdict") == "loaded") & ~F.col("assigned"))
-            new_keys = spelled_out.select(f"row.{spec.key}")
-            parents[spec.name] = given[spec.name].select(spec.key).union(new_keys)
-            verdicts.append(journal.select(*POSITION, "target_table", "verdict"))
-    return stack(verdicts)
+        ready = [load for load in loads if load.spec in wave]
+        for spec, keys in zip(wave, concurrently(spark, lambda load: load.decide(parents), ready)):
+            parents[spec.name] = given[spec.name].select(spec.key).union(keys)
+    concurrently(spark, lambda load: load.journal.carry_out(), loads)
+    return stack(load.journal.verdicts().select(*POSITION, "target_table", "verdict") for load in loads)
 
 
 def load_account_files(
@@ -100,8 +127,8 @@ def assign_card_keys(
     """
     parsed = passing(materialize(parse_lines(read_lines(spark, source, csv_folder), CARDS)))
     holders = [read_table(spark, source, "cards"), parsed.select("row.*")]
-    last_id = constraints.highest_id(holders, "card_id")
-    return constraints.assign_keys(parsed, "card_id", POSITION, last_id).select(
+    keys = reserve_keys(parsed, "card_id", POSITION, highest_id(holders, "card_id"))
+    return fill_keys(parsed, "card_id", POSITION, keys).select(
         *POSITION, "row.card_id", "row.account_id", "row.card_number_hash", "assigned"
     )
 

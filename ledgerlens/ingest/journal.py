@@ -6,8 +6,6 @@ After a stop it finishes what the journal holds and judges only deliveries that
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,38 +18,38 @@ def quarantine(spark: SparkSession, output: str, name: str) -> OutputTable:
     return OutputTable(spark, f"{output}/quarantine/{name}")
 
 
-def load_once(
-    incoming: DataFrame,
-    delivery_id: str,
-    judge: Callable[[DataFrame], DataFrame],
-    table: OutputTable,
-    output: str,
-    name: str,
-) -> DataFrame:
-    """Append the rows that `judge` passes to `table`, and quarantine the others under `name`.
+class Journal:
+    """The decisions of the load called `name` into `table`: parsed rows with their final verdict.
 
-    `judge` adds `row` and `verdict` to incoming rows. Returns the whole journal, in which the
-    appended rows have the verdict 'loaded'.
+    `delivery_id` is the column that identifies a file or message.
     """
-    spark = incoming.sparkSession
-    journal = OutputTable(spark, f"{output}/journal/{name}")
-    rejects = quarantine(spark, output, name)
-
-    def carry_out() -> None:
-        for folder in journal.live_folders():
-            label = f"{name}.{folder.rpartition('/')[2]}"
-            if not rejects.has(label):
-                decisions = journal.read([folder])
-                table.append(passing(decisions).select("row.*"), label)
-                rejects.append(refused(decisions).select(*incoming.columns, "verdict"), label)
-
-    if journal.exists():
-        carry_out()
-        seen = journal.read().select(delivery_id).distinct()
-        new = incoming.join(seen, delivery_id, "left_anti")
-        if not new.isEmpty():
-            journal.append(judge(new))
-    else:
-        journal.append(judge(incoming))
-    carry_out()
-    return journal.read().withColumn("verdict", F.coalesce("verdict", F.lit("loaded")))
+
+    def __init__(self, table: OutputTable, output: str, name: str, delivery_id: str):
+        self.table, self.name, self.delivery_id = table, name, delivery_id
+        self.entries = OutputTable(table.spark, f"{output}/journal/{name}")
+        self.rejects = quarantine(table.spark, output, name)
+
+    def unseen(self, incoming: DataFrame) -> DataFrame | None:
+        """Finish any earlier run, and return the rows of the deliveries it did not see, if any."""
+        if not self.entries.exists():
+            return incoming
+        self.carry_out()
+        seen = self.entries.read().select(self.delivery_id).distinct()
+        new = incoming.join(seen, self.delivery_id, "left_anti")
+        return None if new.isEmpty() else new
+
+    def record(self, decisions: DataFrame) -> None:
+        self.entries.append(decisions)
+
+    def carry_out(self) -> None:
+        """Append the accepted rows to the table and quarantine the others, where not yet done."""
+        for folder in self.entries.live_folders():
+            label = f"{self.name}.{folder.rpartition('/')[2]}"
+            if not self.rejects.has(label):
+                decisions = self.entries.read([folder])
+                self.table.append(passing(decisions).select("row.*"), label)
+                self.rejects.append(refused(decisions), label)
+
+    def verdicts(self) -> DataFrame:
+        """All decisions so far. Accepted rows have the verdict 'loaded'."""
+        return self.entries.read().withColumn("verdict", F.coalesce("verdict", F.lit("loaded")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.models.features import model_inputs, text_code, transaction_features
 from ledgerlens.operators.joins import lookup
 from ledgerlens.schema import TIME
-from ledgerlens.session import cached, materialize, new_folder, parallelism
+from ledgerlens.session import cached, materialize, new_folder, tasks_for
 from ledgerlens.sources import folders
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import Source, read_table
@@ -51,13 +51,14 @@ def _train_and_score(
     and every score is one half.
     """
     spark, (row_id, score, label) = training.sparkSession, columns
-    if not all(_classes(training, label)):
+    classes = _classes(training, label)
+    if not all(classes):
         return others.select(row_id, F.lit(0.5).alias(score), label)
 
     vector = _vector(inputs)
     # The forest draws its samples by row position, so a fixed order makes it repeatable.
     examples = (
-        training.repartition(parallelism(spark), row_id)
+        training.repartition(tasks_for(spark, sum(classes)), row_id)
         .sortWithinPartitions(row_id)
         .select(vector, F.col(label).cast("double").alias("label"))
     )

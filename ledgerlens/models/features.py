@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import seconds_between
 from ledgerlens.functions.signals import has_status, in_risky_city
-from ledgerlens.operators.ordered import trailing
+from ledgerlens.operators.ordered import count_before, sum_before, trailing
 from ledgerlens.schema import CHANNELS, TRANSACTION_TYPES, TXN_ORDER
 from ledgerlens.thresholds import DEFAULTS
 
@@ -33,7 +33,7 @@ def _own_features() -> dict[str, Column]:
         "type": enum_code("transaction_type", TRANSACTION_TYPES),
         "channel": enum_code("channel", CHANNELS),
         "log_amount": F.log1p(F.abs("amount")),
-        "is_whole_hundreds": F.col("amount") % 100 == 0,
+        "is_whole_hundreds": F.col("amount").cast("double") % 100 == 0,
         "hour": F.hour("txn_timestamp"),
         "is_failed": has_status("failed"),
         "has_card": F.col("card_id").isNotNull(),
@@ -46,7 +46,13 @@ def _own_features() -> dict[str, Column]:
 
 
 def _history_features(window: WindowSpec) -> dict[str, Column]:
-    recent = window.rowsBetween(-HISTORY, -1)
+    history_rows = count_before(window, HISTORY)
+    # Summed as whole numbers, which gives the same mean wherever an account's history is cut.
+    log_thousandths = (F.col("log_amount") * 1000).cast("bigint")
+    usual_log_amount = F.try_divide(sum_before(log_thousandths, window, HISTORY), 1000 * history_rows)
+    history_start = F.coalesce(
+        F.lag("txn_timestamp", HISTORY).over(window), F.first("txn_timestamp").over(window)
+    )
 
     def log_seconds_since(then: Column) -> Column:
         return F.log1p(seconds_between(then, F.col("txn_timestamp")))
@@ -55,13 +61,13 @@ def _history_features(window: WindowSpec) -> dict[str, Column]:
         return F.col(column) == F.lag(column).over(window)
 
     return {
-        "history_rows": F.count("*").over(recent),
-        "amount_jump": F.col("log_amount") - F.avg("log_amount").over(recent),
+        "history_rows": history_rows,
+        "amount_jump": F.col("log_amount") - usual_log_amount,
         "amount_step": F.abs(F.col("log_amount") - F.lag("log_amount").over(window)),
         "since_previous": log_seconds_since(F.lag("txn_timestamp").over(window)),
         "since_third_last": log_seconds_since(F.lag("txn_timestamp", 3).over(window)),
-        "since_history_start": log_seconds_since(F.min("txn_timestamp").over(recent)),
-        "recent_failures": F.count_if("is_failed").over(recent),
+        "since_history_start": log_seconds_since(history_start),
+        "recent_failures": sum_before(F.coalesce(F.col("is_failed").cast("int"), F.lit(0)), window, HISTORY),
         "same_type": repeats("type"),
         "same_channel": repeats("channel"),
         "same_city": repeats("city"),

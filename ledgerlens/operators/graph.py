@@ -6,18 +6,24 @@ folder, which keeps plans short and lets a job go on after it loses executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, repeat
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import SALT, Salting, lookup, plan_saltings
-from ledgerlens.session import materialize, parallelism
+from ledgerlens.session import cached, materialize, parallelism, tasks_for
 
+DESCENTS_PER_PASS = 3
+PASSES_BEFORE_LEAPS = 12
+MAX_DOUBLINGS = 16
 RANK_STEPS_PER_JOB = 7
 
 
 def _hubs(edges: DataFrame) -> Salting:
     senders, receivers = plan_saltings(edges, ["src", "dst"]).values()
-    return Salting(sorted({*senders.heavy, *receivers.heavy}), senders.salts)
+    return senders | receivers
 
 
 def _at_both_ends(
@@ -42,55 +48,107 @@ def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()
 
 
+def _nearby_minima(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
+    """Give each `node` the `name` of a node near it that is low in a random order.
+
+    A node steps to its lowest neighbour, even uphill, and then descends for a few steps. The first
+    step sends all spokes of a hub the same way.
+    """
+
+    def height(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    names = (
+        _from_each_end(links)
+        .where(F.col("node").isNotNull())
+        .groupBy("node")
+        .agg(F.min_by("neighbour", height("neighbour")).alias("name"))
+    )
+    downhill = names.where(height("name") < height("node")).toDF("name", "next_name")
+    for _ in range(DESCENTS_PER_PASS):
+        names = _follow(names, downhill, hubs)
+    return names
+
+
+def _follow(names: DataFrame, steps: DataFrame, hubs: Salting) -> DataFrame:
+    """Replace each `name` by its `next_name`, where `steps` has one."""
+    moved = lookup(names, steps, "name", ["node"], salting=hubs)
+    return moved.select("node", F.coalesce("next_name", "name").alias("name"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` that has a neighbour, named by an arbitrary member.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node takes the name that
-    hashes lowest among its own and its neighbours', and nodes of one name merge. That shrinks any
-    graph by a constant factor, so even a long chain needs only logarithmically many passes.
+    Randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020): nodes that arrive at the
+    same name merge, and the smaller graph is treated alike. That shrinks any graph by a constant
+    factor, so even a long chain needs only logarithmically many passes.
     """
     links = materialize(_undirected(edges, "src", "dst"))
     passes: list[tuple[DataFrame, Salting]] = []
     while not passes or not links.isEmpty():
         hubs = _hubs(links)
-        lowest = F.min_by("name", F.xxhash64(F.lit(len(passes)), "name"))
-        names = materialize(
-            _from_each_end(links)
-            .select("node", F.explode(F.array("node", "neighbour")).alias("name"))
-            .groupBy("node")
-            .agg(lowest.alias("name"))
-        )
+        names = materialize(_nearby_minima(links, hubs, seed=len(passes)))
         passes.append((names, hubs))
         renamed = _at_both_ends(links, names, "name", hubs)
         links = materialize(_undirected(renamed, "src_name", "dst_name"))
 
     final, _ = passes.pop()
     for names, hubs in reversed(passes):
-        later = final.toDF("name", "later_name")
-        final = lookup(names, later, "name", ["node"], salting=hubs).select(
-            "node", F.coalesce("later_name", "name").alias("name")
-        )
+        final = _follow(names, final.toDF("name", "next_name"), hubs)
     return final.toDF("node", "component")
 
 
+def _leaps(legs: DataFrame, hubs: Salting) -> Iterator[DataFrame]:
+    """Journeys of 2, 4, 8... legs that leave each node by its last leg; then from 2 again.
+
+    There is at most one per node, so doubling them never multiplies rows.
+    """
+    last = F.max(F.struct("leaves", "dst", "arrives"))
+    last_legs = materialize(legs.groupBy("src").agg(last.alias("leg")).select("src", "leg.*"))
+    while True:
+        journeys = last_legs
+        for _ in range(MAX_DOUBLINGS):
+            first_half = journeys.toDF("src", "leaves", "via", "arrives_via")
+            second_half = journeys.toDF("via", "leaves_via", "dst", "arrives")
+            journeys = materialize(
+                lookup(first_half, second_half, "via", ["src"], "inner", hubs)
+                .where(F.col("leaves_via") >= F.col("arrives_via"))
+                .select(journeys.columns)
+            )
+            yield journeys
+            if journeys.isEmpty():
+                break
+
+
 def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The earliest time `at` which each `node` can be reached from `starts` (`node`, `at`).
 
     An edge can be taken only at its own time `at`. Each pass follows the edges of just those nodes
-    whose time improved in the pass before, until none does.
+    whose time improved in the pass before, until none does. A search that drags on is following a
+    long chain, so its later passes also take ever longer leaps along the chains.
     """
-    edges = materialize(edges.where(F.col("src") != F.col("dst")))
-    hubs = _hubs(edges)
+    legs = materialize(edges.select("src", F.col("at").alias("leaves"), "dst"))
+    legs = legs.withColumn("arrives", F.col("leaves"))
+    hubs = _hubs(legs)
+
+    def onward(nodes: DataFrame, journeys: DataFrame) -> DataFrame:
+        since = nodes.select(F.col("node").alias("src"), "at")
+        return (
+            lookup(journeys, since, "src", ["dst", "leaves"], "inner", hubs)
+            .where(F.col("leaves") >= F.col("at"))
+            .select(F.col("dst").alias("node"), F.col("arrives").alias("at"))
+        )
+
     reached = materialize(
         starts.groupBy("node").agg(F.min("at").alias("at"), F.lit(True).alias("improved"))
     )
-    while not (frontier := reached.where("improved")).isEmpty():
-        frontier = frontier.select(F.col("node").alias("src"), F.col("at").alias("since"))
-        offers = (
-            lookup(edges, frontier, "src", ["dst", "at"], "inner", hubs)
-            .where(F.col("at") >= F.col("since"))
-            .select(F.col("dst").alias("node"), "at")
-        )
+    for leaps in chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs, hubs)):
+        frontier = reached.where("improved")
+        if frontier.isEmpty():
+            break
+        offers = onward(frontier, legs)
+        if leaps is not None:
+            offers = offers.union(onward(reached, leaps))
         reached = materialize(
             reached.select("node", "at", F.col("at").alias("before"))
             .unionByName(offers, allowMissingColumns=True)
@@ -101,23 +159,23 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return reached.drop("improved")
 
 
-def personalized_rank(
-    edges: DataFrame, seeds: DataFrame, iterations: int, damping: float
-) -> DataFrame:
-    """The PageRank of every `node`, restarting at `seeds`, or at all nodes if none is in the graph.
+def _pool() -> list[Column]:
+    """The extra node of `personalized_rank`, told from a real node 0 by its flag."""
+    return [F.lit(0).cast("bigint").alias("src"), F.lit(True).alias("is_pool")]
 
-    Edges have a positive `weight`. Rank that is damped away, or held by a node without out-edges,
-    restarts. That mass is kept in one extra node, the pool, with an edge to every seed. So an
-    iteration is one join and one sum, and no total has to be computed between two of them.
+
+def _rank_links(edges: DataFrame, seeds: DataFrame, damping: float) -> tuple[DataFrame, Salting]:
+    """Salted edges with the `share` of its rank that `src` sends, and the `leak` of `dst`.
+
+    A node's leak is the part of its rank that goes back to the pool.
     """
-    spark = edges.sparkSession
     pairs = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     sent = F.sum(F.when(F.col("node") == F.col("src"), F.col("weight"))).cast("double")
     nodes = materialize(
         _from_each_end(pairs)
         .groupBy("node")
         .agg(sent.alias("sent"))
-        .join(seeds.select("node", F.lit(1.0).alias("seed")).distinct(), "node", "left")
+        .join(seeds.select("node").distinct().withColumn("seed", F.lit(1.0)), "node", "left")
     )
     node_count, seed_count = nodes.agg(F.count("*"), F.count("seed")).first()
     if seed_count:
@@ -126,33 +184,38 @@ def personalized_rank(
         restart_share = F.lit(1 / max(node_count, 1))
 
     def leak(sent_by_receiver: str) -> Column:
-        """The part of a node's rank that goes back to the pool."""
         return F.when(F.col(sent_by_receiver).isNull(), 1.0).otherwise(1 - damping).alias("leak")
 
-    # The pool is told from a real node 0 by its flag.
-    pool = [F.lit(0).cast("bigint").alias("src"), F.lit(True).alias("is_pool")]
     hubs = _hubs(pairs)
-    hubs = Salting([*hubs.heavy, 0], hubs.salts)
     share = damping * F.col("weight").cast("double") / F.col("src_sent")
     links = (
         _at_both_ends(pairs, nodes, "sent", hubs)
         .select("src", F.lit(False).alias("is_pool"), "dst", share.alias("share"), leak("dst_sent"))
-        .union(nodes.select(*pool, "node", restart_share, leak("sent")))
+        .union(nodes.select(*_pool(), "node", restart_share, leak("sent")))
     )
-    on = ["src", "is_pool", SALT]
+    hubs |= Salting(frozenset([0]), parallelism(edges.sparkSession))
+    return materialize(hubs.spread(links, "src", ["dst"])), hubs
+
+
+def personalized_rank(
+    edges: DataFrame, seeds: DataFrame, iterations: int, damping: float
+) -> DataFrame:
+    """The PageRank of every `node`, restarting at `seeds`, or at all nodes if none is in the graph.
+
+    Edges have a positive `weight`. Rank that is damped away, or held by a node without out-edges,
+    restarts. That mass is kept in one extra node, the pool, with an edge to every seed. So an
+    iteration is one join and one sum, and no total has to be computed between two of them.
+    """
+    spark, on = edges.sparkSession, ["src", "is_pool", SALT]
+    links, hubs = _rank_links(edges, seeds, damping)
     # Kept in join order, so that each iteration shuffles only the ranks.
-    links = (
-        materialize(hubs.spread(links, "src", ["dst"]))
-        .repartition(parallelism(spark), *on)
-        .sortWithinPartitions(*on)
-        .persist()
-    )
+    links = links.repartition(tasks_for(spark, links.count()), *on).sortWithinPartitions(*on)
 
     flow = F.col("rank") * F.col("share")
     to_node = F.struct(F.col("dst").alias("src"), F.lit(False).alias("is_pool"), flow.alias("rank"))
-    to_pool = F.struct(*pool, (flow * F.col("leak")).alias("rank"))
-    ranks = spark.range(1, numPartitions=1).select(*pool, F.lit(1.0).alias("rank"))
-    try:
+    to_pool = F.struct(*_pool(), (flow * F.col("leak")).alias("rank"))
+    ranks = spark.range(1, numPartitions=1).select(*_pool(), F.lit(1.0).alias("rank"))
+    with cached(links):
         # The first step only hands the pool's rank to the seeds.
         for steps_left in reversed(range(iterations + 1)):
             ranks = (
@@ -163,8 +226,6 @@ def personalized_rank(
             )
             if steps_left % RANK_STEPS_PER_JOB == 0:
                 ranks = materialize(ranks)
-    finally:
-        links.unpersist()
     return ranks.where(~F.col("is_pool")).select(F.col("src").alias("node"), "rank")
 
 

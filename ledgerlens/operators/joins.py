@@ -15,38 +15,44 @@ from pyspark.sql import functions as F
 from ledgerlens.session import checkpoint, parallelism
 
 # Keys above this share of the rows are salted. Adaptive execution splits any milder skew.
-HEAVY_SHARE = 0.02
-SHORTLIST_FACTOR = 50
+HEAVY_SHARE = 0.01
+SHORTLIST_FACTOR = 5
 
 SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The heavy values of a join key, and over how many tasks to spread each."""
+    """The heavy values of a join key, of which null can be one, and how many ways to split each."""
 
-    heavy: Sequence
+    heavy: frozenset
     salts: int
 
+    def __or__(self, other: Salting) -> Salting:
+        return Salting(self.heavy | other.heavy, self.salts)
+
     def spread(self, facts: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
         """Scatter rows with a heavy or null key by a hash of `by`, the same way on every retry."""
-        crowded = F.col(key).isNull() | F.col(key).isin(list(self.heavy))
-        salt = F.pmod(F.xxhash64(*by), F.lit(self.salts)).cast("int")
-        return facts.withColumn(SALT, F.when(crowded, salt).otherwise(0))
+        salt = F.pmod(F.hash(*by), F.lit(self.salts))
+        return facts.withColumn(SALT, F.when(self._is_light(key), 0).otherwise(salt))
 
     def replicate(self, dimension: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of heavy keys once per salt."""
-        last = F.when(F.col(key).isin(list(self.heavy)), self.salts - 1).otherwise(0)
+        last = F.when(~self._is_light(key), self.salts - 1).otherwise(0)
         return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
+    def _is_light(self, key: str) -> Column:
+        return F.col(key).isNotNull() & ~F.col(key).isin(sorted(self.heavy - {None}))
+
 
 def plan_saltings(facts: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
-    """Find the heavy values of several keys in one scan: at most 1 / `HEAVY_SHARE` for each."""
-    salts = parallelism(facts.sparkSession)
-    frequent = facts.stat.freqItems(list(keys), HEAVY_SHARE).first()
+    """Find the heavy values of several keys, with one scan and a frequent-items sketch for each."""
+    salts, most = parallelism(facts.sparkSession), round(1 / HEAVY_SHARE)
+    sketches = (F.expr(f"approx_top_k({key}, {most}, {5 * most})") for key in keys)
+    size, *commonest = facts.coalesce(salts).agg(F.count("*"), *sketches).first()
     return {
-        key: Salting([value for value in values if value is not None], salts)
-        for key, values in zip(keys, frequent)
+        key: Salting(frozenset(value for value, n in counts if n > size * HEAVY_SHARE), salts)
+        for key, counts in zip(keys, commonest)
     }
 
 
@@ -69,6 +75,8 @@ def lookup(
     rows of one key apart. Pass `salting` if it can be planned on something cheaper than `facts`.
     """
     salting = salting or plan_salting(facts, key)
+    if not salting.heavy:
+        return facts.join(dimension, [key, *also_on], how)
     spread = salting.spread(facts, key, spread_by)
     return spread.join(salting.replicate(dimension, key), [key, *also_on, SALT], how).drop(SALT)
 

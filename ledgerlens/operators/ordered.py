@@ -16,6 +16,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions.literals import literal_array
 from ledgerlens.session import parallelism
@@ -25,6 +26,7 @@ SAMPLE_ROWS_PER_SLICE = 32
 SLICES_PER_TASK = 4
 
 _SLICE = "_slice"
+_POSITION = "_position"
 _BORROWED = "_borrowed"
 
 
@@ -35,23 +37,31 @@ class _Cuts:
     `lead_ins[i]` is a row of the same key that lies far enough before `starts[i]`.
     """
 
-    columns: Sequence[str]
-    row_type: str
+    key: Sequence[str]
+    schema: StructType
     starts: list[Row]
     lead_ins: list[Row]
 
-    def reached(self, bounds: list[Row], index: Column) -> Column:
-        """Whether the current row is at or past `bounds[index]`; null beyond the last bound."""
-        bound = F.get(literal_array((row.asDict() for row in bounds), self.row_type), index)
-        return bound <= F.struct(*self.columns)
+    def is_cut(self) -> Column:
+        """True for at least the rows of all keys that are cut."""
+        test = F.lit(bool(self.starts))
+        for column in self.key:
+            test &= F.col(column).isin({row[column] for row in self.starts})
+        return test
+
+    def reached(self, bounds: list[Row]) -> Callable[[Column], Column]:
+        """A test of whether a row of a cut key is at or past the bound with a given index."""
+        array = literal_array((row.asDict() for row in bounds), self.schema.simpleString())
+        return lambda index: F.col(_POSITION) >= F.get(array, index)
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Give each row the number of cuts at or before it, found by binary search."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
+        """Give the rows of cut keys their position, and by binary search their slice; others get 0."""
+        position = F.when(self.is_cut(), F.struct(*self.schema.names))
+        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+        reached, found = self.reached(self.starts), F.col(_SLICE)
         for power in reversed(range(len(self.starts).bit_length())):
-            ahead = F.col(_SLICE) + 2**power
-            passed = self.reached(self.starts, ahead - 1)
-            rows = rows.withColumn(_SLICE, F.when(passed, ahead).otherwise(F.col(_SLICE)))
+            ahead = found + 2**power
+            rows = rows.withColumn(_SLICE, F.when(reached(ahead - 1), ahead).otherwise(found))
         return rows
 
 
@@ -70,7 +80,7 @@ def _find_cuts(
         for index in range(spacing, len(of_key), spacing):
             starts.append(of_key[index])
             lead_ins.append(of_key[index - lead_in])
-    return _Cuts([*key, *order], positions.schema.simpleString(), starts, lead_ins)
+    return _Cuts(key, positions.schema, starts, lead_ins)
 
 
 def trailing(
@@ -86,17 +96,34 @@ def trailing(
     """
     cuts = _find_cuts(rows, key, order, None, lookback)
     sliced = cuts.slice(rows)
-    leads_into_next = cuts.reached(cuts.lead_ins, F.col(_SLICE))
+    leads_into_next = cuts.reached(cuts.lead_ins)(F.col(_SLICE))
     copies = F.when(leads_into_next, F.lit([0, 1])).otherwise(F.lit([0]))
     return (
         sliced.withColumn(_BORROWED, F.explode(copies))
         .withColumn(_SLICE, F.col(_SLICE) + F.col(_BORROWED))
         .withColumns(dict(columns(Window.partitionBy(*key, _SLICE).orderBy(*order))))
         .where(F.col(_BORROWED) == 0)
-        .drop(_SLICE, _BORROWED)
+        .drop(_POSITION, _SLICE, _BORROWED)
     )
 
 
+def count_before(window: WindowSpec, lookback: int) -> Column:
+    """For `trailing`: how many rows precede the current one, up to `lookback`."""
+    return F.least(F.row_number().over(window) - 1, F.lit(lookback))
+
+
+def sum_before(value: Column | str, window: WindowSpec, lookback: int) -> Column:
+    """For `trailing`: the sum over the `lookback` preceding rows; null for a key's first row.
+
+    Spark adds up a sliding frame anew for every row, so this subtracts two running sums instead.
+    """
+
+    def up_to(offset: int) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, offset))
+
+    return up_to(-1) - F.coalesce(up_to(-1 - lookback), F.lit(0))
+
+
 def running(
     rows: DataFrame,
     key: Sequence[str],
@@ -114,13 +141,11 @@ def running(
     cuts = _find_cuts(rows, key, order, size)
     sliced = cuts.slice(rows).withColumns({**values, _BORROWED: F.lit(False)})
     if cuts.starts:
-        divided = sliced
-        for column in key:
-            divided = divided.where(F.col(column).isin({row[column] for row in cuts.starts}))
         # This window sees one row per slice, so it is small even without a key.
         so_far = Window.partitionBy(*key).orderBy(_SLICE)
         openings = (
-            divided.groupBy(*key, _SLICE)
+            sliced.where(cuts.is_cut())
+            .groupBy(*key, _SLICE)
             .agg(*(aggregate(name).alias(name) for name in values))
             .withColumns({name: aggregate(name).over(so_far) for name in values})
             .withColumns({_SLICE: F.col(_SLICE) + 1, _BORROWED: F.lit(True)})
@@ -135,7 +160,7 @@ def running(
     return (
         sliced.withColumns({name: aggregate(name).over(window) for name in values})
         .where(~F.col(_BORROWED))
-        .drop(_SLICE, _BORROWED)
+        .drop(_POSITION, _SLICE, _BORROWED)
     )
 
 

@@ -1,12 +1,13 @@
 """Questions about what happened shortly before or after an event.
 
-None of these joins events to one another, which would be quadratic for a busy key. Each lays its
-inputs on one timeline per key and takes a running aggregate along it.
+None of these joins events to one another, which would be quadratic for a busy key. Each merges its
+inputs into one sequence per key and takes a running aggregate along it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,97 +15,82 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import seconds
 from ledgerlens.operators.ordered import running
 
+_ORDER = ("_at", "_turn", "_id")
 
-def peak_counts(events: DataFrame, key: str, time: str, event_id: str, span: int) -> DataFrame:
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows with a `time` column and a unique `id` column, neither of them null."""
+
+    rows: DataFrame
+    time: str
+    id: str
+
+    def place(self, turn: Column, delay: Column | None = None) -> list[Column]:
+        """A row's place in the merged sequence. `turn` orders the rows of one instant."""
+        at = F.col(self.time) if delay is None else F.col(self.time) + delay
+        return [value.alias(name) for value, name in zip((at, turn, F.col(self.id)), _ORDER)]
+
+
+def peak_counts(events: Timeline, key: str, span: int) -> DataFrame:
     """Each key's `peak_count`: its most events within any `(t - span seconds, t]`.
 
     An event adds one when it happens and takes one away `span` seconds later. Departures sort
     before arrivals at the same instant, which leaves the start of the span open.
     """
-    steps = events.select(key, time, event_id, F.explode(F.lit([1, -1])).alias("step")).withColumn(
-        time, F.when(F.col("step") == 1, F.col(time)).otherwise(F.col(time) + seconds(span))
-    )
-    levels = running(
-        steps, [key], [time, "step", event_id], F.sum, {"level": F.col("step")}, 2 * events.count()
+    step = F.col("_turn")
+    steps = events.rows.withColumn("_turn", F.explode(F.lit([1, -1]))).select(
+        key, *events.place(step, F.when(step == 1, seconds(0)).otherwise(seconds(span)))
     )
+    levels = running(steps, [key], _ORDER, F.sum, {"level": step}, size=2 * events.rows.count())
     return levels.groupBy(key).agg(F.max("level").alias("peak_count"))
 
 
-def as_of(
-    probes: DataFrame,
-    events: DataFrame,
-    key: str,
-    probe_order: tuple[str, str],
-    event_order: tuple[str, str],
-) -> DataFrame:
+def as_of(probes: Timeline, events: Timeline, key: str) -> DataFrame:
     """Give each probe the columns of its key's latest event at or before it, or nulls.
 
-    Each order is a time column and a unique id; among simultaneous events the highest id wins.
-    Apart from `key`, the two sides must not share column names.
+    Among simultaneous events the highest id wins. The two sides share no column but `key`.
     """
-    details = [name for name in events.columns if name not in (key, *event_order)]
-
-    def place(order: tuple[str, str], is_probe: bool) -> list[Column]:
-        time, row_id = map(F.col, order)
-        return [time.alias("_at"), F.lit(is_probe).alias("_is_probe"), row_id.alias("_id")]
-
-    event = F.struct(*event_order, *details).alias("_event")
-    timeline = (
-        probes.select("*", *place(probe_order, True))
-        .unionByName(events.select(key, event, *place(event_order, False)), True)
+    details = [name for name in events.rows.columns if name not in (key, events.time, events.id)]
+    event = F.struct(events.time, events.id, *details).alias("_event")
+    merged = (
+        probes.rows.select("*", *probes.place(F.lit(1)))
+        .unionByName(events.rows.select(key, event, *events.place(F.lit(0))), True)
         .where(F.col(key).isNotNull())
     )
     matched = (
-        running(timeline, [key], ["_at", "_is_probe", "_id"], F.max, {"_event": F.col("_event")})
-        .where("_is_probe")
-        .select(*probes.columns, "_event.*")
+        running(merged, [key], _ORDER, F.max, {"_event": F.col("_event")})
+        .where(F.col("_turn") == 1)
+        .select(*probes.rows.columns, "_event.*")
     )
-    return matched.unionByName(probes.where(F.col(key).isNull()), allowMissingColumns=True)
+    return matched.unionByName(probes.rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def span_totals(
-    probes: DataFrame,
-    events: DataFrame,
-    key: str,
-    probe_order: tuple[str, str],
-    event_order: tuple[str, str],
-    span: int,
-    values: Mapping[str, Column],
+    probes: Timeline, events: Timeline, key: str, span: int, values: Mapping[str, Column]
 ) -> DataFrame:
     """Give each probe the sums of `values` over its key's events close to its time t; 0 if none.
 
     A positive `span` looks ahead over `[t, t + span)` and a negative one back over `(t + span, t]`,
     in seconds. A sum is the difference between the running totals at the two ends of the span.
-    Each order is a time column and a unique id, and `key` is never null.
     """
-    (probe_time, probe_id), (event_time, event_id) = probe_order, event_order
-    far_end = 1 if span > 0 else -1
-    ends = probes.withColumn("_sign", F.explode(F.lit([-1, 1]))).select(
-        key,
-        F.when(F.col("_sign") == far_end, F.col(probe_time) + seconds(span))
-        .otherwise(F.col(probe_time))
-        .alias("_at"),
-        # At the same instant, the ends of a look ahead precede the events and others follow them.
-        F.lit(-far_end).alias("_turn"),
-        F.col(probe_id).alias("_id"),
-        "_sign",
-    )
-    timeline = events.select(
-        key,
-        F.col(event_time).alias("_at"),
-        F.lit(0).alias("_turn"),
-        F.col(event_id).alias("_id"),
-        *(value.alias(name) for name, value in values.items()),
-    ).unionByName(ends, allowMissingColumns=True)
-    totals = (
-        running(timeline, [key], ["_at", "_turn", "_id"], F.sum, {n: F.col(n) for n in values})
-        .where(F.col("_turn") != 0)
-        .groupBy(F.col("_id").alias(probe_id))
-        .agg(*(_difference(name).alias(name) for name in values))
+    direction, side = (1 if span > 0 else -1), F.col("_side")
+    delay = F.when(side == direction, seconds(span)).otherwise(seconds(0))
+    # At the same instant, the ends of a look ahead precede the events, and others follow them.
+    ends = probes.rows.withColumn("_side", F.explode(F.lit([-1, 1]))).select(
+        key, *probes.place(F.lit(-direction), delay), side
     )
-    return probes.join(totals, probe_id)
+    measured = (value.alias(name) for name, value in values.items())
+    merged = events.rows.select(key, *events.place(F.lit(0)), *measured).unionByName(ends, True)
 
+    def difference(name: str) -> Column:
+        so_far = F.coalesce(name, F.lit(0))
+        return F.sum(F.when(side == 1, so_far).otherwise(-so_far)).alias(name)
 
-def _difference(running_total: str) -> Column:
-    value = F.coalesce(running_total, F.lit(0))
-    return F.sum(F.when(F.col("_sign") == 1, value).otherwise(-value))
+    totals = (
+        running(merged, [key], _ORDER, F.sum, {name: F.col(name) for name in values})
+        .where(side.isNotNull())
+        .groupBy(F.col("_id").alias(probes.id))
+        .agg(*map(difference, values))
+    )
+    return probes.rows.join(totals, probes.id)

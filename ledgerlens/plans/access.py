@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import seconds_between
+from ledgerlens.functions.clock import seconds, seconds_between
 from ledgerlens.functions.money import TOTAL, or_zero, total
 from ledgerlens.functions.signals import is_failed_login, is_type
 from ledgerlens.operators.joins import lookup, plan_salting
-from ledgerlens.operators.timeline import as_of, span_totals
+from ledgerlens.operators.timeline import Timeline, as_of, span_totals
 from ledgerlens.schema import LOGIN_ORDER, TXN_ORDER
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import Source, read_table
@@ -93,13 +93,34 @@ def txn_login_context(spark: SparkSession, source: Source) -> DataFrame:
         .where("success")
         .select("customer_id", *LOGIN_ORDER, "device_info", "ip_address")
     )
-    probes = materialize(owned.select("customer_id", *TXN_ORDER))
+    probes = Timeline(materialize(owned.select("customer_id", *TXN_ORDER)), *TXN_ORDER)
     age = seconds_between(F.col("login_time"), F.col("txn_timestamp")).alias("age_seconds")
-    return as_of(probes, logins, "customer_id", TXN_ORDER, LOGIN_ORDER).select(
+    return as_of(probes, Timeline(logins, *LOGIN_ORDER), "customer_id").select(
         "transaction_id", "customer_id", "login_id", "device_info", "ip_address", age
     )
 
 
+def _new_devices_after_failures(logins: DataFrame, limits: Thresholds) -> DataFrame:
+    failures = logins.where(is_failed_login())
+    # Few customers fail that often in their whole history, and only theirs need a timeline.
+    often = failures.groupBy("customer_id").count().where(F.col("count") > limits.failed_logins)
+    first_successes = (
+        logins.where(F.col("success") & F.col("device_info").isNotNull())
+        .transform(lookup, often, "customer_id", ["login_id"], "left_semi")
+        .groupBy("customer_id", "device_info")
+        .agg(F.min(F.struct(*LOGIN_ORDER)).alias("first"))
+        .select("first.login_id", "customer_id", "first.login_time", "device_info")
+    )
+    counted = span_totals(
+        Timeline(materialize(first_successes), *LOGIN_ORDER),
+        Timeline(failures, *LOGIN_ORDER),
+        "customer_id",
+        -limits.takeover_seconds,
+        {"failed_before": F.lit(1)},
+    )
+    return counted.where(F.col("failed_before") > limits.failed_logins)
+
+
 def takeover_signals(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
@@ -109,45 +130,26 @@ def takeover_signals(
     within `takeover_seconds`. The outflow covers debits and transfers on all of the customer's
     accounts for as long again after that login.
     """
-    logins, txns = read_table(spark, source, "logins"), read_table(spark, source, "txns")
-    span = limits.takeover_seconds
-    failures = logins.where(is_failed_login())
-    often_failing = failures.groupBy("customer_id").count().where(F.col("count") > limits.failed_logins)
-    new_devices = materialize(
-        logins.where(F.col("success") & F.col("device_info").isNotNull())
-        .groupBy("customer_id", "device_info")
-        .agg(F.min(F.struct(*LOGIN_ORDER)).alias("first"))
-        .select("first.login_id", "customer_id", "first.login_time", "device_info")
-        .transform(
-            lookup,
-            often_failing,
-            "customer_id",
-            ["login_id"],
-            "left_semi",
-            plan_salting(logins, "customer_id"),
-        )
+    suspects = materialize(_new_devices_after_failures(read_table(spark, source, "logins"), limits))
+    at_risk = suspects.groupBy("customer_id").agg(
+        F.min("login_time").alias("since"),
+        (F.max("login_time") + seconds(limits.takeover_seconds)).alias("until"),
     )
-    before = {"failed_before": F.lit(1)}
-    suspects = materialize(
-        span_totals(
-            new_devices, failures, "customer_id", LOGIN_ORDER, LOGIN_ORDER, -span, before
-        ).where(F.col("failed_before") > limits.failed_logins)
+    exposed = materialize(_owners(spark, source).join(at_risk, "customer_id"))
+    outflows = (
+        read_table(spark, source, "txns")
+        .where(is_type("debit", "transfer"))
+        .transform(lookup, exposed, "account_id", ["transaction_id"], "inner")
+        .where(F.col("txn_timestamp").between(F.col("since"), F.col("until")))
+        .select("customer_id", *TXN_ORDER, "amount")
     )
-
-    victims = suspects.select("customer_id").distinct()
-    exposed = materialize(_owners(spark, source).join(victims, "customer_id"))
-    outgoing = txns.where(is_type("debit", "transfer")).select("account_id", *TXN_ORDER, "amount")
-    outflows = materialize(lookup(outgoing, exposed, "account_id", ["transaction_id"], "inner"))
-    after = {"outflow_count": F.lit(1), "outflow_total": F.col("amount")}
-    return span_totals(suspects, outflows, "customer_id", LOGIN_ORDER, TXN_ORDER, span, after).select(
-        "login_id",
+    return span_totals(
+        Timeline(suspects, *LOGIN_ORDER),
+        Timeline(materialize(outflows), *TXN_ORDER),
         "customer_id",
-        "login_time",
-        "device_info",
-        "failed_before",
-        "outflow_count",
-        F.col("outflow_total").cast(TOTAL),
-    )
+        limits.takeover_seconds,
+        {"outflow_count": F.lit(1), "outflow_total": F.col("amount")},
+    ).withColumn("outflow_total", F.col("outflow_total").cast(TOTAL))
 
 
 def unowned_account_logins(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,13 @@ from ledgerlens.plans.kpis import KPIS, shared_subtotals
 from ledgerlens.plans.rules import RULES
 from ledgerlens.plans.views import VIEWS
 from ledgerlens.schema import MASTER_TABLES, STORED_TABLES, TABLES, TXNS
-from ledgerlens.session import concurrently, new_folder
+from ledgerlens.session import cached, concurrently, new_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import Source, StoredTable, require_declared_schemas, snapshot
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
+CACHED_ROWS_PER_CORE = 250_000
+
 
 def _load(spark: SparkSession, source: Source, folder: str) -> None:
     """Both loads judge against the tables as given, so they are independent and run side by side."""
@@ -47,6 +50,17 @@ def _state_label(spark: SparkSession, folder: str, limits: Thresholds) -> str:
     return hashlib.sha256(repr((writes, limits)).encode()).hexdigest()[:16]
 
 
+def _small_tables_cached(spark: SparkSession, tables: Mapping[str, DataFrame]) -> ExitStack:
+    """Cache the dated tables that fit in memory, whose daily files cost more to open than to read."""
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    dated = [tables[spec.name] for spec in STORED_TABLES if spec.event_time]
+    caches = ExitStack()
+    for rows, size in zip(dated, concurrently(spark, lambda rows: rows.count(), dated)):
+        if size <= room:
+            caches.enter_context(cached(rows))
+    return caches
+
+
 def run_all_reports(
     spark: SparkSession, source: Source, output: str | None = None, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
@@ -75,13 +89,12 @@ def run_all_reports(
             table.replace(reports[name](), label)
         return table.read()
 
-    with shared_subtotals(spark, tables):
+    with _small_tables_cached(spark, tables), shared_subtotals(spark, tables):
         written = dict(zip(reports, concurrently(spark, write, reports)))
-    written |= {f"load/{name}": rows for name, rows in tables.items()}
-
-    manifest = tally({name: rows.select() for name, rows in written.items()}, "path").select(
-        F.substring_index("path", "/", 1).alias("stage"),
-        F.substring_index("path", "/", -1).alias("output_name"),
-        "row_count",
-    )
-    return OutputTable(spark, f"{output}/manifest").replace(manifest, label).read()
+        written |= {f"load/{name}": rows for name, rows in tables.items()}
+        manifest = tally({name: rows.select() for name, rows in written.items()}, "path").select(
+            F.substring_index("path", "/", 1).alias("stage"),
+            F.substring_index("path", "/", -1).alias("output_name"),
+            "row_count",
+        )
+        return OutputTable(spark, f"{output}/manifest").replace(manifest, label).read()

@@ -1,4 +1,4 @@
-"""Whether the books add up: refunds, the copy of transfers, balances and raw payloads."""
+"""Whether the books add up: refunds, postings, the copy of transfers, balances and raw payloads."""
 
 from __future__ import annotations
 
@@ -33,6 +33,24 @@ def unmatched_refunds(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def double_postings(spark: SparkSession, source: Source) -> DataFrame:
+    """Movements that were booked successfully more than once, under different ids.
+
+    Every KPI and rule counts each posting. `excess_amount` is what all but one of them add.
+    """
+    movement = ["account_id", "txn_timestamp", "transaction_type", "amount", "currency"]
+    parties = ["related_account_id", "card_id", "merchant_id", "order_id"]
+    return (
+        read_table(spark, source, "txns")
+        .where(has_status("success"))
+        .groupBy(*movement, *parties)
+        .agg(F.min("transaction_id").alias("first_transaction_id"), F.count("*").alias("postings"))
+        .where(F.col("postings") > 1)
+        .select("first_transaction_id", *movement, "postings")
+        .withColumn("excess_amount", (F.col("amount") * (F.col("postings") - 1)).cast(TOTAL))
+    )
+
+
 def reconcile_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """Every movement on which `transfers` and the transfer rows of `txns` disagree.
 

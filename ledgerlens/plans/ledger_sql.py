@@ -14,6 +14,14 @@ SELECT r.*, coalesce(paid, 0) AS purchased
 FROM refunds r LEFT JOIN purchases USING (account_id, order_id) WHERE refunded > purchased
 """
 
+DOUBLE_POSTINGS = """
+SELECT min(transaction_id) AS first_transaction_id,
+    account_id, txn_timestamp, transaction_type, amount, currency,
+    count(*) AS postings, CAST(sum(amount) - amount AS DECIMAL(28, 2)) AS excess_amount
+FROM txns WHERE status = 'success'
+GROUP BY 2, 3, 4, 5, 6, related_account_id, card_id, merchant_id, order_id HAVING count(*) > 1
+"""
+
 RECONCILE_TRANSFERS = """
 WITH booked AS (
     SELECT account_id AS from_account, related_account_id AS to_account, amount,

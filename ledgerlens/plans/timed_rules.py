@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import day_of, seconds_between
 from ledgerlens.functions.money import mean, total
 from ledgerlens.functions.signals import is_located_card_use, is_type
-from ledgerlens.operators.ordered import trailing
-from ledgerlens.operators.timeline import peak_counts
+from ledgerlens.operators.ordered import count_before, sum_before, trailing
+from ledgerlens.operators.timeline import Timeline, peak_counts
 from ledgerlens.schema import LOGIN_ORDER, TXN_ORDER
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
@@ -26,21 +26,21 @@ def rolling_velocity(
 ) -> DataFrame:
     """Accounts with more than `velocity` transactions within any `velocity_seconds`."""
     txns = read_table(spark, source, "txns")
-    peaks = peak_counts(txns, "account_id", *TXN_ORDER, limits.velocity_seconds)
+    peaks = peak_counts(Timeline(txns, *TXN_ORDER), "account_id", limits.velocity_seconds)
     return peaks.where(F.col("peak_count") > limits.velocity)
 
 
 def login_burst(spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Customers with more than `logins` attempts within any `login_burst_seconds`."""
     logins = read_table(spark, source, "logins")
-    peaks = peak_counts(logins, "customer_id", *LOGIN_ORDER, limits.login_burst_seconds)
+    peaks = peak_counts(Timeline(logins, *LOGIN_ORDER), "customer_id", limits.login_burst_seconds)
     return peaks.where(F.col("peak_count") > limits.logins)
 
 
 def refund_burst(spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Accounts with more than `refunds` refunds within any `refund_burst_seconds`."""
     refunds = read_table(spark, source, "txns").where(is_type("refund"))
-    peaks = peak_counts(refunds, "account_id", *TXN_ORDER, limits.refund_burst_seconds)
+    peaks = peak_counts(Timeline(refunds, *TXN_ORDER), "account_id", limits.refund_burst_seconds)
     return peaks.where(F.col("peak_count") > limits.refunds)
 
 
@@ -109,11 +109,13 @@ def amount_spike(spark: SparkSession, source: Source, limits: Thresholds = DEFAU
     """
 
     def history(window: WindowSpec) -> dict[str, Column]:
-        before = window.rowsBetween(-limits.spike_lookback, -1)
-        return {"seen": F.count("*").over(before), "spent": F.sum("amount").over(before)}
+        return {
+            "seen": count_before(window, limits.spike_lookback),
+            "spent": sum_before("amount", window, limits.spike_lookback),
+        }
 
     txns = read_table(spark, source, "txns").select("account_id", *TXN_ORDER, "amount")
-    seen, spent = F.col("seen").cast("int"), F.col("spent")
+    seen, spent = F.col("seen"), F.col("spent")
     return (
         trailing(txns, ["account_id"], TXN_ORDER, limits.spike_lookback, history)
         .where(seen >= limits.spike_min_history)

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
+ROWS_PER_TASK = 100_000
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -24,6 +25,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # A full run compiles far more than the hundred classes that Spark keeps by default.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -31,11 +34,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    """The number of tasks over which to spread a shuffle: as configured, and at least one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    # Spark's fallback of 200 is meant for clusters.
+    partitions = spark.conf.get(setting, "1") if _is_single_machine(spark) else spark.conf.get(setting)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A number of partitions for rows that a loop reads many times, where idle tasks add up."""
+    return min(parallelism(spark), max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ledgerlens-")
     if not context.getCheckpointDir():

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.schema import TABLES
+from ledgerlens.session import parallelism
 from ledgerlens.sources import folders
 from ledgerlens.sources.tables import Source, read_table
 
@@ -50,12 +51,15 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace) -> D
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query keeps those that it starts with."""
     defaults = {
-        # State is never repartitioned, so it is sized by the cluster and not by Spark's fixed 200.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # State keeps its first partitioning for good.
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # No output waits for a watermark, so old state can just as well go with the next real batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         # Shrinks a busy key's events to a few sessions per task before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }

@@ -1,7 +1,7 @@
 """Output tables for streams.
 
-After a restart Spark offers the last batch again. Every write here bears its batch's number, so
-the repeat changes nothing.
+After a restart Spark offers the last batch again. Writes here either bear their batch's number
+or replace a whole table, so the repeat changes nothing.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def to_snapshots(aggregate: DataFrame, table: OutputTable) -> DataStreamWriter:
     """Replace `table` with the whole aggregate after every batch."""
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        table.replace(rows, batch_label(batch_id))
+        # Without a label: a repeated batch must be computed again, or Spark cannot commit its state.
+        table.replace(rows)
 
     return aggregate.writeStream.outputMode("complete").foreachBatch(publish)
 

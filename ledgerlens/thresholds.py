@@ -33,6 +33,7 @@ class Thresholds:
     refunds: int = 3
     transfers: int = 10
     alerts: int = 5
+    pass_through_margin: Decimal = Decimal("0.1")
 
     # Per customer or IP address.
     logins: int = 20
@@ -56,6 +57,7 @@ class Thresholds:
     failure_gap_seconds: int = 900
     spend_after_failure_seconds: int = 900
     lateness_seconds: int = 86_400
+    dormant_days: int = 60
 
     # An amount against its account's latest transactions.
     spike_factor: Decimal = Decimal(5)

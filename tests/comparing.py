@@ -65,3 +65,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     for row, wanted_row in zip(found, wanted):
         assert all(map(_agree, row, wanted_row)), (row, wanted_row)
     return len(found)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, of the given columns or of all."""
+    return _in_order((result.select(*columns) if columns else result).collect())
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(result, column)]
