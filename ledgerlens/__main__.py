@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--csv-folder", help="load the CSV files in this folder")
     parser.add_argument("--every-seconds", type=int, help="keep a stream running at this interval")
-    parser.add_argument("--files-per-batch", type=int, help="the most files in one batch of a stream")
+    parser.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser
 

@@ -31,6 +31,6 @@ def whole_seconds(earlier: str, later: str) -> str:
 
 
 def is_json(text: str) -> str:
-    """DuckDB also accepts trailing commas, NaN and Infinity, which are sought outside the strings."""
+    """DuckDB also accepts trailing commas, NaN and Infinity, so these are sought separately."""
     skeleton = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
     return rf"(json_valid({text}) AND NOT regexp_matches({skeleton}, '(?i),\s*[\]}}]|nan|inf'))"

@@ -148,7 +148,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             F.col("count").alias("row_count"),
         )
 
-    return stack(orphans(name, key) for name in tables for key in _CHECKED_FIELDS[name] if key.parent)
+    links = [(name, key) for name in tables for key in _CHECKED_FIELDS[name] if key.parent]
+    return stack(orphans(name, key) for name, key in links)
 
 
 def check_text_types(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,7 @@
 
 These work on parsed rows: a `row` struct, and a `verdict` that is null while a row still passes.
 `position` names the columns that identify an incoming row and give its order of arrival. The tests
-shuffle only positions and single values; the wide rows are joined back by position, which is unique.
+shuffle only positions and single values; the wide rows are joined back by their unique position.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def refuse_duplicates(
             .where(value.isNotNull())
             .groupBy(value.alias(column))
             .agg(F.min(F.struct(*position)).alias("first"))
-            .join(stored.select(column), column, "left_anti")
+            .join(stored.select(column).distinct(), column, "left_anti")
             .select("first.*", F.lit(True).alias("is_first"))
         )
         taken = value.isNotNull() & F.col("is_first").isNull()

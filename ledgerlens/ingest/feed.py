@@ -60,8 +60,8 @@ def apply_versions(txns: DataFrame, versions: DataFrame) -> DataFrame:
         F.when(differs, replacement).otherwise(stored_row).alias("row"),
         F.when(differs, "updated").otherwise("unchanged").alias("action"),
     )
-    added = versions.join(txns, "transaction_id", "left_anti").withColumn("action", F.lit("inserted"))
-    return kept.select("row.*", "action").unionByName(added)
+    added = versions.join(txns, "transaction_id", "left_anti").select("*", F.lit("inserted"))
+    return kept.select("row.*", "action").union(added)
 
 
 def merge_txn_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -75,7 +75,8 @@ def merge_txn_feed(spark: SparkSession, source: Source, output: str | None = Non
     output = output or new_folder(spark, "txn-merge")
     messages = _validate(read_table(spark, source, "txn_feed"), source)
     quarantine(spark, output, "txn_versions").replace(refused(messages))
-    newest = passing(messages).groupBy("transaction_id").agg(F.max_by("row", "feed_id").alias("row"))
+    newest_row = F.max_by("row", "feed_id").alias("row")
+    newest = passing(messages).groupBy("transaction_id").agg(newest_row)
     table = StoredTable(spark, output, TXNS)
     merged = apply_versions(table.current(source), materialize(newest.select("row.*")))
     return table.replace(merged).read().drop(EVENT_DATE)

@@ -52,7 +52,9 @@ def _parents_first() -> list[list[TableSpec]]:
 class _TableLoad:
     """One table's part in `load_master_files`. Creating it does all that needs no other table's."""
 
-    def __init__(self, spec: TableSpec, lines: DataFrame, given: Mapping[str, DataFrame], output: str):
+    def __init__(
+        self, spec: TableSpec, lines: DataFrame, given: Mapping[str, DataFrame], output: str
+    ):
         table = StoredTable(lines.sparkSession, output, spec).start_from(given)
         self.spec, self.journal = spec, Journal(table, output, spec.name, "file_id")
         self.parsed = self.new_keys = None
@@ -101,7 +103,8 @@ def load_master_files(
         for spec, keys in zip(wave, concurrently(spark, lambda load: load.decide(parents), ready)):
             parents[spec.name] = given[spec.name].select(spec.key).union(keys)
     concurrently(spark, lambda load: load.journal.carry_out(), loads)
-    return stack(load.journal.verdicts().select(*POSITION, "target_table", "verdict") for load in loads)
+    columns = [*POSITION, "target_table", "verdict"]
+    return stack(load.journal.verdicts().select(columns) for load in loads)
 
 
 def load_account_files(

@@ -50,7 +50,9 @@ FROM lines l
 
 _SETTABLE = ("first_name", "last_name", "email", "phone", "date_of_birth")
 _NEW_VALUES = [f"if(list_contains(names, '{name}'), n.{name}, o.{name})" for name in _SETTABLE]
-_DIFFERS = " OR ".join(f"{new} IS DISTINCT FROM o.{old}" for new, old in zip(_NEW_VALUES, _SETTABLE))
+_DIFFERS = " OR ".join(
+    f"{new} IS DISTINCT FROM o.{old}" for new, old in zip(_NEW_VALUES, _SETTABLE)
+)
 
 UPSERT_CUSTOMERS = f"""
 WITH last_lines AS (

@@ -69,7 +69,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
         .when(_any((text[f] != "") & F.col(f.name).isNull() for f in spec.fields), "bad_value")
         .when(_any(F.col(field.name).isNull() for field in required), "missing")
     )
-    return typed.select(*lines.columns, F.struct(*spec.columns).alias("row"), verdict.alias("verdict"))
+    row = F.struct(*spec.columns)
+    return typed.select(*lines.columns, row.alias("row"), verdict.alias("verdict"))
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:

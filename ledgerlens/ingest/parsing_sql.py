@@ -82,7 +82,7 @@ def _any_misfit(*names: str) -> str:
     return " OR ".join(misfits(f"f.{f.name}", f) for f in MESSAGE_FIELDS if f.name in names)
 
 
-TYPED_TEXT = ("amount", "txn_timestamp", "currency", "order_id", "merchant_city", "merchant_country")
+TYPED_TEXT = "amount txn_timestamp currency order_id merchant_city merchant_country".split()
 
 TYPED_MESSAGES = f"""
 SELECT feed_id, received_at AS created_at,

@@ -41,7 +41,7 @@ def _control_totals(spec: TableSpec, original: DataFrame, stored: DataFrame) ->
 
 
 def store_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the ten tables to `output`, replacing earlier ones, and verify them by reading them back.
+    """Write the ten tables to `output`, replacing earlier ones, and read them back to verify them.
 
     `output` can then be the `source` of any job. Returns the row count, key range and money total
     of each table as stored, and for transactions, logins and transfers of each date.
@@ -88,7 +88,7 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def profile_tables(
     spark: SparkSession, source: Source, output: str | None = None, preview_rows: int = 10
 ) -> DataFrame:
-    """Profile every column of the ten tables, and write a few rows of each to `<output>/previews`."""
+    """Profile every column of the ten tables, and put a few rows of each in `<output>/previews`."""
     output = output or new_folder(spark, "profile")
 
     def profile(spec: TableSpec) -> DataFrame:

@@ -68,7 +68,8 @@ def _train_and_score(
     path = f"{output}/models/{len(folders.entries(spark, f'{output}/models')) + 1:08d}"
     with cached(examples):
         forest.fit(examples).save(path)
-    scored = RandomForestClassificationModel.load(path).transform(others.select(row_id, label, vector))
+    model = RandomForestClassificationModel.load(path)
+    scored = model.transform(others.select(row_id, label, vector))
     return scored.select(row_id, vector_to_array("probability")[1].alias(score), label)
 
 
@@ -91,7 +92,10 @@ def _publish(scores: DataFrame, output: str) -> DataFrame:
 
 
 def fraud_model_scores(
-    spark: SparkSession, source: Source, output: str | None = None, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from the labelled transactions before `train_before`, and score all from then on.
 
@@ -112,11 +116,14 @@ def fraud_model_scores(
 
 
 def alert_triage_scores(
-    spark: SparkSession, source: Source, output: str | None = None, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from the decided alerts raised before `train_before` which hold up, and score the rest.
 
-    `triage_score` runs from 0 to 1, so that likely false positives can wait. It rests on the alert's
+    `triage_score` runs from 0 to 1, and alerts with a low one can wait. It rests on the alert's
     type, its score and its transaction, never on how it was handled. `upheld` is true for a closed
     alert and false for a false positive. The model, scores and quality are kept in `output`.
     """
@@ -132,8 +139,9 @@ def alert_triage_scores(
         upheld.alias("upheld"),
         is_example.alias("is_example"),
     )
-    txns = transaction_features(read_table(spark, source, "txns")).select("transaction_id", "features")
-    rows = materialize(lookup(alerts, txns, "transaction_id", ["alert_id"]))
+    txns = transaction_features(read_table(spark, source, "txns"))
+    features = txns.select("transaction_id", "features")
+    rows = materialize(lookup(alerts, features, "transaction_id", ["alert_id"]))
     inputs = [F.col("alert_score"), text_code("alert_type"), *model_inputs(rows)]
     columns = ("alert_id", "triage_score", "upheld")
     training, others = rows.where("is_example"), rows.where("not is_example")

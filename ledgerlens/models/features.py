@@ -49,7 +49,8 @@ def _history_features(window: WindowSpec) -> dict[str, Column]:
     history_rows = count_before(window, HISTORY)
     # Summed as whole numbers, which gives the same mean wherever an account's history is cut.
     log_thousandths = (F.col("log_amount") * 1000).cast("bigint")
-    usual_log_amount = F.try_divide(sum_before(log_thousandths, window, HISTORY), 1000 * history_rows)
+    usual = F.try_divide(sum_before(log_thousandths, window, HISTORY), 1000 * history_rows)
+    failure = F.when(F.col("is_failed"), 1).otherwise(0)
     history_start = F.coalesce(
         F.lag("txn_timestamp", HISTORY).over(window), F.first("txn_timestamp").over(window)
     )
@@ -62,12 +63,12 @@ def _history_features(window: WindowSpec) -> dict[str, Column]:
 
     return {
         "history_rows": history_rows,
-        "amount_jump": F.col("log_amount") - usual_log_amount,
+        "amount_jump": F.col("log_amount") - usual,
         "amount_step": F.abs(F.col("log_amount") - F.lag("log_amount").over(window)),
         "since_previous": log_seconds_since(F.lag("txn_timestamp").over(window)),
         "since_third_last": log_seconds_since(F.lag("txn_timestamp", 3).over(window)),
         "since_history_start": log_seconds_since(history_start),
-        "recent_failures": sum_before(F.coalesce(F.col("is_failed").cast("int"), F.lit(0)), window, HISTORY),
+        "recent_failures": sum_before(failure, window, HISTORY),
         "same_type": repeats("type"),
         "same_channel": repeats("channel"),
         "same_city": repeats("city"),

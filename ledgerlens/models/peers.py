@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import has_status, is_late_night, is_type
 from ledgerlens.models.features import enum_code, text_code, transaction_features
-from ledgerlens.operators.joins import lookup, plan_saltings
+from ledgerlens.operators.joins import enrich
 from ledgerlens.schema import ACCOUNT_TYPES, TRANSACTION_TYPES
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import Source, read_table
@@ -51,7 +51,10 @@ def account_segments(spark: SparkSession, source: Source, segments: int = 8) ->
         for name, mean, deviation in zip(features, means, deviations)
     ]
     points = accounts.withColumn("point", array_to_vector(F.array(*standardized)))
-    clustering = KMeans(featuresCol="point", predictionCol="segment", k=segments, tol=0.02, seed=0)
+    # The default solver fails if there are fewer distinct points than segments.
+    clustering = KMeans(
+        featuresCol="point", predictionCol="segment", k=segments, tol=0.02, seed=0, solver="row"
+    )
     return clustering.fit(points).transform(points).drop("point")
 
 
@@ -72,6 +75,28 @@ def _facets() -> dict[str, Column]:
     }
 
 
+def _with_rarities(rows: DataFrame, peer_group: Column, facets: dict[str, Column]) -> DataFrame:
+    """Each transaction's ids and, under each facet's name, how rare its value is among peers."""
+
+    def bin_of(index: int, value: Column) -> Column:
+        histogram = peer_group * len(facets) + index
+        return histogram * BINS_PER_FACET + F.pmod(value, BINS_PER_FACET)
+
+    bins = {f"bin_{index}": bin_of(index, value) for index, value in enumerate(facets.values())}
+    binned = materialize(rows.withColumns(bins).select("transaction_id", "account_id", *bins))
+    # Peer groups, facets and bins are all fixed in number, which bounds this at 250,000 rows.
+    commonest = F.max("count").over(Window.partitionBy(F.floor(F.col("bin") / BINS_PER_FACET)))
+    rarities = materialize(
+        binned.select(F.explode(F.array(*bins)).alias("bin"))
+        .groupBy("bin")
+        .count()
+        .select("bin", F.log(commonest / F.col("count")).alias("rarity"))
+    )
+    for column, facet in zip(bins, facets):
+        binned = binned.join(F.broadcast(rarities.toDF(column, facet)), column)
+    return binned.drop(*bins)
+
+
 def txn_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score how unusual each transaction is for its account and among its peers, without labels.
 
@@ -81,44 +106,20 @@ def txn_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     2012). So 0 is wholly typical, and `main_reason` names the facet that adds most.
     """
     txns = read_table(spark, source, "txns")
-    salting = plan_saltings(txns, ["account_id", "merchant_id"])
-    described = transaction_features(txns, "merchant_id")
-    for table, key, column in (
-        ("accounts", "account_id", "account_type"),
-        ("merchants", "merchant_id", "merchant_category_code"),
-    ):
-        details = read_table(spark, source, table).select(key, column)
-        described = lookup(described, details, key, ["transaction_id"], salting=salting[key])
+    details = {
+        "account_id": read_table(spark, source, "accounts"),
+        "merchant_id": read_table(spark, source, "merchants"),
+    }
+    described = enrich(transaction_features(txns, "merchant_id"), details, ["transaction_id"], txns)
+    account_kind = enum_code("account_type", ACCOUNT_TYPES)
+    peer_group = account_kind * (len(TRANSACTION_TYPES) + 1) + F.col("features.type")
 
     facets = _facets()
-    peers = enum_code("account_type", ACCOUNT_TYPES) * (len(TRANSACTION_TYPES) + 1) + F.col("features.type")
-    binned = materialize(
-        described.select(
-            "transaction_id",
-            "account_id",
-            *(
-                ((peers * len(facets) + index) * BINS_PER_FACET + F.pmod(value, BINS_PER_FACET)).alias(name)
-                for index, (name, value) in enumerate(facets.items())
-            ),
-        )
-    )
-    # Peer groups, facets and bins are all fixed in number, which bounds this at 250,000 rows.
-    histogram = Window.partitionBy(F.floor(F.col("bin") / BINS_PER_FACET))
-    rarities = materialize(
-        binned.select(F.explode(F.array(*facets)).alias("bin"))
-        .groupBy("bin")
-        .count()
-        .select("bin", F.log(F.max("count").over(histogram) / F.col("count")).alias("rarity"))
-    )
-    for name in facets:
-        binned = binned.join(F.broadcast(rarities.toDF(name, f"{name}_rarity")), name)
-
-    rarity = {name: F.col(f"{name}_rarity") for name in facets}
-    rarest = F.greatest(*rarity.values())
-    reason = F.coalesce(*(F.when(value == rarest, name) for name, value in rarity.items()))
-    return binned.select(
+    rarest = F.greatest(*facets)
+    reason = F.coalesce(*(F.when(F.col(facet) == rarest, facet) for facet in facets))
+    return _with_rarities(described, peer_group, facets).select(
         "transaction_id",
         "account_id",
-        sum(rarity.values()).alias("anomaly_score"),
+        sum(map(F.col, facets)).alias("anomaly_score"),
         F.when(rarest > 0, reason).alias("main_reason"),
     )

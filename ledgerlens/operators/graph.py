@@ -31,7 +31,7 @@ def _at_both_ends(
 ) -> DataFrame:
     """Give each edge the `value` of its two nodes, as `src_<value>` and `dst_<value>`."""
     for end, other_end in (("src", "dst"), ("dst", "src")):
-        side = nodes.select(F.col("node").alias(end), *also_on, F.col(value).alias(f"{end}_{value}"))
+        side = nodes.select("node", value, *also_on).toDF(end, f"{end}_{value}", *also_on)
         edges = lookup(edges, side, end, [other_end], "inner", hubs, also_on)
     return edges
 

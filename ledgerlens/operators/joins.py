@@ -6,7 +6,7 @@ one while its measured size allows it, and beyond that these joins shuffle evenl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -81,6 +81,18 @@ def lookup(
     return spread.join(salting.replicate(dimension, key), [key, *also_on, SALT], how).drop(SALT)
 
 
+def enrich(
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    spread_by: Sequence[str],
+    plan_on: DataFrame | None = None,
+) -> DataFrame:
+    """A left `lookup` for each key and dimension, planned in one scan of `plan_on` or `facts`."""
+    for key, salting in plan_saltings(plan_on or facts, list(dimensions)).items():
+        facts = lookup(facts, dimensions[key], key, spread_by, salting=salting)
+    return facts
+
+
 def top_with_parent(
     rows: DataFrame, parents: DataFrame, key: str, order: Sequence[Column], count: int
 ) -> DataFrame:

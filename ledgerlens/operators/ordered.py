@@ -55,7 +55,7 @@ class _Cuts:
         return lambda index: F.col(_POSITION) >= F.get(array, index)
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Give the rows of cut keys their position, and by binary search their slice; others get 0."""
+        """Find the slice of each row of a cut key by binary search. Other rows get slice 0."""
         position = F.when(self.is_cut(), F.struct(*self.schema.names))
         rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
         reached, found = self.reached(self.starts), F.col(_SLICE)

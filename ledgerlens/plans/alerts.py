@@ -19,7 +19,7 @@ _ALERT_KEY = ["transaction_id", "alert_type"]
 
 
 def alert_hits(txns: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
-    """The transactions that deserve an alert, by type. A burst is pinned on its last transaction."""
+    """The transactions that deserve an alert, by type. A burst is pinned on its last one."""
     tests = {
         "suspicious_amount": signals.is_large(limits),
         "geo_anomaly": signals.in_risky_city(limits),

@@ -21,7 +21,7 @@ SKETCHES_PER_MERGE = 512
 
 
 def _merge_group() -> Column:
-    """Every task emits a sketch per group. Merging in two levels spares one task from taking all."""
+    """Every task emits a sketch per group. Merged in two levels, no task has to take them all."""
     return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group")
 
 
@@ -30,7 +30,8 @@ def approx_merchant_reach(spark: SparkSession, source: Source) -> DataFrame:
     txns = read_table(spark, source, "txns").where(F.col("merchant_id").isNotNull())
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
     period = ["merchant_id", "month"]
-    visits = txns.withColumn("month", month_of("txn_timestamp")).groupBy("account_id", *period).count()
+    month = month_of("txn_timestamp").alias("month")
+    visits = txns.groupBy("account_id", "merchant_id", month).count()
     return (
         lookup(visits, owners, "account_id", period, "inner", plan_salting(txns, "account_id"))
         .groupBy(*period)

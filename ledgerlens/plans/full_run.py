@@ -26,7 +26,7 @@ CACHED_ROWS_PER_CORE = 250_000
 
 
 def _load(spark: SparkSession, source: Source, folder: str) -> None:
-    """Both loads judge against the tables as given, so they are independent and run side by side."""
+    """Both loads judge against the tables as given, so they can run side by side."""
     given = snapshot(spark, source, TABLES)
     steps = [
         partial(load_txn_feed, spark, given, folder),
@@ -51,7 +51,7 @@ def _state_label(spark: SparkSession, folder: str, limits: Thresholds) -> str:
 
 
 def _small_tables_cached(spark: SparkSession, tables: Mapping[str, DataFrame]) -> ExitStack:
-    """Cache the dated tables that fit in memory, whose daily files cost more to open than to read."""
+    """Cache dated tables that fit in memory: their small files cost more to open than to read."""
     room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     dated = [tables[spec.name] for spec in STORED_TABLES if spec.event_time]
     caches = ExitStack()

@@ -32,9 +32,12 @@ _COUNTS = " UNION ALL ".join(
     for stage, outputs in _STAGES.items()
     for name, sql in outputs.items()
 )
-_IN_PLACE_OF_STORED = ", ".join(f"{spec.name} AS (FROM loaded_{spec.name})" for spec in STORED_TABLES)
+_LOADED_TABLES = ", ".join(map(_after_load, STORED_TABLES))
+_IN_PLACE_OF_STORED = ", ".join(
+    f"{spec.name} AS (FROM loaded_{spec.name})" for spec in STORED_TABLES
+)
 
 RUN_ALL_REPORTS = f"""
-WITH {JUDGED_LINES}, judged_txns AS ({JUDGED_MESSAGES}), {", ".join(map(_after_load, STORED_TABLES))}
+WITH {JUDGED_LINES}, judged_txns AS ({JUDGED_MESSAGES}), {_LOADED_TABLES}
 SELECT * FROM (WITH {_IN_PLACE_OF_STORED} {_COUNTS})
 """

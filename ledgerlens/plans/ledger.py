@@ -61,7 +61,8 @@ def reconcile_transfers(spark: SparkSession, source: Source) -> DataFrame:
     booked = (
         read_table(spark, source, "txns")
         .where(is_type("transfer"))
-        .select("account_id", "related_account_id", "amount", "txn_timestamp", "status", F.lit(True))
+        .select("account_id", "related_account_id", "amount", "txn_timestamp", "status")
+        .withColumn("in_txns", F.lit(True))
     )
     copied = read_table(spark, source, "transfers").select(
         *movement, "status", F.lit(False).alias("in_txns")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import day_of
 from ledgerlens.functions.money import total
 from ledgerlens.functions.signals import each_hit, has_status
-from ledgerlens.operators.joins import lookup, plan_salting, plan_saltings
+from ledgerlens.operators.joins import enrich, lookup, plan_salting
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
@@ -30,8 +30,6 @@ def barred_instrument_use(spark: SparkSession, source: Source) -> DataFrame:
             F.col("account_id").alias("card_account"),
         ),
     }
-    for key, salting in plan_saltings(txns, list(details)).items():
-        txns = lookup(txns, details[key], key, ["transaction_id"], salting=salting)
     reasons = {
         "account_closed": F.col("account_status") == "closed",
         "account_frozen": F.col("account_status") == "frozen",
@@ -39,7 +37,7 @@ def barred_instrument_use(spark: SparkSession, source: Source) -> DataFrame:
         "card_past_expiry": day_of("txn_timestamp") > F.col("expiry_date"),
         "card_of_other_account": F.col("card_account") != F.col("account_id"),
     }
-    return each_hit(txns, reasons, "reason").select(
+    return each_hit(enrich(txns, details, ["transaction_id"]), reasons, "reason").select(
         "transaction_id", "reason", "account_id", "card_id", "amount", "txn_timestamp"
     )
 
@@ -57,11 +55,12 @@ def common_purchase_points(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("card_id")
         .agg(F.min("txn_timestamp").alias("first_fraud"))
     )
+    salting = plan_salting(uses, "card_id")
     return (
         uses.where(F.col("merchant_id").isNotNull())
         .groupBy("card_id", "merchant_id")
         .agg(F.min("txn_timestamp").alias("first_visit"))
-        .transform(lookup, first_frauds, "card_id", ["merchant_id"], "left", plan_salting(uses, "card_id"))
+        .transform(lookup, first_frauds, "card_id", ["merchant_id"], salting=salting)
         .groupBy("merchant_id")
         .agg(
             F.count("*").alias("cards_seen"),
@@ -89,7 +88,9 @@ def pass_through_accounts(
         read_table(spark, source, "transfers")
         .where(has_status("success") & (F.col("from_account") != F.col("to_account")))
         .withColumn("transfer_date", day_of("transfer_timestamp"))
-        .unpivot(["transfer_date", "amount"], ["from_account", "to_account"], "direction", "account_id")
+        .unpivot(
+            ["transfer_date", "amount"], ["from_account", "to_account"], "direction", "account_id"
+        )
         .groupBy("account_id", "transfer_date")
         .agg(moved("to_account").alias("received"), moved("from_account").alias("sent"))
         .where(received > limits.large_amount)
@@ -111,5 +112,6 @@ def dormant_reactivations(
         .groupBy("account_id", day_of("txn_timestamp").alias("txn_date"))
         .agg(F.count("*").alias("txn_count"), total(F.abs("amount")).alias("turnover"))
         .withColumn("idle_days", F.datediff("txn_date", last_active))
-        .where((F.col("idle_days") > limits.dormant_days) & (F.col("turnover") > limits.large_amount))
+        .where(F.col("idle_days") > limits.dormant_days)
+        .where(F.col("turnover") > limits.large_amount)
     )

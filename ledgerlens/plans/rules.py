@@ -32,7 +32,8 @@ def _many_rows(rows: DataFrame, subject: str, name: str, limit: int) -> DataFram
 
 def _many_values(rows: DataFrame, subject: str, value: str, name: str, limit: int) -> DataFrame:
     """Spark shuffles a distinct count by subject and value first, which spreads a busy subject."""
-    return _above(rows.where(F.col(value).isNotNull()), subject, F.count_distinct(value), name, limit)
+    filled = rows.where(F.col(value).isNotNull())
+    return _above(filled, subject, F.count_distinct(value), name, limit)
 
 
 def rule_large_amount(

@@ -30,7 +30,9 @@ RULE_REFUNDS = "SELECT * FROM txns WHERE transaction_type = 'refund' ORDER BY am
 RULE_RISKY_MERCHANTS = f"SELECT * FROM merchants WHERE {RISKY_CATEGORY}"
 
 RULE_HIGH_VELOCITY = minute_bursts("txns")
-RULE_FAILED_TRANSACTIONS = _many_rows("txns WHERE status = 'failed'", "account_id", "failed_txns", 5)
+RULE_FAILED_TRANSACTIONS = _many_rows(
+    "txns WHERE status = 'failed'", "account_id", "failed_txns", 5
+)
 RULE_HIGH_OUTFLOW = _above(
     "txns SEMI JOIN accounts USING (account_id) WHERE transaction_type = 'debit'",
     "account_id",

@@ -135,7 +135,8 @@ def account_rule_scorecard(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Which of the ten account-level rules each known account trips, for a worklist by severity."""
-    hits = _measured_hits(read_table(spark, source, "txns"), "account_id", _account_measures(limits))
+    txns = read_table(spark, source, "txns")
+    hits = _measured_hits(txns, "account_id", _account_measures(limits))
     for rule in (rules.rule_high_velocity, rules.rule_many_transfers, rules.rule_many_alerts):
         hits = hits.union(_own_hits(rule, spark, source, limits))
     names = F.sort_array(F.collect_set(F.regexp_replace("rule_name", "^rule_", "")))

@@ -81,7 +81,7 @@ def card_uses(txns: DataFrame, *others: str) -> DataFrame:
 
 
 def city_hops(uses: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
-    """The `card_uses` that come too soon after a use elsewhere, with `prev_city` and `gap_seconds`."""
+    """The `card_uses` too soon after a use elsewhere, with `prev_city` and `gap_seconds`."""
 
     def previous_use(window: WindowSpec) -> dict[str, Column]:
         then = F.lag("txn_timestamp").over(window)

@@ -39,7 +39,7 @@ def view_recent_transactions(spark: SparkSession, source: Source, count: int = 2
 
 
 def view_transaction_merchants(spark: SparkSession, source: Source) -> DataFrame:
-    """Every transaction with its merchant, whose columns are all null if it is absent or unknown."""
+    """Every transaction with its merchant, or with nulls if that is absent or unknown."""
     txns = read_table(spark, source, "txns")
     merchants = read_table(spark, source, "merchants")
     merchants = _as_struct(merchants, "merchant", "merchant_id", "merchant_name", "city", "country")
@@ -86,7 +86,7 @@ def view_recent_logins(spark: SparkSession, source: Source, count: int = 30) ->
 
 
 def view_top_alerts(spark: SparkSession, source: Source, count: int = 30) -> DataFrame:
-    """The highest-scored alerts with their transaction, and the owner of the alert's own account."""
+    """The highest-scored alerts with their transaction and the owner of the alert's account."""
     alert_columns = ["alert_id", "alert_type", "alert_score", "alert_status", "created_at"]
     worst_first = [F.desc_nulls_last("alert_score"), F.asc("alert_id")]
     alerts = checkpoint(

@@ -19,7 +19,9 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session tuned for this library. Results are the same on any other session."""
     builder = SparkSession.builder.appName("ledgerlens").config(
         map={
@@ -39,16 +41,18 @@ def _is_single_machine(spark: SparkSession) -> bool:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks over which to spread a shuffle: as configured, and at least one per core."""
+    """Over how many tasks to spread a shuffle: as configured, and at least one per core."""
     setting = "spark.sql.shuffle.partitions"
     # Spark's fallback of 200 is meant for clusters.
-    partitions = spark.conf.get(setting, "1") if _is_single_machine(spark) else spark.conf.get(setting)
+    is_local = _is_single_machine(spark)
+    partitions = spark.conf.get(setting, "1") if is_local else spark.conf.get(setting)
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """A number of partitions for rows that a loop reads many times, where idle tasks add up."""
-    return min(parallelism(spark), max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    return min(parallelism(spark), max(cores, rows // ROWS_PER_TASK))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -56,6 +56,7 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     in_file = Window.partitionBy("path").orderBy("block")
     among_simultaneous = F.dense_rank().over(Window.partitionBy("modified").orderBy("path"))
+    file_id = F.unix_millis("modified") * _FILES_PER_MILLISECOND + among_simultaneous
     tables = "|".join(spec.name for spec in MASTER_TABLES)
     blocks = (
         pieces.groupBy("path", "block", "modified")
@@ -67,7 +68,7 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             "path",
             "block",
-            (F.unix_millis("modified") * _FILES_PER_MILLISECOND + among_simultaneous).alias("file_id"),
+            file_id.alias("file_id"),
             F.regexp_extract("path", rf"/({tables})(_[^/]*)?\.csv$", 1).alias("target_table"),
             F.col("modified").cast(TIME).alias("received_at"),
             F.first("first_line").over(in_file).alias("header"),

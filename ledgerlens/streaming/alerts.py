@@ -42,7 +42,7 @@ def stream_txn_alerts(
     output = output or new_folder(spark, "txn-alerts")
     table = OutputTable(spark, f"{output}/alerts", ", ".join(map(" ".join, _ALERT_COLUMNS.items())))
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
-    risky = rule_risky_merchants(spark, source, limits).select("merchant_id", "merchant_category_code")
+    risky = rule_risky_merchants(spark, source, limits)
     tests = {
         "large_amount": signals.is_large(limits),
         "late_night": signals.is_late_night(limits),
@@ -51,10 +51,10 @@ def stream_txn_alerts(
     }
 
     def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        salting = plan_saltings(batch, ["merchant_id", "account_id"])
-        txns = lookup(batch, risky, "merchant_id", ["transaction_id"], salting=salting["merchant_id"])
+        by_merchant, by_account = plan_saltings(batch, ["merchant_id", "account_id"]).values()
+        txns = lookup(batch, risky, "merchant_id", ["transaction_id"], salting=by_merchant)
         hits = signals.each_hit(txns, tests, "rule_name")
-        alerts = lookup(hits, owners, "account_id", ["transaction_id"], salting=salting["account_id"])
+        alerts = lookup(hits, owners, "account_id", ["transaction_id"], salting=by_account)
         table.append(alerts.select(*_ALERT_COLUMNS), batch_label(batch_id))
 
     arriving = read_stream(spark, source, "txns", pace).select(
@@ -73,14 +73,15 @@ def stream_login_failure_runs(
 ) -> DataFrame:
     """Keep the runs of more than `failed_logins` failed logins in `<output>/failure_runs`.
 
-    A customer's run ends when more than `failure_gap_seconds` pass without a failure. A late failure
+    A customer's run ends after more than `failure_gap_seconds` without a failure. A late failure
     can lengthen or join runs, so the table is replaced as a whole and never holds an outdated one.
     """
     output = output or new_folder(spark, "failure-runs")
+    gap = f"{limits.failure_gap_seconds} seconds"
     runs = (
         read_stream(spark, source, "logins", pace)
         .where(signals.is_failed_login())
-        .groupBy("customer_id", F.session_window("login_time", f"{limits.failure_gap_seconds} seconds"))
+        .groupBy("customer_id", F.session_window("login_time", gap))
         .agg(
             F.min("login_time").alias("run_start"),
             F.max("login_time").alias("run_end"),
@@ -127,7 +128,9 @@ def stream_spend_after_failed_login(
     pairs = (
         spending.join(failures, ["account_id", "slot"])
         .where((failed_at <= spent_at) & (failed_at > spent_at - seconds(span)))
-        .select("transaction_id", "login_id", "account_id", "amount", spent_at, failed_at, "ip_address")
+        .select(
+            "transaction_id", "login_id", "account_id", "amount", spent_at, failed_at, "ip_address"
+        )
     )
     run(spark, output, pace, pairs=to_files(pairs, f"{output}/pairs"))
     return spark.read.schema(pairs.schema).parquet(f"{output}/pairs")

@@ -22,7 +22,8 @@ WITH failures AS (
         login_time > lag(login_time) OVER by_time + INTERVAL 900 SECOND AS starts_run
     FROM logins WHERE NOT success WINDOW by_time AS (PARTITION BY customer_id ORDER BY login_time)
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY customer_id ORDER BY login_time) AS run
+    SELECT *,
+        count(*) FILTER (starts_run) OVER (PARTITION BY customer_id ORDER BY login_time) AS run
     FROM failures
 )
 SELECT customer_id, min(login_time) AS run_start, max(login_time) AS run_end,

@@ -49,7 +49,7 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace) -> D
 
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query keeps those that it starts with."""
+    """Fill in settings that the session leaves open. A query keeps those that it starts with."""
     defaults = {
         # State keeps its first partitioning for good.
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
@@ -58,7 +58,7 @@ def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # No output waits for a watermark, so old state can just as well go with the next real batch.
+        # No output waits for a watermark, so old state can just as well go with the next batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         # Shrinks a busy key's events to a few sessions per task before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",

@@ -33,7 +33,7 @@ def to_snapshots(aggregate: DataFrame, table: OutputTable) -> DataStreamWriter:
     """Replace `table` with the whole aggregate after every batch."""
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        # Without a label: a repeated batch must be computed again, or Spark cannot commit its state.
+        # No label: a repeated batch must be computed again, or Spark cannot commit its state.
         table.replace(rows)
 
     return aggregate.writeStream.outputMode("complete").foreachBatch(publish)

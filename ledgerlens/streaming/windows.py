@@ -2,7 +2,7 @@
 
 A transaction arrives at its `created_at`, or when it happened if that is null. One that takes more
 than `lateness_seconds` to arrive is late: it goes to `<output>/late` and counts for no rule. That
-bounds the state, because whatever happened that long before the newest arrival can no longer change.
+bounds the state, since whatever happened that long before the newest arrival can no longer change.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def _split_late(
 
 
 def _horizon(rows: DataFrame, limits: Thresholds) -> Column:
-    """The time before which no further transaction can be on time, going by these rows' arrivals."""
+    """The time before which no further transaction can be on time, going by these arrivals."""
     newest = rows.agg(F.max("arrival").cast("string")).first()[0]
     return F.lit(newest).cast(TIME) - seconds(limits.lateness_seconds)
 
@@ -53,7 +53,7 @@ def _horizon(rows: DataFrame, limits: Thresholds) -> Column:
 def _per_account_period(
     txns: DataFrame, period: Column, length: int, measures: Sequence[Column], limits: Thresholds
 ) -> DataFrame:
-    """Running `measures` per account and `period` of `length` seconds, forgotten once it is closed."""
+    """Running `measures` per account and `period` of `length` seconds, until it is closed."""
     timed = txns.withColumn("period", period).withColumn("instant", as_instant("txn_timestamp"))
     # A terminal whose clock runs ahead must not close other accounts' periods, so its rows are
     # counted without moving the watermark.
@@ -71,12 +71,12 @@ def _per_account_period(
 def _to_findings(
     periods: DataFrame, length: int, is_hit: Column, findings: Findings, limits: Thresholds
 ) -> DataStreamWriter:
-    """Apply each batch's changed periods to the open findings, and settle those that have closed."""
+    """Apply each batch's changed periods to the open findings, and settle the closed ones."""
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            earlier = rows_so_far(findings.open)
-            current = changed.unionByName(earlier.join(changed, ["account_id", "period"], "left_anti"))
+            untouched = rows_so_far(findings.open).join(changed, ["account_id", "period"], "anti")
+            current = changed.unionByName(untouched)
             is_closed = F.col("period").cast(TIME) + seconds(length) <= _horizon(current, limits)
             findings.update(current.where(is_hit), is_closed, batch_id)
 
@@ -94,7 +94,8 @@ def stream_minute_velocity(
     output = output or new_folder(spark, "minute-velocity")
     txns, late = _split_late(read_stream(spark, source, "txns", pace), output, limits)
     is_hit = F.col("txn_count") > limits.velocity
-    minutes = _per_account_period(txns, minute_of("txn_timestamp"), _MINUTE, burst_measures(), limits)
+    minute = minute_of("txn_timestamp")
+    minutes = _per_account_period(txns, minute, _MINUTE, burst_measures(), limits)
     bursts = Findings(spark, f"{output}/bursts", minutes.schema)
     writer = _to_findings(minutes.where(is_hit), _MINUTE, is_hit, bursts, limits)
     run(spark, output, pace, bursts=writer, late=late)
@@ -115,7 +116,8 @@ def stream_daily_outflow(
     output = output or new_folder(spark, "daily-outflow")
     txns, late = _split_late(read_stream(spark, source, "txns", pace), output, limits)
     measures = [total("amount").alias("total_out"), F.sum(F.abs("amount")).alias("turnover")]
-    days = _per_account_period(txns.where(is_type("debit")), day_of("txn_timestamp"), _DAY, measures, limits)
+    debits = txns.where(is_type("debit"))
+    days = _per_account_period(debits, day_of("txn_timestamp"), _DAY, measures, limits)
     # Turnover never falls, so this passes every day that is or ever was a hit, and few others.
     candidates = days.where(F.col("turnover") > limits.outflow).drop("turnover")
     outflows = Findings(spark, f"{output}/outflows", candidates.schema)

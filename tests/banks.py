@@ -206,8 +206,8 @@ class _AwkwardBank:
             values = [self.value(field) for field in fields]
             # New ids, some of which other files bring in as parents.
             values = [
-                self.random.randrange(200, 230) if f.type == "bigint" and self.chance(0.4) else value
-                for f, value in zip(fields, values)
+                self.random.randrange(200, 230) if f.type == "bigint" and self.chance(0.4) else old
+                for f, old in zip(fields, values)
             ]
             texts = [self.text(field, value) or "" for field, value in zip(fields, values)]
             return self.random.choice(["", ",", "\r", *[""] * 30]).join([",".join(texts), ""])
@@ -241,8 +241,9 @@ class _AwkwardBank:
             transfer["from_account"], transfer["amount"] = txn["account_id"], txn["amount"]
             transfer["to_account"] = txn["related_account_id"]
             transfer["transfer_timestamp"] = txn["txn_timestamp"]
+        circle = range(-2, 4)
         for transfer in tables["transfers"][-250:]:
-            transfer["from_account"], transfer["to_account"] = self.random.choices(range(-2, 4), k=2)
+            transfer.update(zip(("from_account", "to_account"), self.random.choices(circle, k=2)))
         feed = [self.message(feed_id, txns) for feed_id in range(900)]
         files = [self.file(file_id) for file_id in range(150)]
         tables["txn_feed"] = self.random.sample(feed + feed[:60], 960)

@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Jobs on a few rows end before the optimizing compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, which must not affect any result.
@@ -98,8 +96,8 @@ def stopping_at(monkeypatch):
                 return write(table, rows, kind, label)
             number = len(list(Path(table.path).glob("0*"))) + 1
             name = "-".join(filter(None, (f"{number:08d}", kind, label)))
-            unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            unmarked.parquet(f"{table.path}/{name}")
+            marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+            rows.write.option(marker, "false").parquet(f"{table.path}/{name}")
             raise Stopped("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):

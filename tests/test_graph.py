@@ -21,7 +21,7 @@ def frame(spark, rows, *columns):
 def steps(monkeypatch):
     """The intermediate tables that a graph operator writes, which measure its length."""
     written, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(graph, "materialize", lambda df: written.append(df) or materialize(df))
     return written
 
 
@@ -51,7 +51,8 @@ def test_arrivals_leap_along_a_long_chain(spark, steps):
 
 
 def test_a_longer_path_can_arrive_sooner_and_open_more_edges(spark):
-    edges = frame(spark, [(1, 4, 9), (1, 2, 1), (2, 3, 2), (3, 4, 3), (4, 5, 4)], "src", "dst", "at")
+    legs = [(1, 4, 9), (1, 2, 1), (2, 3, 2), (3, 4, 3), (4, 5, 4)]
+    edges = frame(spark, legs, "src", "dst", "at")
     result = graph.earliest_arrivals(frame(spark, [(1, 0), (1, 5)], "node", "at"), edges)
     assert rows_of(result) == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
 
@@ -70,7 +71,8 @@ def test_rank_equals_matrix_iteration(spark, seeds):
         ranks = 0.15 * start + 0.85 * (received + ranks[sent == 0].sum() * start)
 
     seed_nodes = frame(spark, [(seed,) for seed in seeds], "node")
-    result = graph.personalized_rank(frame(spark, edges, "src", "dst", "weight"), seed_nodes, 4, 0.85)
+    weighted = frame(spark, edges, "src", "dst", "weight")
+    result = graph.personalized_rank(weighted, seed_nodes, iterations=4, damping=0.85)
     assert dict(result.collect()) == pytest.approx(dict(enumerate(ranks)), rel=1e-12, abs=0)
 
 

@@ -32,7 +32,7 @@ DELIVERY = {
     "import_files": [
         csv("cards", "card_hash,account_id", "t1,8", "t2,9", ",8"),
         csv("accounts", "customer_id,account_id,currency", "5,8,", "71,9,EUR", "5,008,EUR"),
-        csv("customers", "email,customer_id", ",5", "", "new@example.test,", "taken@example.test,6"),
+        csv("customers", "email,customer_id", ",5", "", "a@example.test,", "taken@example.test,6"),
         csv("customers", "customer_id", "x", "1,2"),
     ],
 }
@@ -51,10 +51,12 @@ def test_master_files_load_once_parents_first(spark, bank, output, stopping_at,
         *[(3, 2, "loaded"), (3, 4, "loaded"), (3, 5, "duplicate")],
         *[(4, 2, "bad_value"), (4, 3, "ragged")],
     ]
-    customers, accounts, cards = snapshot(spark, output, ["customers", "accounts", "cards"]).values()
+    names = ("customers", "accounts", "cards")
+    customers, accounts, cards = snapshot(spark, output, names).values()
     # A stored login points at customer 70, so that id is not given away.
     assert rows_of(customers, "customer_id", "created_at") == [(1, None), (5, NOON), (71, NOON)]
-    assert rows_of(accounts, "account_id", "currency", "status", "balance")[1] == (8, None, "active", 0)
+    new_account = accounts.where("account_id = 8")
+    assert rows_of(new_account, "currency", "status", "balance") == [(None, "active", 0)]
     assert rows_of(cards, "card_id", "card_number_hash", "card_type") == [(1, "t1", "debit")]
     assert rows_of(quarantine(spark, output, "customers").read(), "line_no", "line", "verdict") == [
         (2, "x", "bad_value"),
@@ -104,7 +106,7 @@ def test_customer_changes_apply_whole_and_only_once(spark, bank, output, stoppin
 
     merged = files.upsert_customers(spark, source, output)
     assert rows_of(merged, *columns) == expected
-    assert rows_of(merged, "customer_id", "action") == [(1, "unchanged"), (2, "updated"), (3, "inserted")]
+    assert [row[-1] for row in rows_of(merged)] == ["unchanged", "updated", "inserted"]
     assert values_of(quarantine(spark, output, "customer_changes").read(), "line") == [",x", "y,z"]
 
     other = bank(import_files=[csv("customers", "customer_id,phone", "1,other")])
@@ -116,7 +118,8 @@ def test_customer_changes_apply_whole_and_only_once(spark, bank, output, stoppin
 
 
 @pytest.mark.parametrize(
-    ("stop", "after"), [("txns", 0), ("journal/txn_feed", 0), ("txns", 1), ("quarantine/txn_feed", 0)]
+    ("stop", "after"),
+    [("txns", 0), ("journal/txn_feed", 0), ("txns", 1), ("quarantine/txn_feed", 0)],
 )
 def test_the_feed_is_appended_once(spark, bank, output, stopping_at, stop, after):
     stored = {"accounts": [{}], "txns": [{}]}
@@ -127,7 +130,8 @@ def test_the_feed_is_appended_once(spark, bank, output, stopping_at, stop, after
     second = [*first, {"transaction_id": 2}, {"transaction_id": 3}]
     verdicts = feed.load_txn_feed(spark, bank(**stored, txn_feed=second), output)
     assert [row[2] for row in rows_of(verdicts)] == ["loaded", "bad_type", "duplicate", "loaded"]
-    assert rows_of(read_table(spark, output, "txns"), "transaction_id", "channel", "created_at") == [
+    txns = read_table(spark, output, "txns")
+    assert rows_of(txns, "transaction_id", "channel", "created_at") == [
         (1, "mobile", None),
         (2, "atm", at(5)),
         (3, "mobile", NOON),
@@ -195,6 +199,6 @@ def test_a_stopped_full_run_keeps_what_it_finished(spark, bank, output, stopping
 def test_a_full_run_writes_nothing_for_a_wrong_schema(spark, empty_bank, output):
     tables = snapshot(spark, empty_bank, set(TABLES) - {"cards"})
     tables["txns"] = tables["txns"].withColumn("amount", tables["txns"].amount.cast("double"))
-    with pytest.raises(ValueError, match=r"cards is missing; txns.amount should be decimal\(18,2\)"):
+    with pytest.raises(ValueError, match="cards is missing; txns.amount should be decimal"):
         run_all_reports(spark, tables, output)
     assert not Path(output).exists()

@@ -34,7 +34,8 @@ def test_fraud_scores_rank_later_frauds_without_seeing_their_labels(spark, sampl
     assert area > 0.88 and recorded.area_under_roc == pytest.approx(area, abs=0.005)
     assert RandomForestClassificationModel.load(f"{output}/models/00000001").getNumTrees > 1
 
-    tables["transaction_labels"] = tables["transaction_labels"].join(later, "transaction_id", "anti")
+    labels = tables["transaction_labels"]
+    tables["transaction_labels"] = labels.join(later, "transaction_id", "left_anti")
     blind = classifiers.fraud_model_scores(spark, tables, output)
     assert rows_of(blind.drop("is_fraud")) == rows_of(scores.drop("is_fraud"))
 
@@ -65,7 +66,8 @@ def test_features_ignore_later_transactions(spark, awkward_bank):
         (
             classifiers.alert_triage_scores,
             "fraud_alerts",
-            "(created_at < '2024-05-01' and alert_status in ('closed', 'false_positive')) is not true",
+            "(created_at < '2024-05-01' and alert_status in ('closed', 'false_positive')) "
+            "is not true",
         ),
     ],
 )

@@ -119,7 +119,8 @@ def test_as_of_carries_a_rare_event_across_slices(events):
     rare = timeline.rows.where("transaction_id <= 6").toDF("account_id", "event_time", "event_id")
 
     def latest(key: int, time: int) -> int | None:
-        return max(((t, n) for n, k, t in triples[:6] if k == key and t <= time), default=(0, None))[1]
+        earlier = [(t, n) for n, k, t in triples[:6] if k == key and t <= time]
+        return max(earlier)[1] if earlier else None
 
     result = as_of(timeline, Timeline(rare, "event_time", "event_id"), "account_id")
     expected = [(probe, latest(key, time)) for probe, key, time in triples]

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that decide whether a report still works on very large tables."""
+"""Properties of the physical plans that decide whether a report works on very large tables."""
 
 import inspect
 import re

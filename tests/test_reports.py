@@ -116,7 +116,8 @@ def test_login_context_takes_one_whole_login(spark, bank):
 
 
 def test_takeover_counts_the_hour_before_and_the_hour_after(spark, bank):
-    failures = [{"success": False, "login_time": at(n)} for n in (-3600, -3599, -3, -2, -1, 0, 0, 1)]
+    times = (-3600, -3599, -3, -2, -1, 0, 0, 1)
+    failures = [{"success": False, "login_time": at(time)} for time in times]
     source = bank(
         accounts=[{}],
         logins=[{"device_info": "new"}, {"device_info": "new", "login_time": at(1)}, *failures],

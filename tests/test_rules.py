@@ -13,21 +13,29 @@ from tests.banks import at
 from tests.comparing import rows_of, values_of
 
 
+def same(**values):
+    return lambda number: values
+
+
+def distinct(column, kind=str):
+    return lambda number: {column: kind(number)}
+
+
 @pytest.mark.parametrize(
     ("rule", "table", "subject", "limit", "row"),
     [
-        (rules.rule_high_velocity, "txns", "account_id", 10, lambda n: {}),
-        (rules.rule_failed_transactions, "txns", "account_id", 5, lambda n: {"status": "failed"}),
-        (rules.rule_structuring, "txns", "account_id", 20, lambda n: {"amount": "499.99"}),
-        (rules.rule_many_countries, "txns", "account_id", 2, lambda n: {"merchant_country": f"{n}"}),
-        (rules.rule_many_refunds, "txns", "account_id", 3, lambda n: {"transaction_type": "refund"}),
-        (rules.rule_many_transfers, "transfers", "from_account", 10, lambda n: {}),
-        (rules.rule_many_alerts, "fraud_alerts", "account_id", 5, lambda n: {}),
-        (rules.rule_many_logins, "logins", "customer_id", 20, lambda n: {}),
-        (rules.rule_failed_logins, "logins", "customer_id", 5, lambda n: {"success": False}),
-        (rules.rule_many_ips, "logins", "customer_id", 5, lambda n: {"ip_address": f"{n}"}),
-        (rules.rule_many_devices, "logins", "customer_id", 3, lambda n: {"device_info": f"{n}"}),
-        (rules.rule_many_accounts, "logins", "customer_id", 1, lambda n: {"account_id": n}),
+        (rules.rule_high_velocity, "txns", "account_id", 10, same()),
+        (rules.rule_failed_transactions, "txns", "account_id", 5, same(status="failed")),
+        (rules.rule_structuring, "txns", "account_id", 20, same(amount="499.99")),
+        (rules.rule_many_countries, "txns", "account_id", 2, distinct("merchant_country")),
+        (rules.rule_many_refunds, "txns", "account_id", 3, same(transaction_type="refund")),
+        (rules.rule_many_transfers, "transfers", "from_account", 10, same()),
+        (rules.rule_many_alerts, "fraud_alerts", "account_id", 5, same()),
+        (rules.rule_many_logins, "logins", "customer_id", 20, same()),
+        (rules.rule_failed_logins, "logins", "customer_id", 5, same(success=False)),
+        (rules.rule_many_ips, "logins", "customer_id", 5, distinct("ip_address")),
+        (rules.rule_many_devices, "logins", "customer_id", 3, distinct("device_info")),
+        (rules.rule_many_accounts, "logins", "customer_id", 1, distinct("account_id", int)),
     ],
 )
 def test_a_count_must_exceed_its_limit(spark, bank, rule, table, subject, limit, row):
@@ -80,7 +88,8 @@ def test_a_burst_across_minutes_needs_the_sliding_rule(spark, bank):
 
 def test_a_hop_skips_unknown_cities(spark, bank):
     uses = [("A", 0), ("Unknown", 1), (None, 2), ("B", 899.5), ("B", 900), ("C", 1800)]
-    source = bank(txns=[{"card_id": 1, "merchant_city": c, "txn_timestamp": at(t)} for c, t in uses])
+    txns = [{"card_id": 1, "merchant_city": city, "txn_timestamp": at(t)} for city, t in uses]
+    source = bank(txns=txns)
     assert rows_of(timed_rules.card_city_hop(spark, source)) == [(1, 4, "A", "B", 899)]
 
 

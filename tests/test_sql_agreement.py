@@ -1,32 +1,43 @@
 """Every job with an exact result against its SQL: on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerlens.catalog import JOBS
-from ledgerlens.plans.kpis import KPIS
-from ledgerlens.plans.rules import RULES
-from ledgerlens.plans.views import VIEWS
 from tests.comparing import JOBS_WITH_SQL, assert_matches_sql, sql_of
 
-PARTS_OF_FULL_RUN = {"load_master_files", "load_txn_feed"} | {
-    job.__name__ for job in (*VIEWS, *KPIS, *RULES)
-}
-
-
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_sample_bank(spark, sample_bank, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_bank), sql_of(name), sample_bank) > 0
-
-
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_awkward_bank_without_broadcasts(spark, awkward_bank, large_dimensions, name):
-    assert_matches_sql(JOBS[name](spark, awkward_bank), sql_of(name), awkward_bank)
+CASES = [
+    *((bank, name) for bank in ("sample_bank", "awkward_bank") for name in JOBS_WITH_SQL),
+    *(("empty_bank", name) for name in JOBS),
+]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in PARTS_OF_FULL_RUN])
-def test_empty_bank(spark, empty_bank, name):
-    result = JOBS[name](spark, empty_bank)
-    if name in JOBS_WITH_SQL:
-        assert_matches_sql(result, sql_of(name), empty_bank)
-    else:
+def compare(spark, bank: str, folder: str, name: str) -> None:
+    session = spark.newSession()
+    if bank == "awkward_bank":
+        # Joins as on tables that are too large to broadcast.
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = JOBS[name](session, folder)
+    if name not in JOBS_WITH_SQL:
         assert result.collect() == []
+        return
+    rows = assert_matches_sql(result, sql_of(name), folder)
+    assert rows > 0 or bank != "sample_bank", "the comparison proves nothing without rows"
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected cases at once, since each alone would leave most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (bank, name): pool.submit(compare, spark, bank, request.getfixturevalue(bank), name)
+        for bank, name in ((params["bank"], params["name"]) for params in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("bank", "name"), CASES)
+def test_job_agrees_with_its_sql(comparisons, bank, name):
+    comparisons[bank, name].result()

@@ -33,11 +33,19 @@ def python_accepts(text: str) -> bool:
 @pytest.mark.parametrize(
     ("field", "accepted", "refused"),
     [
-        (Field("n", "bigint"), {"-007": -7, "9" * 18: 10**18 - 1}, ["", "+1", "1\n", "٣", "1" * 19]),
-        (Field("n", MONEY), {"-1.5": Decimal("-1.5")}, ["1.", ".5", "1.005", "1e2", " 1", "1" * 17]),
+        (Field("n", "bigint"), {"-07": -7, "9" * 18: 10**18 - 1}, ["", "+1", "1\n", "٣", "1" * 19]),
+        (
+            Field("n", MONEY),
+            {"-1.5": Decimal("-1.5")},
+            ["1.", ".5", "1.005", "1e2", " 1", "1" * 17],
+        ),
         (Field("n", "decimal(5,2)"), {"999.99": Decimal("999.99")}, ["1000", "0001"]),
         (Field("n", "boolean"), {"0": False, "1": True}, ["true", "01"]),
-        (Field("n", "date"), {"2024-02-29": date(2024, 2, 29)}, ["1500-02-29", "0999-01-01", "2024"]),
+        (
+            Field("n", "date"),
+            {"2024-02-29": date(2024, 2, 29)},
+            ["1500-02-29", "0999-01-01", "2024"],
+        ),
         (
             Field("n", TIME),
             {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)},
@@ -60,7 +68,7 @@ def test_json_agrees_with_python_on_all_short_texts(spark):
 @st.composite
 def damaged_json(draw) -> list[str]:
     scalars = st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5)
-    values = st.recursive(scalars, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner))
+    values = st.recursive(scalars, lambda part: st.lists(part) | st.dictionaries(st.text(), part))
     text, token = json.dumps(draw(values), ensure_ascii=False), draw(st.sampled_from(TOKENS))
     cuts = product(range(len(text) + 1), (0, 1))
     return [text, *(text[:place] + token + text[place + skip :] for place, skip in cuts)]
