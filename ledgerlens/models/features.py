@@ -86,7 +86,7 @@ def transaction_features(txns: DataFrame, *keep: str) -> DataFrame:
         F.when(F.col("merchant_city").isNotNull(), text_code("merchant_city")).alias("city"),
         F.coalesce("merchant_id", "related_account_id").alias("counterparty"),
     )
-    described = trailing(narrow, ["account_id"], TXN_ORDER, HISTORY, _history_features)
+    described = trailing(narrow, "account_id", TXN_ORDER, HISTORY, _history_features)
     history = described.columns[len(narrow.columns) :]
     return described.select(*identity, F.struct(*own, *history).alias("features"))
 

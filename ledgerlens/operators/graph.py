@@ -193,7 +193,7 @@ def _rank_links(edges: DataFrame, seeds: DataFrame, damping: float) -> tuple[Dat
         .select("src", F.lit(False).alias("is_pool"), "dst", share.alias("share"), leak("dst_sent"))
         .union(nodes.select(*_pool(), "node", restart_share, leak("sent")))
     )
-    hubs |= Salting(frozenset([0]), parallelism(edges.sparkSession))
+    hubs |= Salting({0: parallelism(edges.sparkSession)})
     return materialize(hubs.spread(links, "src", ["dst"])), hubs
 
 

@@ -6,6 +6,7 @@ one while its measured size allows it, and beyond that these joins shuffle evenl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint, parallelism
 
-# Keys above this share of the rows are salted. Adaptive execution splits any milder skew.
-HEAVY_SHARE = 0.01
+# Keys below this share of the rows are never salted. Adaptive execution splits such mild skew.
+MIN_HEAVY_SHARE = 0.001
+PIECES_PER_TASK = 4
 SHORTLIST_FACTOR = 5
 
 SALT = "_salt"
@@ -23,35 +25,47 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class Salting:
-    """The heavy values of a join key, of which null can be one, and how many ways to split each."""
+    """Into how many `pieces` to split each heavy value of a join key. Null can be one of them."""
 
-    heavy: frozenset
-    salts: int
+    pieces: Mapping[object, int]
 
     def __or__(self, other: Salting) -> Salting:
-        return Salting(self.heavy | other.heavy, self.salts)
+        larger = {value: max(n, self.pieces.get(value, 1)) for value, n in other.pieces.items()}
+        return Salting({**self.pieces, **larger})
 
     def spread(self, facts: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-        """Scatter rows with a heavy or null key by a hash of `by`, the same way on every retry."""
-        salt = F.pmod(F.hash(*by), F.lit(self.salts))
-        return facts.withColumn(SALT, F.when(self._is_light(key), 0).otherwise(salt))
+        """Scatter the rows of heavy keys by a hash of `by`, the same way on every retry."""
+        return facts.withColumn(SALT, F.pmod(F.hash(*by), self._pieces_of(key)))
 
     def replicate(self, dimension: DataFrame, key: str) -> DataFrame:
-        """Repeat the rows of heavy keys once per salt."""
-        last = F.when(~self._is_light(key), self.salts - 1).otherwise(0)
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        """Repeat the row of each heavy key once per piece."""
+        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
 
-    def _is_light(self, key: str) -> Column:
-        return F.col(key).isNotNull() & ~F.col(key).isin(sorted(self.heavy - {None}))
+    def _pieces_of(self, key: str) -> Column:
+        pieces = F.when(F.col(key).isNull(), self.pieces.get(None, 1))
+        for count in sorted(set(self.pieces.values())):
+            values = [value for value, n in self.pieces.items() if n == count and value is not None]
+            pieces = pieces.when(F.col(key).isin(values), count)
+        return pieces.otherwise(1)
 
 
 def plan_saltings(facts: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
-    """Find the heavy values of several keys, with one scan and a frequent-items sketch for each."""
-    salts, most = parallelism(facts.sparkSession), round(1 / HEAVY_SHARE)
-    sketches = (F.expr(f"approx_top_k({key}, {most}, {5 * most})") for key in keys)
-    size, *commonest = facts.coalesce(salts).agg(F.count("*"), *sketches).first()
+    """Find the heavy values of several keys, with one scan and a frequent-items sketch for each.
+
+    A value gets pieces in proportion to its share of the rows, so a dimension grows by only a few
+    rows per task, however large the tables are.
+    """
+    tasks = parallelism(facts.sparkSession)
+    heavy_share = max(MIN_HEAVY_SHARE, 1 / (PIECES_PER_TASK * tasks))
+    most = math.ceil(1 / heavy_share)
+    sketches = (F.expr(f"approx_top_k({key}, {most}, {10 * most})") for key in keys)
+    size, *commonest = facts.coalesce(tasks).agg(F.count("*"), *sketches).first()
+
+    def pieces(rows: int) -> int:
+        return 2 ** math.ceil(math.log2(rows / size * PIECES_PER_TASK * tasks))
+
     return {
-        key: Salting(frozenset(value for value, n in counts if n > size * HEAVY_SHARE), salts)
+        key: Salting({value: pieces(rows) for value, rows in counts if rows > size * heavy_share})
         for key, counts in zip(keys, commonest)
     }
 
@@ -75,7 +89,7 @@ def lookup(
     rows of one key apart. Pass `salting` if it can be planned on something cheaper than `facts`.
     """
     salting = salting or plan_salting(facts, key)
-    if not salting.heavy:
+    if not salting.pieces:
         return facts.join(dimension, [key, *also_on], how)
     spread = salting.spread(facts, key, spread_by)
     return spread.join(salting.replicate(dimension, key), [key, *also_on, SALT], how).drop(SALT)

@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlens.functions.literals import literal_array
-from ledgerlens.session import parallelism
+from ledgerlens.session import materialize, parallelism
 
 MAX_SAMPLE_ROWS = 1_000_000
 SAMPLE_ROWS_PER_SLICE = 32
@@ -32,60 +31,69 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The first rows of all slices that continue a key, in ascending order.
+    """The positions of the first rows of all slices that continue a key, in ascending order.
 
     `lead_ins[i]` is a row of the same key that lies far enough before `starts[i]`.
     """
 
-    key: Sequence[str]
-    schema: StructType
+    columns: Sequence[str]
+    position_type: str
     starts: list[Row]
     lead_ins: list[Row]
 
     def is_cut(self) -> Column:
-        """True for at least the rows of all keys that are cut."""
-        test = F.lit(bool(self.starts))
-        for column in self.key:
-            test &= F.col(column).isin({row[column] for row in self.starts})
-        return test
+        """Whether a row's key is one of those that are cut."""
+        return F.col(self.columns[0]).isin({start[0] for start in self.starts})
 
-    def reached(self, bounds: list[Row]) -> Callable[[Column], Column]:
-        """A test of whether a row of a cut key is at or past the bound with a given index."""
-        array = literal_array((row.asDict() for row in bounds), self.schema.simpleString())
-        return lambda index: F.col(_POSITION) >= F.get(array, index)
+    def has_reached(self, bounds: list[Row]) -> Column:
+        """1 for a row of a cut key that is at or past the bound numbered by its slice, else 0."""
+        array = literal_array((bound.asDict() for bound in bounds), self.position_type)
+        return F.when(F.col(_POSITION) >= F.get(array, F.col(_SLICE)), 1).otherwise(0)
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Find the slice of each row of a cut key by binary search. Other rows get slice 0."""
-        position = F.when(self.is_cut(), F.struct(*self.schema.names))
+        """Give each row of a cut key the number of cuts up to it, and other rows 0.
+
+        This is a binary search: each step looks at one level of the search tree and adds one bit.
+        """
+        position = F.when(self.is_cut(), F.struct(*self.columns).cast(self.position_type))
         rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
-        reached, found = self.reached(self.starts), F.col(_SLICE)
-        for power in reversed(range(len(self.starts).bit_length())):
-            ahead = found + 2**power
-            rows = rows.withColumn(_SLICE, F.when(reached(ahead - 1), ahead).otherwise(found))
+        for bit in reversed(range(len(self.starts).bit_length())):
+            level = self.starts[2**bit - 1 :: 2 ** (bit + 1)]
+            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + self.has_reached(level))
         return rows
 
 
 def _find_cuts(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], size: int | None, lead_in: int = 0
+    rows: DataFrame, key: str, order: Sequence[str], lead_in: int = 0, size: int | None = None
 ) -> _Cuts:
-    positions = rows.select(*key, *order)
+    """Cut each key at every so many of its sampled rows. That makes a few cuts per task at most."""
+    positions = rows.select(key, *order)
     # The wider spacing holds the rows that are copied as lead-in to an eighth of a slice.
     spacing = max(SAMPLE_ROWS_PER_SLICE, 8 * lead_in)
     wanted = min(SLICES_PER_TASK * parallelism(rows.sparkSession) * spacing, MAX_SAMPLE_ROWS)
     size = positions.count() if size is None else size
-    sample = sorted(positions.sample(wanted / max(size, wanted), seed=0).collect())
-    starts, lead_ins = [], []
-    for _, group in groupby(sample, lambda row: row[: len(key)]):
-        of_key = list(group)
-        for index in range(spacing, len(of_key), spacing):
-            starts.append(of_key[index])
-            lead_ins.append(of_key[index - lead_in])
-    return _Cuts(key, positions.schema, starts, lead_ins)
+    position, in_key = F.struct(key, *order), Window.partitionBy(key).orderBy(*order)
+    cuts = sorted(
+        positions.sample(wanted / max(size, wanted), seed=0)
+        .select(
+            position.alias("start"),
+            F.lag(position, lead_in).over(in_key).alias("lead_in"),
+            F.row_number().over(in_key).alias("number"),
+        )
+        .where(F.col("number") % spacing == 0)
+        .collect()
+    )
+    starts, lead_ins = [cut.start for cut in cuts], [cut.lead_in for cut in cuts]
+    return _Cuts(positions.columns, positions.schema.simpleString(), starts, lead_ins)
+
+
+def _up_to(window: WindowSpec, offset: int = 0) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
 def trailing(
     rows: DataFrame,
-    key: Sequence[str],
+    key: str,
     order: Sequence[str],
     lookback: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
@@ -94,14 +102,12 @@ def trailing(
 
     `columns` receives the ordered window. Slices overlap, so the whole takes one shuffle.
     """
-    cuts = _find_cuts(rows, key, order, None, lookback)
-    sliced = cuts.slice(rows)
-    leads_into_next = cuts.reached(cuts.lead_ins)(F.col(_SLICE))
-    copies = F.when(leads_into_next, F.lit([0, 1])).otherwise(F.lit([0]))
+    cuts = _find_cuts(rows, key, order, lead_in=lookback)
     return (
-        sliced.withColumn(_BORROWED, F.explode(copies))
+        cuts.slice(rows)
+        .withColumn(_BORROWED, F.explode(F.sequence(F.lit(0), cuts.has_reached(cuts.lead_ins))))
         .withColumn(_SLICE, F.col(_SLICE) + F.col(_BORROWED))
-        .withColumns(dict(columns(Window.partitionBy(*key, _SLICE).orderBy(*order))))
+        .withColumns(dict(columns(Window.partitionBy(key, _SLICE).orderBy(*order))))
         .where(F.col(_BORROWED) == 0)
         .drop(_POSITION, _SLICE, _BORROWED)
     )
@@ -117,16 +123,13 @@ def sum_before(value: Column | str, window: WindowSpec, lookback: int) -> Column
 
     Spark adds up a sliding frame anew for every row, so this subtracts two running sums instead.
     """
-
-    def up_to(offset: int) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, offset))
-
-    return up_to(-1) - F.coalesce(up_to(-1 - lookback), F.lit(0))
+    older = F.sum(value).over(_up_to(window, -1 - lookback))
+    return F.sum(value).over(_up_to(window, -1)) - F.coalesce(older, F.lit(0))
 
 
 def running(
     rows: DataFrame,
-    key: Sequence[str],
+    key: str,
     order: Sequence[str],
     aggregate: Callable[[str], Column],
     values: Mapping[str, Column],
@@ -138,35 +141,47 @@ def running(
     starts from one extra row that holds the aggregate of the slices before it. `size` is the rough
     number of rows, for callers that know it more cheaply than by counting them.
     """
-    cuts = _find_cuts(rows, key, order, size)
+    cuts = _find_cuts(rows, key, order, size=size)
     sliced = cuts.slice(rows).withColumns({**values, _BORROWED: F.lit(False)})
-    if cuts.starts:
-        # This window sees one row per slice, so it is small even without a key.
-        so_far = Window.partitionBy(*key).orderBy(_SLICE)
-        openings = (
-            sliced.where(cuts.is_cut())
-            .groupBy(*key, _SLICE)
-            .agg(*(aggregate(name).alias(name) for name in values))
-            .withColumns({name: aggregate(name).over(so_far) for name in values})
-            .withColumns({_SLICE: F.col(_SLICE) + 1, _BORROWED: F.lit(True)})
-        )
-        sliced = sliced.unionByName(openings, allowMissingColumns=True)
-    # An opening row has nulls in `order` and so sorts first.
-    window = (
-        Window.partitionBy(*key, _SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    across_slices = _up_to(Window.partitionBy(key).orderBy(_SLICE))
+    openings = (
+        sliced.where(cuts.is_cut())
+        .groupBy(key, _SLICE)
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({name: aggregate(name).over(across_slices) for name in values})
+        .withColumns({_SLICE: F.col(_SLICE) + 1, _BORROWED: F.lit(True)})
     )
+    # An opening row has nulls in `order` and so sorts first.
+    within_slice = _up_to(Window.partitionBy(key, _SLICE).orderBy(*order))
     return (
-        sliced.withColumns({name: aggregate(name).over(window) for name in values})
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(within_slice) for name in values})
         .where(~F.col(_BORROWED))
         .drop(_POSITION, _SLICE, _BORROWED)
     )
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, size: int | None = None
+def running_counts(
+    rows: DataFrame, order: Sequence[Column | str], counts: Mapping[str, Column]
 ) -> DataFrame:
+    """Add each of `counts`, summed over all rows of the table up to and including the current one.
+
+    Each task sums one range of `order`, on top of the totals of the ranges before it. The ranges
+    are stored first, since Spark would draw other bounds for each reading.
+    """
+    ranges = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
+    ranges = materialize(ranges.withColumns({**counts, _SLICE: F.spark_partition_id()}))
+    totals = ranges.groupBy(_SLICE).agg(*(F.sum(name).alias(name) for name in counts)).collect()
+    within_range = _up_to(Window.partitionBy(_SLICE).orderBy(*order))
+
+    def so_far(name: str) -> Column:
+        sizes = {total[_SLICE]: total[name] for total in totals}
+        before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+        return F.get(literal_array(before, "bigint"), _SLICE) + F.sum(name).over(within_range)
+
+    return ranges.withColumns({name: so_far(name) for name in counts}).drop(_SLICE)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Set column `name` to `after` + 1, `after` + 2 and so on, in `order` and without gaps."""
-    counted = running(rows, [], order, F.sum, {name: F.lit(1).cast("bigint")}, size)
-    return counted.withColumn(name, F.col(name) + after)
+    return running_counts(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + after)

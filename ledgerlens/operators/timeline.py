@@ -42,7 +42,7 @@ def peak_counts(events: Timeline, key: str, span: int) -> DataFrame:
     steps = events.rows.withColumn("_turn", F.explode(F.lit([1, -1]))).select(
         key, *events.place(step, F.when(step == 1, seconds(0)).otherwise(seconds(span)))
     )
-    levels = running(steps, [key], _ORDER, F.sum, {"level": step}, size=2 * events.rows.count())
+    levels = running(steps, key, _ORDER, F.sum, {"level": step}, size=2 * events.rows.count())
     return levels.groupBy(key).agg(F.max("level").alias("peak_count"))
 
 
@@ -59,7 +59,7 @@ def as_of(probes: Timeline, events: Timeline, key: str) -> DataFrame:
         .where(F.col(key).isNotNull())
     )
     matched = (
-        running(merged, [key], _ORDER, F.max, {"_event": F.col("_event")})
+        running(merged, key, _ORDER, F.max, {"_event": F.col("_event")})
         .where(F.col("_turn") == 1)
         .select(*probes.rows.columns, "_event.*")
     )
@@ -88,7 +88,7 @@ def span_totals(
         return F.sum(F.when(side == 1, so_far).otherwise(-so_far)).alias(name)
 
     totals = (
-        running(merged, [key], _ORDER, F.sum, {name: F.col(name) for name in values})
+        running(merged, key, _ORDER, F.sum, {name: F.col(name) for name in values})
         .where(side.isNotNull())
         .groupBy(F.col("_id").alias(probes.id))
         .agg(*map(difference, values))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import signals
 from ledgerlens.functions.clock import minute_of
 from ledgerlens.operators.joins import lookup, plan_saltings
-from ledgerlens.operators.ordered import running
+from ledgerlens.operators.ordered import running_counts
 from ledgerlens.plans.rules import minute_bursts, rule_risky_merchants
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import Source, read_table
@@ -87,15 +87,10 @@ def amount_threshold_curve(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if("is_fraud").alias("frauds"),
         )
     )
-    amounts, all_frauds = histogram.agg(F.count("*"), F.sum("frauds")).first()
+    all_frauds = histogram.agg(F.sum("frauds")).first()[0]
     counted = {"flagged": "txns", "flagged_labelled": "labelled", "flagged_fraud": "frauds"}
-    at_or_above = running(
-        histogram.withColumn("descending", -F.col("threshold")),
-        [],
-        ["descending"],
-        F.sum,
-        {name: F.col(count) for name, count in counted.items()},
-        amounts,
+    at_or_above = running_counts(
+        histogram, [F.desc("threshold")], {name: F.col(own) for name, own in counted.items()}
     )
     return (
         at_or_above.where(F.col("labelled") > 0)

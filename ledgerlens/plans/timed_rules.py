@@ -91,7 +91,7 @@ def city_hops(uses: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
         }
 
     return (
-        trailing(uses, ["card_id"], TXN_ORDER, 1, previous_use)
+        trailing(uses, "card_id", TXN_ORDER, 1, previous_use)
         .where(F.col("prev_city") != F.col("merchant_city"))
         .where(F.col("gap_seconds") < limits.card_span_seconds)
     )
@@ -117,7 +117,7 @@ def amount_spike(spark: SparkSession, source: Source, limits: Thresholds = DEFAU
     txns = read_table(spark, source, "txns").select("account_id", *TXN_ORDER, "amount")
     seen, spent = F.col("seen"), F.col("spent")
     return (
-        trailing(txns, ["account_id"], TXN_ORDER, limits.spike_lookback, history)
+        trailing(txns, "account_id", TXN_ORDER, limits.spike_lookback, history)
         .where(seen >= limits.spike_min_history)
         # Multiplied out, so that the comparison is with the exact mean.
         .where(F.col("amount") * seen > spent * limits.spike_factor)

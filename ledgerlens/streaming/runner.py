@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.schema import TABLES
-from ledgerlens.session import parallelism
+from ledgerlens.session import default_settings, parallelism
 from ledgerlens.sources import folders
 from ledgerlens.sources.tables import Source, read_table
 
@@ -47,30 +46,21 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace) -> D
     return reader.parquet(path)
 
 
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query keeps those that it starts with."""
-    defaults = {
-        # State keeps its first partitioning for good.
+def _streaming_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for large state. A query keeps those that it starts with."""
+    store = "spark.sql.streaming.stateStore"
+    return {
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
-        "spark.sql.streaming.stateStore.providerClass": (
+        f"{store}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
         # No output waits for a watermark, so old state can just as well go with the next batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         # Shrinks a busy key's events to a few sessions per task before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def run(spark: SparkSession, output: str, pace: Pace, **writers: DataStreamWriter) -> None:
@@ -84,7 +74,7 @@ def run(spark: SparkSession, output: str, pace: Pace, **writers: DataStreamWrite
         trigger = {"processingTime": f"{pace.every_seconds} seconds"}
     queries: list[StreamingQuery] = []
     try:
-        with _streaming_defaults(spark):
+        with default_settings(spark, _streaming_defaults(spark)):
             for name, writer in writers.items():
                 location = f"{output}/checkpoints/{name}"
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=location))

@@ -41,7 +41,7 @@ def events(spark, bank):
 
 def test_running_sum_equals_a_plain_window(skewed):
     plain = F.sum("id").over(Window.partitionBy("key").orderBy("time", "id"))
-    result = ordered.running(skewed, ["key"], ["time", "id"], F.sum, {"sum": F.col("id")})
+    result = ordered.running(skewed, "key", ["time", "id"], F.sum, {"sum": F.col("id")})
     assert rows_of(result) == rows_of(skewed.withColumn("sum", plain))
 
 
@@ -50,7 +50,7 @@ def test_trailing_sum_equals_a_plain_window(skewed, lookback):
     frame = Window.partitionBy("key").orderBy("time", "id").rowsBetween(-lookback, -1)
     result = ordered.trailing(
         skewed,
-        ["key"],
+        "key",
         ["time", "id"],
         lookback,
         lambda window: {
@@ -64,7 +64,7 @@ def test_trailing_sum_equals_a_plain_window(skewed, lookback):
 
 def test_no_window_holds_the_dominant_key_whole(skewed):
     numbered = ordered.trailing(
-        skewed, ["key"], ["time", "id"], 1, lambda window: {"n": F.row_number().over(window)}
+        skewed, "key", ["time", "id"], 1, lambda window: {"n": F.row_number().over(window)}
     )
     assert numbered.agg(F.max("n")).first()[0] < ROWS / 8
 
@@ -88,7 +88,7 @@ def test_lookup_spreads_a_dominant_key_evenly(spark, skewed, large_dimensions, s
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.shuffle.partitions", "32")
     facts = skewed.withColumn("key", F.when(F.col("key") > 0, F.col("key")).otherwise(dominant))
-    assert plan_salting(facts, "key").heavy == {dominant}
+    assert plan_salting(facts, "key").pieces.keys() == {dominant}
     joined = lookup(facts, spark.range(1_000).toDF("key").withColumn("x", F.lit(1)), "key", ["id"])
     per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "x").collect())
     assert max(per_task.values()) < ROWS / 10

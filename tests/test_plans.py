@@ -35,6 +35,7 @@ def shuffles(plan: str) -> int:
 def test_no_python_rows_no_all_pairs_and_no_forced_broadcast(plan_of, name):
     plan = plan_of(JOBS[name])
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan), "unpartitioned window"
     assert "BroadcastExchange" not in plan or name in BOUNDED_BROADCASTS
 
 
