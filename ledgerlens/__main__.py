@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from datetime import date
 
 from ledgerlens.catalog import JOBS
 from ledgerlens.session import build_session
@@ -45,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--csv-folder", help="load the CSV files in this folder")
     parser.add_argument("--every-seconds", type=int, help="keep a stream running at this interval")
     parser.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
+    parser.add_argument("--train-before", type=date.fromisoformat, help="the first day to score")
+    parser.add_argument("--model", help="score with this saved model instead of training one")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser
 
@@ -58,6 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {
         "limits": args.limit and replace(DEFAULTS, **dict(args.limit)),
         "csv_folder": args.csv_folder,
+        "train_before": args.train_before,
+        "model": args.model,
         "pace": paced and Pace(args.every_seconds, args.files_per_batch),
         "output": "output" in accepted and args.output,
     }

@@ -93,7 +93,9 @@ def profile_tables(
 
     def profile(spec: TableSpec) -> DataFrame:
         rows = read_table(spark, source, spec.name)
-        OutputTable(spark, f"{output}/previews/{spec.name}").replace(rows.limit(preview_rows))
+        # One task reads until it has enough rows. A bare limit would open every file of the table.
+        preview = rows.coalesce(1).limit(preview_rows)
+        OutputTable(spark, f"{output}/previews/{spec.name}").replace(preview)
         return profile_columns(rows, spec)
 
     return stack(concurrently(spark, profile, STORED_TABLES))

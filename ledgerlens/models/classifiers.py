@@ -1,8 +1,14 @@
-"""Supervised scores: learn from what investigations settled before a date, and score the rest."""
+"""Supervised scores: learn from what investigations settled before a date, and score the rest.
+
+A job saves its model under `<output>/models`, writes `<output>/scores`, and notes in
+`<output>/quality` which model that was and how well it ranks the scored rows that have a label.
+Given the path of a saved `model`, it scores with that one and does not train.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -25,70 +31,75 @@ TRAIN_BEFORE = date(2024, 5, 1)
 _UNKNOWN = -99.0
 
 
-def _is_before(time: str, day: date) -> Column:
-    return F.col(time) < F.lit(day.isoformat()).cast(TIME)
-
-
-def _vector(inputs: Sequence[Column]) -> Column:
-    numbers = (F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in inputs)
-    return array_to_vector(F.array(*numbers)).alias("vector")
+@dataclass(frozen=True)
+class _Classifier:
+    """A random forest over `inputs`, with the names of its id, label and score columns."""
+
+    row_id: str
+    label: str
+    score: str
+    inputs: Sequence[Column]
+
+    def run(self, rows: DataFrame, is_example: Column, output: str, model: str | None) -> DataFrame:
+        """Train on the examples, unless a `model` is given, and score all other rows."""
+        spark = rows.sparkSession
+        numbers = (F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in self.inputs)
+        rows = rows.withColumn("vector", array_to_vector(F.array(*numbers)))
+        model = model or self._train(rows.where(is_example), f"{output}/models")
+        scores = self._scores(rows.where(~is_example), model)
+        written = OutputTable(spark, f"{output}/scores").replace(scores).read()
+        OutputTable(spark, f"{output}/quality").replace(self._quality(written, model))
+        return written
+
+    def _classes(self, rows: DataFrame) -> tuple[int, int]:
+        return tuple(rows.agg(F.count_if(self.label), F.count_if(~F.col(self.label))).first())
+
+    def _numeric_label(self) -> Column:
+        return F.col(self.label).cast("double").alias("label")
+
+    def _train(self, examples: DataFrame, folder: str) -> str | None:
+        """The path of a newly saved model, or None if a class is lacking."""
+        spark, classes = examples.sparkSession, self._classes(examples)
+        if not all(classes):
+            return None
+        # The forest draws its samples by row position, so a fixed order makes it repeatable.
+        in_order = (
+            examples.repartition(tasks_for(spark, sum(classes)), self.row_id)
+            .sortWithinPartitions(self.row_id)
+            .select("vector", self._numeric_label())
+        )
+        forest = RandomForestClassifier(
+            featuresCol="vector", numTrees=50, maxDepth=8, minInstancesPerNode=3, seed=0
+        )
+        path = f"{folder}/{len(folders.entries(spark, folder)) + 1:08d}"
+        with cached(in_order):
+            forest.fit(in_order).save(path)
+        return path
+
+    def _scores(self, rows: DataFrame, model: str | None) -> DataFrame:
+        """Without a model nothing is known, and every score is one half."""
+        score = F.lit(0.5)
+        if model:
+            rows = RandomForestClassificationModel.load(model).transform(rows)
+            score = vector_to_array("probability")[1]
+        return rows.select(self.row_id, score.alias(self.score), self.label)
+
+    def _quality(self, scores: DataFrame, model: str | None) -> DataFrame:
+        positives, negatives = self._classes(scores)
+        area = None
+        if positives and negatives:
+            judged = scores.select(self.score, self._numeric_label()).dropna()
+            area = BinaryClassificationEvaluator(rawPredictionCol=self.score).evaluate(judged)
+        return scores.sparkSession.range(1, numPartitions=1).select(
+            F.lit(model).cast("string").alias("model"),
+            F.lit(positives).cast("bigint").alias("positives"),
+            F.lit(negatives).cast("bigint").alias("negatives"),
+            F.lit(area).cast("double").alias("area_under_roc"),
+        )
 
 
-def _classes(rows: DataFrame, label: str) -> tuple[int, int]:
-    return tuple(rows.agg(F.count_if(label), F.count_if(~F.col(label))).first())
-
-
-def _train_and_score(
-    training: DataFrame,
-    others: DataFrame,
-    inputs: Sequence[Column],
-    columns: tuple[str, str, str],
-    output: str,
-) -> DataFrame:
-    """Fit a random forest, save it under `<output>/models`, and score with the saved copy.
-
-    `columns` names the id, the score and the label. With only one class there is nothing to learn,
-    and every score is one half.
-    """
-    spark, (row_id, score, label) = training.sparkSession, columns
-    classes = _classes(training, label)
-    if not all(classes):
-        return others.select(row_id, F.lit(0.5).alias(score), label)
-
-    vector = _vector(inputs)
-    # The forest draws its samples by row position, so a fixed order makes it repeatable.
-    examples = (
-        training.repartition(tasks_for(spark, sum(classes)), row_id)
-        .sortWithinPartitions(row_id)
-        .select(vector, F.col(label).cast("double").alias("label"))
-    )
-    forest = RandomForestClassifier(
-        featuresCol="vector", numTrees=50, maxDepth=8, minInstancesPerNode=3, seed=0
-    )
-    path = f"{output}/models/{len(folders.entries(spark, f'{output}/models')) + 1:08d}"
-    with cached(examples):
-        forest.fit(examples).save(path)
-    model = RandomForestClassificationModel.load(path)
-    scored = model.transform(others.select(row_id, label, vector))
-    return scored.select(row_id, vector_to_array("probability")[1].alias(score), label)
-
-
-def _publish(scores: DataFrame, output: str) -> DataFrame:
-    """Write `<output>/scores`, and to `<output>/quality` how well they rank the labelled rows."""
-    spark, (_, score, label) = scores.sparkSession, scores.columns
-    written = OutputTable(spark, f"{output}/scores").replace(scores).read()
-    positives, negatives = _classes(written, label)
-    area = None
-    if positives and negatives:
-        judged = written.select(score, F.col(label).cast("double").alias("label")).dropna()
-        area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(judged)
-    quality = spark.range(1, numPartitions=1).select(
-        F.lit(positives).cast("bigint").alias("positives"),
-        F.lit(negatives).cast("bigint").alias("negatives"),
-        F.lit(area).cast("double").alias("area_under_roc"),
-    )
-    OutputTable(spark, f"{output}/quality").replace(quality)
-    return written
+def _is_before(time: str, day: date) -> Column:
+    return F.col(time) < F.lit(day.isoformat()).cast(TIME)
 
 
 def fraud_model_scores(
@@ -96,13 +107,13 @@ def fraud_model_scores(
     source: Source,
     output: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    model: str | None = None,
 ) -> DataFrame:
     """Learn from the labelled transactions before `train_before`, and score all from then on.
 
     `fraud_score` runs from 0 to 1. The later labels are shown beside it and measure its quality,
-    but never affect it. The model, the scores and their quality are kept in `output`.
+    but never affect it.
     """
-    output = output or new_folder(spark, "fraud-model")
     labels = read_table(spark, source, "transaction_labels").select("transaction_id", "is_fraud")
     is_past = _is_before("txn_timestamp", train_before)
     rows = materialize(
@@ -110,9 +121,8 @@ def fraud_model_scores(
         .join(labels, "transaction_id", "left")
         .where(~is_past | F.col("is_fraud").isNotNull())
     )
-    columns = ("transaction_id", "fraud_score", "is_fraud")
-    training, later = rows.where(is_past), rows.where(~is_past)
-    return _publish(_train_and_score(training, later, model_inputs(rows), columns, output), output)
+    classifier = _Classifier("transaction_id", "is_fraud", "fraud_score", model_inputs(rows))
+    return classifier.run(rows, is_past, output or new_folder(spark, "fraud-model"), model)
 
 
 def alert_triage_scores(
@@ -120,29 +130,27 @@ def alert_triage_scores(
     source: Source,
     output: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    model: str | None = None,
 ) -> DataFrame:
     """Learn from the decided alerts raised before `train_before` which hold up, and score the rest.
 
     `triage_score` runs from 0 to 1, and alerts with a low one can wait. It rests on the alert's
     type, its score and its transaction, never on how it was handled. `upheld` is true for a closed
-    alert and false for a false positive. The model, scores and quality are kept in `output`.
+    alert and false for a false positive.
     """
-    output = output or new_folder(spark, "alert-triage")
     status = F.col("alert_status")
     upheld = F.when(status == "closed", True).when(status == "false_positive", False)
-    is_example = (_is_before("created_at", train_before) & upheld.isNotNull()).eqNullSafe(True)
-    alerts = read_table(spark, source, "fraud_alerts").select(
-        "alert_id",
-        "transaction_id",
-        "alert_type",
-        "alert_score",
-        upheld.alias("upheld"),
-        is_example.alias("is_example"),
+    alerts = (
+        read_table(spark, source, "fraud_alerts")
+        .withColumn("upheld", upheld)
+        .select("alert_id", "transaction_id", "alert_type", "alert_score", "created_at", "upheld")
     )
     txns = transaction_features(read_table(spark, source, "txns"))
     features = txns.select("transaction_id", "features")
     rows = materialize(lookup(alerts, features, "transaction_id", ["alert_id"]))
+
+    is_past = _is_before("created_at", train_before).eqNullSafe(True)
     inputs = [F.col("alert_score"), text_code("alert_type"), *model_inputs(rows)]
-    columns = ("alert_id", "triage_score", "upheld")
-    training, others = rows.where("is_example"), rows.where("not is_example")
-    return _publish(_train_and_score(training, others, inputs, columns, output), output)
+    classifier = _Classifier("alert_id", "upheld", "triage_score", inputs)
+    output = output or new_folder(spark, "alert-triage")
+    return classifier.run(rows, is_past & F.col("upheld").isNotNull(), output, model)

@@ -142,13 +142,11 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     reached = materialize(
         starts.groupBy("node").agg(F.min("at").alias("at"), F.lit(True).alias("improved"))
     )
-    for leaps in chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs, hubs)):
-        frontier = reached.where("improved")
-        if frontier.isEmpty():
-            break
+    leaps = chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs, hubs))
+    while not (frontier := reached.where("improved")).isEmpty():
         offers = onward(frontier, legs)
-        if leaps is not None:
-            offers = offers.union(onward(reached, leaps))
+        if (journeys := next(leaps)) is not None:
+            offers = offers.union(onward(reached, journeys))
         reached = materialize(
             reached.select("node", "at", F.col("at").alias("before"))
             .unionByName(offers, allowMissingColumns=True)
@@ -164,12 +162,8 @@ def _pool() -> list[Column]:
     return [F.lit(0).cast("bigint").alias("src"), F.lit(True).alias("is_pool")]
 
 
-def _rank_links(edges: DataFrame, seeds: DataFrame, damping: float) -> tuple[DataFrame, Salting]:
-    """Salted edges with the `share` of its rank that `src` sends, and the `leak` of `dst`.
-
-    A node's leak is the part of its rank that goes back to the pool.
-    """
-    pairs = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+def _rank_nodes(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `node` with the weight that it has `sent`, if any, and its share of a `restart`."""
     sent = F.sum(F.when(F.col("node") == F.col("src"), F.col("weight"))).cast("double")
     nodes = materialize(
         _from_each_end(pairs)
@@ -179,22 +173,25 @@ def _rank_links(edges: DataFrame, seeds: DataFrame, damping: float) -> tuple[Dat
     )
     node_count, seed_count = nodes.agg(F.count("*"), F.count("seed")).first()
     if seed_count:
-        restart_share = F.coalesce("seed", F.lit(0.0)) / seed_count
-    else:
-        restart_share = F.lit(1 / max(node_count, 1))
+        return nodes.withColumn("restart", F.coalesce("seed", F.lit(0.0)) / seed_count)
+    return nodes.withColumn("restart", F.lit(1 / max(node_count, 1)))
+
+
+def _rank_links(pairs: DataFrame, nodes: DataFrame, hubs: Salting, damping: float) -> DataFrame:
+    """Edges with the `share` of its rank that `src` sends, and the `leak` of `dst`.
+
+    A node's leak is the part of its rank that goes back to the pool.
+    """
 
     def leak(sent_by_receiver: str) -> Column:
         return F.when(F.col(sent_by_receiver).isNull(), 1.0).otherwise(1 - damping).alias("leak")
 
-    hubs = _hubs(pairs)
     share = damping * F.col("weight").cast("double") / F.col("src_sent")
-    links = (
+    return (
         _at_both_ends(pairs, nodes, "sent", hubs)
         .select("src", F.lit(False).alias("is_pool"), "dst", share.alias("share"), leak("dst_sent"))
-        .union(nodes.select(*_pool(), "node", restart_share, leak("sent")))
+        .union(nodes.where(F.col("restart") > 0).select(*_pool(), "node", "restart", leak("sent")))
     )
-    hubs |= Salting({0: parallelism(edges.sparkSession)})
-    return materialize(hubs.spread(links, "src", ["dst"])), hubs
 
 
 def personalized_rank(
@@ -207,7 +204,10 @@ def personalized_rank(
     iteration is one join and one sum, and no total has to be computed between two of them.
     """
     spark, on = edges.sparkSession, ["src", "is_pool", SALT]
-    links, hubs = _rank_links(edges, seeds, damping)
+    pairs = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    nodes = _rank_nodes(pairs, seeds)
+    hubs = _hubs(pairs) | Salting({0: parallelism(spark)})
+    links = materialize(hubs.spread(_rank_links(pairs, nodes, hubs, damping), "src", ["dst"]))
     # Kept in join order, so that each iteration shuffles only the ranks.
     links = links.repartition(tasks_for(spark, links.count()), *on).sortWithinPartitions(*on)
 
@@ -226,7 +226,8 @@ def personalized_rank(
             )
             if steps_left % RANK_STEPS_PER_JOB == 0:
                 ranks = materialize(ranks)
-    return ranks.where(~F.col("is_pool")).select(F.col("src").alias("node"), "rank")
+    reached = ranks.where(~F.col("is_pool")).select(F.col("src").alias("node"), "rank")
+    return nodes.select("node").join(reached, "node", "left").fillna({"rank": 0.0})
 
 
 def directed_triangles(edges: DataFrame, within: str) -> DataFrame:

@@ -128,7 +128,8 @@ def sweep_fraud_rules(
     needed = ("accounts", "cards", "merchants", "txns", "logins", "fraud_alerts", "transfers")
     hits = _all_hits(spark, snapshot(spark, source, needed), limits)
     table = OutputTable(spark, f"{output}/rule_hits", partition_by="rule_name")
-    return table.replace(hits).read().select(*hits.columns)
+    # Otherwise every scanning task would write a tiny file for each rule.
+    return table.replace(hits.hint("rebalance", "rule_name")).read().select(*hits.columns)
 
 
 def account_rule_scorecard(

@@ -80,6 +80,13 @@ def snapshot(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[
     return {name: read_table(spark, source, name) for name in names}
 
 
+def register_views(spark: SparkSession, source: Source) -> None:
+    """Make the tables in `source` available to `spark.sql`, and `txns` also as `transactions`."""
+    for view, name in {**{name: name for name in TABLES}, "transactions": "txns"}.items():
+        if has_table(spark, source, name):
+            read_table(spark, source, name).createOrReplaceTempView(view)
+
+
 def require_declared_schemas(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
     """Raise a ValueError that lists every missing table and every missing or mistyped column."""
 

@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from ledgerlens.models import classifiers, peers
@@ -32,13 +31,16 @@ def test_fraud_scores_rank_later_frauds_without_seeing_their_labels(spark, sampl
     area = area_under_roc(scores.toPandas(), "fraud_score", "is_fraud")
     recorded = OutputTable(spark, f"{output}/quality").read().first()
     assert area > 0.88 and recorded.area_under_roc == pytest.approx(area, abs=0.005)
-    assert RandomForestClassificationModel.load(f"{output}/models/00000001").getNumTrees > 1
 
     labels = tables["transaction_labels"]
     tables["transaction_labels"] = labels.join(later, "transaction_id", "left_anti")
     blind = classifiers.fraud_model_scores(spark, tables, output)
     assert rows_of(blind.drop("is_fraud")) == rows_of(scores.drop("is_fraud"))
 
+    tables["transaction_labels"] = labels.limit(0)
+    reused = classifiers.fraud_model_scores(spark, tables, model=recorded.model)
+    assert rows_of(reused.drop("is_fraud")) == rows_of(scores.drop("is_fraud"))
+
 
 def test_triage_ranks_later_alerts_without_seeing_their_handling(spark, sample_bank):
     tables = snapshot(spark, sample_bank, ["txns", "fraud_alerts"])

@@ -9,8 +9,9 @@ import pytest
 from ledgerlens import session
 from ledgerlens.ingest.storage import profile_tables, store_tables
 from ledgerlens.schema import STORED_TABLES, TXNS
+from ledgerlens.sources import folders
 from ledgerlens.sources.outputs import OutputTable
-from ledgerlens.sources.tables import StoredTable, read_table
+from ledgerlens.sources.tables import StoredTable, read_table, register_views
 from tests.comparing import rows_of, values_of
 
 
@@ -41,6 +42,16 @@ def test_a_half_written_table_is_never_read(spark, output, stopping_at):
     assert values_of(table.read(), "id") == [0, 1]
 
 
+def test_folder_entries_keep_their_names(spark, tmp_path):
+    folder = tmp_path / "with, comma"
+    names = ["a b", "c,d", "é"]
+    assert folders.entries(spark, str(folder)) == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert folders.entries(spark, f"{folder}/") == names
+    assert folders.entries(spark, str(folder / "a b")) == []
+
+
 def test_a_label_cannot_leave_the_table_folder(spark, output):
     with pytest.raises(ValueError, match="label"):
         OutputTable(spark, output).append(spark.range(1), "../elsewhere")
@@ -72,6 +83,13 @@ def test_a_copy_that_differs_is_reported(spark, bank, output, monkeypatch):
         store_tables(spark, bank(txns=[{}]), output)
 
 
+def test_tables_can_be_queried_in_sql(spark, bank):
+    own_session = spark.newSession()
+    register_views(own_session, bank(accounts=[{}], txns=[{}, {"account_id": 2}]))
+    query = "SELECT transaction_id FROM transactions JOIN accounts USING (account_id)"
+    assert rows_of(own_session.sql(query)) == [(1,)]
+
+
 def test_previews_hold_ten_rows(spark, awkward_bank, output):
     profile_tables(spark, awkward_bank, output)
     preview = OutputTable(spark, f"{output}/previews/txns").read()
