@@ -31,9 +31,9 @@ from ledgerlens.streaming import windows as live_windows
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(full_run, files, feed, storage, checks),
     *(views, kpis, rules, timed_rules, sweep, patterns),
     *(alerts, backtests, access, ledger, networks, estimates),
+    *(checks, storage, files, feed, full_run),
     *(live_feed, live_alerts, live_windows),
     *(classifiers, peers),
 )

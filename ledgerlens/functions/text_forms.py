@@ -53,9 +53,11 @@ def is_listed(text: Column, field: Field) -> Column:
 
 
 def parse(text: Column, field: Field) -> Column:
-    """The value to store for `text`, or null if it is null or misfits the type, length or enum."""
+    """The value to store for `text`, or null if it is null or does not fit `field`."""
     if field.choices:
         return F.when(is_listed(text, field), F.lower(text))
+    if field.is_json:
+        return F.when(is_json(text), text)
     if field.max_length:
         return F.when(F.length(text) <= field.max_length, text)
     if field.type == "string":
@@ -65,4 +67,4 @@ def parse(text: Column, field: Field) -> Column:
 
 def misfits(text: Column, field: Field) -> Column:
     """Whether `text` is present but cannot be stored in `field`. Never null."""
-    return text.isNotNull() & (~is_json(text) if field.is_json else parse(text, field).isNull())
+    return text.isNotNull() & parse(text, field).isNull()

@@ -6,87 +6,49 @@ clean data. Redelivered feed messages count each time, as they would if appended
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text_forms import misfits
 from ledgerlens.ingest.parsing import field_text, split_lines
 from ledgerlens.operators.frames import stack
-from ledgerlens.schema import (
-    MASTER_TABLES,
-    MESSAGE_FIELDS,
-    STORED_TABLES,
-    TRANSFERS,
-    TXN_FEED,
-    TXNS,
-    Field,
-)
+from ledgerlens.schema import MASTER_TABLES, MESSAGE_FIELDS, STORED_TABLES, TABLES, TXNS, Field
 from ledgerlens.sources.csv_lines import read_lines
 from ledgerlens.sources.tables import Source, read_table, snapshot
 
-_CHECKED_FIELDS = {spec.name: spec.fields for spec in STORED_TABLES} | {
-    TXN_FEED.name: MESSAGE_FIELDS
-}
+_STORED_COLUMNS = [(spec.name, field) for spec in STORED_TABLES for field in spec.fields]
+_FEED_COLUMNS = [("txn_feed", field) for field in MESSAGE_FIELDS]
+_ALL_COLUMNS = _STORED_COLUMNS + _FEED_COLUMNS
 
 
-def _cells(
-    rows: DataFrame,
-    table: str,
-    fields: Sequence[Field],
-    keep: Callable[[Column, Field], Column] | None = None,
-) -> DataFrame:
-    """The values of several columns in one scan, as `table_name, column_name, bad_value`."""
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(field.name).alias("bad_value"),
-            (keep(F.col(field.name), field) if keep else F.lit(True)).alias("keep"),
-        )
-        for field in fields
-    ]
-    return (
-        rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
-        .where("keep")
-        .drop("keep")
-    )
+def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
 
 
-def _declared_cells(
-    spark: SparkSession,
-    source: Source,
-    declares: Callable[[Field], object],
-    keep: Callable[[Column, Field], Column],
-    tables: Iterable[str] = tuple(_CHECKED_FIELDS),
-) -> DataFrame:
-    chosen = {table: list(filter(declares, _CHECKED_FIELDS[table])) for table in tables}
-    return stack(
-        _cells(read_table(spark, source, table), table, fields, keep)
-        for table, fields in chosen.items()
-        if fields
+def _violations(counts: DataFrame, table: str, column: Column | str) -> DataFrame:
+    return counts.select(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.col("value").cast("string").alias("bad_value"),
+        "row_count",
     )
 
 
-def _is_present(value: Column, field: Field) -> Column:
-    return value.isNotNull()
-
+def _misfits(spark: SparkSession, source: Source, columns: list[tuple[str, Field]]) -> DataFrame:
+    tables = snapshot(spark, source, {table for table, _ in columns})
 
-def _counted(cells: DataFrame) -> DataFrame:
-    key = ["table_name", "column_name", "bad_value"]
-    return cells.groupBy(*key).agg(F.count("*").alias("row_count"))
+    def in_column(table: str, field: Field) -> DataFrame:
+        bad_rows = tables[table].where(misfits(F.col(field.name), field))
+        return _violations(_value_counts(bad_rows, field.name), table, field.name)
 
-
-def _as_text(violations: DataFrame) -> DataFrame:
-    bad_value = F.col("bad_value").cast("string")
-    return violations.select("table_name", "column_name", bad_value, "row_count")
+    return stack(in_column(table, field) for table, field in columns)
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The null and repeated transaction ids that appending the raw feed to `txns` would cause."""
     ids = stack(read_table(spark, source, name).select(TXNS.key) for name in ("txns", "txn_feed"))
-    counted = _counted(_cells(ids, TXNS.name, TXNS.fields[:1]))
-    return _as_text(counted.where((F.col("row_count") > 1) | F.col("bad_value").isNull()))
+    is_bad = (F.col("row_count") > 1) | F.col("value").isNull()
+    return _violations(_value_counts(ids, TXNS.key).where(is_bad), TXNS.name, TXNS.key)
 
 
 def check_unique_values(
@@ -98,38 +60,28 @@ def check_unique_values(
     apart. Any other line counts, however faulty.
     """
     lines = split_lines(read_lines(spark, source, csv_folder)).where(~F.col("is_ragged"))
-    delivered = [
-        _cells(
-            lines.where(F.col("target_table") == spec.name).select(
-                F.nullif(field_text(field), F.lit("")).alias(field.name)
-            ),
-            spec.name,
-            [field],
-            _is_present,
-        )
-        for spec in MASTER_TABLES
-        for field in spec.fields
-        if field.unique
-    ]
-    stored = _declared_cells(spark, source, lambda field: field.unique, _is_present)
-    return _counted(stack([stored, *delivered])).where(F.col("row_count") > 1)
+
+    def repeats(table: str, field: Field) -> DataFrame:
+        values = read_table(spark, source, table).select(field.name)
+        if TABLES[table] in MASTER_TABLES:
+            delivered = lines.where(F.col("target_table") == table)
+            values = values.union(delivered.select(F.nullif(field_text(field), F.lit(""))))
+        counts = _value_counts(values.where(F.col(field.name).isNotNull()), field.name)
+        return _violations(counts.where(F.col("row_count") > 1), table, field.name)
+
+    return stack(repeats(table, field) for table, field in _STORED_COLUMNS if field.unique)
 
 
 def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
     """How many feed messages lack each required value."""
     required = [field.name for field in MESSAGE_FIELDS if field.required]
-    return _as_text(
-        read_table(spark, source, TXN_FEED.name)
+    null_counts = (
+        read_table(spark, source, "txn_feed")
         .agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in required))
-        .unpivot([], required, "column_name", "row_count")
+        .unpivot([], required, "column", "row_count")
         .where(F.col("row_count") > 0)
-        .withColumns({"table_name": F.lit(TXN_FEED.name), "bad_value": F.lit(None)})
     )
-
-
-def check_enum_values(spark: SparkSession, source: Source) -> DataFrame:
-    """Stored and incoming values outside their column's list. Only ASCII case is ignored."""
-    return _counted(_declared_cells(spark, source, lambda field: field.choices, misfits))
+    return _violations(null_counts.withColumn("value", F.lit(None)), "txn_feed", F.col("column"))
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -137,28 +89,30 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     Ids are counted before they are looked up, so the busiest parent is looked up once.
     """
-    tables = snapshot(spark, source, (name for name in _CHECKED_FIELDS if name != TRANSFERS.name))
+    links = [(table, field) for table, field in _ALL_COLUMNS if field.parent]
+    tables = snapshot(spark, source, {name for table, key in links for name in (table, key.parent)})
 
     def orphans(table: str, key: Field) -> DataFrame:
-        used = tables[table].where(F.col(key.name).isNotNull()).groupBy(key.name).count()
-        return used.join(tables[key.parent], key.name, "left_anti").select(
-            F.lit(table).alias("table_name"),
-            F.lit(key.name).alias("column_name"),
-            F.col(key.name).cast("string").alias("bad_value"),
-            F.col("count").alias("row_count"),
-        )
+        used = _value_counts(tables[table].where(F.col(key.name).isNotNull()), key.name)
+        known = tables[key.parent].select(F.col(key.name).alias("value"))
+        return _violations(used.join(known, "value", "left_anti"), table, key.name)
+
+    return stack(orphans(table, key) for table, key in links)
 
-    links = [(name, key) for name in tables for key in _CHECKED_FIELDS[name] if key.parent]
-    return stack(orphans(name, key) for name, key in links)
+
+def check_enum_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Stored and incoming values outside their column's list. Only ASCII case is ignored."""
+    columns = [(table, field) for table, field in _ALL_COLUMNS if field.choices]
+    return _misfits(spark, source, columns)
 
 
 def check_text_types(spark: SparkSession, source: Source) -> DataFrame:
     """Feed text that is too long, or that is no valid amount or time."""
-    return _counted(
-        _declared_cells(spark, source, lambda field: field.is_typed_text, misfits, [TXN_FEED.name])
-    )
+    columns = [(table, field) for table, field in _FEED_COLUMNS if field.is_typed_text]
+    return _misfits(spark, source, columns)
 
 
 def check_json_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """Stored and incoming payloads that are not exactly one JSON value."""
-    return _counted(_declared_cells(spark, source, lambda field: field.is_json, misfits))
+    columns = [(table, field) for table, field in _ALL_COLUMNS if field.is_json]
+    return _misfits(spark, source, columns)

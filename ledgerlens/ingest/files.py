@@ -5,7 +5,7 @@ Each job takes its files from `csv_folder` if that is given, else from the table
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +39,9 @@ from ledgerlens.sources.tables import Source, StoredTable, has_table, read_table
 UPDATABLE_CUSTOMER_COLUMNS = ("first_name", "last_name", "email", "phone", "date_of_birth")
 
 
-def _parents_first() -> list[list[TableSpec]]:
-    """The master tables in waves, each of which depends only on the waves before it."""
-    waves, waiting = [], list(MASTER_TABLES)
+def _parents_first(targets: Sequence[TableSpec]) -> list[list[TableSpec]]:
+    """The tables in waves, each of which depends only on the waves before it."""
+    waves, waiting = [], list(targets)
     while waiting:
         names = {spec.name for spec in waiting}
         waves.append([s for s in waiting if all(key.parent not in names for key in s.foreign_keys)])
@@ -81,24 +81,28 @@ class _TableLoad:
 
 
 def load_master_files(
-    spark: SparkSession, source: Source, output: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    csv_folder: str | None = None,
+    targets: Sequence[TableSpec] = MASTER_TABLES,
 ) -> DataFrame:
-    """Load CSV files into copies of their six tables in `output`, enforcing every constraint.
+    """Load CSV files into copies of their tables in `output`, enforcing every constraint.
 
     Returns each data line's verdict, the first that applies of 'ragged', 'bad_value', 'missing',
     'orphan', 'duplicate' and 'loaded'. Refused lines go to `<output>/quarantine/<table>`. A line
     may name a parent that is stored or that a loaded line spells out. A loaded line without a key
     gets one above every id that a row holds or points to. Files that an earlier run into the same
-    `output` has seen are not loaded again.
+    `output` has seen are not loaded again, and files for other tables than `targets` are ignored.
     """
     output = output or new_folder(spark, "master-files")
     names = [spec.name for spec in STORED_TABLES if has_table(spark, source, spec.name)]
     given = snapshot(spark, source, names)
     lines = read_lines(spark, source, csv_folder)
-    loads = concurrently(spark, lambda spec: _TableLoad(spec, lines, given, output), MASTER_TABLES)
+    loads = concurrently(spark, lambda spec: _TableLoad(spec, lines, given, output), targets)
 
     parents = dict(given)
-    for wave in _parents_first():
+    for wave in _parents_first(targets):
         ready = [load for load in loads if load.spec in wave]
         for spec, keys in zip(wave, concurrently(spark, lambda load: load.decide(parents), ready)):
             parents[spec.name] = given[spec.name].select(spec.key).union(keys)

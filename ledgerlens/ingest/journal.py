@@ -1,7 +1,7 @@
 """Loading each delivery exactly once, although a load writes to several tables.
 
 A load first records its decisions in a journal, in one write, and only then carries them out.
-After a stop it finishes what the journal holds and judges only deliveries that are not in it yet.
+After a stop it finishes what the journal holds and takes only deliveries that are not in it yet.
 """
 
 from __future__ import annotations

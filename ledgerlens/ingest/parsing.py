@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text_forms import misfits, parse
+from ledgerlens.functions.text_forms import parse
 from ledgerlens.schema import LOAD_TIME, MESSAGE_FIELDS, TXNS, Field, TableSpec
 
 # Other names under which files deliver a column.
@@ -92,7 +92,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
         F.when(_any(F.col(f.name).isNull() for f in MESSAGE_FIELDS if f.required), "missing")
         .when(_any(lost(f) for f in MESSAGE_FIELDS if f.is_typed_text), "bad_type")
         .when(_any(lost(f) for f in MESSAGE_FIELDS if f.choices), "bad_enum")
-        .when(_any(misfits(F.col(f.name), f) for f in MESSAGE_FIELDS if f.is_json), "bad_json")
+        .when(_any(lost(f) for f in MESSAGE_FIELDS if f.is_json), "bad_json")
     )
     row = F.struct(*(value(field).alias(field.name) for field in TXNS.fields))
     return feed.withColumn("row", row).withColumn("verdict", verdict)

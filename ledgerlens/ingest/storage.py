@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import day_of
 from ledgerlens.functions.literals import literal_array
 from ledgerlens.functions.money import total
-from ledgerlens.operators.frames import stack
+from ledgerlens.operators.frames import empty, stack
 from ledgerlens.schema import MONEY, STORED_TABLES, TableSpec
 from ledgerlens.session import concurrently, materialize, new_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import EVENT_DATE, Source, StoredTable, read_table
 
 
+def create_tables(spark: SparkSession, output: str) -> None:
+    """Start a new bank: create those of the ten tables that `output` lacks, without rows."""
+    blank = {spec.name: empty(spark, spec.ddl) for spec in STORED_TABLES}
+    for spec in STORED_TABLES:
+        StoredTable(spark, output, spec).start_from(blank)
+
+
 def _control_totals(spec: TableSpec, original: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored table's totals, by date for event tables, and whether its rows are `intact`.
 

@@ -58,21 +58,23 @@ def _nearby_minima(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
     def height(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    names = (
+    first_steps = (
         _from_each_end(links)
+        # Spark infers this for one side of the joins below. Stated for both, they share a shuffle.
         .where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(F.min_by("neighbour", height("neighbour")).alias("name"))
     )
-    downhill = names.where(height("name") < height("node")).toDF("name", "next_name")
-    for _ in range(DESCENTS_PER_PASS):
-        names = _follow(names, downhill, hubs)
-    return names
+    descents = downhill = first_steps.where(height("name") < height("node"))
+    # Each join is on the end of a single step, where only hubs can gather many rows.
+    for _ in range(DESCENTS_PER_PASS - 1):
+        descents = _follow(downhill, descents, hubs)
+    return _follow(first_steps, descents, hubs)
 
 
-def _follow(names: DataFrame, steps: DataFrame, hubs: Salting) -> DataFrame:
-    """Replace each `name` by its `next_name`, where `steps` has one."""
-    moved = lookup(names, steps, "name", ["node"], salting=hubs)
+def _follow(names: DataFrame, onward: DataFrame, salting: Salting | None = None) -> DataFrame:
+    """Rename each `node` again, if its `name` is a node that has a name in `onward`."""
+    moved = lookup(names, onward.toDF("name", "next_name"), "name", ["node"], salting=salting)
     return moved.select("node", F.coalesce("next_name", "name").alias("name"))
 
 
@@ -84,21 +86,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor, so even a long chain needs only logarithmically many passes.
     """
     links = materialize(_undirected(edges, "src", "dst"))
-    passes: list[tuple[DataFrame, Salting]] = []
+    passes: list[DataFrame] = []
     while not passes or not links.isEmpty():
         hubs = _hubs(links)
-        names = materialize(_nearby_minima(links, hubs, seed=len(passes)))
-        passes.append((names, hubs))
-        renamed = _at_both_ends(links, names, "name", hubs)
+        passes.append(materialize(_nearby_minima(links, hubs, seed=len(passes))))
+        renamed = _at_both_ends(links, passes[-1], "name", hubs)
         links = materialize(_undirected(renamed, "src_name", "dst_name"))
 
-    final, _ = passes.pop()
-    for names, hubs in reversed(passes):
-        final = _follow(names, final.toDF("name", "next_name"), hubs)
-    return final.toDF("node", "component")
+    final_names = passes.pop()
+    for names in reversed(passes):
+        final_names = _follow(names, final_names)
+    return final_names.toDF("node", "component")
 
 
-def _leaps(legs: DataFrame, hubs: Salting) -> Iterator[DataFrame]:
+def _leaps(legs: DataFrame) -> Iterator[DataFrame]:
     """Journeys of 2, 4, 8... legs that leave each node by its last leg; then from 2 again.
 
     There is at most one per node, so doubling them never multiplies rows.
@@ -111,7 +112,7 @@ def _leaps(legs: DataFrame, hubs: Salting) -> Iterator[DataFrame]:
             first_half = journeys.toDF("src", "leaves", "via", "arrives_via")
             second_half = journeys.toDF("via", "leaves_via", "dst", "arrives")
             journeys = materialize(
-                lookup(first_half, second_half, "via", ["src"], "inner", hubs)
+                lookup(first_half, second_half, "via", ["src"], "inner")
                 .where(F.col("leaves_via") >= F.col("arrives_via"))
                 .select(journeys.columns)
             )
@@ -142,7 +143,7 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     reached = materialize(
         starts.groupBy("node").agg(F.min("at").alias("at"), F.lit(True).alias("improved"))
     )
-    leaps = chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs, hubs))
+    leaps = chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs))
     while not (frontier := reached.where("improved")).isEmpty():
         offers = onward(frontier, legs)
         if (journeys := next(leaps)) is not None:

@@ -135,7 +135,8 @@ def takeover_signals(
         F.min("login_time").alias("since"),
         (F.max("login_time") + seconds(limits.takeover_seconds)).alias("until"),
     )
-    exposed = materialize(_owners(spark, source).join(at_risk, "customer_id"))
+    owners = _owners(spark, source)
+    exposed = materialize(lookup(owners, at_risk, "customer_id", ["account_id"], "inner"))
     outflows = (
         read_table(spark, source, "txns")
         .where(is_type("debit", "transfer"))

@@ -26,7 +26,7 @@ CACHED_ROWS_PER_CORE = 250_000
 
 
 def _load(spark: SparkSession, source: Source, folder: str) -> None:
-    """Both loads judge against the tables as given, so they can run side by side."""
+    """Both loads validate against the tables as given, so they can run side by side."""
     given = snapshot(spark, source, TABLES)
     steps = [
         partial(load_txn_feed, spark, given, folder),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.schema import MASTER_TABLES, TIME
+from ledgerlens.schema import STORED_TABLES, TIME
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import Source, read_table
 
@@ -57,7 +57,7 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     in_file = Window.partitionBy("path").orderBy("block")
     among_simultaneous = F.dense_rank().over(Window.partitionBy("modified").orderBy("path"))
     file_id = F.unix_millis("modified") * _FILES_PER_MILLISECOND + among_simultaneous
-    tables = "|".join(spec.name for spec in MASTER_TABLES)
+    tables = "|".join(spec.name for spec in STORED_TABLES)
     blocks = (
         pieces.groupBy("path", "block", "modified")
         .agg(

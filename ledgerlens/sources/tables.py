@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def snapshot(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[str, DataFrame]:
     """List the tables' files once, so that many reports describe the same state."""
-    return {name: read_table(spark, source, name) for name in names}
+    names = list(names)
+    return dict(zip(names, concurrently(spark, partial(read_table, spark, source), names)))
 
 
 def register_views(spark: SparkSession, source: Source) -> None:

@@ -137,7 +137,7 @@ def stream_card_city_hop(
 
     A delayed use can slip between two others and so make or undo a hop. The uses that this can
     still affect wait in the table `<output>/recent_uses`, not in keyed state, where one busy card's
-    would have to fit in a single value. Each batch judges them again together with its own rows.
+    would have to fit in a single value. Each batch tests them again together with its own rows.
     """
     output = output or new_folder(spark, "card-city-hop")
     txns, late = _split_late(read_stream(spark, source, "txns", pace), output, limits)
@@ -145,7 +145,7 @@ def stream_card_city_hop(
     recent = OutputTable(spark, f"{output}/recent_uses", arriving.schema)
     hops = Findings(spark, f"{output}/hops", StructType.fromDDL(_HOP_SCHEMA))
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if recent.label() == batch_label(batch_id):
             return
         with cached(rows_so_far(recent).union(batch)) as uses:
@@ -156,5 +156,5 @@ def stream_card_city_hop(
             kept = uses.where(used_at >= horizon - seconds(limits.card_span_seconds))
             recent.replace(kept.withColumn("is_settled", used_at < horizon), batch_label(batch_id))
 
-    run(spark, output, pace, hops=arriving.writeStream.foreachBatch(judge), late=late)
+    run(spark, output, pace, hops=arriving.writeStream.foreachBatch(apply), late=late)
     return hops.read()

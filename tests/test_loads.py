@@ -8,10 +8,11 @@ import pytest
 
 from ledgerlens.ingest import feed, files
 from ledgerlens.ingest.journal import quarantine
+from ledgerlens.ingest.storage import create_tables
 from ledgerlens.plans.alerts import raise_alerts
 from ledgerlens.plans.full_run import run_all_reports
-from ledgerlens.plans.kpis import publish_kpis
-from ledgerlens.schema import TABLES, TXNS
+from ledgerlens.plans.kpis import kpi_top_spenders, publish_kpis
+from ledgerlens.schema import STORED_TABLES, TABLES, TXNS
 from ledgerlens.sources.csv_lines import lines_of_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import StoredTable, read_table, snapshot
@@ -79,6 +80,23 @@ def test_a_later_run_takes_only_the_new_files_of_a_folder(spark, empty_bank, out
     ]
 
 
+def test_a_new_bank_can_be_filled_from_csv_files_alone(spark, output, tmp_path):
+    contents = {
+        "customers": "customer_id,first_name\n1,Kit",
+        "accounts": "account_id,customer_id\n7,1",
+        "txns": "transaction_id,account_id,transaction_type,amount,txn_timestamp,txn_raw_json\n"
+        "1,7,DEBIT,12.5,2024-03-01 12:00:00,{}\n2,7,debit,1,2024-03-01 12:00:00,{",
+        "transaction_labels": "transaction_id,is_fraud\n1,1\n2,0",
+    }
+    for table, content in contents.items():
+        (tmp_path / f"{table}.csv").write_text(content)
+    create_tables(spark, output)
+    files.load_master_files(spark, output, output, str(tmp_path), targets=STORED_TABLES)
+    create_tables(spark, output)
+    assert rows_of(kpi_top_spenders(spark, output)) == [(1, "Kit", None, 12.5)]
+    assert rows_of(read_table(spark, output, "transaction_labels")) == [(1, True, "manual", None)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "500")
     lines = ["header", *("" if n % 7 == 0 else f"line {n}\r" for n in range(2, 600))]

@@ -147,6 +147,21 @@ def test_only_identical_successes_are_double_postings(spark, bank):
     assert rows_of(result, "first_transaction_id", "postings", "excess_amount") == [(1, 3, 20)]
 
 
+def test_payload_members_are_decoded(spark, bank):
+    # Made up for the test; the last payload is corrupted on purpose.
+    payloads = [
+        '{"\\u0074erminal": {"entry": "\\ud83d\\ude00\\n"}, "auth": {"code": -%s}}' % ("9" * 40),
+        '{"terminal": "tap", "auth": {"code": "%s"}}' % ("😀" * 9_000),
+        '{"terminal": {"entry": "tap"}}]',
+    ]
+    result = ledger.payload_forensics(spark, bank(txns=[{"txn_raw_json": p} for p in payloads]))
+    assert rows_of(result, "entry_mode", "auth_code") == [
+        ("😀\n", "-" + "9" * 40),
+        (None, "😀" * 9_000),
+        (None, None),
+    ]
+
+
 def test_threshold_curve_flags_strictly_larger_amounts(spark, bank):
     source = bank(
         txns=[{"amount": amount} for amount in (10, 20, 20, 30)],
