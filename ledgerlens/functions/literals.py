@@ -11,4 +11,4 @@ from pyspark.sql import functions as F
 
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array; structs are given as dicts. One JVM call, however many elements."""
-    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -80,7 +80,8 @@ class _Classifier:
         """Without a model nothing is known, and every score is one half."""
         score = F.lit(0.5)
         if model:
-            rows = RandomForestClassificationModel.load(model).transform(rows)
+            forest = RandomForestClassificationModel.load(model)
+            rows = forest.setRawPredictionCol("").setPredictionCol("").transform(rows)
             score = vector_to_array("probability")[1]
         return rows.select(self.row_id, score.alias(self.score), self.label)
 

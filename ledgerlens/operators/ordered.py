@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.literals import literal_array
@@ -27,27 +27,33 @@ SLICES_PER_TASK = 4
 _SLICE = "_slice"
 _POSITION = "_position"
 _BORROWED = "_borrowed"
+_EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
 
 
 @dataclass(frozen=True)
 class _Cuts:
     """The positions of the first rows of all slices that continue a key, in ascending order.
 
-    `lead_ins[i]` is a row of the same key that lies far enough before `starts[i]`.
+    `lead_ins[i]` is a row of the same key that lies far enough before `starts[i]`. Positions stay
+    in Spark's own JSON, so that Python's calendar and time zone cannot alter them.
     """
 
     columns: Sequence[str]
     position_type: str
-    starts: list[Row]
-    lead_ins: list[Row]
+    cut_keys: set
+    starts: list[str]
+    lead_ins: list[str]
 
     def is_cut(self) -> Column:
-        """Whether a row's key is one of those that are cut."""
-        return F.col(self.columns[0]).isin({start[0] for start in self.starts})
+        return F.col(self.columns[0]).isin(self.cut_keys)
 
-    def has_reached(self, bounds: list[Row]) -> Column:
+    def has_reached(self, bounds: list[str]) -> Column:
         """1 for a row of a cut key that is at or past the bound numbered by its slice, else 0."""
-        array = literal_array((bound.asDict() for bound in bounds), self.position_type)
+        text = F.lit(f"[{','.join(bounds)}]")
+        array = F.from_json(text, f"array<{self.position_type}>", _EXACT_TIMES)
         return F.when(F.col(_POSITION) >= F.get(array, F.col(_SLICE)), 1).otherwise(0)
 
     def slice(self, rows: DataFrame) -> DataFrame:
@@ -76,15 +82,21 @@ def _find_cuts(
     cuts = sorted(
         positions.sample(wanted / max(size, wanted), seed=0)
         .select(
-            position.alias("start"),
-            F.lag(position, lead_in).over(in_key).alias("lead_in"),
+            F.col(key).alias("key"),
             F.row_number().over(in_key).alias("number"),
+            F.to_json(position, _EXACT_TIMES).alias("start"),
+            F.to_json(F.lag(position, lead_in).over(in_key), _EXACT_TIMES).alias("lead_in"),
         )
         .where(F.col("number") % spacing == 0)
         .collect()
     )
-    starts, lead_ins = [cut.start for cut in cuts], [cut.lead_in for cut in cuts]
-    return _Cuts(positions.columns, positions.schema.simpleString(), starts, lead_ins)
+    return _Cuts(
+        positions.columns,
+        positions.schema.simpleString(),
+        {cut.key for cut in cuts},
+        [cut.start for cut in cuts],
+        [cut.lead_in for cut in cuts],
+    )
 
 
 def _up_to(window: WindowSpec, offset: int = 0) -> WindowSpec:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -102,6 +103,12 @@ def test_peak_counts(events):
     assert rows_of(peak_counts(timeline, "account_id", 10)) == sorted(peaks.items())
 
 
+@pytest.mark.parametrize("time", [datetime.min, datetime.max])
+def test_peak_counts_at_the_ends_of_the_calendar(spark, bank, time):
+    txns = read_table(spark, bank(txns=[{"txn_timestamp": time}] * 200), "txns")
+    assert rows_of(peak_counts(Timeline(txns, *TXN_ORDER), "account_id", 10)) == [(1, 200)]
+
+
 @pytest.mark.parametrize("span", [10, -10])
 def test_span_totals(events, span):
     triples, timeline = events
