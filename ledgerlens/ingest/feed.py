@@ -34,8 +34,8 @@ def load_txn_feed(spark: SparkSession, source: Source, output: str | None = None
     messages = journal.unseen(read_table(spark, source, "txn_feed"))
     if messages is not None:
         valid = _validate(messages, source)
-        journal.record(refuse_duplicates(valid, TXNS, ["feed_id"], table.read()))
-        journal.carry_out()
+        journal.record(refuse_duplicates(valid, TXNS, ["feed_id"], journal.accepted()))
+    journal.carry_out()
     loaded = F.when(F.col("verdict") == "loaded", F.col("row"))
     return journal.verdicts().select(
         "feed_id",

@@ -50,34 +50,40 @@ def _parents_first(targets: Sequence[TableSpec]) -> list[list[TableSpec]]:
 
 
 class _TableLoad:
-    """One table's part in `load_master_files`. Creating it does all that needs no other table's."""
+    """One table's part in `load_master_files`.
+
+    Creating it parses the new lines and reserves their keys. Only `decide` waits for the parents.
+    """
 
     def __init__(
         self, spec: TableSpec, lines: DataFrame, given: Mapping[str, DataFrame], output: str
     ):
-        table = StoredTable(lines.sparkSession, output, spec).start_from(given)
-        self.spec, self.journal = spec, Journal(table, output, spec.name, "file_id")
-        self.parsed = self.new_keys = None
+        self.spec = spec
+        self.table = StoredTable(lines.sparkSession, output, spec).start_from(given)
+        self.journal = Journal(self.table, output, spec.name, "file_id")
         new_lines = self.journal.unseen(lines.where(F.col("target_table") == spec.name))
-        self.stored = table.read()
-        if new_lines is not None:
-            self.parsed = materialize(parse_lines(new_lines, spec))
-        if new_lines is not None and spec.auto_key:
-            children = [rows for name, rows in given.items() if TABLES[name].refers_to(spec)]
-            last_id = highest_id([self.stored, self.parsed.select("row.*"), *children], spec.key)
-            self.new_keys = reserve_keys(self.parsed, spec.key, POSITION, last_id)
+        self.parsed = None if new_lines is None else materialize(parse_lines(new_lines, spec))
+        needs_keys = spec.auto_key and self.parsed is not None
+        self.new_keys = self._reserve_keys(given) if needs_keys else None
+
+    def _reserve_keys(self, given: Mapping[str, DataFrame]) -> DataFrame:
+        children = [rows for name, rows in given.items() if TABLES[name].refers_to(self.spec)]
+        holders = [self.journal.accepted(), passing(self.parsed).select("row.*"), *children]
+        last_id = highest_id(holders, self.spec.key)
+        return reserve_keys(self.parsed, self.spec.key, POSITION, last_id)
 
     def decide(self, parents: Mapping[str, DataFrame]) -> DataFrame:
-        """Record the new lines' verdicts. Returns the keys that loaded lines spell out."""
+        """Record the new lines' verdicts. Returns the keys that other tables' lines may name."""
         if self.parsed is not None:
             judged = refuse_orphans(self.parsed, self.spec, POSITION, parents)
-            judged = refuse_duplicates(judged, self.spec, POSITION, self.stored)
+            judged = refuse_duplicates(judged, self.spec, POSITION, self.journal.accepted())
             if self.spec.auto_key:
                 judged = fill_keys(judged, self.spec.key, POSITION, self.new_keys)
             self.journal.record(judged)
         loaded = self.journal.verdicts().where(F.col("verdict") == "loaded")
         spelled_out = loaded.where("not assigned") if self.spec.auto_key else loaded
-        return spelled_out.select(f"row.{self.spec.key}")
+        stored = self.table.read().select(self.spec.key)
+        return stored.union(spelled_out.select(f"row.{self.spec.key}"))
 
 
 def load_master_files(
@@ -104,8 +110,9 @@ def load_master_files(
     parents = dict(given)
     for wave in _parents_first(targets):
         ready = [load for load in loads if load.spec in wave]
-        for spec, keys in zip(wave, concurrently(spark, lambda load: load.decide(parents), ready)):
-            parents[spec.name] = given[spec.name].select(spec.key).union(keys)
+        keys = concurrently(spark, lambda load: load.decide(parents), ready)
+        parents.update(zip((spec.name for spec in wave), keys))
+    # No table changes before all have decided, so a restart decides just as this run would have.
     concurrently(spark, lambda load: load.journal.carry_out(), loads)
     columns = [*POSITION, "target_table", "verdict"]
     return stack(load.journal.verdicts().select(columns) for load in loads)

@@ -6,11 +6,15 @@ After a stop it finishes what the journal holds and takes only deliveries that a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.ingest.constraints import passing, refused
+from ledgerlens.operators.frames import stack
 from ledgerlens.sources.outputs import OutputTable
+from ledgerlens.sources.tables import StoredTable
 
 
 def quarantine(spark: SparkSession, output: str, name: str) -> OutputTable:
@@ -24,32 +28,39 @@ class Journal:
     `delivery_id` is the column that identifies a file or message.
     """
 
-    def __init__(self, table: OutputTable, output: str, name: str, delivery_id: str):
+    def __init__(self, table: StoredTable, output: str, name: str, delivery_id: str):
         self.table, self.name, self.delivery_id = table, name, delivery_id
         self.entries = OutputTable(table.spark, f"{output}/journal/{name}")
         self.rejects = quarantine(table.spark, output, name)
 
     def unseen(self, incoming: DataFrame) -> DataFrame | None:
-        """Finish any earlier run, and return the rows of the deliveries it did not see, if any."""
+        """The rows of deliveries that no earlier run decided on, or None if there are none."""
         if not self.entries.exists():
             return incoming
-        self.carry_out()
         seen = self.entries.read().select(self.delivery_id).distinct()
         new = incoming.join(seen, self.delivery_id, "left_anti")
         return None if new.isEmpty() else new
 
+    def accepted(self) -> DataFrame:
+        """The table's rows, and any that a stopped run accepted but may not have appended yet."""
+        waiting = (passing(decisions).select("row.*") for _, decisions in self._unfinished())
+        return stack([self.table.read().select(self.table.spec.columns), *waiting])
+
     def record(self, decisions: DataFrame) -> None:
         self.entries.append(decisions)
 
     def carry_out(self) -> None:
         """Append the accepted rows to the table and quarantine the others, where not yet done."""
-        for folder in self.entries.live_folders():
-            label = f"{self.name}.{folder.rpartition('/')[2]}"
-            if not self.rejects.has(label):
-                decisions = self.entries.read([folder])
-                self.table.append(passing(decisions).select("row.*"), label)
-                self.rejects.append(refused(decisions), label)
+        for label, decisions in self._unfinished():
+            self.table.append(passing(decisions).select("row.*"), label)
+            self.rejects.append(refused(decisions), label)
 
     def verdicts(self) -> DataFrame:
         """All decisions so far. Accepted rows have the verdict 'loaded'."""
         return self.entries.read().withColumn("verdict", F.coalesce("verdict", F.lit("loaded")))
+
+    def _unfinished(self) -> Iterator[tuple[str, DataFrame]]:
+        for folder in self.entries.live_folders():
+            label = f"{self.name}.{folder.rpartition('/')[2]}"
+            if not self.rejects.has(label):
+                yield label, self.entries.read([folder])

@@ -7,12 +7,13 @@ folder, which keeps plans short and lets a job go on after it loses executors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import SALT, Salting, lookup, plan_saltings
+from ledgerlens.operators.joins import SALT, Salting, lookup, plan_salting, plan_saltings
 from ledgerlens.session import cached, materialize, parallelism, tasks_for
 
 DESCENTS_PER_PASS = 3
@@ -43,6 +44,12 @@ def _from_each_end(edges: DataFrame) -> DataFrame:
     return ends.withColumn("neighbour", F.when(at_source, F.col("dst")).otherwise(F.col("src")))
 
 
+def _kept_in_join_order(edges: DataFrame, on: list[str]) -> AbstractContextManager[DataFrame]:
+    """Shuffle and sort stored edges once, so that each pass of a loop moves only the nodes."""
+    partitions = tasks_for(edges.sparkSession, edges.count())
+    return cached(edges.repartition(partitions, *on).sortWithinPartitions(*on))
+
+
 def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     ends = F.least(one_end, other_end).alias("src"), F.greatest(one_end, other_end).alias("dst")
     return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()
@@ -121,6 +128,18 @@ def _leaps(legs: DataFrame) -> Iterator[DataFrame]:
                 break
 
 
+def _improve(reached: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Apply the journeys that leave no earlier than `since`, and mark the nodes they `improved`."""
+    offers = journeys.where(F.col("leaves") >= F.col("since")).select("dst", "arrives")
+    return (
+        reached.select("node", "at", F.col("at").alias("before"))
+        .unionByName(offers.toDF("node", "at"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("at").alias("at"), F.min("before").alias("before"))
+        .select("node", "at", (~F.col("at").eqNullSafe(F.col("before"))).alias("improved"))
+    )
+
+
 def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The earliest time `at` which each `node` can be reached from `starts` (`node`, `at`).
 
@@ -130,31 +149,21 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     legs = materialize(edges.select("src", F.col("at").alias("leaves"), "dst"))
     legs = legs.withColumn("arrives", F.col("leaves"))
-    hubs = _hubs(legs)
+    hubs, on = plan_salting(legs, "src"), ["src", SALT]
+    leaps = chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs))
 
-    def onward(nodes: DataFrame, journeys: DataFrame) -> DataFrame:
-        since = nodes.select(F.col("node").alias("src"), "at")
-        return (
-            lookup(journeys, since, "src", ["dst", "leaves"], "inner", hubs)
-            .where(F.col("leaves") >= F.col("at"))
-            .select(F.col("dst").alias("node"), F.col("arrives").alias("at"))
-        )
+    def origins(nodes: DataFrame) -> DataFrame:
+        return nodes.select("node", "at").toDF("src", "since")
 
     reached = materialize(
         starts.groupBy("node").agg(F.min("at").alias("at"), F.lit(True).alias("improved"))
     )
-    leaps = chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs))
-    while not (frontier := reached.where("improved")).isEmpty():
-        offers = onward(frontier, legs)
-        if (journeys := next(leaps)) is not None:
-            offers = offers.union(onward(reached, journeys))
-        reached = materialize(
-            reached.select("node", "at", F.col("at").alias("before"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("at").alias("at"), F.min("before").alias("before"))
-            .select("node", "at", (~F.col("at").eqNullSafe(F.col("before"))).alias("improved"))
-        )
+    with _kept_in_join_order(hubs.spread(legs, "src", ["dst", "leaves"]), on) as links:
+        while not (frontier := reached.where("improved")).isEmpty():
+            journeys = links.join(hubs.replicate(origins(frontier), "src"), on).drop(SALT)
+            if (longer := next(leaps)) is not None:
+                journeys = journeys.unionByName(longer.join(origins(reached), "src"))
+            reached = materialize(_improve(reached, journeys))
     return reached.drop("improved")
 
 
@@ -209,14 +218,12 @@ def personalized_rank(
     nodes = _rank_nodes(pairs, seeds)
     hubs = _hubs(pairs) | Salting({0: parallelism(spark)})
     links = materialize(hubs.spread(_rank_links(pairs, nodes, hubs, damping), "src", ["dst"]))
-    # Kept in join order, so that each iteration shuffles only the ranks.
-    links = links.repartition(tasks_for(spark, links.count()), *on).sortWithinPartitions(*on)
 
     flow = F.col("rank") * F.col("share")
     to_node = F.struct(F.col("dst").alias("src"), F.lit(False).alias("is_pool"), flow.alias("rank"))
     to_pool = F.struct(*_pool(), (flow * F.col("leak")).alias("rank"))
     ranks = spark.range(1, numPartitions=1).select(*_pool(), F.lit(1.0).alias("rank"))
-    with cached(links):
+    with _kept_in_join_order(links, on) as links:
         # The first step only hands the pool's rank to the seeds.
         for steps_left in reversed(range(iterations + 1)):
             ranks = (

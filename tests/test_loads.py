@@ -12,7 +12,7 @@ from ledgerlens.ingest.storage import create_tables
 from ledgerlens.plans.alerts import raise_alerts
 from ledgerlens.plans.full_run import run_all_reports
 from ledgerlens.plans.kpis import kpi_top_spenders, publish_kpis
-from ledgerlens.schema import STORED_TABLES, TABLES, TXNS
+from ledgerlens.schema import ACCOUNTS, CUSTOMERS, STORED_TABLES, TABLES, TXNS
 from ledgerlens.sources.csv_lines import lines_of_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import StoredTable, read_table, snapshot
@@ -66,6 +66,15 @@ def test_master_files_load_once_parents_first(spark, bank, output, stopping_at,
     ]
 
 
+def test_an_assigned_key_can_be_a_parent_in_a_later_run(spark, bank, output):
+    delivered = [csv("customers", "first_name", "Kit")]
+    files.load_master_files(spark, bank(import_files=delivered), output, targets=[CUSTOMERS])
+    delivered.append(csv("accounts", "account_id,customer_id", "7,1"))
+    source = bank(import_files=delivered)
+    files.load_master_files(spark, source, output, targets=[CUSTOMERS, ACCOUNTS])
+    assert rows_of(read_table(spark, output, "accounts"), "account_id", "customer_id") == [(7, 1)]
+
+
 def test_a_later_run_takes_only_the_new_files_of_a_folder(spark, empty_bank, output, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.catalog import JOBS
 from ledgerlens.ingest.journal import quarantine
+from ledgerlens.schema import TABLES, TXNS
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.streaming import alerts, feed, windows
 from ledgerlens.streaming.runner import Pace
@@ -119,6 +120,36 @@ def test_a_clock_that_runs_ahead_closes_no_minute(spark, inbox, output):
     assert values_of(bursts, "txn_count") == [11]
 
 
+def test_rows_that_break_the_arrival_order_are_reported(spark, inbox, output, caplog):
+    for day in (9, 9, 0):
+        inbox.deliver("txns", [{"txn_timestamp": at(day * DAY)}])
+    windows.stream_minute_velocity(spark, inbox.path, output, Pace(files_per_batch=1))
+    assert "out of arrival order" in caplog.text
+
+
+def test_a_burst_becomes_final_once_its_minute_is_closed(spark, inbox, output):
+    final = OutputTable(spark, f"{output}/bursts/final")
+    for time, closed in ((0, []), (DAY + 59, []), (DAY + 60, [at(0)])):
+        inbox.deliver("txns", [{"txn_timestamp": at(time)}] * 11)
+        bursts = windows.stream_minute_velocity(spark, inbox.path, output)
+        assert values_of(final.read(), "window_start") == closed
+    assert bursts.count() == 3
+
+
+def test_any_streaming_dataframe_can_be_the_input(spark, inbox, output):
+    inbox.deliver("txns", [{"channel": "atm"}, {}])
+    stream = spark.readStream.schema(TXNS.ddl).parquet(f"{inbox.path}/txns.parquet")
+    days = feed.stream_daily_kpis(spark, {"txns": stream.where("channel = 'atm'")}, output)
+    assert values_of(days, "total_transactions") == [1]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stream_can_start_before_its_first_file(spark, inbox, output, name):
+    for table in TABLES:
+        (inbox.folder / f"{table}.parquet").mkdir()
+    assert JOBS[name](spark, inbox.path, output).collect() == []
+
+
 def test_a_hop_is_final_only_once_no_use_can_come_between(spark, inbox, output):
     def hops_after(*uses: tuple[int, str, int]) -> list[tuple]:
         arrival = at(max(100, *(time for _, _, time in uses)))

@@ -87,3 +87,8 @@ def test_long_payloads_are_read_to_their_end(spark):
         text[:-1]: False,
         text + "]": False,
     }
+
+
+def test_extreme_nesting_is_refused_without_failing_the_job(spark):
+    deep, deeper = ("[" * depth + "]" * depth for depth in (900, 50_000))
+    assert evaluate(spark, [deep, deeper], is_json) == {deep: True, deeper: False}
