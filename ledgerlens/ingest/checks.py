@@ -37,11 +37,13 @@ def _violations(counts: DataFrame, table: str, column: Column | str) -> DataFram
 def _misfits(spark: SparkSession, source: Source, columns: list[tuple[str, Field]]) -> DataFrame:
     tables = snapshot(spark, source, {table for table, _ in columns})
 
-    def in_column(table: str, field: Field) -> DataFrame:
+    def bad_values(table: str, field: Field) -> DataFrame:
         bad_rows = tables[table].where(misfits(F.col(field.name), field))
-        return _violations(_value_counts(bad_rows, field.name), table, field.name)
+        return bad_rows.select(F.lit(table), F.lit(field.name), field.name)
 
-    return stack(in_column(table, field) for table, field in columns)
+    key = ["table_name", "column_name", "bad_value"]
+    found = stack(bad_values(table, field) for table, field in columns).toDF(*key)
+    return found.groupBy(key).agg(F.count("*").alias("row_count"))
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
