@@ -7,7 +7,7 @@ one while its measured size allows it, and beyond that these joins shuffle evenl
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,25 +49,28 @@ class Salting:
         return pieces.otherwise(1)
 
 
-def plan_saltings(facts: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
-    """Find the heavy values of several keys, with one scan and a frequent-items sketch for each.
+def heavy_share(spark: SparkSession) -> float:
+    """The share of the rows above which a key is split. Few keys can exceed it."""
+    return max(MIN_HEAVY_SHARE, 1 / (PIECES_PER_TASK * parallelism(spark)))
+
+
+def salting_for(spark: SparkSession, counts: Iterable[tuple[object, int]], size: int) -> Salting:
+    """Give each heavy value pieces in proportion to its count among `size` rows.
 
-    A value gets pieces in proportion to its share of the rows, so a dimension grows by only a few
-    rows per task, however large the tables are.
+    A dimension then grows by only a few rows per task, however large the tables are.
     """
-    tasks = parallelism(facts.sparkSession)
-    heavy_share = max(MIN_HEAVY_SHARE, 1 / (PIECES_PER_TASK * tasks))
-    most = math.ceil(1 / heavy_share)
-    sketches = (F.expr(f"approx_top_k({key}, {most}, {10 * most})") for key in keys)
-    size, *commonest = facts.coalesce(tasks).agg(F.count("*"), *sketches).first()
+    least, pieces = size * heavy_share(spark), PIECES_PER_TASK * parallelism(spark)
+    heavy = ((value, rows / size) for value, rows in counts if rows > least)
+    return Salting({value: 2 ** math.ceil(math.log2(share * pieces)) for value, share in heavy})
 
-    def pieces(rows: int) -> int:
-        return 2 ** math.ceil(math.log2(rows / size * PIECES_PER_TASK * tasks))
 
-    return {
-        key: Salting({value: pieces(rows) for value, rows in counts if rows > size * heavy_share})
-        for key, counts in zip(keys, commonest)
-    }
+def plan_saltings(facts: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
+    """Find the heavy values of several keys, with one scan and a frequent-items sketch for each."""
+    spark = facts.sparkSession
+    most = math.ceil(1 / heavy_share(spark))
+    sketches = (F.expr(f"approx_top_k({key}, {most}, {10 * most})") for key in keys)
+    size, *commonest = facts.coalesce(parallelism(spark)).agg(F.count("*"), *sketches).first()
+    return {key: salting_for(spark, counts, size) for key, counts in zip(keys, commonest)}
 
 
 def plan_salting(facts: DataFrame, key: str) -> Salting:
