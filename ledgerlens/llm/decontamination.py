@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, even after edits.
 
 An item that may suffer k edits is cut into k + 1 pieces, so that any match holds one piece intact.
-Short pieces also occur by chance, so a hit is verified in two steps (Navarro and Baeza-Yates, 1999):
-first a few neighbouring pieces, for all hits at once, and then the whole item. No match is lost,
-since some group of g pieces must have fewer than g edits, and one of its pieces none.
+Short pieces also occur by chance, so a hit is verified in two steps (Navarro and Baeza-Yates,
+1999): first a few neighbouring pieces, for all hits at once, and then the whole item. No match is
+lost, since some group of g pieces must have fewer than g edits, and one of its pieces none.
 """
 
 from __future__ import annotations
@@ -169,7 +169,8 @@ def find_benchmark_items(
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1")
     rows = keyed(documents)
-    found = [empty(rows.sparkSession, "doc_id bigint, row_key binary, item_id bigint, distance int")]
+    columns = "doc_id bigint, row_key binary, item_id bigint, distance int"
+    found = [empty(rows.sparkSession, columns)]
     for items in _blocks(benchmark, min_chars, block_chars):
         kind = "array<struct<item_id: bigint, distance: int>>"
         matches = map_column(valid_text(), ItemIndex(items, error_rate).search, kind, BATCH_BYTES)

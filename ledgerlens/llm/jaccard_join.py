@@ -78,12 +78,12 @@ class _Similarity:
         for tile in _tiles(batches):
             before = tile["class"].to_numpy()
             after = merge_similar(shingle_sets(tile["text"], self.words), before, self.threshold)
-            if edges := {old: new for old, new in zip(before.tolist(), after.tolist()) if old != new}:
+            if edges := dict(zip(before[before != after], after[before != after])):
                 yield pa.record_batch({"src": list(edges), "dst": list(edges.values())})
 
 
 def _catalogue(rows: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Each row's set `size` and `set_key`, a unique `number`, and as `node` that of its first copy."""
+    """Each row's set `size` and `set_key`, a unique `number`, and as `node` its first copy's."""
     schema = "doc_id bigint, row_key binary, size bigint, set_key bigint, set_check bigint"
     described = map_texts(rows, similarity.describe, schema)
     numbered = materialize(described.withColumn("number", F.monotonically_increasing_id()))
@@ -217,7 +217,8 @@ def near_duplicate_classes(
     nodes = catalogue.where(F.col("number") == F.col("node"))
     classes = _classes(rows, nodes, similarity, tile_shingles)
 
-    component = F.when(F.col("size") == 0, F.col("number")).otherwise(F.coalesce("component", "node"))
+    is_blank = F.col("size") == 0
+    component = F.when(is_blank, F.col("number")).otherwise(F.coalesce("component", "node"))
     classified = lookup(catalogue, classes, "node", ["number"]).withColumn("component", component)
     classified = materialize(classified.select("doc_id", "row_key", "size", "number", "component"))
     first = F.min, F.struct(*by_smallest_id())

@@ -19,7 +19,7 @@ LINES = rb"\n"
 PARAGRAPHS = rb"\n\s*\n"
 BATCH_BYTES = 2**21
 
-_UNIT = pa.struct({"row": pa.int64(), "start": pa.int64(), "end": pa.int64(), "digest": pa.binary()})
+_UNIT = pa.struct(dict.fromkeys(["row", "start", "end"], pa.int64()) | {"digest": pa.binary()})
 
 
 def _units(text: bytes, separator: bytes, min_chars: int) -> Iterator[tuple[int, int, bytes]]:

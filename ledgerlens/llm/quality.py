@@ -145,7 +145,7 @@ class QualityModel:
     temperature: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text and nothing else. Null counts as empty."""
+        """The probability of label 1, from the whole text alone. Null counts as empty."""
         return map_column(text, self.score_batch, "double")
 
     def score_batch(self, texts: pa.Array) -> pa.Array:

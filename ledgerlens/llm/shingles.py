@@ -82,7 +82,7 @@ def shingle_sets(texts: pa.Array, words: int) -> ShingleSets:
 
 
 def shingle_weights(counts: np.ndarray) -> np.ndarray:
-    """The weight for each counter. It is `RARE_WEIGHT` unless the count stands out from the rest."""
+    """The weight for each counter: `RARE_WEIGHT`, unless its count stands out from the rest."""
     doublings = np.ceil(np.log2(np.maximum(counts / (2 * counts.mean() + 8), 1)))
     return np.maximum(RARE_WEIGHT / 2**doublings, 1).astype(np.uint8)
 
@@ -130,5 +130,6 @@ def signatures(
 
         few = np.flatnonzero(parts < needed)
         alone = arrays.ranges(chosen.offsets[few], chosen.sizes[few])
-        yield numbers[owner[alone]], chosen.hashes[alone].view(np.int64), weight[alone] == RARE_WEIGHT
+        is_rare = weight[alone] == RARE_WEIGHT
+        yield numbers[owner[alone]], chosen.hashes[alone].view(np.int64), is_rare
         bits = bits - 1

@@ -40,14 +40,14 @@ class _Level:
         )
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """Whether the greatest overlap possible below two nodes would do for their smallest sets."""
+        """Whether the greatest overlap possible below two nodes does for their smallest sets."""
         bits = np.bitwise_count(self.bitmaps[left] & self.bitmaps[right]).sum(1, dtype=np.int64)
         overlap = bits + np.minimum(self.hidden[left], self.hidden[right])
         overlap = np.minimum(overlap, np.minimum(self.largest[left], self.largest[right]))
         return _suffices(overlap, self.smallest[left] + self.smallest[right], threshold)
 
 
-def _suffices(overlap: np.ndarray | int, sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray:
+def _suffices(overlap: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
 

@@ -40,7 +40,7 @@ def common_lengths(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def sort_with_overlaps(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows, and for each row in it the prefix length shared with the one before."""
+    """The order of the rows, and for each in it the prefix length shared with the one before."""
     order = multikey_quicksort(rows)
     rows, overlaps = rows[order], np.zeros(len(rows), np.int64)
     overlaps[1:] = common_lengths(rows[1:], rows[:-1])

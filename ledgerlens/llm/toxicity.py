@@ -81,7 +81,7 @@ class Features:
 
 
 def choose_features(totals: np.ndarray, limit: int) -> Features:
-    """The `limit` n-grams that are most surely commoner in toxic texts; none if a class is empty."""
+    """The `limit` n-grams most surely commoner in toxic texts; none if a class is empty."""
     seen = np.flatnonzero(totals[1])
     clean, toxic = totals[:, seen] * COUNT_UNIT
     share = (totals[1].sum() + 1) / (totals.sum() + 2)
@@ -133,7 +133,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text and nothing else. Null counts as empty."""
+        """The probability of label 1, from the whole text alone. Null counts as empty."""
         return map_column(valid_text(text), self.score_batch, "double")
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
@@ -158,5 +158,5 @@ def train_toxicity_model(
     features = choose_features(totals, max_features)
     cells = map_column("text", features.as_lists, "array<struct<feature: int, value: float>>")
     rows = sample.select("draw", "label", cells.alias("cells")).toArrow().sort_by("draw")
-    fitted = fit_weights(rows["cells"].combine_chunks(), rows["label"].to_numpy(), features.evidence)
-    return ToxicityModel(features, *fitted)
+    examples, marks = rows["cells"].combine_chunks(), rows["label"].to_numpy()
+    return ToxicityModel(features, *fit_weights(examples, marks, features.evidence))

@@ -33,7 +33,8 @@ _SCHEMAS = {
 def prose(seed: object, words: int, language: str = "aa") -> str:
     random = Random(str(seed))
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    spelled = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, edits: int, seed: object) -> str:

@@ -84,7 +84,8 @@ def test_held_out_labels_do_not_affect_any_result(spark, tmp_path, query, fold,
 
 
 def test_the_sample_is_bounded_and_takes_each_id_once(spark):
-    documents = documents_of(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d"), (5, "e")])
+    texts = [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d"), (5, "e")]
+    documents = documents_of(spark, texts)
     labels = [(1, 0), (1, 1), (2, 0), (3, 7), (None, 1), (4, 1), (5, None)]
     labels = spark.createDataFrame(labels, LABELS)
     assert rows_of(labelled_sample(documents, labels, 9), "text", "label") == [("", 0), ("b", 1)]
@@ -124,7 +125,8 @@ def test_ngrams_stay_within_words_and_texts():
 
 def test_languages_are_told_apart_even_a_rare_one(spark, vocabulary):
     known = [(n, prose(n, 40, "aa" if n % 3 else "bb"), "aa" if n % 3 else "bb") for n in range(90)]
-    known += [(90, prose(90, 80, "cc"), "cc"), (None, "the", "aa"), (91, None, "xx"), (92, "y", None)]
+    known += [(90, prose(90, 80, "cc"), "cc")]
+    known += [(None, "the", "aa"), (91, None, "xx"), (92, "y", None)]
     documents = spark.createDataFrame(known, "doc_id bigint, text string, lang string")
     model = train_language_model(documents.withColumn("language", F.lit(7)), vocabulary, 20)
     assert model.languages == ["aa", "bb", "cc"]
@@ -133,9 +135,9 @@ def test_languages_are_told_apart_even_a_rare_one(spark, vocabulary):
     cases += [(None, "und"), ("", "und"), ("12 + ٣ …", "und"), ("12 + ٣ …", "und")]
     cases += [(prose(1, 50, "aa") + " " + prose(1, 100_000, "bb"), "bb")]
     texts = documents_of(spark, [(n, text) for n, (text, _) in enumerate(cases)])
-    guesses = [guess for _, guess in sorted(texts.select("doc_id", model.predict("text")).collect())]
+    guesses = [row[1] for row in sorted(texts.select("doc_id", model.predict("text")).collect())]
     assert [guess.lang_pred for guess in guesses] == [name for _, name in cases]
     assert all(g.score == 0 if g.lang_pred == "und" else 0.9 < g.score <= 1 for g in guesses)
 
     ignorant = train_language_model(documents.limit(0), vocabulary)
-    assert {tuple(row[0]) for row in texts.select(ignorant.predict("text")).collect()} == {("und", 0)}
+    assert rows_of(texts.select(ignorant.predict("text")).distinct()) == [(("und", 0),)]

@@ -18,7 +18,8 @@ from tests.llm.corpora import documents_of, prose, with_clashing_columns
 
 def _damaged(text: str, edits: int, random: Random) -> str:
     for _ in range(edits):
-        place, (new, lost) = random.randrange(len(text)), random.choice([("q", 1), ("q", 0), ("", 1)])
+        place = random.randrange(len(text))
+        new, lost = random.choice([("q", 1), ("q", 0), ("", 1)])
         text = text[:place] + new + text[place + lost :]
     return text
 
@@ -40,7 +41,7 @@ def test_every_match_within_the_budget_is_found_with_its_distance(percent):
     texts += [items[3][:60], items[3][60:], ""]
     distances = [[substring_distance(item, text) for item in items] for text in texts]
     expected = [
-        [(n, distance) for n, distance in enumerate(row) if 100 * distance <= percent * len(items[n])]
+        [(n, edits) for n, edits in enumerate(row) if 100 * edits <= percent * len(items[n])]
         for row in distances
     ]
     found = ItemIndex(list(enumerate(items)), percent / 100).search(pa.array(texts)).to_pylist()

@@ -40,7 +40,7 @@ def test_by_default_bytes_must_agree_and_the_smallest_id_stays(spark):
 def test_a_dominant_group_is_split_and_no_python_runs(spark, large_dimensions, setting, capsys):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     text = F.when(F.col("id") % 10 > 0, "same").otherwise(F.col("id").cast("string"))
-    found = exact_duplicates(spark.range(4_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    found = exact_duplicates(spark.range(4_000).select("id", text).toDF("doc_id", "text"))
     assert found.where("kept").count() == 401
     assert max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) < 2_000
     found.explain()

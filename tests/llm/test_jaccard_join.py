@@ -19,14 +19,15 @@ from tests.llm.corpora import documents_of, edited, prose
 
 
 def _families(seed: int, count: int) -> list[str]:
-    """Chains of texts of all lengths that drift apart, so that many pairs lie near any threshold."""
+    """Chains of texts of all lengths that drift apart, so that pairs lie near any threshold."""
     random, texts = Random(seed), []
     while len(texts) < count:
         family = [prose(random.random(), random.choice((1, 2, 4, 7, 12, 25, 60, 150)))]
         for _ in range(random.randrange(12)):
             text, fresh = random.choice(family), random.random()
             shorter = " ".join(text.split()[: -random.randint(1, 4)]) or text
-            family.append(random.choice([edited(text, 1, fresh), f"{text} {prose(fresh, 1)}", shorter]))
+            longer = f"{text} {prose(fresh, 1)}"
+            family.append(random.choice([edited(text, 1, fresh), longer, shorter]))
         texts += family
     return texts
 

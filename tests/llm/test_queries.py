@@ -16,7 +16,9 @@ from tests.llm.corpora import read_rows, write_corpus
 COLUMNS = {
     queries.sentencepiece_tokens: "token_ids array<int>, n_tokens bigint, round_trip boolean",
     queries.quality_scores: "held_out boolean, score double, predicted int",
-    queries.suffix_array_dedup: "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    queries.suffix_array_dedup: (
+        "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+    ),
     queries.ngram_jaccard_join: "n_shingles bigint, component_id bigint",
     queries.toxicity_scores: "held_out boolean, score double, predicted int",
     queries.benchmark_decontamination: "contaminated boolean, n_matches int",
@@ -78,14 +80,14 @@ def test_decontamination_flags_the_documents_that_quote_an_item(spark, sample_co
 
 def test_every_document_survives_encoding_and_decoding(spark, sample_corpus):
     found = rows_of(queries.sentencepiece_tokens(spark, sample_corpus), "doc_id", "round_trip")
-    assert found == [(doc_id, True) for (doc_id,) in read_rows(sample_corpus, "documents", "doc_id")]
+    assert found == [(*row, True) for row in read_rows(sample_corpus, "documents", "doc_id")]
 
 
 @pytest.mark.parametrize(
     ("query", "column", "fold", "folds"),
     [(queries.quality_scores, "quality", 2, 4), (queries.toxicity_scores, "toxic", 1, 3)],
 )
-def test_classifier_is_accurate_on_held_out_labels(spark, sample_corpus, query, column, fold, folds):
+def test_scores_are_accurate_on_held_out_labels(spark, sample_corpus, query, column, fold, folds):
     rows = query(spark, sample_corpus).collect()
     assert len(rows) == len(read_rows(sample_corpus, "documents", "doc_id"))
     assert all(row.held_out == (_fold_of(row.doc_id, folds) == fold) for row in rows)

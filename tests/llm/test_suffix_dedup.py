@@ -69,11 +69,13 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_a_passage_in_most_documents_is_spread_over_the_buckets(spark):
     passage = prose("shared", 75)
-    rows = [(n, passage if n % 2 else f"{prose(n, 3)} {passage} {prose(-n, 3)}") for n in range(900)]
+    rows = [(n, f"{prose(n, 3)} {passage} {prose(-n, 3)}") for n in range(450)]
+    rows += [(n, passage) for n in range(450, 900)]
     _assert_exact(spark, rows, 400, bucket_bytes=60_000)
 
     texts, anchoring = keyed(documents_of(spark, rows)), Anchoring(400)
-    buckets = suffix_dedup._Buckets(anchoring, suffix_dedup._draw_splitters(texts, anchoring, 30, 1))
+    splitters = suffix_dedup._draw_splitters(texts, anchoring, buckets=30, suffixes=1)
+    buckets = suffix_dedup._Buckets(anchoring, splitters)
     (packets,) = buckets.deal(texts.toArrow().to_batches())
     assert len(packets) >= 28
 

@@ -1,4 +1,4 @@
-"""URL rules on cases worked out by hand and against trying every rule. The addresses are made up."""
+"""URL rules on hand-worked cases and against trying every rule. The addresses are made up."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ def test_odd_rows_and_rules(spark):
     long = "http://" + "a." * 50_000 + "org/" + "b/" * 50_000
     pages = _pages(spark, [(None, "x://a.org/b"), (1, "x://org/b"), (1, "x://org/b"), (1, long)])
     rules = [("allow", "ORG", "/b"), ("block", "org", "/b"), ("allow", "a.org", "")]
-    rules += [("allow", None, "/"), ("allow", "", "/b"), ("allow", "org", None), (None, "a.org", "/b")]
+    rules += [("allow", None, "/"), ("allow", "", "/b")]
+    rules += [("allow", "org", None), (None, "a.org", "/b")]
     assert rows_of(filter_urls(pages, rule_table(spark, rules)), "page_id", "rule", "verdict") == [
         *[(1, "a.org", "allow"), (1, "org/b", "block"), (1, "org/b", "block")],
         (None, "a.org", "allow"),
