@@ -59,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row: `doc_id`, `token_ids`, `n_tokens`, and whether decoding made a `round_trip`."""
+    """For every row: `doc_id`, `token_ids`, `n_tokens`, and whether they make a `round_trip`."""
     return tokenize(docs, load_vocabulary())
 
 
