@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.json_text import is_json
 from ledgerlens.schema import MONEY, TIME, Field
 
 _DAY = "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
@@ -21,32 +22,11 @@ _PATTERNS = {
     TIME: f"{_DAY} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
 }
 
-# Text whose strings are double-quoted, free of control characters and properly escaped. The
-# quantifiers are possessive, so a long payload neither backtracks nor overflows the stack.
-_STRICT_QUOTING = r"""([^"']++|"([^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")*+"""
-
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one JSON value by RFC 8259.
-
-    Spark's JSON reader allows loose quoting and ignores whatever follows the first value. The
-    pattern rules out the former. Against the latter the text is read inside an array and inside an
-    object: no trailing text can close both. Most payloads lack the characters that make the pattern
-    and the second reading necessary.
-    """
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return (
-        in_array.eqNullSafe(1)
-        & (~text.contains("]") | in_object.isNotNull())
-        & (_matches(text, r"[^'\x00-\x1f]*+") | _matches(text, _STRICT_QUOTING))
-    )
-
-
 def is_listed(text: Column, field: Field) -> Column:
     """Whether `text` is one of an enum's values, ignoring the case of ASCII letters only."""
     return text.isin(*field.choices) | _matches(text, f"(?i){'|'.join(field.choices)}")

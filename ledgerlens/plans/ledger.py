@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import day_of
+from ledgerlens.functions.json_text import json_members
 from ledgerlens.functions.money import TOTAL, or_zero, total
 from ledgerlens.functions.signals import has_status, is_type
-from ledgerlens.functions.text_forms import is_json
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
@@ -123,17 +123,13 @@ def payload_forensics(spark: SparkSession, source: Source) -> DataFrame:
 
     A missing member gives null, and so does any malformed payload, even if its start is readable.
     """
-    payload = F.col("txn_raw_json")
-
-    def member(path: str) -> Column:
-        return F.get_json_object(payload, path)
-
+    paths = {"entry_mode": ("terminal", "entry"), "auth_code": ("auth", "code")}
+    # A generator reads each payload once, where Spark would read it again for every struct field.
+    members = F.inline(F.array(json_members(F.col("txn_raw_json"), **paths)))
     return (
         read_table(spark, source, "txns")
-        .select("status", "amount", F.when(is_json(payload), payload).alias("txn_raw_json"))
-        .groupBy(
-            member("$.terminal.entry").alias("entry_mode"), member("$.auth.code").alias("auth_code")
-        )
+        .select("status", "amount", members)
+        .groupBy(*paths)
         .agg(
             F.count("*").alias("txn_count"),
             F.count_if(has_status("failed")).alias("failed_count"),

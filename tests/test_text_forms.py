@@ -10,9 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.json_text import follows_json_grammar, is_json, member_by_tokens
 from ledgerlens.functions.literals import literal_array
-from ledgerlens.functions.text_forms import is_json, parse
+from ledgerlens.functions.text_forms import parse
+from ledgerlens.ingest.checks import check_json_payloads
+from ledgerlens.ingest.feed import load_txn_feed
+from ledgerlens.plans.ledger import payload_forensics
 from ledgerlens.schema import MONEY, TIME, Field
+from tests.comparing import rows_of, values_of
 
 TOKENS = (*'{}[],:"\\ \n\t\'-.e01', '"a"', "true", "null", "NaN", "\\u00e9", "\x00", "\xa0", "/*")
 
@@ -60,9 +65,10 @@ def test_text_must_fit_as_a_whole(spark, field, accepted, refused):
     assert evaluate(spark, expected, lambda text: parse(text, field)) == expected
 
 
-def test_json_agrees_with_python_on_all_short_texts(spark):
+@pytest.mark.parametrize("test", [is_json, follows_json_grammar])
+def test_json_agrees_with_python_on_all_short_texts(spark, test):
     texts = ["".join(parts) for length in range(4) for parts in product(TOKENS, repeat=length)]
-    assert evaluate(spark, texts, is_json) == {text: python_accepts(text) for text in texts}
+    assert evaluate(spark, texts, test) == {text: python_accepts(text) for text in texts}
 
 
 @st.composite
@@ -77,7 +83,8 @@ def damaged_json(draw) -> list[str]:
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(damaged_json())
 def test_json_agrees_with_python_on_damaged_documents(spark, texts):
-    assert evaluate(spark, texts, is_json) == {text: python_accepts(text) for text in texts}
+    for test in (is_json, follows_json_grammar):
+        assert evaluate(spark, texts, test) == {text: python_accepts(text) for text in texts}
 
 
 def test_long_payloads_are_read_to_their_end(spark):
@@ -89,6 +96,32 @@ def test_long_payloads_are_read_to_their_end(spark):
     }
 
 
-def test_extreme_nesting_is_refused_without_failing_the_job(spark):
-    deep, deeper = ("[" * depth + "]" * depth for depth in (900, 50_000))
-    assert evaluate(spark, [deep, deeper], is_json) == {deep: True, deeper: False}
+# Valid values that Spark's own JSON reader gives up on.
+EXTREMES = ("7" * 1_001, '[{"a":' * 10_000 + "0" + "}]" * 10_000, f'{{"{"n" * 50_001}":0}}')
+
+
+@pytest.mark.parametrize("value", EXTREMES, ids=["number", "depth", "name"])
+def test_extreme_payloads_pass_load_and_give_their_members(spark, bank, value):
+    whole = f'{{"x":{value},"terminal":{{"entry":"chip"}},"auth":{{"code":"00"}}}}'
+    payloads = [{"txn_raw_json": text} for text in (whole, whole[:-1], whole[:-1] + "]")]
+    feed = [{**payload, "transaction_id": 7 + n} for n, payload in enumerate(payloads)]
+    source = bank(accounts=[{}], txns=payloads, txn_feed=feed)
+    refused = set(values_of(check_json_payloads(spark, source), "bad_value"))
+    assert len(refused) == 2 and whole not in refused
+    verdicts = rows_of(load_txn_feed(spark, source), "feed_id", "verdict")
+    assert verdicts == [(1, "loaded"), (2, "bad_json"), (3, "bad_json")]
+    members = rows_of(payload_forensics(spark, source), "entry_mode", "auth_code", "txn_count")
+    assert members == [("chip", "00", 1), (None, None, 2)]
+
+
+def test_walking_the_tokens_finds_just_the_wanted_member(spark):
+    expected = {
+        '{"a":{"b":"x"}}': "x",
+        ' { "z" : [1, {"b":2}], "\\u0061" : { "c":{"b":3}, "b" :\n"\\"é\\u00e9:" } }': '"éé:',
+        '{"a":{"b":-' + "9" * 2_000 + "}}": "-" + "9" * 2_000,
+        '{"a":{"b":""},"z":[5]}': "",
+        '{"a":{"b":"null","c":"b"}}': "null",
+        **dict.fromkeys(['{"a":{"b":null}}', '{"a":[{"b":1}]}', '[{"a":{"b":1}}]', '"a"']),
+        **dict.fromkeys(['{"a":1,"z":{"b":2}}', '{"a":{},"b":1}', '{"A":{"b":1}}', '{"a":[1]}']),
+    }
+    assert evaluate(spark, expected, lambda text: member_by_tokens(text, "a", "b")) == expected
