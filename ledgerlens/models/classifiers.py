@@ -17,8 +17,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.models.features import model_inputs, text_code, transaction_features
-from ledgerlens.operators.joins import lookup
+from ledgerlens.models.features import numeric_inputs, plain_text, text_inputs, transaction_features
+from ledgerlens.operators.joins import enrich, lookup
 from ledgerlens.schema import TIME
 from ledgerlens.session import cached, materialize, new_folder, tasks_for
 from ledgerlens.sources import folders
@@ -29,22 +29,25 @@ TRAIN_BEFORE = date(2024, 5, 1)
 
 # Trees take no nulls. This lies below every measured feature, so a split can set it apart.
 _UNKNOWN = -99.0
+_TEXT_COUNTS = "place int, text string, count bigint"
 
 
 @dataclass(frozen=True)
 class _Classifier:
-    """A random forest over `inputs`, with the names of its id, label and score columns."""
+    """A random forest over `numbers` and `texts`, and the names of its id, label and score columns.
+
+    A text enters as the number of training examples that have it. These are saved with the forest.
+    """
 
     row_id: str
     label: str
     score: str
-    inputs: Sequence[Column]
+    numbers: Sequence[Column]
+    texts: Sequence[Column]
 
     def run(self, rows: DataFrame, is_example: Column, output: str, model: str | None) -> DataFrame:
         """Train on the examples, unless a `model` is given, and score all other rows."""
         spark = rows.sparkSession
-        numbers = (F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in self.inputs)
-        rows = rows.withColumn("vector", array_to_vector(F.array(*numbers)))
         model = model or self._train(rows.where(is_example), f"{output}/models")
         scores = self._scores(rows.where(~is_example), model)
         written = OutputTable(spark, f"{output}/scores").replace(scores).read()
@@ -54,6 +57,18 @@ class _Classifier:
     def _classes(self, rows: DataFrame) -> tuple[int, int]:
         return tuple(rows.agg(F.count_if(self.label), F.count_if(~F.col(self.label))).first())
 
+    def _with_vectors(self, rows: DataFrame, model: str) -> DataFrame:
+        counts = rows.sparkSession.read.schema(_TEXT_COUNTS).parquet(f"{model}/text_counts")
+        texts = {f"text_{place}": text for place, text in enumerate(self.texts)}
+        tables = {
+            key: counts.where(F.col("place") == place).drop("place").toDF(key, f"{key}_examples")
+            for place, key in enumerate(texts)
+        }
+        numbers = [F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in self.numbers]
+        numbers += [F.coalesce(f"{key}_examples", F.lit(0.0)) for key in texts]
+        counted = enrich(rows.withColumns(texts), tables, [self.row_id])
+        return counted.withColumn("vector", array_to_vector(F.array(*numbers)))
+
     def _numeric_label(self) -> Column:
         return F.col(self.label).cast("double").alias("label")
 
@@ -62,25 +77,29 @@ class _Classifier:
         spark, classes = examples.sparkSession, self._classes(examples)
         if not all(classes):
             return None
+        path = f"{folder}/{len(folders.entries(spark, folder)) + 1:08d}"
+        texts = examples.select(F.posexplode(F.array(*self.texts)).alias("place", "text"))
+        texts.groupBy("place", "text").count().write.parquet(f"{path}/text_counts")
         # The forest draws its samples by row position, so a fixed order makes it repeatable.
         in_order = (
-            examples.repartition(tasks_for(spark, sum(classes)), self.row_id)
+            self._with_vectors(examples, path)
+            .repartition(tasks_for(spark, sum(classes)), self.row_id)
             .sortWithinPartitions(self.row_id)
             .select("vector", self._numeric_label())
         )
         forest = RandomForestClassifier(
             featuresCol="vector", numTrees=50, maxDepth=8, minInstancesPerNode=3, seed=0
         )
-        path = f"{folder}/{len(folders.entries(spark, folder)) + 1:08d}"
         with cached(in_order):
-            forest.fit(in_order).save(path)
+            forest.fit(in_order).save(f"{path}/forest")
         return path
 
     def _scores(self, rows: DataFrame, model: str | None) -> DataFrame:
         """Without a model nothing is known, and every score is one half."""
         score = F.lit(0.5)
         if model:
-            forest = RandomForestClassificationModel.load(model)
+            forest = RandomForestClassificationModel.load(f"{model}/forest")
+            rows = self._with_vectors(rows, model)
             rows = forest.setRawPredictionCol("").setPredictionCol("").transform(rows)
             score = vector_to_array("probability")[1]
         return rows.select(self.row_id, score.alias(self.score), self.label)
@@ -122,7 +141,8 @@ def fraud_model_scores(
         .join(labels, "transaction_id", "left")
         .where(~is_past | F.col("is_fraud").isNotNull())
     )
-    classifier = _Classifier("transaction_id", "is_fraud", "fraud_score", model_inputs(rows))
+    inputs = numeric_inputs(rows), text_inputs()
+    classifier = _Classifier("transaction_id", "is_fraud", "fraud_score", *inputs)
     return classifier.run(rows, is_past, output or new_folder(spark, "fraud-model"), model)
 
 
@@ -151,7 +171,8 @@ def alert_triage_scores(
     rows = materialize(lookup(alerts, features, "transaction_id", ["alert_id"]))
 
     is_past = _is_before("created_at", train_before).eqNullSafe(True)
-    inputs = [F.col("alert_score"), text_code("alert_type"), *model_inputs(rows)]
-    classifier = _Classifier("alert_id", "upheld", "triage_score", inputs)
+    numbers = [F.col("alert_score"), *numeric_inputs(rows)]
+    texts = [plain_text("alert_type"), *text_inputs()]
+    classifier = _Classifier("alert_id", "upheld", "triage_score", numbers, texts)
     output = output or new_folder(spark, "alert-triage")
     return classifier.run(rows, is_past & F.col("upheld").isNotNull(), output, model)

@@ -16,11 +16,12 @@ from ledgerlens.schema import CHANNELS, TRANSACTION_TYPES, TXN_ORDER
 from ledgerlens.thresholds import DEFAULTS
 
 HISTORY = 20
+TEXT_FEATURES = ("currency", "country", "entry_mode")
 
 
-def text_code(text: Column | str) -> Column:
-    """A number for free text, whatever its case and padding. It needs no vocabulary."""
-    return F.hash(F.lower(F.trim(text)))
+def plain_text(text: Column | str) -> Column:
+    """Free text, whatever its case and padding. A missing one is empty."""
+    return F.coalesce(F.lower(F.trim(text)), F.lit(""))
 
 
 def enum_code(column: str, choices: tuple[str, ...]) -> Column:
@@ -39,9 +40,9 @@ def _own_features() -> dict[str, Column]:
         "has_card": F.col("card_id").isNotNull(),
         "has_order": F.col("order_id").isNotNull(),
         "in_risky_city": in_risky_city(DEFAULTS),
-        "currency": text_code("currency"),
-        "country": text_code("merchant_country"),
-        "entry_mode": text_code(F.get_json_object("txn_raw_json", "$.terminal.entry")),
+        "currency": plain_text("currency"),
+        "country": plain_text("merchant_country"),
+        "entry_mode": plain_text(F.get_json_object("txn_raw_json", "$.terminal.entry")),
     }
 
 
@@ -83,7 +84,7 @@ def transaction_features(txns: DataFrame, *keep: str) -> DataFrame:
     narrow = txns.select(
         *identity,
         *(value.alias(name) for name, value in own.items()),
-        F.when(F.col("merchant_city").isNotNull(), text_code("merchant_city")).alias("city"),
+        F.when(F.col("merchant_city").isNotNull(), plain_text("merchant_city")).alias("city"),
         F.coalesce("merchant_id", "related_account_id").alias("counterparty"),
     )
     described = trailing(narrow, "account_id", TXN_ORDER, HISTORY, _history_features)
@@ -91,11 +92,15 @@ def transaction_features(txns: DataFrame, *keep: str) -> DataFrame:
     return described.select(*identity, F.struct(*own, *history).alias("features"))
 
 
-def model_inputs(described: DataFrame) -> list[Column]:
-    """The `features` of `described` one by one, with a flag for each declared type and channel."""
+def numeric_inputs(described: DataFrame) -> list[Column]:
+    """The numbers among the `features`, with a flag for each declared type and channel."""
     features = F.col("features")
     enums = {"type": TRANSACTION_TYPES, "channel": CHANNELS}
     names = described.schema["features"].dataType.fieldNames()
-    return [features[name] for name in names if name not in enums] + [
+    return [features[name] for name in names if name not in (*enums, *TEXT_FEATURES)] + [
         features[name] == place + 1 for name in enums for place in range(len(enums[name]))
     ]
+
+
+def text_inputs() -> list[Column]:
+    return [F.col("features")[name] for name in TEXT_FEATURES]

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.signals import has_status, is_late_night, is_type
-from ledgerlens.models.features import enum_code, text_code, transaction_features
-from ledgerlens.operators.joins import enrich
-from ledgerlens.schema import ACCOUNT_TYPES, TRANSACTION_TYPES
+from ledgerlens.models.features import enum_code, plain_text, transaction_features
+from ledgerlens.operators.joins import enrich, lookup
+from ledgerlens.schema import ACCOUNT_TYPES
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS
 
-BINS_PER_FACET = 509
-
 
 def account_segments(spark: SparkSession, source: Source, segments: int = 8) -> DataFrame:
     """Sort the accounts with transactions into peer groups, so that limits can be set per group.
@@ -59,7 +57,7 @@ def account_segments(spark: SparkSession, source: Source, segments: int = 8) ->
 
 
 def _facets() -> dict[str, Column]:
-    """The respects in which a transaction can be unusual, each as a whole number."""
+    """The respects in which a transaction can be unusual, each as a whole number or a text."""
     features = F.col("features")
     usual_pause = features["since_history_start"] - F.log(features["history_rows"])
     return {
@@ -71,30 +69,27 @@ def _facets() -> dict[str, Column]:
         "channel": features["channel"],
         "country": features["country"],
         "entry_mode": features["entry_mode"],
-        "merchant_category": text_code("merchant_category_code"),
+        "merchant_category": plain_text("merchant_category_code"),
     }
 
 
 def _with_rarities(rows: DataFrame, peer_group: Column, facets: dict[str, Column]) -> DataFrame:
     """Each transaction's ids and, under each facet's name, how rare its value is among peers."""
-
-    def bin_of(index: int, value: Column) -> Column:
-        histogram = peer_group * len(facets) + index
-        return histogram * BINS_PER_FACET + F.pmod(value, BINS_PER_FACET)
-
-    bins = {f"bin_{index}": bin_of(index, value) for index, value in enumerate(facets.values())}
+    bins = {
+        f"{facet}_bin": F.concat_ws(":", F.concat_ws(",", F.lit(number), peer_group), value)
+        for number, (facet, value) in enumerate(facets.items())
+    }
     binned = materialize(rows.withColumns(bins).select("transaction_id", "account_id", *bins))
-    # Peer groups, facets and bins are all fixed in number, which bounds this at 250,000 rows.
-    commonest = F.max("count").over(Window.partitionBy(F.floor(F.col("bin") / BINS_PER_FACET)))
-    rarities = materialize(
-        binned.select(F.explode(F.array(*bins)).alias("bin"))
-        .groupBy("bin")
-        .count()
-        .select("bin", F.log(commonest / F.col("count")).alias("rarity"))
-    )
-    for column, facet in zip(bins, facets):
-        binned = binned.join(F.broadcast(rarities.toDF(column, facet)), column)
-    return binned.drop(*bins)
+    counts = binned.select(F.explode(F.array(*bins)).alias("bin")).groupBy("bin").count()
+    counts = materialize(counts.withColumn("histogram", F.substring_index("bin", ":", 1)))
+    peaks = counts.groupBy("histogram").agg(F.max("count").alias("commonest"))
+    rarity = F.log(F.col("commonest") / F.col("count")).alias("rarity")
+    rarities = materialize(lookup(counts, peaks, "histogram", ["bin"]).select("bin", rarity))
+    tables = {
+        key: rarities.where(F.col("bin").startswith(f"{number},")).toDF(key, facet)
+        for number, (key, facet) in enumerate(zip(bins, facets))
+    }
+    return enrich(binned, tables, ["transaction_id"]).drop(*bins)
 
 
 def txn_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,8 +106,7 @@ def txn_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
         "merchant_id": read_table(spark, source, "merchants"),
     }
     described = enrich(transaction_features(txns, "merchant_id"), details, ["transaction_id"], txns)
-    account_kind = enum_code("account_type", ACCOUNT_TYPES)
-    peer_group = account_kind * (len(TRANSACTION_TYPES) + 1) + F.col("features.type")
+    peer_group = F.concat_ws(",", enum_code("account_type", ACCOUNT_TYPES), "features.type")
 
     facets = _facets()
     rarest = F.greatest(*facets)

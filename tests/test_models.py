@@ -1,5 +1,7 @@
 """Learned scores: accuracy on held-out rows, and that nothing from the future leaks into them."""
 
+import math
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +120,11 @@ def test_the_one_foreign_transaction_stands_out(spark, bank):
     unusual = scores.where("anomaly_score > 0")
     assert scores.count() == 60
     assert rows_of(unusual, "transaction_id", "main_reason") == [(41, "country")]
+
+
+def test_every_rare_category_scores_alike_however_many_there_are(spark, bank, large_dimensions):
+    codes = ["5411"] * 59 + [f"{code:04d}" for code in (7995, *range(2_000, 3_000))]
+    merchants = [{"merchant_category_code": code} for code in codes]
+    txns = [{"account_id": n + 1, "merchant_id": n + 1} for n in range(len(codes))]
+    scores = peers.txn_anomaly_scores(spark, bank(txns=txns, merchants=merchants))
+    assert [row[2] for row in rows_of(scores)] == pytest.approx([0] * 59 + [math.log(59)] * 1_001)
