@@ -17,7 +17,8 @@ def barred_instrument_use(spark: SparkSession, source: Source) -> DataFrame:
     """Successful transactions on an account or card that should not move money, with each `reason`.
 
     The reasons are 'account_closed', 'account_frozen', 'card_blocked', 'card_past_expiry' and
-    'card_of_other_account'. Statuses are today's, so a hit may date from before the block.
+    'card_of_other_account'. Statuses are today's, so a hit may date from before the block. A card
+    is past its expiry by its date, or by its status if it has no date.
     """
     txns = read_table(spark, source, "txns").where(has_status("success"))
     accounts = read_table(spark, source, "accounts").where(F.col("status").isin("closed", "frozen"))
@@ -30,11 +31,12 @@ def barred_instrument_use(spark: SparkSession, source: Source) -> DataFrame:
             F.col("account_id").alias("card_account"),
         ),
     }
+    is_expired = day_of("txn_timestamp") > F.col("expiry_date")
     reasons = {
         "account_closed": F.col("account_status") == "closed",
         "account_frozen": F.col("account_status") == "frozen",
         "card_blocked": F.col("card_status") == "blocked",
-        "card_past_expiry": day_of("txn_timestamp") > F.col("expiry_date"),
+        "card_past_expiry": F.coalesce(is_expired, F.col("card_status") == "expired"),
         "card_of_other_account": F.col("card_account") != F.col("account_id"),
     }
     return each_hit(enrich(txns, details, ["transaction_id"]), reasons, "reason").select(
@@ -103,12 +105,14 @@ def dormant_reactivations(
 ) -> DataFrame:
     """Days on which an account moves more than `large_amount` after over `dormant_days` of silence.
 
-    `turnover` adds that day's amounts without their signs, of every type and status.
+    Only successful transactions count, so a failed attempt neither moves money nor ends a silence.
+    `turnover` adds that day's amounts without their signs.
     """
     # After the aggregation even the busiest account has one row per day.
     last_active = F.lag("txn_date").over(Window.partitionBy("account_id").orderBy("txn_date"))
     return (
         read_table(spark, source, "txns")
+        .where(has_status("success"))
         .groupBy("account_id", day_of("txn_timestamp").alias("txn_date"))
         .agg(F.count("*").alias("txn_count"), total(F.abs("amount")).alias("turnover"))
         .withColumn("idle_days", F.datediff("txn_date", last_active))

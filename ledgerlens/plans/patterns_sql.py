@@ -13,7 +13,7 @@ BARRED_INSTRUMENT_USE = " UNION ALL ".join(
         "account_closed": "a.status = 'closed'",
         "account_frozen": "a.status = 'frozen'",
         "card_blocked": "c.status = 'blocked'",
-        "card_past_expiry": f"{DAY} > expiry_date",
+        "card_past_expiry": f"coalesce({DAY} > expiry_date, c.status = 'expired')",
         "card_of_other_account": "c.account_id <> t.account_id",
     }.items()
 )
@@ -49,5 +49,5 @@ DORMANT_REACTIVATIONS = f"""
 SELECT account_id, {DAY} AS txn_date, count(*) AS txn_count, {total("abs(amount)")} AS turnover,
     CAST(txn_date - lag(txn_date) OVER (PARTITION BY account_id ORDER BY txn_date) AS INTEGER)
         AS idle_days
-FROM txns GROUP BY 1, 2 QUALIFY idle_days > 60 AND turnover > 50000
+FROM txns WHERE status = 'success' GROUP BY 1, 2 QUALIFY idle_days > 60 AND turnover > 50000
 """
