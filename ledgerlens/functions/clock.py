@@ -7,6 +7,8 @@ expressions here never do.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
 
 
-def as_instant(time: str) -> Column:
-    """`time` read as UTC, for watermarks. These start in 1970, so earlier times count as then."""
-    since_epoch = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_seconds(F.greatest(since_epoch.cast("bigint"), F.lit(0)))
+def utc_wall_clock(instant: str) -> Column:
+    """What a clock in UTC shows at a `timestamp`, such as a file's modification time."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
 
 
 def slot_of(time: str, width_seconds: int) -> Column:
@@ -40,6 +42,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def day_number(day: date) -> int:
+    """The days since 1970, as Spark's `unix_date` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
 def month_of(time: str) -> Column:
     """The first day of the month: a cheaper grouping key than its label."""
     return F.trunc(day_of(time), "month")

@@ -1,19 +1,34 @@
 """Integrity checks: what in the stored and incoming data breaks the declared schema.
 
-Every check returns violations as `table_name, column_name, bad_value, row_count`, and nothing for
-clean data. Redelivered feed messages count each time, as they would if appended unchecked.
+The checks of one kind return violations as `table_name, column_name, bad_value, row_count`, and
+nothing for clean data. In them a redelivered feed message counts each time, as it would if appended
+unchecked. `check_all_tables` instead gives an overview of keys and required values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text_forms import misfits
+from ledgerlens.functions.literals import literal_array
+from ledgerlens.functions.text_forms import misfits, parse
 from ledgerlens.ingest.parsing import field_text, split_lines
 from ledgerlens.operators.frames import stack
-from ledgerlens.schema import MASTER_TABLES, MESSAGE_FIELDS, STORED_TABLES, TABLES, TXNS, Field
+from ledgerlens.schema import (
+    FEEDS,
+    MASTER_TABLES,
+    MESSAGE_FIELDS,
+    STORED_TABLES,
+    TABLES,
+    TXNS,
+    Field,
+    TableSpec,
+)
+from ledgerlens.session import materialize, new_folder
 from ledgerlens.sources.csv_lines import read_lines
+from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import Source, read_table, snapshot
 
 _STORED_COLUMNS = [(spec.name, field) for spec in STORED_TABLES for field in spec.fields]
@@ -118,3 +133,91 @@ def check_json_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """Stored and incoming payloads that are not exactly one JSON value."""
     columns = [(table, field) for table, field in _ALL_COLUMNS if field.is_json]
     return _misfits(spark, source, columns)
+
+
+def _keys_and_gaps(
+    spark: SparkSession, source: Source, spec: TableSpec, lines: DataFrame | None
+) -> DataFrame:
+    """Each row's readable `key`, and as `gaps` a bit for each required column that it leaves null.
+
+    With `lines`, the incoming lines and messages for the table are among its rows.
+    """
+
+    def described(rows: DataFrame, key: Column, values: list[Column]) -> DataFrame:
+        gaps = sum(F.isnull(value).cast("int") * 2**bit for bit, value in enumerate(values))
+        return rows.select(F.lit(spec.name), key, gaps).toDF("table_name", "key", "gaps")
+
+    typed = [F.col(field.name) for field in spec.fields if field.required]
+    parts = [described(read_table(spark, source, spec.name), typed[0], typed)]
+    if lines is not None:
+        texts = [F.nullif(field_text(field), F.lit("")) for field in spec.fields if field.required]
+        own = lines.where(F.col("target_table") == spec.name)
+        parts.append(described(own, parse(texts[0], spec.fields[0]), texts))
+        if feed := FEEDS.get(spec.name):
+            messages = read_table(spark, source, feed.name).dropDuplicates([feed.key])
+            parts.append(described(messages, typed[0], typed))
+    return stack(parts)
+
+
+def _required_columns(targets: Sequence[TableSpec]) -> Column:
+    """An array with each required column, its table and its bit in `gaps`. A key has bit 0."""
+    columns = (
+        {"table": spec.name, "name": field.name, "bit": bit, "is_auto": spec.auto_key and bit == 0}
+        for spec in targets
+        for bit, field in enumerate(field for field in spec.fields if field.required)
+    )
+    return literal_array(columns, "struct<table: string, name: string, bit: int, is_auto: boolean>")
+
+
+def check_all_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    targets: Sequence[TableSpec] = STORED_TABLES,
+    stored_only: bool = False,
+    csv_folder: str | None = None,
+) -> DataFrame:
+    """For every required column of the `targets`: its rows, its nulls, and a key's repeats.
+
+    Unless `stored_only`, incoming messages and files count as if they were appended unchecked, but
+    redeliveries only once and ragged lines not at all. A key that loads would assign is never
+    missing. The repeated keys themselves replace `<output>/repeated_keys`.
+    """
+    lines = None
+    if not stored_only:
+        lines = split_lines(read_lines(spark, source, csv_folder))
+        lines = materialize(lines.where(~F.col("is_ragged")))
+    bits = range(max(sum(field.required for field in spec.fields) for spec in targets))
+    nulls = {f"nulls_{bit}": F.sum(F.bit_get("gaps", F.lit(bit))) for bit in bits}
+    is_repeated = F.col("key").isNotNull()
+    # One row for each repeated key, and one for all other rows of a table.
+    groups = materialize(
+        stack(_keys_and_gaps(spark, source, spec, lines) for spec in targets)
+        .groupBy("table_name", "key")
+        .agg(F.count("*").alias("row_count"), *(n.alias(name) for name, n in nulls.items()))
+        .groupBy("table_name", F.when(F.col("row_count") > 1, F.col("key")).alias("key"))
+        .agg(F.sum("row_count").alias("row_count"), F.array(*map(F.sum, nulls)).alias("nulls"))
+    )
+    path = f"{output or new_folder(spark, 'checks')}/repeated_keys"
+    OutputTable(spark, path).replace(groups.where(is_repeated).drop("nulls"))
+
+    def added_up(count: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, count)), F.lit(0))
+
+    column, rows = F.col("column"), F.col("row_count")
+    is_key, names = column["bit"] == 0, literal_array((spec.name for spec in targets), "string")
+    even_if_empty = spark.range(1, numPartitions=1).select(F.explode(names).alias("table_name"))
+    return (
+        groups.unionByName(even_if_empty, allowMissingColumns=True)
+        .withColumn("column", F.explode(_required_columns(targets)))
+        .where(column["table"] == F.col("table_name"))
+        .groupBy("table_name", "column")
+        .agg(
+            column["name"].alias("column_name"),
+            added_up(rows, F.lit(True)).alias("row_count"),
+            added_up(F.col("nulls")[column["bit"]], ~column["is_auto"]).alias("null_count"),
+            F.when(is_key, F.count("key")).alias("repeated_keys"),
+            F.when(is_key, added_up(rows, is_repeated)).alias("repeated_rows"),
+        )
+        .drop("column")
+    )

@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 
-from ledgerlens.ingest.parsing_sql import LINES, TYPED_TEXT, field_text, misfits
-from ledgerlens.schema import MESSAGE_FIELDS, STORED_TABLES
+from ledgerlens.ingest.parsing_sql import LINES, TYPED_TEXT, field_text, fits, misfits
+from ledgerlens.schema import FEEDS, MESSAGE_FIELDS, STORED_TABLES, Field, TableSpec
 
 _FEED = [("txn_feed", field) for field in MESSAGE_FIELDS]
 _STORED = [(spec.name, field) for spec in STORED_TABLES for field in spec.fields]
@@ -62,3 +62,29 @@ CHECK_TEXT_TYPES = _violations(
 CHECK_JSON_PAYLOADS = _violations(
     (table, f.name, misfits(f.name, f)) for table, f in _STORED + _FEED if f.is_json
 )
+
+
+def _overview(spec: TableSpec, field: Field) -> str:
+    text, is_key = field_text(field), field.name == spec.key
+    key = f"if({fits(text, field)}, TRY_CAST({text} AS BIGINT), NULL)" if is_key else "NULL"
+    typed = f"SELECT {field.name if is_key else 'NULL'} AS id, {field.name} IS NULL AS is_null FROM"
+    feed = FEEDS.get(spec.name)
+    repeats = "copies > 1 AND id IS NOT NULL"
+    return f"""
+    SELECT '{spec.name}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
+        count(*) FILTER (is_null AND NOT {is_key and spec.auto_key}) AS null_count,
+        if({is_key}, count(DISTINCT id) FILTER ({repeats}), NULL) AS repeated_keys,
+        if({is_key}, count(*) FILTER ({repeats}), NULL) AS repeated_rows
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY id) AS copies
+        FROM (
+            {typed} {spec.name}
+            {f"UNION ALL {typed} (SELECT DISTINCT * FROM {feed.name})" if feed else ""}
+            UNION ALL SELECT {key}, {text} IS NULL FROM ({LINES})
+            WHERE target_table = '{spec.name}' AND len(names) = len(texts)))
+    """
+
+
+CHECK_ALL_TABLES = " UNION ALL ".join(
+    _overview(spec, field) for spec in STORED_TABLES for field in spec.fields if field.required
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.frames import stack
-from ledgerlens.operators.joins import lookup, plan_saltings
+from ledgerlens.operators.joins import lookup, narrowed, plan_saltings
 from ledgerlens.operators.ordered import number_rows
 from ledgerlens.schema import TableSpec
 
@@ -24,7 +24,7 @@ def passing(parsed: DataFrame) -> DataFrame:
 
 def refused(parsed: DataFrame) -> DataFrame:
     """The refused rows as they came, with their verdict."""
-    return parsed.where(F.col("verdict").isNotNull()).drop("row", "assigned")
+    return parsed.where(F.col("verdict").isNotNull()).drop("row", "assigned", "stored", "action")
 
 
 def refuse_orphans(
@@ -39,8 +39,8 @@ def refuse_orphans(
 
     def without_parent(key: str, parent: DataFrame) -> DataFrame:
         linked = children.where(F.col(key).isNotNull())
-        unmatched = lookup(linked, parent.select(key), key, position, "left_anti", salting[key])
-        return unmatched.select(*position)
+        known = narrowed(parent.select(key), linked, key)
+        return lookup(linked, known, key, position, "left_anti", salting[key]).select(*position)
 
     orphans = stack(without_parent(key.name, parents[key.parent]) for key in spec.foreign_keys)
     return (
@@ -61,12 +61,11 @@ def refuse_duplicates(
     judged = parsed
     for column in (spec.key, *(field.name for field in spec.fields if field.unique)):
         value = F.col("row")[column]
+        claims = passing(parsed).where(value.isNotNull()).select(value.alias(column), *position)
         first_claims = (
-            passing(parsed)
-            .where(value.isNotNull())
-            .groupBy(value.alias(column))
+            claims.groupBy(column)
             .agg(F.min(F.struct(*position)).alias("first"))
-            .join(stored.select(column).distinct(), column, "left_anti")
+            .join(narrowed(stored.select(column), claims, column), column, "left_anti")
             .select("first.*", F.lit(True).alias("is_first"))
         )
         taken = value.isNotNull() & F.col("is_first").isNull()

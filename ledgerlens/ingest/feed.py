@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.ingest.constraints import passing, refuse_duplicates, refuse_orphans, refused
-from ledgerlens.ingest.journal import Journal, quarantine
+from ledgerlens.ingest.constraints import refuse_duplicates, refuse_orphans
+from ledgerlens.ingest.journal import Journal, UpsertJournal
 from ledgerlens.ingest.parsing import parse_messages
 from ledgerlens.schema import TXNS
 from ledgerlens.session import materialize, new_folder
-from ledgerlens.sources.tables import EVENT_DATE, Source, StoredTable, read_table, snapshot
+from ledgerlens.sources.tables import Source, StoredTable, read_table, snapshot
 
 
 def _validate(feed: DataFrame, source: Source) -> DataFrame:
@@ -30,7 +30,7 @@ def load_txn_feed(spark: SparkSession, source: Source, output: str | None = None
     """
     output = output or new_folder(spark, "txn-feed")
     table = StoredTable(spark, output, TXNS).start_from(source)
-    journal = Journal(table, output, "txn_feed", "feed_id")
+    journal = Journal(table, output, "txn_feed", ["feed_id"])
     messages = journal.unseen(read_table(spark, source, "txn_feed"))
     if messages is not None:
         valid = _validate(messages, source)
@@ -45,38 +45,20 @@ def load_txn_feed(spark: SparkSession, source: Source, output: str | None = None
     )
 
 
-def apply_versions(txns: DataFrame, versions: DataFrame) -> DataFrame:
-    """Merge at most one new version per transaction into `txns`. Adds `action`.
-
-    A version replaces everything but `created_at`. This is a left and an anti join rather than a
-    full one, so that a small feed can be broadcast and the stored rows need no shuffle for it.
-    """
-    stored_row = F.struct(*TXNS.columns)
-    replacement = F.col("version").withField("created_at", F.col("created_at"))
-    differs = replacement != stored_row
-    kept = txns.join(
-        versions.select("transaction_id", stored_row.alias("version")), "transaction_id", "left"
-    ).select(
-        F.when(differs, replacement).otherwise(stored_row).alias("row"),
-        F.when(differs, "updated").otherwise("unchanged").alias("action"),
-    )
-    added = versions.join(txns, "transaction_id", "left_anti").select("*", F.lit("inserted"))
-    return kept.select("row.*", "action").union(added)
-
-
 def merge_txn_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Upsert the feed into `<output>/txns`, which starts as the table in `source`.
+    """Upsert the feed into `<output>/txns`, which starts as a copy of the table in `source`.
 
-    Of a transaction's valid messages the one with the highest `feed_id` wins, so reversals and late
-    corrections take effect and a row moves to its new date. Returns the merged table with each
-    row's `action`: 'inserted', 'updated' or 'unchanged'. Invalid messages go to
-    `<output>/quarantine/txn_versions`. Merging the same feed again changes no value.
+    Of a transaction's valid messages the one with the highest `feed_id` wins, in this run or any
+    earlier one, so a stale redelivery never undoes a reversal. It replaces everything but
+    `created_at`. Only the dates that held a changed row are rewritten. Returns the merged table
+    with what this run did to each row as `action`: 'inserted', 'updated' or 'unchanged'. Invalid
+    messages are added to `<output>/quarantine/txn_versions`.
     """
     output = output or new_folder(spark, "txn-merge")
-    messages = _validate(read_table(spark, source, "txn_feed"), source)
-    quarantine(spark, output, "txn_versions").replace(refused(messages))
-    newest_row = F.max_by("row", "feed_id").alias("row")
-    newest = passing(messages).groupBy("transaction_id").agg(newest_row)
-    table = StoredTable(spark, output, TXNS)
-    merged = apply_versions(table.current(source), materialize(newest.select("row.*")))
-    return table.replace(merged).read().drop(EVENT_DATE)
+    table = StoredTable(spark, output, TXNS).start_from(source)
+    combined = F.col("row").withField("created_at", F.coalesce("stored", "row")["created_at"])
+    return UpsertJournal(table, output, "txn_versions", ["feed_id"]).merge(
+        read_table(spark, source, "txn_feed"),
+        lambda messages: materialize(_validate(messages, source)),
+        combined,
+    )

@@ -20,7 +20,7 @@ from ledgerlens.ingest.constraints import (
     refused,
     reserve_keys,
 )
-from ledgerlens.ingest.journal import Journal, quarantine
+from ledgerlens.ingest.journal import Journal, UpsertJournal, quarantine
 from ledgerlens.ingest.parsing import parse_lines
 from ledgerlens.operators.frames import stack
 from ledgerlens.schema import (
@@ -60,7 +60,7 @@ class _TableLoad:
     ):
         self.spec = spec
         self.table = StoredTable(lines.sparkSession, output, spec).start_from(given)
-        self.journal = Journal(self.table, output, spec.name, "file_id")
+        self.journal = Journal(self.table, output, spec.name, POSITION)
         new_lines = self.journal.unseen(lines.where(F.col("target_table") == spec.name))
         self.parsed = None if new_lines is None else materialize(parse_lines(new_lines, spec))
         needs_keys = spec.auto_key and self.parsed is not None
@@ -104,7 +104,7 @@ def load_master_files(
     output = output or new_folder(spark, "master-files")
     names = [spec.name for spec in STORED_TABLES if has_table(spark, source, spec.name)]
     given = snapshot(spark, source, names)
-    lines = read_lines(spark, source, csv_folder)
+    lines = read_lines(spark, source, csv_folder, output)
     loads = concurrently(spark, lambda spec: _TableLoad(spec, lines, given, output), targets)
 
     parents = dict(given)
@@ -147,26 +147,22 @@ def assign_card_keys(
     )
 
 
-def apply_customer_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge the last of each customer's parsed lines into `customers`. Adds `action`."""
-    last_change = F.max_by(F.struct("row", "header", "received_at"), F.struct(*POSITION))
-    merged = customers.withColumn("is_stored", F.lit(True)).join(
-        changes.groupBy("row.customer_id").agg(last_change.alias("change")), "customer_id", "full"
-    )
+def _changed_customer() -> Column:
+    """The `stored` customer, or a new one, after the changes that a parsed line names."""
+    stored, row, received_at = F.col("stored"), F.col("row"), F.col("received_at")
 
     def new_value(name: str) -> Column:
-        is_named = F.array_contains(F.split("change.header", ","), name)
-        return F.when(is_named, F.col(f"change.row.{name}")).otherwise(F.col(name)).alias(name)
+        is_named = F.array_contains(F.split("header", ","), name)
+        return F.when(is_named, row[name]).otherwise(stored[name]).alias(name)
 
     new_values = [new_value(name) for name in UPDATABLE_CUSTOMER_COLUMNS]
-    is_new, received_at = F.col("is_stored").isNull(), F.col("change.received_at")
-    differs = F.struct(*new_values) != F.struct(*UPDATABLE_CUSTOMER_COLUMNS)
-    return merged.select(
-        "customer_id",
+    old_values = [stored[name].alias(name) for name in UPDATABLE_CUSTOMER_COLUMNS]
+    is_new, differs = stored.isNull(), F.struct(*new_values) != F.struct(*old_values)
+    return F.struct(
+        row["customer_id"].alias("customer_id"),
         *new_values,
-        F.when(is_new, received_at).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(is_new | differs, received_at).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.when(is_new, "inserted").when(differs, "updated").otherwise("unchanged").alias("action"),
+        F.when(is_new, received_at).otherwise(stored["created_at"]).alias("created_at"),
+        F.when(is_new | differs, received_at).otherwise(stored["updated_at"]).alias("updated_at"),
     )
 
 
@@ -175,14 +171,16 @@ def upsert_customers(
 ) -> DataFrame:
     """Apply the customer files to `<output>/customers`, which starts as the table in `source`.
 
-    Per customer only the last usable line applies, and it sets just the columns that its header
-    names. `updated_at` moves only if a value really changes. Returns the merged table with each
-    row's `action`: 'inserted', 'updated' or 'unchanged'. Lines that are faulty or name no customer
-    go to `<output>/quarantine/customer_changes`.
+    Per customer only the last usable line applies, unless an earlier run has applied a later one.
+    It sets just the columns that its header names, and `updated_at` moves only if a value really
+    changes. Returns the merged table with what this run did to each row as `action`: 'inserted',
+    'updated' or 'unchanged'. Lines that are faulty or name no customer are added to
+    `<output>/quarantine/customer_changes`.
     """
     output = output or new_folder(spark, "customers")
-    keyed = replace(CUSTOMERS, auto_key=False)
-    parsed = materialize(parse_lines(read_lines(spark, source, csv_folder), keyed))
-    quarantine(spark, output, "customer_changes").replace(refused(parsed))
-    table = StoredTable(spark, output, CUSTOMERS)
-    return table.replace(apply_customer_changes(table.current(source), passing(parsed))).read()
+    table = StoredTable(spark, output, CUSTOMERS).start_from(source)
+    return UpsertJournal(table, output, "customer_changes", POSITION).merge(
+        read_lines(spark, source, csv_folder, output).where(F.col("target_table") == "customers"),
+        lambda lines: materialize(parse_lines(lines, replace(CUSTOMERS, auto_key=False))),
+        _changed_customer(),
+    )

@@ -6,13 +6,15 @@ After a stop it finishes what the journal holds and takes only deliveries that a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.ingest.constraints import passing, refused
 from ledgerlens.operators.frames import stack
+from ledgerlens.operators.joins import narrowed, unknown_to
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import StoredTable
 
@@ -25,11 +27,11 @@ def quarantine(spark: SparkSession, output: str, name: str) -> OutputTable:
 class Journal:
     """The decisions of the load called `name` into `table`: parsed rows with their final verdict.
 
-    `delivery_id` is the column that identifies a file or message.
+    `position` gives the order of incoming rows, and its first column identifies a file or message.
     """
 
-    def __init__(self, table: StoredTable, output: str, name: str, delivery_id: str):
-        self.table, self.name, self.delivery_id = table, name, delivery_id
+    def __init__(self, table: StoredTable, output: str, name: str, position: Sequence[str]):
+        self.table, self.name, self.position = table, name, list(position)
         self.entries = OutputTable(table.spark, f"{output}/journal/{name}")
         self.rejects = quarantine(table.spark, output, name)
 
@@ -37,30 +39,88 @@ class Journal:
         """The rows of deliveries that no earlier run decided on, or None if there are none."""
         if not self.entries.exists():
             return incoming
-        seen = self.entries.read().select(self.delivery_id).distinct()
-        new = incoming.join(seen, self.delivery_id, "left_anti")
+        new = unknown_to(self.entries.read(), incoming, self.position[0])
         return None if new.isEmpty() else new
 
     def accepted(self) -> DataFrame:
         """The table's rows, and any that a stopped run accepted but may not have appended yet."""
-        waiting = (passing(decisions).select("row.*") for _, decisions in self._unfinished())
-        return stack([self.table.read().select(self.table.spec.columns), *waiting])
+        waiting = (passing(decisions).select("row.*") for decisions in self._unfinished().values())
+        return stack([self.table.rows().select(self.table.spec.columns), *waiting])
 
     def record(self, decisions: DataFrame) -> None:
         self.entries.append(decisions)
 
-    def carry_out(self) -> None:
-        """Append the accepted rows to the table and quarantine the others, where not yet done."""
-        for label, decisions in self._unfinished():
-            self.table.append(passing(decisions).select("row.*"), label)
+    def carry_out(self) -> list[DataFrame]:
+        """Store accepted rows and quarantine the others, where not yet done. Returns those rows."""
+        unfinished = self._unfinished()
+        for label, decisions in unfinished.items():
+            self._store(passing(decisions), label)
             self.rejects.append(refused(decisions), label)
+        return list(unfinished.values())
 
     def verdicts(self) -> DataFrame:
         """All decisions so far. Accepted rows have the verdict 'loaded'."""
         return self.entries.read().withColumn("verdict", F.coalesce("verdict", F.lit("loaded")))
 
-    def _unfinished(self) -> Iterator[tuple[str, DataFrame]]:
-        for folder in self.entries.live_folders():
-            label = f"{self.name}.{folder.rpartition('/')[2]}"
-            if not self.rejects.has(label):
-                yield label, self.entries.read([folder])
+    def _store(self, accepted: DataFrame, label: str) -> None:
+        self.table.append(accepted.select("row.*"), label).compact()
+
+    def _unfinished(self) -> dict[str, DataFrame]:
+        """By label, oldest first. Entries are carried out in order, so these are the newest."""
+        folders = {f"{self.name}.{write.number}": write.folder for write in self.entries.writes()}
+        labels = list(takewhile(lambda label: not self.rejects.has(label), folders))
+        return {label: self.entries.read([folders[label]]) for label in reversed(labels)}
+
+
+class UpsertJournal(Journal):
+    """A journal of new versions of rows. Per key only the highest position ever seen takes effect.
+
+    An entry also holds the row that was `stored` before and the `action` taken, as an audit trail.
+    """
+
+    def merge(
+        self, incoming: DataFrame, judge: Callable[[DataFrame], DataFrame], combined: Column
+    ) -> DataFrame:
+        """Apply what is new in `incoming`, and return the table with the `action` of this run.
+
+        `judge` parses incoming rows. `combined` is the row to keep, given the incoming columns, the
+        parsed `row`, and the `stored` one or null.
+        """
+        applied = self.carry_out()
+        if (new := self.unseen(incoming)) is not None:
+            self.record(self._decide(judge(new), combined))
+            applied += self.carry_out()
+        key, merged = self.table.spec.key, self.table.rows()
+        if not applied:
+            return merged.withColumn("action", F.lit("unchanged"))
+        changes = stack(applied).where(F.col("action").isNotNull())
+        actions = changes.groupBy(f"row.{key}").agg(F.min("action").alias("action"))
+        return merged.join(actions, key, "left").fillna({"action": "unchanged"})
+
+    def _decide(self, parsed: DataFrame, combined: Column) -> DataFrame:
+        spec, stored = self.table.spec, F.col("stored")
+
+        def versions(rows: DataFrame) -> DataFrame:
+            return passing(rows).select(f"row.{spec.key}", *self.position)
+
+        known = delivered = versions(parsed)
+        if self.entries.exists():
+            known = known.union(narrowed(versions(self.entries.read()), delivered, spec.key))
+        held = narrowed(self.table.rows(), delivered, spec.key)
+        newest = (
+            known.groupBy(spec.key)
+            .agg(F.max(F.struct(*self.position)).alias("newest"))
+            .join(held.select(spec.key, F.struct(*spec.columns).alias("stored")), spec.key, "left")
+            .select("newest.*", "stored", F.lit(True).alias("is_newest"))
+        )
+        is_new, differs = F.col("is_newest") & stored.isNull(), F.col("row") != stored
+        return (
+            parsed.join(newest, self.position, "left")
+            .withColumn("row", F.when(F.col("is_newest"), combined).otherwise(F.col("row")))
+            .withColumn("action", F.when(is_new, "inserted").when(differs, "updated"))
+            .drop("is_newest")
+        )
+
+    def _store(self, accepted: DataFrame, label: str) -> None:
+        outdated = accepted.where(F.col("action") == "updated").select("stored.*")
+        self.table.revise(outdated, accepted.dropna(subset="action").select("row.*"), label)

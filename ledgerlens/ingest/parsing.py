@@ -1,6 +1,6 @@
 """Typing CSV lines and feed messages, and refusing those that are faulty in themselves.
 
-Both parsers keep their input columns and add two: `row`, a struct of the target table's columns,
+All parsers keep their input columns and add two: `row`, a struct of the target table's columns,
 and `verdict`, the first fault found or null. `constraints` then looks across rows and tables.
 """
 
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text_forms import parse
+from ledgerlens.functions.text_forms import misfits, parse
 from ledgerlens.schema import LOAD_TIME, MESSAGE_FIELDS, TXNS, Field, TableSpec
 
 # Other names under which files deliver a column.
@@ -96,3 +96,12 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     )
     row = F.struct(*(value(field).alias(field.name) for field in TXNS.fields))
     return feed.withColumn("row", row).withColumn("verdict", verdict)
+
+
+def check_typed_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Judge rows that come with the types of `spec`: 'missing', or 'bad_value' for unfit text."""
+    texts = [field for field in spec.fields if field.type == "string"]
+    is_missing = _any(F.col(field.name).isNull() for field in spec.fields if field.required)
+    is_bad = _any(misfits(F.col(field.name), field) for field in texts)
+    verdict = F.when(is_missing, "missing").when(is_bad, "bad_value")
+    return rows.withColumns({"row": F.struct(*spec.columns), "verdict": verdict})

@@ -11,8 +11,8 @@ from ledgerlens.functions.money import total
 from ledgerlens.operators.frames import empty, stack
 from ledgerlens.schema import MONEY, STORED_TABLES, TableSpec
 from ledgerlens.session import concurrently, materialize, new_folder
-from ledgerlens.sources.outputs import OutputTable
-from ledgerlens.sources.tables import EVENT_DATE, Source, StoredTable, read_table
+from ledgerlens.sources.outputs import EVENT_DATE, OutputTable
+from ledgerlens.sources.tables import Source, StoredTable, read_table
 
 
 def create_tables(spark: SparkSession, output: str) -> None:

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint, parallelism
@@ -110,6 +110,24 @@ def enrich(
     return facts
 
 
+def narrowed(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The rows of a large `table` whose `key` occurs in `delivery`.
+
+    Spark broadcasts the keys while their size allows it, so a small delivery makes it scan the
+    table but not shuffle it.
+    """
+    return table.join(delivery.select(key).distinct(), key, "left_semi")
+
+
+def unknown_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The rows of `delivery` whose `key` a large `table` lacks.
+
+    A plain anti join would have to broadcast or shuffle all of the table's keys.
+    """
+    known = narrowed(table.select(key), delivery, key).distinct()
+    return delivery.join(known, key, "left_anti")
+
+
 def top_with_parent(
     rows: DataFrame, parents: DataFrame, key: str, order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import seconds
+from ledgerlens.functions.clock import seconds, slot_of
 from ledgerlens.operators.ordered import running
 
 _ORDER = ("_at", "_turn", "_id")
@@ -94,3 +94,20 @@ def span_totals(
         .agg(*map(difference, values))
     )
     return probes.rows.join(totals, probes.id)
+
+
+def slot_spans(events: DataFrame, key: str, time: str, gap: int, *measures: Column) -> DataFrame:
+    """Each key's events by `slot` of `gap` seconds: their `run_start`, `run_end` and `measures`.
+
+    No pause within a slot can end a run, and even the busiest key has just one row per slot.
+    """
+    ends = F.min(time).alias("run_start"), F.max(time).alias("run_end")
+    return events.groupBy(key, slot_of(time, gap).alias("slot")).agg(*ends, *measures)
+
+
+def number_runs(spans: DataFrame, key: str, gap: int) -> DataFrame:
+    """Add the `run` of each span within its key. A pause of more than `gap` seconds starts one."""
+    in_order = Window.partitionBy(key).orderBy("run_start", "run_end")
+    reached = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = spans.withColumn("_opens", F.col("run_start") > reached + seconds(gap))
+    return opens.withColumn("run", F.count_if("_opens").over(in_order)).drop("_opens")

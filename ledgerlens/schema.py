@@ -259,6 +259,14 @@ TXN_FEED = TableSpec(
     ),
 )
 
+# A login message is typed already, but nothing has checked it.
+LOGIN_FEED = TableSpec(
+    "login_feed",
+    (*LOGINS.fields, Field("received_at", TIME, required=True)),
+    event_time=LOGINS.event_time,
+    actor=LOGINS.actor,
+)
+
 IMPORT_FILES = TableSpec(
     "import_files",
     (
@@ -291,4 +299,10 @@ STORED_TABLES = (
 # The tables that are delivered as CSV files.
 MASTER_TABLES = (CUSTOMERS, ACCOUNTS, CARDS, MERCHANTS, FRAUD_ALERTS, TRANSACTION_LABELS)
 
-TABLES = {spec.name: spec for spec in (*STORED_TABLES, TXN_FEED, IMPORT_FILES)}
+# The messages that bring new rows for a table.
+FEEDS = {TXNS.name: TXN_FEED, LOGINS.name: LOGIN_FEED}
+
+# The tables that other systems keep, and whose new rows are copied as they are.
+ACTIVITY_TABLES = (LOGINS, TRANSFERS, BRANCHES)
+
+TABLES = {spec.name: spec for spec in (*STORED_TABLES, TXN_FEED, LOGIN_FEED, IMPORT_FILES)}

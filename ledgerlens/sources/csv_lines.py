@@ -12,14 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.clock import utc_wall_clock
+from ledgerlens.operators.ordered import number_rows
 from ledgerlens.schema import STORED_TABLES, TIME
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, new_folder
+from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import Source, read_table
 
 POSITION = ["file_id", "line_no"]
 
 _COLUMNS = [*POSITION, "target_table", "received_at", "header", "line"]
-_FILES_PER_MILLISECOND = 1_000_000
+# Files from a folder are numbered above those that the table `import_files` may bring.
+_FOLDER_IDS_AFTER = 10**18
+_REGISTER = f"name string, digest string, received_at {TIME}, file_id bigint"
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -38,49 +43,79 @@ def lines_of_table(import_files: DataFrame) -> DataFrame:
     return _data_lines(lines).repartition(*POSITION)
 
 
-def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files `<table>.csv` and `<table>_<anything>.csv` in `folder`.
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` with its `line_no`, and its file's `name`, `header` and time `modified`.
 
-    A file was received when it was last modified. Its id follows from that time, so newer files
-    have higher ids and a file keeps its id as others come. A large file is read by many tasks: each
-    numbers its own block, and the sizes of the blocks before it turn that into the line number.
+    A large file is read by many tasks: each numbers its own `block`, and the sizes of the blocks
+    before it turn that into the line number.
     """
     pieces = materialize(
         spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
-            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_name").alias("name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("_metadata.file_modification_time").alias("modified"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
         )
     )
-    in_file = Window.partitionBy("path").orderBy("block")
-    among_simultaneous = F.dense_rank().over(Window.partitionBy("modified").orderBy("path"))
-    file_id = F.unix_millis("modified") * _FILES_PER_MILLISECOND + among_simultaneous
-    tables = "|".join(spec.name for spec in STORED_TABLES)
+    in_file = Window.partitionBy("name").orderBy("block")
     blocks = (
-        pieces.groupBy("path", "block", "modified")
+        pieces.groupBy("name", "block")
         .agg(
             F.count("*").alias("lines"),
             F.max("serial").alias("last_serial"),
             F.min_by("line", "serial").alias("first_line"),
         )
         .select(
-            "path",
+            "name",
             "block",
-            file_id.alias("file_id"),
-            F.regexp_extract("path", rf"/({tables})(_[^/]*)?\.csv$", 1).alias("target_table"),
-            F.col("modified").cast(TIME).alias("received_at"),
             F.first("first_line").over(in_file).alias("header"),
             (F.sum("lines").over(in_file) - F.col("last_serial")).alias("shift"),
         )
     )
     line_no = (F.col("serial") + F.col("shift")).cast("int")
-    return _data_lines(pieces.join(blocks, ["path", "block"]).withColumn("line_no", line_no))
+    return pieces.join(materialize(blocks), ["name", "block"]).withColumn("line_no", line_no)
+
+
+def _register(lines: DataFrame, register: OutputTable) -> DataFrame:
+    """For each file's `name` and `block`, the `file_id` and `received_at` of its arrival."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line"))) for seed in (0, 1))
+    files = materialize(
+        lines.groupBy("name", "modified").agg(
+            F.concat_ws("-", *halves).alias("digest"), F.collect_set("block").alias("blocks")
+        )
+    )
+    known, identity = register.read(register.live_folders()), ["name", "digest"]
+    new = files.join(known, identity, "left_anti")
+    if not new.isEmpty():
+        new = new.select(*identity, utc_wall_clock("modified").alias("received_at"))
+        last_id = known.agg(F.max("file_id")).first()[0] or _FOLDER_IDS_AFTER
+        register.append(number_rows(new, ["received_at", "name"], "file_id", last_id))
+        known = register.read()
+    return files.join(known, identity).select(
+        "name", F.explode("blocks").alias("block"), "file_id", "received_at"
+    )
+
+
+def lines_of_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The lines of the files `<table>.csv` and `<table>_<anything>.csv` in `folder`.
+
+    A file is known by its name and content. The first run that sees it enters it in
+    `<output>/journal/files`, with an id above all earlier ones and as received when it was last
+    modified, in UTC. Touching or moving a file changes neither; new content makes a new file.
+    """
+    path = f"{output}/journal/files" if output else new_folder(spark, "files")
+    lines = _numbered_lines(spark, folder)
+    files = _register(lines, OutputTable(spark, path, _REGISTER))
+    tables = "|".join(spec.name for spec in STORED_TABLES)
+    target = F.regexp_extract("name", rf"^({tables})(_.*)?\.csv$", 1)
+    return _data_lines(lines.join(files.withColumn("target_table", target), ["name", "block"]))
 
 
-def read_lines(spark: SparkSession, source: Source, csv_folder: str | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source: Source, csv_folder: str | None = None, output: str | None = None
+) -> DataFrame:
     """The lines of `csv_folder` if one is given, else those of the table `import_files`."""
     if csv_folder:
-        return lines_of_folder(spark, str(csv_folder))
+        return lines_of_folder(spark, str(csv_folder), output)
     return lines_of_table(read_table(spark, source, "import_files"))

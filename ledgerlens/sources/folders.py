@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def create(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Cannot create {folder}")
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

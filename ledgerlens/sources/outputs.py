@@ -1,38 +1,61 @@
 """Parquet outputs that a stopped job cannot damage.
 
 Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode repeats
-rows when a job is rerun. So every write goes to a new numbered folder instead,
+rows when a job is rerun. So every write goes to a new numbered folder instead, and counts only once
+Spark has put its `_SUCCESS` marker there:
 
-    accounts/00000001-full/
-    accounts/00000002-part-<label>/
+    txns/00000001-full/           the whole table
+    txns/00000002-part-<label>/   more rows
+    txns/00000003-swap-<label>/   more rows, in place of the partitions named in its `_replaces`
+    txns/00000004-tidy/           likewise, but the same rows as before in fewer files
 
-and counts only once Spark has put its `_SUCCESS` marker there. A table is its newest full write
-plus the parts after it. Nothing is ever deleted, and a table has one writer at a time.
+Nothing is ever deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Container, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlens.operators.frames import stack
+from ledgerlens.functions.clock import day_number, day_of
+from ledgerlens.operators.frames import empty
 from ledgerlens.sources import folders
 
-_WRITE = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(?:-(?P<label>[\w.-]+))?")
+EVENT_DATE = "event_date"
+MAX_FOLDERS_PER_PARTITION = 32
+
+_WRITE = re.compile(r"(\d{8})-(full|part|swap|tidy)(?:-([\w.-]+))?")
+_REPLACES = "_replaces"
+
+
+@dataclass(frozen=True)
+class Write:
+    folder: str
+    number: int
+    kind: str
+    label: str | None
 
 
-@dataclass
 class OutputTable:
     """A table at `path`. It is read with `schema`, which each write updates, or else as found."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str | None = None
-    partition_by: str | None = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        partition_by: str | None = None,
+    ):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+        # A finished write never changes, so the store is asked about it only once.
+        self._finished: set[str] = set()
+        self._listings: dict[str, list[str]] = {}
 
     def replace(self, rows: DataFrame, label: str | None = None) -> OutputTable:
         """Make `rows` the whole table; until then readers see the old rows.
@@ -41,60 +64,161 @@ class OutputTable:
         """
         return self if label and self.label() == label else self._write(rows, "full", label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> OutputTable:
-        """Add all of `rows`, or none if the job is stopped.
+    def append(
+        self, rows: DataFrame, label: str | None = None, replacing: Collection[str] = ()
+    ) -> OutputTable:
+        """Empty the partitions in `replacing` and add `rows`: all of it, or nothing after a stop.
 
         Does nothing if any finished write already bears `label`.
         """
-        return self if label and self.has(label) else self._write(rows, "part", label)
+        if label and self.has(label):
+            return self
+        return self._write(rows, "swap" if replacing else "part", label, replacing)
+
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite just those partitions that many small writes have scattered."""
+        if self.partition_by and len(self.live_folders()) > max_folders:
+            scattered = {k: v for k, v in self.partitions().items() if len(v) > max_folders}
+            if scattered:
+                rows = self.read([folder for held in scattered.values() for folder in held])
+                self._write(rows, "tidy", None, scattered)
+
+    def writes(self) -> Iterator[Write]:
+        """The finished writes, newest first."""
+        return filter(self._is_finished, self._attempts())
 
     def exists(self) -> bool:
-        return any(map(self._finished, self._newest_first()))
+        return any(self.writes())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(w["label"] == label and self._finished(w) for w in self._newest_first())
+        return any(w.label == label and self._is_finished(w) for w in self._attempts())
 
     def label(self) -> str | None:
         """The label of the newest finished write."""
-        return next((w["label"] for w in self._newest_first() if self._finished(w)), None)
-
-    def live_folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table now, oldest first."""
-        live = []
-        for write in filter(self._finished, self._newest_first()):
-            live.append(f"{self.path}/{write.string}")
-            if write["kind"] == "full":
+        return next((write.label for write in self.writes()), None)
+
+    def live_folders(self, as_of: int | None = None) -> list[str]:
+        """The Parquet folders that make up the table now or after write `as_of`, oldest first."""
+        live, replaced = [], set()
+        for write in self.writes():
+            if as_of is not None and write.number > as_of:
+                continue
+            if replaced and not replaced.isdisjoint(held := self._partitions_in(write.folder)):
+                live += [folder for value, folder in held.items() if value not in replaced]
+            else:
+                live.append(write.folder)
+            if write.kind == "full":
                 break
+            if write.kind != "part":
+                replaced.update(self._entries(f"{write.folder}/{_REPLACES}"))
         return live[::-1]
 
+    def partitions(self) -> dict[str, list[str]]:
+        """The live folders of each value of `partition_by`."""
+        found = defaultdict(list)
+        for live in self.live_folders():
+            for value, folder in self._partitions_in(live).items():
+                found[value].append(folder)
+        return dict(found)
+
     def read(self, only: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is now, or `only` some of its folders. Later writes do not affect it."""
-        live = only or self.live_folders()
-        if not live:
+        """The table as it is now, or `only` some of its folders, as a single scan.
+
+        Later writes do not affect it.
+        """
+        live = self.live_folders() if only is None else only
+        if only is None and not live:
             raise FileNotFoundError(f"No finished table at {self.path}")
+        if not live:
+            return empty(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return stack(map(reader.parquet, live)) if self.partition_by else reader.parquet(*live)
+        return reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True).parquet(*live)
+
+    def _attempts(self) -> list[Write]:
+        names = map(_WRITE.fullmatch, reversed(folders.entries(self.spark, self.path)))
+        return [Write(f"{self.path}/{m[0]}", int(m[1]), m[2], m[3]) for m in names if m]
 
-    def _newest_first(self) -> list[re.Match]:
-        names = reversed(folders.entries(self.spark, self.path))
-        return list(filter(None, map(_WRITE.fullmatch, names)))
+    def _is_finished(self, write: Write) -> bool:
+        if write.folder in self._finished or folders.exists(self.spark, f"{write.folder}/_SUCCESS"):
+            self._finished.add(write.folder)
+        return write.folder in self._finished
 
-    def _finished(self, write: re.Match) -> bool:
-        return folders.exists(self.spark, f"{self.path}/{write.string}/_SUCCESS")
+    def _entries(self, folder: str) -> list[str]:
+        if folder not in self._listings:
+            self._listings[folder] = folders.entries(self.spark, folder)
+        return self._listings[folder]
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        """By their value, the partition folders of a write, or `folder` itself if it is one."""
+        parent, _, name = folder.rpartition("/")
+        parent, names = (parent, [name]) if "=" in name else (folder, self._entries(folder))
+        return {name.partition("=")[2]: f"{parent}/{name}" for name in names if "=" in name}
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """The rows as they are to lie in the files."""
         return rows
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> OutputTable:
-        number = 1 + max((int(write["number"]) for write in self._newest_first()), default=0)
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None, replacing: Collection[str] = ()
+    ) -> OutputTable:
+        number = 1 + max((write.number for write in self._attempts()), default=0)
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
         if not _WRITE.fullmatch(name):
             raise ValueError(f"A label takes letters, digits, '_', '.' and '-' only: {label!r}")
+        for value in replacing:
+            folders.create(self.spark, f"{self.path}/{name}/{_REPLACES}/{value}")
         rows = self._arrange(rows)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/{name}", partitionBy=self.partition_by
+            f"{self.path}/{name}", "append" if replacing else "error", self.partition_by
         )
         self.schema = rows.schema
         return self
+
+
+class KeyedTable(OutputTable):
+    """Rows with the columns `ddl` and a unique `key`, in a folder per date of `time` if given."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, key: Sequence[str], time: str | None
+    ):
+        dated = f"{ddl}, {EVENT_DATE} date"
+        super().__init__(spark, path, dated if time else ddl, EVENT_DATE if time else None)
+        self.key, self.time = list(key), time
+
+    def rows(self, days: Container[int] | None = None) -> DataFrame:
+        """All rows, none before the first write, or those whose `day_number` is among `days`.
+
+        The folders of other days are not even listed.
+        """
+        if days is None:
+            return self.read(self.live_folders()).drop(EVENT_DATE)
+        dates = self.partitions().items()
+        chosen = (held for day, held in dates if day_number(date.fromisoformat(day)) in days)
+        return self.read([folder for held in chosen for folder in held]).drop(EVENT_DATE)
+
+    def revise(self, removed: DataFrame, added: DataFrame, label: str) -> None:
+        """Take stored rows out and put others in, in one write that happens once per `label`.
+
+        Only dates that lose a row are rewritten; a table without dates is rewritten as a whole.
+        """
+        if self.has(label):
+            return
+
+        def revised(stored: DataFrame) -> DataFrame:
+            return added.unionByName(stored.join(removed.select(self.key), self.key, "left_anti"))
+
+        if self.time:
+            dates = [day for (day,) in removed.select(day_of(self.time)).distinct().collect()]
+            rows = revised(self.rows(set(map(day_number, dates)))) if dates else added
+            self.append(rows, label, replacing=list(map(str, dates)))
+        elif removed.isEmpty():
+            self.append(added, label)
+        else:
+            self.replace(revised(self.rows()), label)
+        self.compact()
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        if not self.time:
+            return rows
+        return rows.withColumn(EVENT_DATE, day_of(self.time)).hint("rebalance", EVENT_DATE)

@@ -12,16 +12,14 @@ from ledgerlens.functions.clock import day_of
 from ledgerlens.schema import TABLES, TableSpec
 from ledgerlens.session import concurrently, parallelism
 from ledgerlens.sources import folders
-from ledgerlens.sources.outputs import OutputTable
-
-EVENT_DATE = "event_date"
+from ledgerlens.sources.outputs import EVENT_DATE, KeyedTable
 
 # Where a job finds its tables: a folder that holds `<table>.parquet` for each, a folder that one of
 # the loads wrote, or DataFrames by table name.
 Source = str | PathLike | Mapping[str, DataFrame]
 
 
-class StoredTable(OutputTable):
+class StoredTable(KeyedTable):
     """A declared table under `folder`.
 
     Event tables get a folder per `event_date`, so that one date can be read alone, and are sorted
@@ -30,10 +28,8 @@ class StoredTable(OutputTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str | PathLike, spec: TableSpec):
-        super().__init__(spark, f"{folder}/{spec.name}", spec.ddl)
+        super().__init__(spark, f"{folder}/{spec.name}", spec.ddl, [spec.key], spec.event_time)
         self.spec = spec
-        if spec.event_time:
-            self.schema, self.partition_by = f"{spec.ddl}, {EVENT_DATE} date", EVENT_DATE
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if not self.spec.event_time:
@@ -47,9 +43,7 @@ class StoredTable(OutputTable):
 
     def current(self, source: Source) -> DataFrame:
         """The declared columns as written here, or as in `source` before the first write."""
-        if self.exists():
-            return self.read().select(*self.spec.columns)
-        return read_table(self.spark, source, self.spec.name)
+        return self.rows() if self.exists() else read_table(self.spark, source, self.spec.name)
 
     def start_from(self, source: Source) -> StoredTable:
         """Begin as a copy of the table in `source`, unless this one has been written already."""
@@ -58,11 +52,19 @@ class StoredTable(OutputTable):
         return self
 
 
+def stored_table(spark: SparkSession, source: Source, name: str) -> StoredTable | None:
+    """The table as a load has written it to `source`, if one has."""
+    if isinstance(source, Mapping):
+        return None
+    table = StoredTable(spark, source, TABLES[name])
+    return table if table.exists() else None
+
+
 def has_table(spark: SparkSession, source: Source, name: str) -> bool:
     if isinstance(source, Mapping):
         return name in source
     plain = folders.exists(spark, f"{source}/{name}.parquet")
-    return plain or StoredTable(spark, source, TABLES[name]).exists()
+    return plain or stored_table(spark, source, name) is not None
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -70,9 +72,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     spec = TABLES[name]
     if isinstance(source, Mapping):
         return source[name].selectExpr(*spec.columns)
-    stored = StoredTable(spark, source, spec)
-    if stored.exists():
-        return stored.read().drop(EVENT_DATE)
+    if stored := stored_table(spark, source, name):
+        return stored.rows()
     return spark.read.schema(spec.ddl).parquet(f"{source}/{name}.parquet")
 
 
@@ -97,7 +98,7 @@ def require_declared_schemas(spark: SparkSession, source: Source, names: Iterabl
             return [f"{name} is missing"]
         if isinstance(source, Mapping):
             found = dict(source[name].dtypes)
-        elif StoredTable(spark, source, TABLES[name]).exists():
+        elif stored_table(spark, source, name):
             return []
         else:
             found = dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)

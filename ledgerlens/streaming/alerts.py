@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import signals
 from ledgerlens.functions.clock import seconds, slot_of
-from ledgerlens.operators.joins import lookup, plan_saltings
+from ledgerlens.operators.frames import empty
+from ledgerlens.operators.joins import lookup, narrowed, plan_saltings
+from ledgerlens.operators.timeline import number_runs, slot_spans
 from ledgerlens.plans.rules import rule_risky_merchants
-from ledgerlens.schema import MONEY, TIME
-from ledgerlens.session import new_folder
-from ledgerlens.sources.outputs import OutputTable
+from ledgerlens.schema import LOGINS, MONEY, TIME, TXN_ORDER, TXNS
+from ledgerlens.session import cached, new_folder
+from ledgerlens.sources.outputs import KeyedTable, OutputTable
 from ledgerlens.sources.tables import Source, read_table
-from ledgerlens.streaming.runner import CATCH_UP, Pace, read_stream, run
-from ledgerlens.streaming.sinks import batch_label, rows_so_far, to_files, to_snapshots
+from ledgerlens.streaming.runner import CATCH_UP, LiveJob, Pace
+from ledgerlens.streaming.sinks import exchange, rows_so_far, to_batches, to_files
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
+# Over how many tasks one account's transactions of one moment are matched. It is part of the state,
+# so a stream must keep the number that it started with.
+PAIR_SALTS = 8
+
+_RUNS = f"customer_id bigint, run_start {TIME}, run_end {TIME}, failed_attempts bigint"
 _ALERT_COLUMNS = {
     "transaction_id": "bigint",
     "rule_name": "string",
@@ -37,12 +46,13 @@ def stream_txn_alerts(
     """Append an alert to `<output>/alerts` for each rule that an arriving transaction trips.
 
     The rules are a large amount, a late hour, a risky place and a risky merchant. An alert names
-    the account's owner, if known. Accounts and merchants are those at the start of the run.
+    the account's owner, if known. Accounts and merchants are read once, at the start of the run,
+    and a batch joins only those that it names.
     """
     output = output or new_folder(spark, "txn-alerts")
     table = OutputTable(spark, f"{output}/alerts", ", ".join(map(" ".join, _ALERT_COLUMNS.items())))
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
-    risky = rule_risky_merchants(spark, source, limits)
+    risky = rule_risky_merchants(spark, source, limits)["merchant_id", "merchant_category_code"]
     tests = {
         "large_amount": signals.is_large(limits),
         "late_night": signals.is_late_night(limits),
@@ -50,17 +60,20 @@ def stream_txn_alerts(
         "risky_merchants": signals.in_risky_category(limits),
     }
 
-    def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        by_merchant, by_account = plan_saltings(batch, ["merchant_id", "account_id"]).values()
-        txns = lookup(batch, risky, "merchant_id", ["transaction_id"], salting=by_merchant)
-        hits = signals.each_hit(txns, tests, "rule_name")
-        alerts = lookup(hits, owners, "account_id", ["transaction_id"], salting=by_account)
-        table.append(alerts.select(*_ALERT_COLUMNS), batch_label(batch_id))
+    def append_alerts(batch: DataFrame, label: str) -> None:
+        saltings = plan_saltings(batch, ["merchant_id", "account_id"])
 
-    arriving = read_stream(spark, source, "txns", pace).select(
-        "transaction_id", "account_id", "merchant_id", "amount", "txn_timestamp", "merchant_city"
-    )
-    run(spark, output, pace, alerts=arriving.writeStream.foreachBatch(append_alerts))
+        def joined(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+            named = narrowed(dimension, batch, key)
+            return lookup(rows, named, key, ["transaction_id"], salting=saltings[key])
+
+        hits = signals.each_hit(joined(batch, risky, "merchant_id"), tests, "rule_name")
+        table.append(joined(hits, owners, "account_id").select(*_ALERT_COLUMNS), label)
+
+    used = [*TXN_ORDER, "account_id", "merchant_id", "amount", "merchant_city"]
+    job = LiveJob(spark, source, output, "alerts", pace)
+    with cached(owners), cached(risky):
+        job.run(lambda txns: to_batches(txns.select(used), append_alerts), "txns")
     return rows_so_far(table)
 
 
@@ -74,63 +87,88 @@ def stream_login_failure_runs(
     """Keep the runs of more than `failed_logins` failed logins in `<output>/failure_runs`.
 
     A customer's run ends after more than `failure_gap_seconds` without a failure. A late failure
-    can lengthen or join runs, so the table is replaced as a whole and never holds an outdated one.
+    can lengthen or join runs, so all runs, short ones too, are kept under `<output>/evidence` by
+    the date on which they end. A batch reads only those of its own customers that it could reach,
+    and rewrites only dates on which a run changes.
     """
     output = output or new_folder(spark, "failure-runs")
-    gap = f"{limits.failure_gap_seconds} seconds"
-    runs = (
-        read_stream(spark, source, "logins", pace)
-        .where(signals.is_failed_login())
-        .groupBy("customer_id", F.session_window("login_time", gap))
-        .agg(
-            F.min("login_time").alias("run_start"),
-            F.max("login_time").alias("run_end"),
-            F.count("*").alias("failed_attempts"),
-        )
-        .where(F.col("failed_attempts") > limits.failed_logins)
-        .drop("session_window")
+    gap, is_long = limits.failure_gap_seconds, F.col("failed_attempts") > limits.failed_logins
+    long_runs, all_runs = (
+        KeyedTable(spark, f"{folder}/failure_runs", _RUNS, ["customer_id", "run_start"], "run_end")
+        for folder in (output, f"{output}/evidence")
     )
-    table = OutputTable(spark, f"{output}/failure_runs", runs.schema)
-    run(spark, output, pace, failure_runs=to_snapshots(runs, table))
-    return rows_so_far(table)
 
+    def apply(failures: DataFrame, label: str) -> None:
+        reach = F.unix_date((F.min("login_time") - seconds(gap)).cast("date"))
+        first_day = failures.agg(reach).first()[0]
+        if first_day is None or all_runs.has(label):
+            return
+        attempts = F.count("*").alias("failed_attempts")
+        new = slot_spans(failures, "customer_id", "login_time", gap, attempts).drop("slot")
+        before = narrowed(all_runs.rows(range(first_day, sys.maxsize)), failures, "customer_id")
+        after = (
+            number_runs(new.unionByName(before), "customer_id", gap)
+            .groupBy("customer_id", "run")
+            .agg(F.min("run_start"), F.max("run_end"), F.sum("failed_attempts"))
+            .drop("run")
+            .toDF(*before.columns)
+        )
+        with cached(before), cached(after):
+            exchange(long_runs, before.where(is_long), after.where(is_long), label)
+            exchange(all_runs, before, after, label)
 
-def stream_spend_after_failed_login(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    pace: Pace = CATCH_UP,
-    limits: Thresholds = DEFAULTS,
-) -> DataFrame:
-    """Append to `<output>/pairs` each large transaction with each failed login shortly before it.
+    def failed(logins: DataFrame) -> DataFrame:
+        return logins.where(signals.is_failed_login()).select("customer_id", "login_time")
 
-    Both name the same account, less than `spend_after_failure_seconds` apart. Either may arrive
-    first and however late, so the state keeps all large transactions and failed logins. They are
-    matched by time slot as well as account, which spreads a busy account over the cluster and
-    compares a row only with its neighbours in time.
+    job = LiveJob(spark, source, output, "failure_runs", pace)
+    job.run(lambda logins: to_batches(failed(logins), apply), "logins")
+    return long_runs.rows()
+
+
+def spend_after_failure(txns: DataFrame, logins: DataFrame, limits: Thresholds) -> DataFrame:
+    """Each large transaction with each failed login on its account shortly before it.
+
+    Rows are matched by time slot as well as account, so a row meets only its neighbours in time.
+    Live traffic all falls into one slot, so a salt spreads a busy account's transactions further.
     """
-    output = output or new_folder(spark, "spend-after-failure")
     span = limits.spend_after_failure_seconds
     spending = (
-        read_stream(spark, source, "txns", pace)
-        .where(signals.is_large(limits))
+        txns.where(signals.is_large(limits))
         .select("transaction_id", "account_id", "amount", "txn_timestamp")
         .withColumn("slot", slot_of("txn_timestamp", span))
+        .withColumn("salt", F.pmod(F.hash("transaction_id"), F.lit(PAIR_SALTS)))
     )
     failures = (
-        read_stream(spark, source, "logins", pace)
-        .where(signals.is_failed_login() & F.col("account_id").isNotNull())
+        logins.where(signals.is_failed_login() & F.col("account_id").isNotNull())
         .select("login_id", "account_id", "login_time", "ip_address")
         .withColumn("slot", slot_of("login_time", span))
         .withColumn("slot", F.explode(F.array("slot", F.col("slot") + seconds(span))))
+        .withColumn("salt", F.explode(F.lit(list(range(PAIR_SALTS)))))
     )
     spent_at, failed_at = F.col("txn_timestamp"), F.col("login_time")
-    pairs = (
-        spending.join(failures, ["account_id", "slot"])
+    return (
+        spending.join(failures, ["account_id", "slot", "salt"])
         .where((failed_at <= spent_at) & (failed_at > spent_at - seconds(span)))
         .select(
             "transaction_id", "login_id", "account_id", "amount", spent_at, failed_at, "ip_address"
         )
     )
-    run(spark, output, pace, pairs=to_files(pairs, f"{output}/pairs"))
-    return spark.read.schema(pairs.schema).parquet(f"{output}/pairs")
+
+
+def stream_spend_after_failed_login(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    limits: Thresholds = DEFAULTS,
+) -> DataFrame:
+    """Append to `<output>/pairs` each large transaction with each failed login shortly before it.
+
+    Both name the same account, less than `spend_after_failure_seconds` apart. Either may arrive
+    first and however late, so the state keeps all large transactions and failed logins.
+    """
+    output = output or new_folder(spark, "spend-after-failure")
+    path, job = f"{output}/pairs", LiveJob(spark, source, output, "pairs", pace)
+    job.run(lambda *both: to_files(spend_after_failure(*both, limits), path), "txns", "logins")
+    no_pairs = spend_after_failure(empty(spark, TXNS.ddl), empty(spark, LOGINS.ddl), limits)
+    return spark.read.schema(no_pairs.schema).parquet(path)

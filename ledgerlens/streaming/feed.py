@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,17 @@ from ledgerlens.functions.signals import has_status, is_type
 from ledgerlens.ingest.constraints import passing, refused
 from ledgerlens.ingest.journal import quarantine
 from ledgerlens.ingest.parsing import parse_messages
+from ledgerlens.operators.frames import empty
+from ledgerlens.operators.joins import narrowed
+from ledgerlens.schema import TXNS, Field
 from ledgerlens.session import cached, new_folder
 from ledgerlens.sources.outputs import OutputTable
-from ledgerlens.sources.tables import Source
-from ledgerlens.streaming.runner import CATCH_UP, Pace, read_stream, run
-from ledgerlens.streaming.sinks import NewestVersions, batch_label, rows_so_far, to_snapshots
+from ledgerlens.sources.tables import Source, StoredTable
+from ledgerlens.streaming.runner import CATCH_UP, LiveJob, Pace
+from ledgerlens.streaming.sinks import rows_so_far, to_batches, to_snapshots
+
+# Each row also names the message that it came from.
+_VERSIONED_TXNS = replace(TXNS, fields=(*TXNS.fields, Field("feed_id", "bigint")))
 
 
 def stream_feed_upsert(
@@ -25,24 +33,26 @@ def stream_feed_upsert(
 
     An older, redelivered or invalid message never replaces a newer one; invalid ones go to
     `<output>/quarantine/txn_feed`. Parents are not checked, since a card or merchant may be loaded
-    after its first transaction. Returns the table's main columns.
+    after its first transaction. New transactions are appended, and only a date that held an
+    outdated version is rewritten, so `output` is at all times a source with one row per
+    transaction. Returns the table's main columns.
     """
     output = output or new_folder(spark, "feed-upsert")
+    table, key = StoredTable(spark, output, _VERSIONED_TXNS), TXNS.key
+    rejects = quarantine(spark, output, "txn_feed")
 
-    def versions(messages: DataFrame) -> DataFrame:
-        return passing(messages).select("row.*", "feed_id")
-
-    messages = parse_messages(read_stream(spark, source, "txn_feed", pace))
-    stored = OutputTable(spark, f"{output}/txns", versions(messages).schema)
-    table = NewestVersions(stored, "transaction_id", "feed_id")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine(spark, output, "txn_feed").append(refused(batch), batch_label(batch_id))
-            table.upsert(versions(batch), batch_id)
+    def apply(messages: DataFrame, label: str) -> None:
+        rejects.append(refused(messages), label)
+        versions = passing(messages).select("row.*", "feed_id")
+        newest = versions.groupBy(key).agg(F.max_by(F.struct("*"), "feed_id").alias("new"))
+        held = narrowed(table.rows(), versions, key).select(key, "feed_id", TXNS.event_time)
+        is_newer = F.col("feed_id").isNull() | (F.col("new.feed_id") > F.col("feed_id"))
+        with cached(newest.join(held, key, "left").where(is_newer)) as changes:
+            table.revise(changes.dropna(subset="feed_id"), changes.select("new.*"), label)
 
-    run(spark, output, pace, txns=messages.writeStream.foreachBatch(apply))
-    return table.read().select(
+    job = LiveJob(spark, source, output, "txns", pace)
+    job.run(lambda feed: to_batches(parse_messages(feed), apply), "txn_feed")
+    return table.rows().select(
         "transaction_id",
         "feed_id",
         "account_id",
@@ -61,16 +71,16 @@ def stream_daily_kpis(
     The state is one row per day, so there is no watermark: however late, a row corrects its day.
     """
     output = output or new_folder(spark, "daily-kpis")
-    days = (
-        read_stream(spark, source, "txns", pace)
-        .groupBy(day_of("txn_timestamp").alias("txn_date"))
-        .agg(
+
+    def by_day(txns: DataFrame) -> DataFrame:
+        return txns.groupBy(day_of("txn_timestamp").alias("txn_date")).agg(
             F.count("*").alias("total_transactions"),
             F.count_if(has_status("failed")).alias("failed_count"),
             total(F.when(is_type("debit"), F.col("amount"))).alias("total_debit"),
             F.avg("amount").alias("avg_txn_amount"),
         )
-    )
-    table = OutputTable(spark, f"{output}/daily_kpis", days.schema)
-    run(spark, output, pace, daily_kpis=to_snapshots(days, table))
+
+    table = OutputTable(spark, f"{output}/daily_kpis", by_day(empty(spark, TXNS.ddl)).schema)
+    job = LiveJob(spark, source, output, "daily_kpis", pace)
+    job.run(lambda txns: to_snapshots(by_day(txns), table), "txns")
     return rows_so_far(table)

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlens.schema import TABLES
 from ledgerlens.session import default_settings, parallelism
 from ledgerlens.sources import folders
-from ledgerlens.sources.tables import Source, read_table
+from ledgerlens.sources.outputs import OutputTable
+from ledgerlens.sources.tables import Source, read_table, stored_table
 
-logger = logging.getLogger(__name__)
+# Spark would otherwise skip a file that is a week older than the newest one that it has seen.
+_ANY_FILE_AGE = "100000d"
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a job takes its input.
+    """How a job takes its input. Neither setting affects its result.
 
     By default it works off what has arrived in one batch and returns; call it again with the same
     output folder to go on. With `every_seconds` it keeps running and takes a batch that often.
@@ -32,18 +34,20 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace) -> DataFrame:
-    """The files that land in `<source>/<name>.parquet`, or the streaming DataFrame of that name."""
-    if isinstance(source, Mapping):
-        return read_table(spark, source, name)
-    path = f"{source}/{name}.parquet"
-    if folders.is_file(spark, path):
-        # The file source takes a folder or a pattern, but not the path of a single file.
-        path = f"{source}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name].ddl)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+def _added_folders(table: OutputTable, bookmark: str) -> list[str]:
+    """The table as it was when a stream first read it, and every finished write that added to it.
+
+    The folder `bookmark` remembers where that was. A stream cannot take back what it has counted,
+    so a table whose rows have been changed since is an error.
+    """
+    writes = list(table.writes())
+    if not folders.entries(table.spark, bookmark):
+        folders.create(table.spark, f"{bookmark}/{writes[0].number}")
+    start = int(folders.entries(table.spark, bookmark)[0])
+    later = [write for write in writes if write.number > start]
+    if changed := [write.folder for write in later if write.kind in ("full", "swap")]:
+        raise ValueError(f"{changed[-1]} changed rows that were streamed; use a new output folder")
+    return table.live_folders(start) + [write.folder for write in later if write.kind == "part"]
 
 
 def _streaming_defaults(spark: SparkSession) -> dict[str, str]:
@@ -56,39 +60,58 @@ def _streaming_defaults(spark: SparkSession) -> dict[str, str]:
         ),
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-        # No output waits for a watermark, so old state can just as well go with the next batch.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Shrinks a busy key's events to a few sessions per task before they are shuffled.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
 
 
-def run(spark: SparkSession, output: str, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run queries side by side, each from its checkpoint `<output>/checkpoints/<its name>`.
-
-    If one fails, the others are stopped and its error is raised.
-    """
-    if pace.every_seconds is None:
-        trigger = {"availableNow": True}
-    else:
-        trigger = {"processingTime": f"{pace.every_seconds} seconds"}
-    queries: list[StreamingQuery] = []
-    try:
-        with default_settings(spark, _streaming_defaults(spark)):
-            for name, writer in writers.items():
-                location = f"{output}/checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        logger.warning("%s: input out of arrival order missed %d closed windows", output, dropped)
+@dataclass(frozen=True)
+class LiveJob:
+    """A streaming query over `source` that resumes from `<output>/checkpoints/<name>`."""
+
+    spark: SparkSession
+    source: Source
+    output: str
+    name: str
+    pace: Pace
+
+    def run(self, query: Callable[..., DataStreamWriter], *tables: str) -> None:
+        """Run what `query` makes of the streams of `tables`.
+
+        A stream is the files that land in `<table>.parquet`, the finished writes of a stored table,
+        or the streaming DataFrame of that name. Which writes have finished is settled when a query
+        starts, so one that follows a stored table is started anew at each interval.
+        """
+        interval = self.pace.every_seconds
+        if interval and not any(stored_table(self.spark, self.source, name) for name in tables):
+            self._run_once(query, tables, processingTime=f"{interval} seconds")
+            return
+        self._run_once(query, tables, availableNow=True)
+        while interval:
+            time.sleep(interval)
+            self._run_once(query, tables, availableNow=True)
+
+    def _run_once(
+        self, query: Callable[..., DataStreamWriter], tables: tuple[str, ...], **trigger: object
+    ) -> None:
+        writer = query(*map(self._read, tables)).trigger(**trigger)
+        with default_settings(self.spark, _streaming_defaults(self.spark)):
+            running = writer.start(checkpointLocation=f"{self.output}/checkpoints/{self.name}")
+        try:
+            running.awaitTermination()
+        finally:
+            running.stop()
+
+    def _read(self, table: str) -> DataFrame:
+        if isinstance(self.source, Mapping):
+            return read_table(self.spark, self.source, table)
+        reader = self.spark.readStream.schema(TABLES[table].ddl).option("maxFileAge", _ANY_FILE_AGE)
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        path = f"{self.source}/{table}.parquet"
+        if stored := stored_table(self.spark, self.source, table):
+            added = _added_folders(stored, f"{self.output}/checkpoints/{self.name}.{table}")
+            names = ",".join(folder.removeprefix(f"{stored.path}/") for folder in added)
+            return reader.parquet(f"{stored.path}/{{{names}}}", recursiveFileLookup=True)
+        if folders.is_file(self.spark, path):
+            # The file source takes a folder or a pattern, but not the path of a single file.
+            path = f"{self.source}/{{{table}.parquet}}"
+        return reader.parquet(path)

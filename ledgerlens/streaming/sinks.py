@@ -1,27 +1,23 @@
 """Output tables for streams.
 
-After a restart Spark offers the last batch again. Writes here either bear their batch's number
+After a restart Spark offers the last batch again. Writes here either bear their batch's label
 or replace a whole table, so the repeat changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
-
-from ledgerlens.operators.frames import empty
-from ledgerlens.sources.outputs import OutputTable
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-def batch_label(batch_id: int) -> str:
-    return f"batch{batch_id}"
+from ledgerlens.session import cached
+from ledgerlens.sources.outputs import KeyedTable, OutputTable
 
 
 def rows_so_far(table: OutputTable) -> DataFrame:
     """The table's rows; none before its first batch."""
-    return table.read() if table.exists() else empty(table.spark, table.schema)
+    return table.read(table.live_folders())
 
 
 def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -29,6 +25,16 @@ def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
+def to_batches(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """Call `apply` with each batch, which is read only once, and the label for its writes."""
+
+    def apply_cached(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            apply(batch, f"batch{batch_id}")
+
+    return stream.writeStream.foreachBatch(apply_cached)
+
+
 def to_snapshots(aggregate: DataFrame, table: OutputTable) -> DataStreamWriter:
     """Replace `table` with the whole aggregate after every batch."""
 
@@ -39,53 +45,6 @@ def to_snapshots(aggregate: DataFrame, table: OutputTable) -> DataStreamWriter:
     return aggregate.writeStream.outputMode("complete").foreachBatch(publish)
 
 
-class Findings:
-    """Findings that are visible at once, although later rows can still change them for a while.
-
-    `<path>/final` gets each finding once, when nothing can change it any more. `<path>/open` holds
-    the others and is replaced by every batch, so a batch's cost does not grow with the history.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.final = OutputTable(spark, f"{path}/final", schema)
-        self.open = OutputTable(spark, f"{path}/open", schema)
-        self.columns = schema.fieldNames()
-
-    def update(self, findings: DataFrame, is_final: Column, batch_id: int) -> None:
-        """Record all `findings` that had not become final before this batch."""
-        self.final.append(findings.where(is_final).select(self.columns), batch_label(batch_id))
-        self.open.replace(findings.where(~is_final).select(self.columns), batch_label(batch_id))
-
-    def read(self) -> DataFrame:
-        """All findings, final or not, as of the last batch that finished both of its writes."""
-        if not self.open.exists():
-            return rows_so_far(self.open)
-        last_batch, settled = self.open.label(), self.final.live_folders()
-        while not settled[-1].endswith(f"-{last_batch}"):
-            settled.pop()
-        return self.final.read(settled).union(self.open.read())
-
-
-class NewestVersions:
-    """A table with one row per `key`: the one with the highest `version` so far.
-
-    Rewriting a large table for each batch would not keep up, so a batch only appends its own newest
-    rows and readers pick among them. Every `compact_after` batches the table is folded into one.
-    """
-
-    def __init__(self, table: OutputTable, key: str, version: str, compact_after: int = 50):
-        self.table, self.key, self.version, self.compact_after = table, key, version, compact_after
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        if len(self.table.live_folders()) < self.compact_after:
-            self.table.append(self._newest(rows), batch_label(batch_id))
-        else:
-            self.table.replace(self._newest(self.table.read().union(rows)), batch_label(batch_id))
-
-    def read(self) -> DataFrame:
-        rows = rows_so_far(self.table)
-        return self._newest(rows) if len(self.table.live_folders()) > 1 else rows
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.columns), self.version)
-        return rows.groupBy(self.key).agg(newest.alias("newest")).select("newest.*")
+def exchange(table: KeyedTable, before: DataFrame, after: DataFrame, label: str) -> None:
+    """Turn the stored rows `before` into `after`, leaving alone those that are in both."""
+    table.revise(before.subtract(after), after.subtract(before), label)

@@ -1,86 +1,94 @@
-"""Live fraud rules over spans of time, for transactions that come in order of arrival.
+"""Live fraud rules over spans of time.
 
 A transaction arrives at its `created_at`, or when it happened if that is null. One that takes more
-than `lateness_seconds` to arrive is late: it goes to `<output>/late` and counts for no rule. That
-bounds the state, since whatever happened that long before the newest arrival can no longer change.
+than `lateness_seconds` to arrive is late: it goes to `<output>/late` and counts for no rule. Every
+other row counts, in whatever order the files come, so no watermark may close a window. Instead each
+batch adds what its rule needs to a dated table under `<output>/evidence`, and judges again just the
+accounts or cards and the days that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from ledgerlens.functions.clock import as_instant, day_of, minute_of, seconds
+from ledgerlens.functions.clock import day_of, minute_of, seconds
+from ledgerlens.functions.literals import literal_array
 from ledgerlens.functions.money import total
 from ledgerlens.functions.signals import is_type
+from ledgerlens.operators.frames import empty
+from ledgerlens.operators.joins import narrowed
 from ledgerlens.plans.rules import burst_measures
-from ledgerlens.plans.timed_rules import card_uses, city_hops
-from ledgerlens.schema import TIME
-from ledgerlens.session import cached, new_folder
-from ledgerlens.sources.outputs import OutputTable
+from ledgerlens.plans.timed_rules import HOP_COLUMNS, card_uses, city_hops
+from ledgerlens.schema import TIME, TXNS
+from ledgerlens.session import cached, concurrently, new_folder
+from ledgerlens.sources.outputs import KeyedTable, OutputTable
 from ledgerlens.sources.tables import Source
-from ledgerlens.streaming.runner import CATCH_UP, Pace, read_stream, run
-from ledgerlens.streaming.sinks import Findings, batch_label, rows_so_far, to_files
+from ledgerlens.streaming.runner import CATCH_UP, LiveJob, Pace
+from ledgerlens.streaming.sinks import exchange, to_batches
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
-_MINUTE, _DAY = 60, 86_400
-_HOP_SCHEMA = (
+_DAY = 86_400
+_BURSTS = f"account_id bigint, txn_count bigint, window_start {TIME}, window_end {TIME}"
+_OUTFLOWS = "account_id bigint, txn_date date, total_out decimal(28,2)"
+_HOPS = (
     "card_id bigint, transaction_id bigint, prev_city string, merchant_city string, "
-    "gap_seconds bigint"
+    f"gap_seconds bigint, txn_timestamp {TIME}"
 )
 
 
-def _split_late(
-    txns: DataFrame, output: str, limits: Thresholds
-) -> tuple[DataFrame, DataStreamWriter]:
-    """The transactions that are on time, with their `arrival`, and the writer of the others."""
-    arrival = F.coalesce("created_at", "txn_timestamp")
-    is_late = arrival > F.col("txn_timestamp") + seconds(limits.lateness_seconds)
-    on_time = txns.where(~is_late).withColumn("arrival", arrival)
-    return on_time, to_files(txns.where(is_late), f"{output}/late")
+@dataclass(frozen=True)
+class _LiveRule:
+    """`condense` turns transactions into evidence, and `judge` turns evidence into `findings`.
 
+    Both have the `subject` as their first column, and the time column of `findings`. A finding
+    rests on evidence of its own day and of at most `lookback` seconds before it.
+    """
 
-def _horizon(rows: DataFrame, limits: Thresholds) -> Column:
-    """The time before which no further transaction can be on time, going by these arrivals."""
-    newest = rows.agg(F.max("arrival").cast("string")).first()[0]
-    return F.lit(newest).cast(TIME) - seconds(limits.lateness_seconds)
-
-
-def _per_account_period(
-    txns: DataFrame, period: Column, length: int, measures: Sequence[Column], limits: Thresholds
-) -> DataFrame:
-    """Running `measures` per account and `period` of `length` seconds, until it is closed."""
-    timed = txns.withColumn("period", period).withColumn("instant", as_instant("txn_timestamp"))
-    # A terminal whose clock runs ahead must not close other accounts' periods, so its rows are
-    # counted without moving the watermark.
-    is_ahead = F.col("txn_timestamp") > F.col("arrival")
-    return (
-        timed.where(~is_ahead)
-        .withWatermark("instant", f"{limits.lateness_seconds} seconds")
-        .union(timed.where(is_ahead))
-        .groupBy("account_id", "period", F.window("instant", f"{length} seconds"))
-        .agg(*measures, F.max("arrival").alias("arrival"))
-        .drop("window")
-    )
-
-
-def _to_findings(
-    periods: DataFrame, length: int, is_hit: Column, findings: Findings, limits: Thresholds
-) -> DataStreamWriter:
-    """Apply each batch's changed periods to the open findings, and settle the closed ones."""
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            untouched = rows_so_far(findings.open).join(changed, ["account_id", "period"], "anti")
-            current = changed.unionByName(untouched)
-            is_closed = F.col("period").cast(TIME) + seconds(length) <= _horizon(current, limits)
-            findings.update(current.where(is_hit), is_closed, batch_id)
-
-    return periods.writeStream.outputMode("update").foreachBatch(apply)
+    subject: str
+    condense: Callable[[DataFrame], DataFrame]
+    judge: Callable[[DataFrame], DataFrame]
+    findings: KeyedTable
+    lookback: int = 0
+
+    def follow(self, job: LiveJob, limits: Thresholds) -> DataFrame:
+        spark, time = job.spark, self.findings.time
+        ddl = self.condense(empty(spark, TXNS.ddl)).schema.toDDL()
+        evidence = KeyedTable(spark, f"{job.output}/evidence/{job.name}", ddl, [], time)
+        late = OutputTable(spark, f"{job.output}/late")
+        deadline = F.col("txn_timestamp") + seconds(limits.lateness_seconds)
+        is_late = F.coalesce("created_at", "txn_timestamp") > deadline
+
+        def take(on_time: DataFrame, label: str) -> None:
+            # Evidence is written last, so until then it holds just the batches before this one.
+            if not evidence.has(label):
+                with cached(self.condense(on_time)) as new:
+                    self._judge_again(new, evidence, label)
+                    evidence.append(new, label).compact()
+
+        def apply(batch: DataFrame, label: str) -> None:
+            steps = {take: batch.where(~is_late), late.append: batch.where(is_late)}
+            concurrently(spark, lambda step: step(steps[step], label), steps)
+
+        job.run(lambda txns: to_batches(txns, apply), "txns")
+        return self.findings.rows()
+
+    def _judge_again(self, new: DataFrame, evidence: KeyedTable, label: str) -> None:
+        time = F.col(self.findings.time).cast(TIME)
+        day, reach = (F.unix_date(t.cast("date")) for t in (time, time + seconds(self.lookback)))
+        days = {n for (n,) in new.select(F.explode(F.sequence(day, reach))).distinct().collect()}
+        days_back = range(math.ceil(self.lookback / _DAY) + 1)
+        earlier = evidence.rows({number - back for number in days for back in days_back})
+
+        before = narrowed(self.findings.rows(days), new, self.subject)
+        after = self.judge(new.unionByName(narrowed(earlier, new, self.subject)))
+        with cached(after.where(F.array_contains(literal_array(days, "int"), day))) as after:
+            exchange(self.findings, before, after.select(before.columns), label)
 
 
 def stream_minute_velocity(
@@ -90,16 +98,28 @@ def stream_minute_velocity(
     pace: Pace = CATCH_UP,
     limits: Thresholds = DEFAULTS,
 ) -> DataFrame:
-    """Record in `<output>/bursts` each calendar minute with over `velocity` rows on one account."""
+    """Keep in `<output>/bursts` each calendar minute with over `velocity` rows on one account."""
     output = output or new_folder(spark, "minute-velocity")
-    txns, late = _split_late(read_stream(spark, source, "txns", pace), output, limits)
-    is_hit = F.col("txn_count") > limits.velocity
-    minute = minute_of("txn_timestamp")
-    minutes = _per_account_period(txns, minute, _MINUTE, burst_measures(), limits)
-    bursts = Findings(spark, f"{output}/bursts", minutes.schema)
-    writer = _to_findings(minutes.where(is_hit), _MINUTE, is_hit, bursts, limits)
-    run(spark, output, pace, bursts=writer, late=late)
-    return bursts.read().drop("period", "arrival")
+
+    def condense(txns: DataFrame) -> DataFrame:
+        minutes = txns.groupBy("account_id", minute_of("txn_timestamp").alias("minute"))
+        return minutes.agg(*burst_measures())
+
+    def judge(minutes: DataFrame) -> DataFrame:
+        return (
+            minutes.groupBy("account_id", "minute")
+            .agg(
+                F.sum("txn_count").alias("txn_count"),
+                F.min("window_start").alias("window_start"),
+                F.max("window_end").alias("window_end"),
+            )
+            .where(F.col("txn_count") > limits.velocity)
+        )
+
+    key = ["account_id", "window_start"]
+    bursts = KeyedTable(spark, f"{output}/bursts", _BURSTS, key, "window_start")
+    job = LiveJob(spark, source, output, "bursts", pace)
+    return _LiveRule("account_id", condense, judge, bursts).follow(job, limits)
 
 
 def stream_daily_outflow(
@@ -109,21 +129,24 @@ def stream_daily_outflow(
     pace: Pace = CATCH_UP,
     limits: Thresholds = DEFAULTS,
 ) -> DataFrame:
-    """Record in `<output>/outflows` each day on which an account's debits total over `outflow`.
+    """Keep in `<output>/outflows` each day on which an account's debits total over `outflow`.
 
-    A negative debit that brings an open day back under the limit withdraws the finding.
+    A negative debit that brings a day back under the limit withdraws the finding.
     """
     output = output or new_folder(spark, "daily-outflow")
-    txns, late = _split_late(read_stream(spark, source, "txns", pace), output, limits)
-    measures = [total("amount").alias("total_out"), F.sum(F.abs("amount")).alias("turnover")]
-    debits = txns.where(is_type("debit"))
-    days = _per_account_period(debits, day_of("txn_timestamp"), _DAY, measures, limits)
-    # Turnover never falls, so this passes every day that is or ever was a hit, and few others.
-    candidates = days.where(F.col("turnover") > limits.outflow).drop("turnover")
-    outflows = Findings(spark, f"{output}/outflows", candidates.schema)
-    writer = _to_findings(candidates, _DAY, F.col("total_out") > limits.outflow, outflows, limits)
-    run(spark, output, pace, outflows=writer, late=late)
-    return outflows.read().select("account_id", F.col("period").alias("txn_date"), "total_out")
+    key = ["account_id", "txn_date"]
+
+    def condense(txns: DataFrame) -> DataFrame:
+        debits = txns.where(is_type("debit")).withColumn("txn_date", day_of("txn_timestamp"))
+        return debits.groupBy(key).agg(total("amount").alias("total_out"))
+
+    def judge(subtotals: DataFrame) -> DataFrame:
+        days = subtotals.groupBy(key).agg(total("total_out").alias("total_out"))
+        return days.where(F.col("total_out") > limits.outflow)
+
+    outflows = KeyedTable(spark, f"{output}/outflows", _OUTFLOWS, key, "txn_date")
+    job = LiveJob(spark, source, output, "outflows", pace)
+    return _LiveRule("account_id", condense, judge, outflows).follow(job, limits)
 
 
 def stream_card_city_hop(
@@ -133,28 +156,12 @@ def stream_card_city_hop(
     pace: Pace = CATCH_UP,
     limits: Thresholds = DEFAULTS,
 ) -> DataFrame:
-    """Record in `<output>/hops` each card use too soon after the previous one in another city.
+    """Keep in `<output>/hops` each card use too soon after the previous one in another city.
 
-    A delayed use can slip between two others and so make or undo a hop. The uses that this can
-    still affect wait in the table `<output>/recent_uses`, not in keyed state, where one busy card's
-    would have to fit in a single value. Each batch tests them again together with its own rows.
+    A delayed use can slip between two others and so make or undo a hop.
     """
     output = output or new_folder(spark, "card-city-hop")
-    txns, late = _split_late(read_stream(spark, source, "txns", pace), output, limits)
-    arriving = card_uses(txns, "arrival").withColumn("is_settled", F.lit(False))
-    recent = OutputTable(spark, f"{output}/recent_uses", arriving.schema)
-    hops = Findings(spark, f"{output}/hops", StructType.fromDDL(_HOP_SCHEMA))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if recent.label() == batch_label(batch_id):
-            return
-        with cached(rows_so_far(recent).union(batch)) as uses:
-            used_at, horizon = F.col("txn_timestamp"), _horizon(uses, limits)
-            with cached(city_hops(uses, limits).where(~F.col("is_settled"))) as found:
-                hops.update(found, used_at < horizon, batch_id)
-            # Settled uses stay for as long as they can be the first half of a hop.
-            kept = uses.where(used_at >= horizon - seconds(limits.card_span_seconds))
-            recent.replace(kept.withColumn("is_settled", used_at < horizon), batch_label(batch_id))
-
-    run(spark, output, pace, hops=arriving.writeStream.foreachBatch(apply), late=late)
-    return hops.read()
+    hops = KeyedTable(spark, f"{output}/hops", _HOPS, ["transaction_id"], "txn_timestamp")
+    judge = partial(city_hops, limits=limits)
+    rule = _LiveRule("card_id", card_uses, judge, hops, limits.card_span_seconds)
+    return rule.follow(LiveJob(spark, source, output, "hops", pace), limits).select(*HOP_COLUMNS)

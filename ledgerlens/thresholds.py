@@ -42,6 +42,7 @@ class Thresholds:
     customer_ips: int = 5
     customer_devices: int = 3
     ip_customers: int = 3
+    sprayed_customers: int = 3
 
     # Per card or merchant.
     card_cities: int = 5
@@ -57,6 +58,7 @@ class Thresholds:
     failure_gap_seconds: int = 900
     spend_after_failure_seconds: int = 900
     lateness_seconds: int = 86_400
+    case_gap_seconds: int = 259_200
     dormant_days: int = 60
 
     # An amount against its account's latest transactions.
@@ -64,5 +66,10 @@ class Thresholds:
     spike_lookback: int = 20
     spike_min_history: int = 5
 
+    # A mined pattern must reach all of these; equalling them is enough.
+    pattern_frauds: int = 5
+    pattern_fraud_share: Decimal = Decimal("0.01")
+    pattern_lift: Decimal = Decimal(2)
+
 
 DEFAULTS = Thresholds()

@@ -40,6 +40,15 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
+def records(columns: str, *values: tuple) -> list[dict]:
+    """Rows that give the same columns, which spaces separate."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
+def csv(table: str, *lines: str, **others) -> dict:
+    return {"target_table": table, "content": "\n".join(lines), **others}
+
+
 def _plain_value(spec: TableSpec, field: Field) -> object:
     if spec.name == "txn_feed" and field.name in _PLAIN_MESSAGE:
         return _PLAIN_MESSAGE[field.name]
@@ -66,7 +75,7 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
 
 
 def write_bank(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all twelve tables, empty unless given."""
+    """Write all thirteen tables, empty unless given."""
     for name in TABLES:
         write_rows(folder / f"{name}.parquet", name, tables.pop(name, ()))
     assert not tables
@@ -248,6 +257,11 @@ class _AwkwardBank:
         files = [self.file(file_id) for file_id in range(150)]
         tables["txn_feed"] = self.random.sample(feed + feed[:60], 960)
         tables["import_files"] = self.random.sample(files + files[:10], 160)
+        attempts = self.stored("login_feed", range(800, 1_300))
+        for attempt in attempts[:90]:
+            name = self.random.choice(("customer_id", "login_time", "ip_address"))
+            attempt[name] = "é" * self.random.choice((45, 46)) if name == "ip_address" else None
+        tables["login_feed"] = attempts + attempts[::7]
         return tables
 
 

@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ledgerlens.catalog import JOBS
-from ledgerlens.schema import TABLES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -29,11 +28,9 @@ JOBS_WITH_SQL = [name for name in JOBS if sql_of(name)]
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

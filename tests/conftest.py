@@ -35,7 +35,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_bank() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return f"{folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -91,13 +94,15 @@ def stopping_at(monkeypatch):
     def stop(path_end: str, after: int = 0):
         write, seen = OutputTable._write, count()
 
-        def half_write(table, rows, kind, label):
+        def half_write(table, rows, kind, label, replacing=()):
             if not table.path.endswith(path_end) or next(seen) < after:
-                return write(table, rows, kind, label)
+                return write(table, rows, kind, label, replacing)
             number = len(list(Path(table.path).glob("0*"))) + 1
             name = "-".join(filter(None, (f"{number:08d}", kind, label)))
             marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
             rows.write.option(marker, "false").parquet(f"{table.path}/{name}")
+            for value in replacing:
+                Path(table.path, name, "_replaces", value).mkdir(parents=True)
             raise Stopped("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):

@@ -10,7 +10,7 @@ from ledgerlens import session
 from ledgerlens.ingest.storage import profile_tables, store_tables
 from ledgerlens.schema import STORED_TABLES, TXNS
 from ledgerlens.sources import folders
-from ledgerlens.sources.outputs import OutputTable
+from ledgerlens.sources.outputs import KeyedTable, OutputTable
 from ledgerlens.sources.tables import StoredTable, read_table, register_views
 from tests.comparing import rows_of, values_of
 
@@ -42,6 +42,29 @@ def test_a_half_written_table_is_never_read(spark, output, stopping_at):
     assert values_of(table.read(), "id") == [0, 1]
 
 
+def test_many_small_writes_make_one_scan_and_are_compacted_by_date(spark, output, capsys):
+    table = KeyedTable(spark, output, "id bigint, day date", ["id"], "day")
+
+    def rows(day: int, *ids: int):
+        return spark.range(*ids).selectExpr("id", f"DATE '2024-03-0{day}' AS day")
+
+    table.replace(rows(1, 0, 2).union(rows(2, 2, 3)).union(rows(3, 3, 4)))
+    for n in range(4, 9):
+        table.append(rows(2, n, n + 1))
+    table.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+    table.revise(removed=rows(3, 3, 4), added=rows(3, 0), label="empties-a-date")
+    untouched = table.partitions()["2024-03-01"]
+    table.compact(max_folders=5)
+    assert {day: len(held) for day, held in table.partitions().items()} == {
+        "2024-03-01": 1,
+        "2024-03-02": 1,
+    }
+    assert table.partitions()["2024-03-01"] == untouched
+    assert values_of(table.rows(), "id") == [0, 1, 2, 4, 5, 6, 7, 8]
+
+
 def test_folder_entries_keep_their_names(spark, tmp_path):
     folder = tmp_path / "with, comma"
     names = ["a b", "c,d", "é"]

@@ -3,24 +3,29 @@
 import os
 import random
 import shutil
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.catalog import JOBS
 from ledgerlens.ingest.journal import quarantine
+from ledgerlens.ingest.storage import store_tables
+from ledgerlens.plans.kpis import kpi_total_debits
 from ledgerlens.schema import TABLES, TXNS
-from ledgerlens.sources.outputs import OutputTable
-from ledgerlens.streaming import alerts, feed, windows
+from ledgerlens.sources.outputs import EVENT_DATE, OutputTable
+from ledgerlens.sources.tables import StoredTable, read_table, snapshot
+from ledgerlens.streaming import alerts, feed, runner, windows
 from ledgerlens.streaming.runner import Pace
-from ledgerlens.streaming.sinks import NewestVersions
+from ledgerlens.thresholds import DEFAULTS
 from tests.banks import at, write_rows
 from tests.comparing import assert_matches_sql, rows_of, sql_of, values_of
 
 DAY = 86_400
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
 class Inbox:
@@ -42,34 +47,32 @@ def inbox(tmp_path) -> Inbox:
     return Inbox(tmp_path / "inbox")
 
 
-def thirds(bank: str, table: str, by_arrival: bool = False) -> list[list[dict]]:
+def thirds(bank: str, table: str) -> list[list[dict]]:
     rows = pq.read_table(f"{bank}/{table}.parquet").to_pylist()
     random.Random(5).shuffle(rows)
-    if by_arrival:
-        rows.sort(key=lambda row: row["created_at"] or row["txn_timestamp"])
     # Uneven, so that the cuts fall inside the bank's clusters of events.
     first, second = len(rows) * 4 // 10, len(rows) * 3 // 4
     return [rows[:first], rows[first:second], rows[second:]]
 
 
 @pytest.mark.parametrize(
-    ("name", "table", "by_arrival", "stop"),
+    ("name", "table", "stop"),
     [
-        ("stream_feed_upsert", "txn_feed", False, "txns"),
-        ("stream_daily_kpis", "txns", False, "daily_kpis"),
-        ("stream_txn_alerts", "txns", False, "alerts"),
-        ("stream_login_failure_runs", "logins", False, "failure_runs"),
-        ("stream_minute_velocity", "txns", True, "bursts/open"),
-        ("stream_daily_outflow", "txns", True, "outflows/final"),
-        ("stream_card_city_hop", "txns", True, "recent_uses"),
+        ("stream_feed_upsert", "txn_feed", "txns"),
+        ("stream_daily_kpis", "txns", "daily_kpis"),
+        ("stream_txn_alerts", "txns", "alerts"),
+        ("stream_login_failure_runs", "logins", "evidence/failure_runs"),
+        ("stream_minute_velocity", "txns", "evidence/bursts"),
+        ("stream_daily_outflow", "txns", "output/outflows"),
+        ("stream_card_city_hop", "txns", "evidence/hops"),
     ],
 )
-def test_a_job_killed_in_mid_batch_ends_with_the_same_result(
-    spark, awkward_bank, inbox, output, stopping_at, name, table, by_arrival, stop
+def test_shuffled_files_and_a_kill_in_mid_batch_do_not_change_the_result(
+    spark, awkward_bank, inbox, output, stopping_at, name, table, stop
 ):
     for fixed in ("accounts", "merchants"):
         shutil.copy(f"{awkward_bank}/{fixed}.parquet", inbox.folder)
-    deliveries = thirds(awkward_bank, table, by_arrival)
+    deliveries = thirds(awkward_bank, table)
     for rows in deliveries:
         inbox.deliver(table, rows)
 
@@ -78,10 +81,10 @@ def test_a_job_killed_in_mid_batch_ends_with_the_same_result(
     result = JOBS[name](spark, inbox.path, output, Pace(files_per_batch=1))
     assert assert_matches_sql(result, sql_of(name), awkward_bank) > 0
 
-    if by_arrival:
+    if JOBS[name].__module__ == windows.__name__:
         dated = [row for rows in deliveries for row in rows if row["created_at"]]
         late = [row for row in dated if row["created_at"] - row["txn_timestamp"] > timedelta(1)]
-        set_aside = values_of(spark.read.parquet(f"{output}/late"), "transaction_id")
+        set_aside = values_of(OutputTable(spark, f"{output}/late").read(), "transaction_id")
         assert set_aside == sorted(row["transaction_id"] for row in late)
 
 
@@ -120,20 +123,84 @@ def test_a_clock_that_runs_ahead_closes_no_minute(spark, inbox, output):
     assert values_of(bursts, "txn_count") == [11]
 
 
-def test_rows_that_break_the_arrival_order_are_reported(spark, inbox, output, caplog):
-    for day in (9, 9, 0):
-        inbox.deliver("txns", [{"txn_timestamp": at(day * DAY)}])
-    windows.stream_minute_velocity(spark, inbox.path, output, Pace(files_per_batch=1))
-    assert "out of arrival order" in caplog.text
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (windows.stream_minute_velocity, "bursts"),
+        (windows.stream_daily_outflow, "outflows"),
+        (windows.stream_card_city_hop, "hops"),
+    ],
+)
+def test_an_old_file_that_comes_last_still_counts(spark, inbox, output, job, table):
+    use = {"amount": 10_000, "card_id": 1, "merchant_city": "A"}
+    for _ in range(2):
+        inbox.deliver("txns", [{"txn_timestamp": at(9 * DAY)}])
+    job(spark, inbox.path, output, Pace(files_per_batch=1))
+    inbox.deliver("txns", [use] * 10 + [use | {"merchant_city": "B"}])
+    os.utime(inbox.folder / "txns.parquet/3.parquet", (1e8, 1e8))
+    assert job(spark, inbox.path, output, Pace(files_per_batch=1)).count() == 1
+    assert OutputTable(spark, f"{output}/{table}").read().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "time", "row", "findings"),
+    [
+        (windows.stream_minute_velocity, "txns", "txn_timestamp", {}, "bursts"),
+        (
+            alerts.stream_login_failure_runs,
+            *("logins", "login_time", {"success": False}, "failure_runs"),
+        ),
+    ],
+)
+def test_one_row_rewrites_only_its_own_date(spark, inbox, output, job, table, time, row, findings):
+    inbox.deliver(table, [row | {time: at(day * DAY)} for day in range(4)] * 11)
+    inbox.deliver(table, [row | {time: at(DAY + 1)}])
+    assert job(spark, inbox.path, output, Pace(files_per_batch=1)).count() == 4
+    for path in (f"{output}/{findings}", f"{output}/evidence/{findings}"):
+        written = spark.read.parquet(next(OutputTable(spark, path).writes()).folder)
+        assert values_of(written, EVENT_DATE) == [at(DAY).date()]
+
+
+def test_a_busy_account_is_paired_in_several_tasks(spark, bank, large_dimensions, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    source = bank(txns=[{"amount": 60_000}] * 400, logins=[{"account_id": 1, "success": False}])
+    txns, logins = snapshot(spark, source, ["txns", "logins"]).values()
+    pairs = alerts.spend_after_failure(txns, logins, DEFAULTS)
+    per_task = Counter(task for (task,) in pairs.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 400 and max(per_task.values()) < 250
+
+
+@pytest.fixture(scope="module")
+def stored_bank(spark, awkward_bank, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("stored"))
+    store_tables(spark, awkward_bank, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_feed_upsert"])
+def test_a_stream_reads_stored_tables(spark, awkward_bank, stored_bank, name):
+    assert assert_matches_sql(JOBS[name](spark, stored_bank), sql_of(name), awkward_bank) > 0
+
+
+def test_a_stream_follows_only_finished_additions(
+    spark, bank, inbox, output, stopping_at, monkeypatch
+):
+    table = StoredTable(spark, inbox.path, TXNS)
+    rows = read_table(spark, bank(txns=[{}, {"txn_timestamp": at(DAY)}]), "txns")
+    table.replace(rows).revise(rows.limit(1), rows.limit(1), "before-the-stream")
 
+    def meanwhile(seconds: int) -> None:
+        if table.has("more"):
+            counts = OutputTable(spark, f"{output}/daily_kpis").read()
+            assert values_of(counts, "total_transactions") == [2, 2]
+            table.replace(rows)
+        with stopping_at("txns"):
+            table.append(rows)
+        table.append(rows, "more").compact(max_folders=1)
 
-def test_a_burst_becomes_final_once_its_minute_is_closed(spark, inbox, output):
-    final = OutputTable(spark, f"{output}/bursts/final")
-    for time, closed in ((0, []), (DAY + 59, []), (DAY + 60, [at(0)])):
-        inbox.deliver("txns", [{"txn_timestamp": at(time)}] * 11)
-        bursts = windows.stream_minute_velocity(spark, inbox.path, output)
-        assert values_of(final.read(), "window_start") == closed
-    assert bursts.count() == 3
+    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=meanwhile))
+    with pytest.raises(ValueError, match="changed rows that were streamed"):
+        feed.stream_daily_kpis(spark, inbox.path, output, Pace(every_seconds=1))
 
 
 def test_any_streaming_dataframe_can_be_the_input(spark, inbox, output):
@@ -143,26 +210,25 @@ def test_any_streaming_dataframe_can_be_the_input(spark, inbox, output):
     assert values_of(days, "total_transactions") == [1]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_can_start_before_its_first_file(spark, inbox, output, name):
     for table in TABLES:
         (inbox.folder / f"{table}.parquet").mkdir()
     assert JOBS[name](spark, inbox.path, output).collect() == []
 
 
-def test_a_hop_is_final_only_once_no_use_can_come_between(spark, inbox, output):
+def test_a_delayed_use_makes_and_undoes_hops_even_across_midnight(spark, inbox, output):
     def hops_after(*uses: tuple[int, str, int]) -> list[tuple]:
         arrival = at(max(100, *(time for _, _, time in uses)))
         columns = ("transaction_id", "merchant_city", "txn_timestamp", "card_id", "created_at")
         inbox.deliver("txns", [dict(zip(columns, (n, c, at(t), 1, arrival))) for n, c, t in uses])
         return rows_of(windows.stream_card_city_hop(spark, inbox.path, output))
 
-    final = OutputTable(spark, f"{output}/hops/final")
     assert hops_after((1, "A", 0), (2, "B", 60)) == [(1, 2, "A", "B", 60)]
     assert hops_after((3, "B", 30)) == [(1, 3, "A", "B", 30)]
-    assert rows_of(final.read()) == []
-    assert hops_after((4, "C", 2 * DAY)) == rows_of(final.read()) == [(1, 3, "A", "B", 30)]
-    assert values_of(OutputTable(spark, f"{output}/recent_uses").read(), "transaction_id") == [4]
+    assert hops_after((4, "C", DAY // 2 + 5)) == [(1, 3, "A", "B", 30)]
+    assert hops_after((5, "D", DAY // 2 - 5))[1:] == [(1, 4, "D", "C", 10)]
+    assert hops_after((6, "C", DAY // 2))[1:] == [(1, 6, "D", "C", 5)]
 
 
 def test_old_and_invalid_messages_change_nothing(spark, inbox, output):
@@ -173,10 +239,10 @@ def test_old_and_invalid_messages_change_nothing(spark, inbox, output):
     assert values_of(quarantine(spark, output, "txn_feed").read(), "feed_id") == [6]
 
 
-def test_compaction_keeps_the_newest_versions(spark, output):
-    table = NewestVersions(OutputTable(spark, output), "id", "version", compact_after=2)
-    for batch_id, (keys, version) in enumerate([(3, 5), (4, 1), (1, 9), (2, 7)]):
-        for _ in range(2):
-            table.upsert(spark.range(keys).withColumn("version", F.lit(version)), batch_id)
-    assert rows_of(table.read()) == [(0, 9), (1, 7), (2, 5), (3, 1)]
-    assert len(table.table.live_folders()) == 2
+def test_every_reader_sees_one_version_of_a_transaction(spark, inbox, output):
+    inbox.deliver("txn_feed", [{"feed_id": 1, "amount": "10"}])
+    moved = {"feed_id": 2, "amount": "20", "txn_timestamp": "2024-01-01 00:00:00"}
+    inbox.deliver("txn_feed", [moved])
+    feed.stream_feed_upsert(spark, inbox.path, output, Pace(files_per_batch=1))
+    assert values_of(OutputTable(spark, f"{output}/txns").read(), "amount") == [20]
+    assert rows_of(kpi_total_debits(spark, output)) == [(20,)]
