@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from itertools import chain, repeat
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import SALT, Salting, lookup, plan_salting, plan_saltings
-from ledgerlens.session import cached, materialize, parallelism, tasks_for
+from ledgerlens.session import cached, materialize, new_folder, parallelism, tasks_for
+from ledgerlens.sources.outputs import OutputTable
 
 DESCENTS_PER_PASS = 3
 PASSES_BEFORE_LEAPS = 12
 MAX_DOUBLINGS = 16
+LEAPS_PER_NODE = 4
 RANK_STEPS_PER_JOB = 7
 
 
@@ -106,65 +108,79 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final_names.toDF("node", "component")
 
 
-def _leaps(legs: DataFrame) -> Iterator[DataFrame]:
-    """Journeys of 2, 4, 8... legs that leave each node by its last leg; then from 2 again.
+def _improving(journeys: DataFrame, reached: DataFrame) -> DataFrame:
+    """The journeys that arrive sooner than their `dst` has been reached so far."""
+    best = reached.groupBy(F.col("node").alias("dst")).agg(F.min("at").alias("best"))
+    is_sooner = F.col("best").isNull() | (F.col("arrives") < F.col("best"))
+    return journeys.join(best, "dst", "left").where(is_sooner).select(journeys.columns)
+
+
+def _promising(journeys: DataFrame) -> DataFrame:
+    """A few journeys from each node: first those that another one continues, then the earliest."""
+    journeys = materialize(journeys)
+    departures = journeys.groupBy(F.col("src").alias("dst")).agg(F.max("leaves").alias("last"))
+    goes_on = F.col("last") >= F.col("arrives")
+    best_first = Window.partitionBy("src").orderBy(goes_on.desc(), "arrives", "dst")
+    return materialize(
+        lookup(journeys, departures, "dst", ["src", "leaves"])
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= LEAPS_PER_NODE)
+        .select(journeys.columns)
+    )
+
+
+def _leaps(legs: DataFrame, reached: OutputTable) -> Iterator[DataFrame]:
+    """Journeys of 2, 4, 8... legs through the part of the graph that is still open; then anew.
 
-    There is at most one per node, so doubling them never multiplies rows.
+    They are only shortcuts, so leaving some out costs passes but never an arrival. A dead end has
+    no second half, which rids a chain of its side branches as its journeys grow.
     """
-    last = F.max(F.struct("leaves", "dst", "arrives"))
-    last_legs = materialize(legs.groupBy("src").agg(last.alias("leg")).select("src", "leg.*"))
     while True:
-        journeys = last_legs
+        journeys = _promising(_improving(legs, reached.read()).distinct())
         for _ in range(MAX_DOUBLINGS):
             first_half = journeys.toDF("src", "leaves", "via", "arrives_via")
             second_half = journeys.toDF("via", "leaves_via", "dst", "arrives")
-            journeys = materialize(
+            journeys = _promising(
                 lookup(first_half, second_half, "via", ["src"], "inner")
                 .where(F.col("leaves_via") >= F.col("arrives_via"))
                 .select(journeys.columns)
+                .distinct()
             )
             yield journeys
             if journeys.isEmpty():
                 break
 
 
-def _improve(reached: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Apply the journeys that leave no earlier than `since`, and mark the nodes they `improved`."""
-    offers = journeys.where(F.col("leaves") >= F.col("since")).select("dst", "arrives")
-    return (
-        reached.select("node", "at", F.col("at").alias("before"))
-        .unionByName(offers.toDF("node", "at"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.min("at").alias("at"), F.min("before").alias("before"))
-        .select("node", "at", (~F.col("at").eqNullSafe(F.col("before"))).alias("improved"))
-    )
-
-
 def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The earliest time `at` which each `node` can be reached from `starts` (`node`, `at`).
 
     An edge can be taken only at its own time `at`. Each pass follows the edges of just those nodes
-    whose time improved in the pass before, until none does. A search that drags on is following a
-    long chain, so its later passes also take ever longer leaps along the chains.
+    whose time improved in the pass before, and stores only its own improvements. A search that
+    drags on is following long chains, so its later passes also take ever longer leaps along them.
     """
     legs = materialize(edges.select("src", F.col("at").alias("leaves"), "dst"))
     legs = legs.withColumn("arrives", F.col("leaves"))
     hubs, on = plan_salting(legs, "src"), ["src", SALT]
-    leaps = chain(repeat(None, PASSES_BEFORE_LEAPS), _leaps(legs))
+    reached = OutputTable(edges.sparkSession, new_folder(edges.sparkSession, "arrivals"))
+    leaps = _leaps(legs, reached)
 
-    def origins(nodes: DataFrame) -> DataFrame:
-        return nodes.select("node", "at").toDF("src", "since")
+    def earliest(arrivals: DataFrame, *names: str) -> DataFrame:
+        return arrivals.toDF("node", "at").groupBy("node").agg(F.min("at")).toDF(*names)
 
-    reached = materialize(
-        starts.groupBy("node").agg(F.min("at").alias("at"), F.lit(True).alias("improved"))
-    )
+    improvements = earliest(starts.select("node", "at"), "node", "at")
     with _kept_in_join_order(hubs.spread(legs, "src", ["dst", "leaves"]), on) as links:
-        while not (frontier := reached.where("improved")).isEmpty():
-            journeys = links.join(hubs.replicate(origins(frontier), "src"), on).drop(SALT)
-            if (longer := next(leaps)) is not None:
-                journeys = journeys.unionByName(longer.join(origins(reached), "src"))
-            reached = materialize(_improve(reached, journeys))
-    return reached.drop("improved")
+        for passes in count():
+            frontier = reached.append(improvements).read(reached.live_folders()[-1:])
+            if frontier.isEmpty():
+                break
+            journeys = links.join(hubs.replicate(frontier.toDF("src", "since"), "src"), on)
+            if passes >= PASSES_BEFORE_LEAPS:
+                longer = next(leaps).join(earliest(reached.read(), "src", "since"), "src")
+                journeys = journeys.drop(SALT).unionByName(longer)
+            offers = journeys.where(F.col("leaves") >= F.col("since")).select("dst", "arrives")
+            sooner = _improving(earliest(offers, "dst", "arrives"), reached.read())
+            improvements = sooner.toDF("node", "at")
+    return earliest(reached.read(), "node", "at")
 
 
 def _pool() -> list[Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.literals import literal_array
 from ledgerlens.operators import graph
+from ledgerlens.sources.outputs import OutputTable
 from tests.comparing import rows_of
 
 
@@ -39,15 +40,30 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, steps):
     assert len(steps) < 25
 
 
-def test_arrivals_leap_along_a_long_chain(spark, steps):
+@pytest.fixture
+def passes(monkeypatch):
+    """How many rows each pass of a search stores."""
+    sizes, append = [], OutputTable.append
+
+    def measured_append(table, rows):
+        sizes.append(append(table, rows).read(table.live_folders()[-1:]).count())
+        return table
+
+    monkeypatch.setattr(OutputTable, "append", measured_append)
+    return sizes
+
+
+def test_arrivals_leap_along_a_long_chain_with_side_payments(spark, passes):
     nodes = random.Random(2).sample(range(600), 600)
     # Pairs of edges share their time, and the edge out of the 501st node leaves too early.
     chain = [(a, b, -1 if i == 500 else i // 2) for i, (a, b) in enumerate(pairwise(nodes))]
     detours = [(nodes[3], nodes[40], 900), (nodes[100], nodes[7], 50), (nodes[9], nodes[9], 4)]
-    edges = frame(spark, chain + detours, "src", "dst", "at")
+    sides = [(a, 1_000 * k + a, 300 + k) for a in nodes for k in range(1, 7)]
+    edges = frame(spark, chain + detours + sides, "src", "dst", "at")
     result = graph.earliest_arrivals(frame(spark, [(nodes[0], 0)], "node", "at"), edges)
-    assert rows_of(result) == sorted([(nodes[0], 0), *((b, time) for _, b, time in chain[:500])])
-    assert len(steps) < 60
+    taken = chain[:500] + sides[: 6 * 501]
+    assert rows_of(result) == sorted([(nodes[0], 0), *((b, time) for _, b, time in taken)])
+    assert len(passes) < 30 and sum(passes) < 1.01 * len(taken)
 
 
 def test_a_longer_path_can_arrive_sooner_and_open_more_edges(spark):
