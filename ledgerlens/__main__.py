@@ -9,8 +9,11 @@ from dataclasses import asdict, replace
 from datetime import date
 
 from ledgerlens.catalog import JOBS
+from ledgerlens.schema import STORED_TABLES, TABLES
 from ledgerlens.session import build_session
 from ledgerlens.sources.outputs import OutputTable
+from ledgerlens.sources.periods import Period, tables_within
+from ledgerlens.sources.tables import has_table
 from ledgerlens.streaming.runner import Pace
 from ledgerlens.thresholds import DEFAULTS
 
@@ -43,6 +46,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--limit", type=_limit, action="append", metavar="NAME=VALUE", help="change a rule's limit"
     )
+    parser.add_argument("--first-day", type=date.fromisoformat, help="leave out earlier events")
+    parser.add_argument("--last-day", type=date.fromisoformat, help="leave out later events")
+    parser.add_argument(
+        "--table",
+        choices=[spec.name for spec in STORED_TABLES],
+        action="append",
+        help="load or check only this table; may be repeated",
+    )
+    parser.add_argument("--stored-only", action="store_true", help="check without incoming data")
     parser.add_argument("--csv-folder", help="load the CSV files in this folder")
     parser.add_argument("--every-seconds", type=int, help="keep a stream running at this interval")
     parser.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
@@ -58,21 +70,35 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
     paced = args.every_seconds or args.files_per_batch
+    period = None
+    if args.first_day or args.last_day:
+        try:
+            period = Period(args.first_day or date.min, args.last_day or date.max)
+        except ValueError as error:
+            parser.error(str(error))
+    # A job that keeps no tables of its own can simply be shown fewer events.
+    is_report = "output" not in accepted
     given = {
+        "period": not is_report and period,
+        "targets": args.table and [spec for spec in STORED_TABLES if spec.name in args.table],
+        "stored_only": args.stored_only,
         "limits": args.limit and replace(DEFAULTS, **dict(args.limit)),
         "csv_folder": args.csv_folder,
         "train_before": args.train_before,
         "model": args.model,
         "pace": paced and Pace(args.every_seconds, args.files_per_batch),
-        "output": "output" in accepted and args.output,
+        "output": not is_report and args.output,
     }
     options = {name: value for name, value in given.items() if value}
     if unsupported := options.keys() - accepted:
         parser.error(f"{args.job} takes no {' or '.join(sorted(unsupported))}")
 
-    spark = build_session()
-    result = job(spark, args.source, **options)
-    if args.output and "output" not in accepted:
+    spark, source = build_session(), args.source
+    if is_report and period:
+        present = [name for name in TABLES if has_table(spark, source, name)]
+        source = tables_within(spark, source, period, present)
+    result = job(spark, source, **options)
+    if is_report and args.output:
         result = OutputTable(spark, f"{args.output}/{args.job}").replace(result).read()
     result.show(args.show, truncate=40)
 

@@ -8,13 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ledgerlens.ingest import checks, feed, files, storage
-from ledgerlens.models import classifiers, peers
+from ledgerlens.models import classifiers, history, peers
 from ledgerlens.plans import (
     access,
     alerts,
     backtests,
+    cases,
     estimates,
     full_run,
+    hotspots,
     kpis,
     ledger,
     networks,
@@ -32,10 +34,10 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(views, kpis, rules, timed_rules, sweep, patterns),
-    *(alerts, backtests, access, ledger, networks, estimates),
+    *(alerts, cases, backtests, hotspots, access, ledger, networks, estimates),
     *(checks, storage, files, feed, full_run),
     *(live_feed, live_alerts, live_windows),
-    *(classifiers, peers),
+    *(history, classifiers, peers),
 )
 
 # A job is a public function whose first two parameters are `spark` and `source`.

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import seconds, seconds_between
+from ledgerlens.functions.clock import day_of, seconds, seconds_between
 from ledgerlens.functions.money import TOTAL, or_zero, total
 from ledgerlens.functions.signals import is_failed_login, is_type
-from ledgerlens.operators.joins import lookup, plan_salting
+from ledgerlens.operators.joins import lookup, plan_salting, unknown_to
 from ledgerlens.operators.timeline import Timeline, as_of, span_totals
 from ledgerlens.schema import LOGIN_ORDER, TXN_ORDER
 from ledgerlens.session import materialize
@@ -169,3 +169,27 @@ def unowned_account_logins(spark: SparkSession, source: Source) -> DataFrame:
         .where(~F.col("owner_id").eqNullSafe(F.col("customer_id")))
         .select("customer_id", "account_id", "owner_id", *pairs.columns[2:])
     )
+
+
+def password_spraying_ips(
+    spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Days on which an IP address fails to log in as more than `sprayed_customers` customers.
+
+    One or two guesses per customer stay under every per-customer limit. Attempts in `login_feed`
+    count too, once each, unless `logins` has their id.
+    """
+    used = ["login_id", "customer_id", "login_time", "ip_address", "success"]
+    stored, feed = (read_table(spark, source, name)[used] for name in ("logins", "login_feed"))
+    attempts = stored.unionByName(unknown_to(stored, feed, "login_id").distinct())
+    victim = F.when(is_failed_login(), F.col("customer_id"))
+    return (
+        attempts.dropna(subset=["ip_address", "customer_id", "login_time"])
+        .groupBy("ip_address", day_of("login_time").alias("login_date"))
+        .agg(
+            F.count_distinct(victim).alias("failed_customers"),
+            F.count_if(is_failed_login()).alias("failed_attempts"),
+            F.count("*").alias("total_attempts"),
+        )
+        .where(F.col("failed_customers") > limits.sprayed_customers)
+    )

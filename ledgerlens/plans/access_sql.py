@@ -74,3 +74,15 @@ FROM logins l LEFT JOIN accounts a USING (account_id)
 WHERE account_id IS NOT NULL AND a.customer_id IS DISTINCT FROM l.customer_id
 GROUP BY 1, 2, 3
 """
+
+PASSWORD_SPRAYING_IPS = """
+SELECT ip_address, CAST(login_time AS DATE) AS login_date,
+    count(DISTINCT customer_id) FILTER (NOT success) AS failed_customers,
+    count(*) FILTER (NOT success) AS failed_attempts, count(*) AS total_attempts
+FROM (
+    FROM logins
+    UNION
+    SELECT * EXCLUDE (received_at) FROM login_feed ANTI JOIN logins USING (login_id))
+WHERE ip_address IS NOT NULL AND customer_id IS NOT NULL AND login_time IS NOT NULL
+GROUP BY 1, 2 HAVING failed_customers > 3
+"""

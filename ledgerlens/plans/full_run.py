@@ -1,100 +1,177 @@
-"""The whole monitoring run: load the incoming data, then write every view, KPI and fraud rule."""
+"""Runs that write many reports: for the whole bank, for periods, and after new activity."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
-from functools import partial
+from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.clock import month_of
+from ledgerlens.ingest.activity import load_activity
 from ledgerlens.ingest.feed import load_txn_feed
 from ledgerlens.ingest.files import load_master_files
-from ledgerlens.operators.frames import tally
-from ledgerlens.plans.kpis import KPIS, shared_subtotals
-from ledgerlens.plans.rules import RULES
+from ledgerlens.operators.frames import empty, stack, tally
+from ledgerlens.plans import kpis, rules
+from ledgerlens.plans.summaries import LOGIN_HABITS, SummarisedTables
 from ledgerlens.plans.views import VIEWS
-from ledgerlens.schema import MASTER_TABLES, STORED_TABLES, TABLES, TXNS
-from ledgerlens.session import cached, concurrently, new_folder
+from ledgerlens.schema import ACTIVITY_TABLES, IMPORT_FILES, STORED_TABLES, TXN_FEED
+from ledgerlens.session import concurrently, new_folder
 from ledgerlens.sources.outputs import OutputTable
-from ledgerlens.sources.tables import Source, StoredTable, require_declared_schemas, snapshot
+from ledgerlens.sources.periods import Period, tables_within
+from ledgerlens.sources.tables import (
+    Source,
+    StoredTable,
+    read_table,
+    require_declared_schemas,
+    snapshot,
+)
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
-CACHED_ROWS_PER_CORE = 250_000
+Report = Callable[..., DataFrame]
 
+_STAGES = {"views": VIEWS, "kpis": kpis.KPIS, "rules": rules.RULES}
+_UNDATED_REPORTS = (
+    *(kpis.kpi_avg_balance_by_type, kpis.kpi_branch_balance, kpis.kpi_multi_card_customers),
+    *(rules.rule_risky_merchants, rules.rule_many_alerts, rules.rule_shared_card),
+)
+_PERIOD_REPORTS = [report for report in kpis.KPIS + rules.RULES if report not in _UNDATED_REPORTS]
+_ACTIVITY_REPORTS = (
+    *(kpis.kpi_branch_balance, kpis.kpi_customer_login_count),
+    *(rules.rule_many_transfers, *rules.LOGIN_RULES),
+)
+_PERIOD_TOTALS = (
+    "period_start date, period_end date, report string, row_count bigint, "
+    "measure_total decimal(38,6)"
+)
 
-def _load(spark: SparkSession, source: Source, folder: str) -> None:
-    """Both loads validate against the tables as given, so they can run side by side."""
-    given = snapshot(spark, source, TABLES)
-    steps = [
-        partial(load_txn_feed, spark, given, folder),
-        partial(load_master_files, spark, given, folder),
-        *(
-            partial(StoredTable(spark, folder, spec).start_from, given)
-            for spec in STORED_TABLES
-            if spec not in (TXNS, *MASTER_TABLES)
-        ),
-    ]
-    concurrently(spark, lambda step: step(), steps)
+
+def _run(report: Report, spark: SparkSession, tables: SummarisedTables) -> DataFrame:
+    return report(spark, tables, tables.limits) if report in rules.RULES else report(spark, tables)
 
 
 def _state_label(spark: SparkSession, folder: str, limits: Thresholds) -> str:
     """A name for all that the reports depend on. It changes with any new load or limit."""
-    writes = [
-        path.removeprefix(folder)
-        for spec in STORED_TABLES
-        for path in StoredTable(spark, folder, spec).live_folders()
-    ]
+    writes = [next(StoredTable(spark, folder, spec).writes()).number for spec in STORED_TABLES]
     return hashlib.sha256(repr((writes, limits)).encode()).hexdigest()[:16]
 
 
-def _small_tables_cached(spark: SparkSession, tables: Mapping[str, DataFrame]) -> ExitStack:
-    """Cache dated tables that fit in memory: their small files cost more to open than to read."""
-    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    dated = [tables[spec.name] for spec in STORED_TABLES if spec.event_time]
-    caches = ExitStack()
-    for rows, size in zip(dated, concurrently(spark, lambda rows: rows.count(), dated)):
-        if size <= room:
-            caches.enter_context(cached(rows))
-    return caches
-
-
 def run_all_reports(
     spark: SparkSession, source: Source, output: str | None = None, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Write the stages `load`, `views`, `kpis` and `rules` to `output`, and then their manifest.
 
     The input's schemas are checked before anything is written. Started again with the same
-    `output`, a run keeps every finished output and does only the rest; new deliveries or other
-    limits bring the reports up to date. Returns the manifest: the row count of each output.
+    `output`, a run keeps every finished output and does only the rest; new deliveries, logins,
+    transfers, branches or limits bring the reports up to date. Returns the manifest: the row count
+    of each output.
     """
-    require_declared_schemas(spark, source, TABLES)
+    inputs = [spec.name for spec in (*STORED_TABLES, TXN_FEED, IMPORT_FILES)]
+    require_declared_schemas(spark, source, inputs)
     output = output or new_folder(spark, "reports")
-    loaded = f"{output}/load"
-    _load(spark, source, loaded)
-
-    tables = snapshot(spark, loaded, (spec.name for spec in STORED_TABLES))
-    label = _state_label(spark, loaded, limits)
-    reports: dict[str, Callable[[], DataFrame]] = {
-        **{f"views/{view.__name__}": partial(view, spark, tables) for view in VIEWS},
-        **{f"kpis/{kpi.__name__}": partial(kpi, spark, tables) for kpi in KPIS},
-        **{f"rules/{rule.__name__}": partial(rule, spark, tables, limits) for rule in RULES},
-    }
+    given, loaded = snapshot(spark, source, inputs), f"{output}/load"
+    # The loads validate against the tables as given, so they can run side by side.
+    loads = (load_txn_feed, load_master_files, load_activity)
+    concurrently(spark, lambda load: load(spark, given, loaded), loads)
+
+    label, manifest = _state_label(spark, loaded, limits), OutputTable(spark, f"{output}/manifest")
+    if manifest.label() == label:
+        return manifest.read()
+    stored = snapshot(spark, loaded, (spec.name for spec in STORED_TABLES))
+    tables = SummarisedTables(spark, stored, limits=limits)
+    reports = {f"{stage}/{one.__name__}": one for stage, group in _STAGES.items() for one in group}
 
     def write(name: str) -> DataFrame:
         table = OutputTable(spark, f"{output}/{name}")
         if table.label() != label:
-            table.replace(reports[name](), label)
+            table.replace(_run(reports[name], spark, tables), label)
         return table.read()
 
-    with _small_tables_cached(spark, tables), shared_subtotals(spark, tables):
-        written = dict(zip(reports, concurrently(spark, write, reports)))
-        written |= {f"load/{name}": rows for name, rows in tables.items()}
-        manifest = tally({name: rows.select() for name, rows in written.items()}, "path").select(
-            F.substring_index("path", "/", 1).alias("stage"),
-            F.substring_index("path", "/", -1).alias("output_name"),
-            "row_count",
-        )
-        return OutputTable(spark, f"{output}/manifest").replace(manifest, label).read()
+    written = dict(zip(reports, concurrently(spark, write, reports)))
+    written |= {f"load/{name}": rows for name, rows in tables.items()}
+    counts = tally({name: rows.select() for name, rows in written.items()}, "path").select(
+        F.substring_index("path", "/", 1).alias("stage"),
+        F.substring_index("path", "/", -1).alias("output_name"),
+        "row_count",
+    )
+    return manifest.replace(counts, label).read()
+
+
+def _months_with_events(spark: SparkSession, source: Source) -> list[Period]:
+    months = stack(
+        read_table(spark, source, spec.name).select(month_of(spec.event_time).alias("month"))
+        for spec in STORED_TABLES
+        if spec.event_time
+    )
+    ends = months.distinct().select("month", F.last_day("month"))
+    return [Period(first, last) for first, last in ends.collect()]
+
+
+def period_reports(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    period: Period | None = None,
+    limits: Thresholds = DEFAULTS,
+) -> DataFrame:
+    """Run the 39 KPIs and rules about events for one `period`, or else for every calendar month.
+
+    Each result replaces the earlier one in `<output>/<first date>_<last date>/<report>`, and other
+    periods stay. Returns control totals: each result's rows and the sum of its measure.
+    """
+    output = output or new_folder(spark, "periods")
+    periods = [period] if period else _months_with_events(spark, source)
+    if not periods:
+        return empty(spark, _PERIOD_TOTALS)
+    needed = ("customers", "accounts", "merchants", "txns", "logins", "transfers")
+
+    def summarise(period: Period) -> tuple[str, SummarisedTables]:
+        within = tables_within(spark, source, period, needed)
+        return f"{period.first}_{period.last}", SummarisedTables(spark, within, limits=limits)
+
+    def write(task: tuple[str, Report]) -> tuple[str, DataFrame]:
+        dates, report = task
+        table = OutputTable(spark, f"{output}/{dates}/{report.__name__}")
+        written = table.replace(_run(report, spark, tables[dates])).read()
+        measure = rules.measure_of if report in rules.RULES else kpis.measure_of
+        return f"{dates}_{report.__name__}", written.select(measure(report, written))
+
+    tables = dict(concurrently(spark, summarise, periods))
+    measures = dict(concurrently(spark, write, product(tables, _PERIOD_REPORTS)))
+    first, last, report = (F.split("result", "_", 3)[part] for part in range(3))
+    return tally(measures, "result", F.sum("measure").alias("measure_total")).select(
+        first.cast("date").alias("period_start"),
+        last.cast("date").alias("period_end"),
+        report.alias("report"),
+        "row_count",
+        "measure_total",
+    )
+
+
+def refresh_activity_tables(
+    spark: SparkSession, source: Source, output: str | None = None, limits: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Add new logins, transfers and branches to `<output>/load`, and replace their nine reports.
+
+    This is the quick run between two of `run_all_reports`, and the one that takes `login_feed`. The
+    reports go to `<output>/activity`. Returns control totals: each output's rows, and the sum of a
+    table's keys or of a report's last column.
+    """
+    output = output or new_folder(spark, "activity")
+    load_activity(spark, source, f"{output}/load")
+    held = snapshot(spark, f"{output}/load", (spec.name for spec in ACTIVITY_TABLES))
+    given = snapshot(spark, source, ("customers", "accounts"))
+    tables = SummarisedTables(spark, given | held, [LOGIN_HABITS], limits)
+
+    def checked(rows: DataFrame, column: int) -> DataFrame:
+        return rows.select(rows[column].cast("decimal(38,2)").alias("checked"))
+
+    def write(report: Report) -> tuple[str, DataFrame]:
+        table = OutputTable(spark, f"{output}/activity/{report.__name__}")
+        return report.__name__, checked(table.replace(_run(report, spark, tables)).read(), -1)
+
+    outputs = {name: checked(rows, 0) for name, rows in held.items()}
+    outputs.update(concurrently(spark, write, _ACTIVITY_REPORTS))
+    return tally(outputs, "output_name", F.sum("checked").alias("check_total"))

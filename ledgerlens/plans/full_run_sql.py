@@ -1,9 +1,12 @@
-"""The manifest of the whole monitoring run, as DuckDB SQL for the tests."""
+"""The manifests and control totals of the runs with many reports, as DuckDB SQL for the tests."""
+
+import re
 
 from ledgerlens.ingest.feed_sql import JUDGED_MESSAGES
 from ledgerlens.ingest.files_sql import JUDGED_LINES
-from ledgerlens.plans.kpis_sql import KPIS
+from ledgerlens.plans.kpis_sql import KPIS, PUBLISH_KPIS
 from ledgerlens.plans.rules_sql import RULES
+from ledgerlens.plans.sweep_sql import SWEEP_FRAUD_RULES
 from ledgerlens.plans.views_sql import VIEWS
 from ledgerlens.schema import MASTER_TABLES, STORED_TABLES, TXNS, TableSpec
 
@@ -41,3 +44,59 @@ RUN_ALL_REPORTS = f"""
 WITH {JUDGED_LINES}, judged_txns AS ({JUDGED_MESSAGES}), {_LOADED_TABLES}
 SELECT * FROM (WITH {_IN_PLACE_OF_STORED} {_COUNTS})
 """
+
+
+def _reading(tables: str) -> dict[str, str]:
+    """The KPIs and rules whose statements name one of the `tables`, which `|` separates."""
+    return {name: sql for name, sql in (KPIS | RULES).items() if re.search(rf"\b({tables})\b", sql)}
+
+
+_EVENT_TIMES = {spec.name: spec.event_time for spec in STORED_TABLES if spec.event_time}
+
+EVENT_MONTHS = " UNION ".join(
+    f"SELECT CAST(date_trunc('month', {time}) AS DATE), last_day({time}) FROM {table}"
+    for table, time in _EVENT_TIMES.items()
+)
+
+_WITHIN_PERIOD = ", ".join(
+    f"{table} AS MATERIALIZED (FROM {table} WHERE CAST({time} AS DATE) BETWEEN $1 AND $2)"
+    for table, time in _EVENT_TIMES.items()
+)
+
+# Takes a period's first and last date as parameters.
+REPORTS_OF_PERIOD = f"""
+WITH {_WITHIN_PERIOD}, totals AS (
+    {PUBLISH_KPIS}
+    UNION ALL SELECT rule_name, count(*), sum(measure) FROM ({SWEEP_FRAUD_RULES}) GROUP BY 1
+)
+SELECT $1, $2, report, coalesce(row_count, 0), measure_total
+FROM unnest({list(_reading("|".join(_EVENT_TIMES)))}) wanted(report) LEFT JOIN totals USING (report)
+"""
+
+_CHECKED_COLUMNS = "'^(login_id|transfer_id|total_|failed_|different_)|_count$'"
+_ACTIVITY_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS output_name, count(*) AS row_count,
+        CAST(sum(COLUMNS({_CHECKED_COLUMNS})) AS DECIMAL(38, 2)) AS check_total
+    FROM ({sql})
+    """
+    for name, sql in {
+        "logins": "FROM logins",
+        "transfers": "FROM transfers",
+        "branches": "SELECT branch_id AS total_key FROM branches",
+        **_reading("logins|transfers|branches"),
+    }.items()
+)
+
+REFRESH_ACTIVITY_TABLES = f"""
+WITH logins AS MATERIALIZED (
+    FROM logins
+    UNION
+    SELECT * EXCLUDE (received_at)
+    FROM login_feed ANTI JOIN logins USING (login_id) SEMI JOIN customers USING (customer_id)
+    WHERE login_time IS NOT NULL
+        AND greatest(length(device_info) - 512, length(ip_address) - 45, length(location) - 255, 0)
+            = 0
+)
+{_ACTIVITY_TOTALS}
+"""

@@ -7,31 +7,38 @@ Facts whose account, customer, merchant or branch is unknown drop out in that jo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import day_of, month_label, month_of
+from ledgerlens.functions.clock import month_label, month_of
 from ledgerlens.functions.money import MEASURE, mean, total
 from ledgerlens.functions.signals import is_type
 from ledgerlens.operators.frames import tally
-from ledgerlens.session import cached, concurrently, new_folder
+from ledgerlens.plans.summaries import (
+    BY_ACCOUNT,
+    BY_DAY,
+    BY_MERCHANT,
+    LOGIN_HABITS,
+    SummarisedTables,
+)
+from ledgerlens.session import concurrently, new_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import Source, read_table, snapshot
 
 
-def _subtotals(txns: DataFrame, *keys: Column | str) -> DataFrame:
-    return txns.groupBy(*keys).agg(F.count("*").alias("txn_count"), total("amount").alias("amount"))
+def _subtotals(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    sums = F.sum("events").alias("txn_count"), total("amount").alias("amount")
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def _by_day(spark: SparkSession, source: Source) -> DataFrame:
-    return _subtotals(read_table(spark, source, "txns"), day_of("txn_timestamp").alias("txn_date"))
+    return _subtotals(BY_DAY.read(spark, source), "txn_date")
 
 
 def _by_account(spark: SparkSession, source: Source, only_type: str | None = None) -> DataFrame:
-    txns = read_table(spark, source, "txns")
+    txns = BY_ACCOUNT.read(spark, source)
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
     chosen = txns.where(is_type(only_type)) if only_type else txns
     return _subtotals(chosen, "account_id").join(owners, "account_id")
@@ -49,11 +56,11 @@ def _by_customer(spark: SparkSession, source: Source, only_type: str | None = No
 
 def _by_merchant(spark: SparkSession, source: Source) -> DataFrame:
     shops = read_table(spark, source, "merchants").select("merchant_id", "merchant_name", "city")
-    return _subtotals(read_table(spark, source, "txns"), "merchant_id").join(shops, "merchant_id")
+    return _subtotals(BY_MERCHANT.read(spark, source), "merchant_id").join(shops, "merchant_id")
 
 
 def _count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias(name))
+    return rows.groupBy(key).agg(F.sum("events").alias(name))
 
 
 def kpi_daily_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,22 +94,22 @@ def kpi_daily_avg_amount(spark: SparkSession, source: Source) -> DataFrame:
 
 def kpi_count_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions per type."""
-    return _count_by(read_table(spark, source, "txns"), "transaction_type", "total_count")
+    return _count_by(BY_DAY.read(spark, source), "transaction_type", "total_count")
 
 
 def kpi_count_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions per channel; those without one form a group."""
-    return _count_by(read_table(spark, source, "txns"), "channel", "total_transactions")
+    return _count_by(BY_DAY.read(spark, source), "channel", "total_transactions")
 
 
 def kpi_count_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions per status; those without one form a group."""
-    return _count_by(read_table(spark, source, "txns"), "status", "total_count")
+    return _count_by(BY_DAY.read(spark, source), "status", "total_count")
 
 
 def kpi_total_debits(spark: SparkSession, source: Source) -> DataFrame:
     """The value of all debits: always one row, null if there are none."""
-    debits = read_table(spark, source, "txns").where(is_type("debit"))
+    debits = BY_DAY.read(spark, source).where(is_type("debit"))
     return debits.agg(total("amount").alias("total_revenue"))
 
 
@@ -206,7 +213,9 @@ def kpi_branch_balance(spark: SparkSession, source: Source) -> DataFrame:
 def kpi_multi_card_customers(spark: SparkSession, source: Source, over: int = 1) -> DataFrame:
     """Customers who hold more than `over` cards of any status, across their accounts."""
     return (
-        _count_by(read_table(spark, source, "cards"), "account_id", "cards")
+        read_table(spark, source, "cards")
+        .groupBy("account_id")
+        .agg(F.count("*").alias("cards"))
         .join(read_table(spark, source, "accounts"), "account_id")
         .groupBy("customer_id")
         .agg(F.sum("cards").alias("total_cards"))
@@ -216,7 +225,7 @@ def kpi_multi_card_customers(spark: SparkSession, source: Source, over: int = 1)
 
 def kpi_customer_login_count(spark: SparkSession, source: Source) -> DataFrame:
     """Login attempts, successful or not, per known customer who has any."""
-    attempts = _count_by(read_table(spark, source, "logins"), "customer_id", "total_logins")
+    attempts = _count_by(LOGIN_HABITS.read(spark, source), "customer_id", "total_logins")
     return attempts.join(read_table(spark, source, "customers"), "customer_id", "left_semi")
 
 
@@ -251,8 +260,8 @@ def txn_summary_cube(spark: SparkSession, source: Source) -> DataFrame:
     group of nulls. The cube expands the finest totals sixteen-fold, not the transactions.
     """
     dimensions = ["month", "transaction_type", "channel", "status"]
-    txns = read_table(spark, source, "txns")
-    finest = _subtotals(txns, month_of("txn_timestamp").alias("month"), *dimensions[1:])
+    txns = BY_DAY.read(spark, source)
+    finest = _subtotals(txns, month_of("txn_date").alias("month"), *dimensions[1:])
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
     return (
         finest.withColumn("month", month_label("month"))
@@ -266,16 +275,10 @@ def txn_summary_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@contextmanager
-def shared_subtotals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Cache the four subtotals behind ten of the KPIs. Spark substitutes them where they recur."""
-    with (
-        cached(_by_day(spark, tables)),
-        cached(_by_account(spark, tables, "debit")),
-        cached(_by_customer(spark, tables)),
-        cached(_by_merchant(spark, tables)),
-    ):
-        yield
+def measure_of(kpi: Callable[..., DataFrame], result: DataFrame) -> Column:
+    """The column of a KPI's result that control totals add up."""
+    name = "amount" if kpi is kpi_top_transactions else result.columns[-1]
+    return F.col(name).cast(MEASURE).alias("measure")
 
 
 def publish_kpis(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -285,14 +288,13 @@ def publish_kpis(spark: SparkSession, source: Source, output: str | None = None)
     """
     output = output or new_folder(spark, "kpis")
     needed = ("customers", "branches", "accounts", "cards", "merchants", "txns", "logins")
-    tables = snapshot(spark, source, needed)
+    shared = (BY_DAY, BY_ACCOUNT, BY_MERCHANT)
+    tables = SummarisedTables(spark, snapshot(spark, source, needed), shared)
 
     def publish(kpi: Callable[..., DataFrame]) -> DataFrame:
         written = OutputTable(spark, f"{output}/{kpi.__name__}").replace(kpi(spark, tables)).read()
-        measure = "amount" if kpi is kpi_top_transactions else written.columns[-1]
-        return written.select(F.col(measure).cast(MEASURE).alias("measure"))
+        return written.select(measure_of(kpi, written))
 
-    with shared_subtotals(spark, tables):
-        measures = concurrently(spark, publish, KPIS)
+    measures = concurrently(spark, publish, KPIS)
     reports = {kpi.__name__: measure for kpi, measure in zip(KPIS, measures)}
     return tally(reports, "report", F.sum("measure").alias("measure_total"))

@@ -7,6 +7,7 @@ many of them point at a gap in the data. `timed_rules` holds the variants with a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import signals
 from ledgerlens.functions.clock import minute_of, seconds_between
-from ledgerlens.functions.money import total
+from ledgerlens.functions.money import MEASURE, mean, total
 from ledgerlens.operators.joins import lookup, plan_salting
+from ledgerlens.plans.summaries import BY_ACCOUNT, CONSPICUOUS, LOGIN_HABITS, VISITS
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
@@ -26,8 +28,8 @@ def _above(
     return rows.groupBy(subject).agg(measure.alias(name)).where(F.col(name) > limit)
 
 
-def _many_rows(rows: DataFrame, subject: str, name: str, limit: int) -> DataFrame:
-    return _above(rows, subject, F.count("*"), name, limit)
+def _many_events(summary: DataFrame, subject: str, name: str, limit: int) -> DataFrame:
+    return _above(summary, subject, F.sum("events"), name, limit)
 
 
 def _many_values(rows: DataFrame, subject: str, value: str, name: str, limit: int) -> DataFrame:
@@ -40,26 +42,26 @@ def rule_large_amount(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Single transactions above `large_amount`."""
-    return read_table(spark, source, "txns").where(signals.is_large(limits))
+    return CONSPICUOUS.read(spark, source, limits).where(signals.is_large(limits))
 
 
 def rule_late_night(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Transactions made at night, by default from 00:00:00 through 04:59:59."""
-    return read_table(spark, source, "txns").where(signals.is_late_night(limits))
+    return CONSPICUOUS.read(spark, source, limits).where(signals.is_late_night(limits))
 
 
 def rule_risky_locations(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Transactions whose terminal reported one of `risky_cities`."""
-    return read_table(spark, source, "txns").where(signals.in_risky_city(limits))
+    return CONSPICUOUS.read(spark, source, limits).where(signals.in_risky_city(limits))
 
 
 def rule_refunds(spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Every refund, largest first, for a person to look through. No limit applies."""
-    refunds = read_table(spark, source, "txns").where(signals.is_type("refund"))
+    refunds = CONSPICUOUS.read(spark, source).where(signals.is_type("refund"))
     return refunds.orderBy(F.desc("amount"), "transaction_id")
 
 
@@ -100,15 +102,15 @@ def rule_failed_transactions(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts with more than `failed_txns` failed transactions, as when a card is being tested."""
-    failed = read_table(spark, source, "txns").where(signals.has_status("failed"))
-    return _many_rows(failed, "account_id", "failed_txns", limits.failed_txns)
+    failed = BY_ACCOUNT.read(spark, source).where(signals.has_status("failed"))
+    return _many_events(failed, "account_id", "failed_txns", limits.failed_txns)
 
 
 def rule_high_outflow(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Known accounts whose debits total more than `outflow`."""
-    debits = read_table(spark, source, "txns").where(signals.is_type("debit"))
+    debits = BY_ACCOUNT.read(spark, source).where(signals.is_type("debit"))
     hits = _above(debits, "account_id", total("amount"), "total_out", limits.outflow)
     return hits.join(read_table(spark, source, "accounts"), "account_id", "left_semi")
 
@@ -117,15 +119,15 @@ def rule_structuring(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts with more than `small_txns` transactions below `small_amount`."""
-    small = read_table(spark, source, "txns").where(signals.is_small(limits))
-    return _many_rows(small, "account_id", "txn_count", limits.small_txns)
+    small = BY_ACCOUNT.read(spark, source, limits).where("is_small")
+    return _many_events(small, "account_id", "txn_count", limits.small_txns)
 
 
 def rule_many_countries(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts used in more than `countries` countries."""
-    txns = read_table(spark, source, "txns")
+    txns = BY_ACCOUNT.read(spark, source)
     return _many_values(txns, "account_id", "merchant_country", "country_count", limits.countries)
 
 
@@ -133,24 +135,24 @@ def rule_many_withdrawals(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts with more than `withdrawals` cash withdrawals, on any channel."""
-    cash = read_table(spark, source, "txns").where(signals.is_type("cash_withdrawal"))
-    return _many_rows(cash, "account_id", "cash_withdrawals", limits.withdrawals)
+    cash = BY_ACCOUNT.read(spark, source).where(signals.is_type("cash_withdrawal"))
+    return _many_events(cash, "account_id", "cash_withdrawals", limits.withdrawals)
 
 
 def rule_high_average(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts whose mean amount, to six decimals, is above `average_amount`."""
-    txns = read_table(spark, source, "txns")
-    return _above(txns, "account_id", F.avg("amount"), "avg_amount", limits.average_amount)
+    txns, average = BY_ACCOUNT.read(spark, source), mean(F.sum("amount"), F.sum("events"))
+    return _above(txns, "account_id", average, "avg_amount", limits.average_amount)
 
 
 def rule_many_refunds(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts with more than `refunds` refunds."""
-    refunds = read_table(spark, source, "txns").where(signals.is_type("refund"))
-    return _many_rows(refunds, "account_id", "refund_count", limits.refunds)
+    refunds = BY_ACCOUNT.read(spark, source).where(signals.is_type("refund"))
+    return _many_events(refunds, "account_id", "refund_count", limits.refunds)
 
 
 def rule_many_transfers(
@@ -158,7 +160,7 @@ def rule_many_transfers(
 ) -> DataFrame:
     """Accounts, of this bank or another, that send more than `transfers` transfers."""
     transfers = read_table(spark, source, "transfers")
-    return _many_rows(transfers, "from_account", "transfer_count", limits.transfers)
+    return _above(transfers, "from_account", F.count("*"), "transfer_count", limits.transfers)
 
 
 def rule_many_alerts(
@@ -166,7 +168,7 @@ def rule_many_alerts(
 ) -> DataFrame:
     """Accounts with more than `alerts` fraud alerts, false positives included."""
     alerts = read_table(spark, source, "fraud_alerts")
-    return _many_rows(alerts, "account_id", "total_alerts", limits.alerts)
+    return _above(alerts, "account_id", F.count("*"), "total_alerts", limits.alerts)
 
 
 def rule_short_card_span(
@@ -174,9 +176,9 @@ def rule_short_card_span(
 ) -> DataFrame:
     """Cards whose whole use spans less than `card_span_seconds`, so also those used only once."""
     return (
-        read_table(spark, source, "txns")
+        VISITS.read(spark, source)
         .groupBy("card_id")
-        .agg(F.min("txn_timestamp").alias("first_txn"), F.max("txn_timestamp").alias("last_txn"))
+        .agg(F.min("first_txn").alias("first_txn"), F.max("last_txn").alias("last_txn"))
         .where(seconds_between(F.col("first_txn"), F.col("last_txn")) < limits.card_span_seconds)
     )
 
@@ -194,7 +196,7 @@ def rule_card_many_cities(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Cards used at merchants registered in more than `card_cities` cities."""
-    txns = read_table(spark, source, "txns")
+    txns = VISITS.read(spark, source)
     cities = read_table(spark, source, "merchants").select("merchant_id", "city")
     visits = txns.select("card_id", "merchant_id").distinct()
     salting = plan_salting(txns, "merchant_id")
@@ -206,7 +208,7 @@ def rule_merchant_exposure(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Merchants used by more than `merchant_customers` customers, all at risk in one breach."""
-    txns = read_table(spark, source, "txns")
+    txns = VISITS.read(spark, source)
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
     visits = txns.select("account_id", "merchant_id").distinct()
     salting = plan_salting(txns, "account_id")
@@ -219,21 +221,21 @@ def rule_many_logins(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Customers with more than `logins` login attempts."""
-    logins = read_table(spark, source, "logins")
-    return _many_rows(logins, "customer_id", "total_logins", limits.logins)
+    logins = LOGIN_HABITS.read(spark, source)
+    return _many_events(logins, "customer_id", "total_logins", limits.logins)
 
 
 def rule_failed_logins(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Customers with more than `failed_logins` failed attempts."""
-    failures = read_table(spark, source, "logins").where(signals.is_failed_login())
-    return _many_rows(failures, "customer_id", "failed_attempts", limits.failed_logins)
+    failures = LOGIN_HABITS.read(spark, source).where(signals.is_failed_login())
+    return _many_events(failures, "customer_id", "failed_attempts", limits.failed_logins)
 
 
 def rule_many_ips(spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Customers who try to log in from more than `customer_ips` IP addresses."""
-    logins = read_table(spark, source, "logins")
+    logins = LOGIN_HABITS.read(spark, source)
     return _many_values(logins, "customer_id", "ip_address", "ip_count", limits.customer_ips)
 
 
@@ -241,7 +243,7 @@ def rule_many_devices(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Customers who try to log in from more than `customer_devices` devices."""
-    logins = read_table(spark, source, "logins")
+    logins = LOGIN_HABITS.read(spark, source)
     limit = limits.customer_devices
     return _many_values(logins, "customer_id", "device_info", "device_count", limit)
 
@@ -250,23 +252,29 @@ def rule_many_accounts(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Customers who ask for more than `login_accounts` accounts, whoever owns them."""
-    logins = read_table(spark, source, "logins")
+    logins = LOGIN_HABITS.read(spark, source)
     limit = limits.login_accounts
     return _many_values(logins, "customer_id", "account_id", "total_accounts", limit)
 
 
 def rule_shared_ip(spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS) -> DataFrame:
     """IP addresses from which more than `ip_customers` customers try to log in."""
-    logins = read_table(spark, source, "logins")
+    logins = LOGIN_HABITS.read(spark, source)
     limit = limits.ip_customers
     return _many_values(logins, "ip_address", "customer_id", "different_customers", limit)
 
 
+SINGLE_TRANSACTION_RULES = (rule_large_amount, rule_late_night, rule_risky_locations, rule_refunds)
+LOGIN_RULES = (
+    rule_many_logins,
+    rule_failed_logins,
+    rule_many_ips,
+    rule_many_devices,
+    rule_many_accounts,
+    rule_shared_ip,
+)
 RULES = (
-    rule_large_amount,
-    rule_late_night,
-    rule_risky_locations,
-    rule_refunds,
+    *SINGLE_TRANSACTION_RULES,
     rule_risky_merchants,
     rule_high_velocity,
     rule_failed_transactions,
@@ -282,10 +290,13 @@ RULES = (
     rule_shared_card,
     rule_card_many_cities,
     rule_merchant_exposure,
-    rule_many_logins,
-    rule_failed_logins,
-    rule_many_ips,
-    rule_many_devices,
-    rule_many_accounts,
-    rule_shared_ip,
+    *LOGIN_RULES,
 )
+
+
+def measure_of(rule: Callable[..., DataFrame], hits: DataFrame) -> Column:
+    """How strongly each of a rule's hits trips it. Two rules have no such number."""
+    if rule in (rule_risky_merchants, rule_short_card_span):
+        return F.lit(None).cast(MEASURE).alias("measure")
+    name = "amount" if rule in SINGLE_TRANSACTION_RULES else hits.columns[1]
+    return F.col(name).cast(MEASURE).alias("measure")

@@ -1,7 +1,7 @@
 """All fraud rules at once: one list of hits, and a scorecard per account.
 
-Rules that group the same table by the same subject are measured in a single aggregation, so
-thirteen of the twenty-five cost three scans between them.
+Rules that group the same table by the same subject are measured in a single aggregation, and the
+others share summaries, so all twenty-five scan the transactions four times and the logins once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from ledgerlens.functions import signals
 from ledgerlens.functions.money import MEASURE
 from ledgerlens.operators.frames import stack
 from ledgerlens.plans import rules
+from ledgerlens.plans.summaries import LOGIN_HABITS, VISITS, SummarisedTables
 from ledgerlens.session import new_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import Source, read_table, snapshot
@@ -24,8 +25,6 @@ from ledgerlens.thresholds import DEFAULTS, Thresholds
 Rule = Callable[..., DataFrame]
 Measures = Mapping[Rule, tuple[Column, int | Decimal]]
 
-_WITHOUT_MEASURE = (rules.rule_risky_merchants, rules.rule_short_card_span)
-
 
 def _transaction_tests(limits: Thresholds) -> dict[Rule, Column]:
     return {
@@ -51,9 +50,13 @@ def _account_measures(limits: Thresholds) -> Measures:
 
 
 def _customer_measures(limits: Thresholds) -> Measures:
+    failed = F.when(signals.is_failed_login(), F.col("events"))
     return {
-        rules.rule_many_logins: (F.count("*"), limits.logins),
-        rules.rule_failed_logins: (F.count_if(signals.is_failed_login()), limits.failed_logins),
+        rules.rule_many_logins: (F.sum("events"), limits.logins),
+        rules.rule_failed_logins: (F.sum(failed), limits.failed_logins),
+        rules.rule_many_ips: (F.count_distinct("ip_address"), limits.customer_ips),
+        rules.rule_many_devices: (F.count_distinct("device_info"), limits.customer_devices),
+        rules.rule_many_accounts: (F.count_distinct("account_id"), limits.login_accounts),
     }
 
 
@@ -74,16 +77,12 @@ def _measured_hits(rows: DataFrame, subject: str, measures: Measures) -> DataFra
 def _own_hits(rule: Rule, spark: SparkSession, source: Source, limits: Thresholds) -> DataFrame:
     """A rule's subject, `rule_name` and `measure`, from running the rule by itself."""
     hits = rule(spark, source, limits)
-    measure = F.lit(None) if rule in _WITHOUT_MEASURE else F.col(hits.columns[1])
-    return hits.select(
-        hits.columns[0],
-        F.lit(rule.__name__).alias("rule_name"),
-        measure.cast(MEASURE).alias("measure"),
-    )
+    name = F.lit(rule.__name__).alias("rule_name")
+    return hits.select(hits.columns[0], name, rules.measure_of(rule, hits))
 
 
 def _all_hits(spark: SparkSession, source: Source, limits: Thresholds) -> DataFrame:
-    txns, logins = read_table(spark, source, "txns"), read_table(spark, source, "logins")
+    txns, logins = read_table(spark, source, "txns"), LOGIN_HABITS.read(spark, source)
     tests = _transaction_tests(limits)
     per_account, per_customer = _account_measures(limits), _customer_measures(limits)
 
@@ -126,7 +125,9 @@ def sweep_fraud_rules(
     """
     output = output or new_folder(spark, "sweep")
     needed = ("accounts", "cards", "merchants", "txns", "logins", "fraud_alerts", "transfers")
-    hits = _all_hits(spark, snapshot(spark, source, needed), limits)
+    shared = (VISITS, LOGIN_HABITS)
+    tables = SummarisedTables(spark, snapshot(spark, source, needed), shared, limits)
+    hits = _all_hits(spark, tables, limits)
     table = OutputTable(spark, f"{output}/rule_hits", partition_by="rule_name")
     # Otherwise every scanning task would write a tiny file for each rule.
     return table.replace(hits.hint("rebalance", "rule_name")).read().select(*hits.columns)

@@ -3,6 +3,7 @@ import pytest
 from ledgerlens.__main__ import main
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import read_table
+from tests.banks import at
 from tests.comparing import values_of
 
 
@@ -19,12 +20,28 @@ def test_a_job_gets_the_output_folder_and_limits(spark, bank, output, capsys):
     assert read_table(spark, output, "fraud_alerts").count() == 1
 
 
+def test_a_report_can_be_limited_to_some_days(spark, bank, output):
+    source = bank(txns=[{"txn_timestamp": at(86_400 * day)} for day in range(4)])
+    main(["kpi_total_debits", source, output, "--first-day", "2024-03-02"])
+    written = OutputTable(spark, f"{output}/kpi_total_debits").read()
+    assert values_of(written, "total_revenue") == [30]
+
+
+def test_one_table_can_be_checked_without_its_incoming_data(spark, bank, capsys):
+    source = bank(logins=[{}], login_feed=[{}])
+    main(["check_all_tables", source, "--table", "logins", "--stored-only"])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|logins|login_id|1|0|0|0|" in shown and "txns" not in shown
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["rule_many_ips", "in", "--limit", "speed=1"], "'speed' is not one of"),
         (["rule_many_ips", "in", "--limit", "outflow=much"], "'much' is no value"),
         (["kpi_daily_count", "in", "--every-seconds", "5"], "takes no pace"),
+        (["load_txn_feed", "in", "--last-day", "2024-01-01"], "takes no period"),
+        (["rule_refunds", "in", "--first-day=2024-02-01", "--last-day=2024-01-01"], "ends before"),
     ],
 )
 def test_mistakes_are_explained(capsys, arguments, complaint):

@@ -1,7 +1,7 @@
 """What the loads write, and that they survive a stop. All files here are made up for the tests."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,20 +10,15 @@ from ledgerlens.ingest import feed, files
 from ledgerlens.ingest.journal import quarantine
 from ledgerlens.ingest.storage import create_tables
 from ledgerlens.plans.alerts import raise_alerts
-from ledgerlens.plans.full_run import run_all_reports
+from ledgerlens.plans.full_run import refresh_activity_tables, run_all_reports
 from ledgerlens.plans.kpis import kpi_top_spenders, publish_kpis
-from ledgerlens.schema import ACCOUNTS, CUSTOMERS, STORED_TABLES, TABLES, TXNS
+from ledgerlens.schema import ACCOUNTS, CUSTOMERS, LOGINS, MERCHANTS, STORED_TABLES, TABLES, TXNS
 from ledgerlens.sources.csv_lines import lines_of_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import StoredTable, read_table, snapshot
-from tests.banks import NOON, at
+from tests.banks import NOON, at, csv
 from tests.comparing import assert_matches_sql, rows_of, sql_of, values_of
 
-
-def csv(table: str, *lines: str, **others) -> dict:
-    return {"target_table": table, "content": "\n".join(lines), **others}
-
-
 DELIVERY = {
     "customers": [{"email": "taken@example.test"}],
     "logins": [{"customer_id": 70}],
@@ -89,6 +84,39 @@ def test_a_later_run_takes_only_the_new_files_of_a_folder(spark, empty_bank, out
     ]
 
 
+def test_each_line_of_a_folder_is_loaded_once(spark, empty_bank, output, tmp_path, stopping_at):
+    (inbox := tmp_path / "inbox").mkdir()
+
+    def deliver(name: str, content: str, time: float = 1e9) -> None:
+        (inbox / f"merchants_{name}.csv").write_text(f"merchant_name\n{content}\n")
+        os.utime(inbox / f"merchants_{name}.csv", (time, time))
+
+    def loaded() -> list[str]:
+        files.load_master_files(spark, empty_bank, output, str(inbox), [MERCHANTS])
+        return [row[1] for row in rows_of(read_table(spark, output, "merchants"))]
+
+    deliver("b", "b")
+    assert loaded() == ["b"]
+    deliver("a", "a")
+    assert loaded() == ["b", "a"]
+    deliver("b", "b", time=2e9)
+    deliver("d", "d")
+    with stopping_at("quarantine/merchants"):
+        loaded()
+    deliver("c", "c")
+    deliver("a", "new a")
+    assert loaded() == ["b", "a", "d", "new a", "c"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_a_file_is_received_at_the_same_time_in_every_zone(spark, tmp_path, setting, zone):
+    setting("spark.sql.session.timeZone", zone)
+    (tmp_path / "cards.csv").write_text("header\nline")
+    os.utime(tmp_path / "cards.csv", (1e9, 1e9))
+    received = values_of(lines_of_folder(spark, str(tmp_path)), "received_at")
+    assert received == [datetime(2001, 9, 9, 1, 46, 40)]
+
+
 def test_a_new_bank_can_be_filled_from_csv_files_alone(spark, output, tmp_path):
     contents = {
         "customers": "customer_id,first_name\n1,Kit",
@@ -136,13 +164,31 @@ def test_customer_changes_apply_whole_and_only_once(spark, bank, output, stoppin
     assert [row[-1] for row in rows_of(merged)] == ["unchanged", "updated", "inserted"]
     assert values_of(quarantine(spark, output, "customer_changes").read(), "line") == [",x", "y,z"]
 
-    other = bank(import_files=[csv("customers", "customer_id,phone", "1,other")])
-    with stopping_at("customers"):
-        files.upsert_customers(spark, other, output)
     again = files.upsert_customers(spark, source, output)
     assert rows_of(again, *columns) == expected
     assert set(values_of(again, "action")) == {"unchanged"}
 
+    later = bank(import_files=[csv("customers", "customer_id,phone", "1,a", "3,b", file_id=2)])
+    with stopping_at("output/customers"):
+        files.upsert_customers(spark, later, output)
+    assert rows_of(read_table(spark, output, "customers"), *columns) == expected
+    resumed = files.upsert_customers(spark, later, output)
+    assert rows_of(resumed.where("action = 'updated'"), "phone") == [("a",), ("b",)]
+
+
+def test_a_stale_customer_file_changes_nothing(spark, bank, output):
+    def after(file_id: int, *lines: str) -> list[tuple]:
+        sent = {"file_id": file_id, "received_at": at(file_id)}
+        file = csv("customers", "customer_id,phone", *lines, **sent)
+        merged = files.upsert_customers(spark, bank(import_files=[file]), output)
+        return rows_of(merged, "phone", "updated_at", "action")
+
+    assert after(1, "1,first", "x,y") == [("first", at(1), "inserted")]
+    assert after(3, "1,third") == [("third", at(3), "updated")]
+    assert after(1, "1,first", "x,y") == after(2, "1,second") == [("third", at(3), "unchanged")]
+    assert values_of(quarantine(spark, output, "customer_changes").read(), "line") == ["x,y"]
+    assert OutputTable(spark, f"{output}/customers").read().columns == CUSTOMERS.columns
+
 
 @pytest.mark.parametrize(
     ("stop", "after"),
@@ -167,25 +213,82 @@ def test_the_feed_is_appended_once(spark, bank, output, stopping_at, stop, after
     assert rows_of(refused, "feed_id", "amount") == [(2, " 1"), (3, "10")]
 
 
-def test_a_corrected_transaction_moves_to_its_new_date(spark, bank, output, stopping_at):
+@pytest.mark.parametrize(
+    ("stop", "after"), [("txns", 0), ("txns", 1), ("quarantine/txn_versions", 0)]
+)
+def test_a_corrected_transaction_moves_to_its_new_date(
+    spark, bank, output, stopping_at, stop, after
+):
     versions = [{"amount": "1"}, {"txn_timestamp": "2024-02-02 08:00:00"}, {"status": "lost"}]
     source = bank(accounts=[{}], txns=[{"created_at": at(1)}, {}], txn_feed=versions)
-    with stopping_at("txns"):
+    with stopping_at(stop, after):
         feed.merge_txn_feed(spark, source, output)
     merged = feed.merge_txn_feed(spark, source, output)
     assert rows_of(merged, "transaction_id", "txn_timestamp", "created_at", "action") == [
         (1, datetime(2024, 2, 2, 8), at(1), "updated"),
         (2, NOON, None, "unchanged"),
     ]
-    (folder,) = StoredTable(spark, output, TXNS).live_folders()
+    dates = StoredTable(spark, output, TXNS).partitions()
     for day, ids in (("2024-02-02", [1]), ("2024-03-01", [2])):
-        assert values_of(spark.read.parquet(f"{folder}/event_date={day}"), "transaction_id") == ids
+        assert values_of(spark.read.parquet(*dates[day]), "transaction_id") == ids
 
     again = feed.merge_txn_feed(spark, source, output)
     assert rows_of(again.drop("action")) == rows_of(merged.drop("action"))
     assert values_of(quarantine(spark, output, "txn_versions").read(), "verdict") == ["bad_enum"]
 
 
+def test_a_stale_message_does_not_undo_a_reversal(spark, bank, output):
+    def after(*messages: dict) -> list[tuple]:
+        merged = feed.merge_txn_feed(spark, bank(accounts=[{}], txn_feed=messages), output)
+        return rows_of(merged, "status", "action")
+
+    first, reversal = {"feed_id": 1}, {"feed_id": 3, "status": "reversed"}
+    assert after(first, reversal, {"feed_id": 9, "amount": "?"}) == [("reversed", "inserted")]
+    assert after(first) == after({"feed_id": 2}) == [("reversed", "unchanged")]
+    assert after({"feed_id": 4, "status": "failed"}) == [("failed", "updated")]
+    assert values_of(quarantine(spark, output, "txn_versions").read(), "feed_id") == [9]
+    (folders,) = StoredTable(spark, output, TXNS).partitions().values()
+    assert spark.read.parquet(*folders).columns == TXNS.columns
+
+
+def test_a_correction_writes_only_its_old_and_its_new_date(spark, bank, output):
+    txns = [{"txn_timestamp": at(86_400 * (n // 2))} for n in range(10)]
+    moved = [{"transaction_id": 3, "txn_timestamp": "2024-03-05 00:00:00"}]
+    feed.merge_txn_feed(spark, bank(accounts=[{}], txns=txns, txn_feed=moved), output)
+    written = spark.read.parquet(next(StoredTable(spark, output, TXNS).writes()).folder)
+    assert rows_of(written, "transaction_id", "event_date") == [
+        (3, date(2024, 3, 5)),
+        (4, date(2024, 3, 2)),
+    ]
+    assert values_of(read_table(spark, output, "txns"), "transaction_id") == list(range(1, 11))
+
+
+@pytest.mark.parametrize("stop", ["quarantine/login_feed", "load/logins"])
+def test_new_activity_is_added_once_and_held_rows_stay(spark, bank, output, stopping_at, stop):
+    refused = [{"login_id": 5, "customer_id": 9}, {"login_id": 6, "ip_address": "1" * 46}]
+    first = bank(customers=[{}], logins=[{}], branches=[{}], login_feed=refused[:1])
+    refresh_activity_tables(spark, first, output)
+
+    late = {"login_id": 7, "login_time": at(-86_400 * 90)}
+    second = bank(
+        customers=[{}],
+        logins=[{"success": False}],
+        transfers=[{}, {}],
+        login_feed=[*refused, late, late, {"login_id": 1, "success": None}],
+    )
+    with stopping_at(stop):
+        refresh_activity_tables(spark, second, output)
+    totals = {name: rest for name, *rest in rows_of(refresh_activity_tables(spark, second, output))}
+    assert (totals["logins"], totals["transfers"], totals["branches"]) == ([2, 8], [2, 3], [1, 1])
+    assert (totals["kpi_customer_login_count"], totals["rule_many_ips"]) == ([1, 2], [0, None])
+
+    logins = StoredTable(spark, f"{output}/load", LOGINS)
+    assert rows_of(logins.rows(), "login_id", "success") == [(1, True), (7, True)]
+    assert [len(folders) for folders in logins.partitions().values()] == [1, 1]
+    set_aside = quarantine(spark, f"{output}/load", "login_feed").read()
+    assert rows_of(set_aside, "login_id", "verdict") == [(5, "orphan"), (6, "bad_value")]
+
+
 def test_no_alert_is_raised_twice(spark, bank, output, stopping_at):
     source = bank(
         txns=[{"amount": 60_000, "merchant_city": "Unknown"}],
@@ -222,6 +325,10 @@ def test_a_stopped_full_run_keeps_what_it_finished(spark, bank, output, stopping
     assert run_all_reports(spark, source, output).count() == 61
     assert sorted(Path(output).rglob("*")) == finished
 
+    grown = bank(**DELIVERY | {"logins": [{"customer_id": 70}] * 21, "transfers": [{}]})
+    counts = dict(rows_of(run_all_reports(spark, grown, output), "output_name", "row_count"))
+    assert [counts[name] for name in ("logins", "transfers", "rule_many_logins")] == [21, 1, 1]
+
 
 def test_a_full_run_writes_nothing_for_a_wrong_schema(spark, empty_bank, output):
     tables = snapshot(spark, empty_bank, set(TABLES) - {"cards"})

@@ -2,20 +2,27 @@
 
 import inspect
 import re
+from functools import partial
 
 import pytest
 
 from ledgerlens.catalog import JOBS
-from ledgerlens.plans import kpis, networks, rules, timed_rules, views
-from ledgerlens.sources.tables import snapshot
+from ledgerlens.ingest.constraints import refuse_duplicates
+from ledgerlens.ingest.parsing import parse_messages
+from ledgerlens.plans import kpis, networks, rules, sweep, timed_rules, views
+from ledgerlens.plans.summaries import LOGIN_HABITS, SUMMARIES, VISITS, SummarisedTables
+from ledgerlens.schema import STORED_TABLES, TXNS
+from ledgerlens.session import materialize
+from ledgerlens.sources.tables import read_table, snapshot
+from ledgerlens.thresholds import Thresholds
 
 REPORTS = [
     name
     for name, job in JOBS.items()
     if "output" not in inspect.signature(job).parameters and job.__module__ != networks.__name__
 ]
-# These broadcast the rows of a top-k report, or a histogram with a fixed number of bins.
-BOUNDED_BROADCASTS = {"view_recent_logins", "view_top_alerts", "txn_anomaly_scores"}
+# These broadcast the rows of a top-k report.
+BOUNDED_BROADCASTS = {"view_recent_logins", "view_top_alerts"}
 
 
 @pytest.fixture
@@ -63,8 +70,31 @@ def test_number_of_shuffles(plan_of, job, most):
     assert shuffles(plan_of(job)) <= most
 
 
-def test_kpis_that_run_together_share_their_subtotals(spark, sample_bank, plan_of):
-    needed = ("customers", "branches", "accounts", "cards", "merchants", "txns", "logins")
-    tables = snapshot(spark, sample_bank, needed)
-    with kpis.shared_subtotals(spark, tables):
-        assert sum("InMemoryTableScan" in plan_of(kpi, tables) for kpi in kpis.KPIS) == 10
+def scans(plan: str, table: str) -> int:
+    return len(re.findall(rf"^Location: .*/{table}\.parquet", plan, re.MULTILINE))
+
+
+def test_reports_that_run_together_share_their_scans(spark, sample_bank, plan_of):
+    tables = SummarisedTables(spark, snapshot(spark, sample_bank, (s.name for s in STORED_TABLES)))
+    plans = "".join(plan_of(report, tables) for report in kpis.KPIS + rules.RULES)
+    summarised = [summary.table for summary in SUMMARIES]
+    assert summarised.count("txns") + scans(plans, "txns") == 7
+    assert summarised.count("logins") + scans(plans, "logins") == 1
+
+    other_limit = partial(rules.rule_structuring, limits=Thresholds(small_amount=9))
+    assert scans(plan_of(other_limit, tables), "txns") == 1
+
+
+def test_the_sweep_reads_little_beyond_its_two_summaries(spark, sample_bank, plan_of):
+    tables = snapshot(spark, sample_bank, (spec.name for spec in STORED_TABLES))
+    tables = SummarisedTables(spark, tables, (VISITS, LOGIN_HABITS))
+    plan = plan_of(partial(sweep._all_hits, limits=tables.limits), tables)
+    assert (scans(plan, "txns"), scans(plan, "logins")) == (3, 0)
+
+
+def test_a_small_delivery_does_not_shuffle_stored_ids(spark, sample_bank, bank, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "5k")
+    delivery = materialize(parse_messages(read_table(spark, bank(txn_feed=[{}]), "txn_feed")))
+    refuse_duplicates(delivery, TXNS, ["feed_id"], read_table(spark, sample_bank, "txns")).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Scan parquet \[transaction_id#\d+L]", plan)
