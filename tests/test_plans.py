@@ -96,5 +96,6 @@ def test_a_small_delivery_does_not_shuffle_stored_ids(spark, sample_bank, bank,
     setting("spark.sql.autoBroadcastJoinThreshold", "5k")
     delivery = materialize(parse_messages(read_table(spark, bank(txn_feed=[{}]), "txn_feed")))
     refuse_duplicates(delivery, TXNS, ["feed_id"], read_table(spark, sample_bank, "txns")).explain()
-    plan = capsys.readouterr().out
-    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Scan parquet \[transaction_id#\d+L]", plan)
+    plan = capsys.readouterr().out.splitlines()
+    (scan,) = (n for n, line in enumerate(plan) if "FileScan parquet [transaction_id" in line)
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan[scan - 2]) and "Filter" in plan[scan - 1]
