@@ -13,7 +13,15 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import SALT, Salting, lookup, plan_salting, plan_saltings
+from ledgerlens.operators.joins import (
+    NO_SALT,
+    SALT,
+    Salting,
+    is_broadcastable,
+    lookup,
+    plan_salting,
+    plan_saltings,
+)
 from ledgerlens.session import cached, materialize, new_folder, parallelism, tasks_for
 from ledgerlens.sources.outputs import OutputTable
 
@@ -25,6 +33,8 @@ RANK_STEPS_PER_JOB = 7
 
 
 def _hubs(edges: DataFrame) -> Salting:
+    if is_broadcastable(edges):
+        return NO_SALT
     senders, receivers = plan_saltings(edges, ["src", "dst"]).values()
     return senders | receivers
 

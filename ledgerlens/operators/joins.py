@@ -49,6 +49,15 @@ class Salting:
         return pieces.otherwise(1)
 
 
+NO_SALT = Salting({})
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate lets it broadcast `rows`, which makes salting pointless."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def heavy_share(spark: SparkSession) -> float:
     """The share of the rows above which a key is split. Few keys can exceed it."""
     return max(MIN_HEAVY_SHARE, 1 / (PIECES_PER_TASK * parallelism(spark)))
@@ -85,13 +94,16 @@ def lookup(
     how: str = "left",
     salting: Salting | None = None,
     also_on: Sequence[str] = (),
+    plan_on: DataFrame | None = None,
 ) -> DataFrame:
     """`facts.join(dimension, [key, *also_on], how)`, with heavy and null keys spread out.
 
     `how` is "inner", "left", "left_semi" or "left_anti". `spread_by` names columns that tell the
-    rows of one key apart. Pass `salting` if it can be planned on something cheaper than `facts`.
+    rows of one key apart. Unless a `salting` is given, it is planned on `facts`, or on `plan_on`
+    where something cheaper has the same heavy keys.
     """
-    salting = salting or plan_salting(facts, key)
+    if salting is None:
+        salting = NO_SALT if is_broadcastable(dimension) else plan_salting(plan_on or facts, key)
     if not salting.pieces:
         return facts.join(dimension, [key, *also_on], how)
     spread = salting.spread(facts, key, spread_by)
@@ -105,8 +117,10 @@ def enrich(
     plan_on: DataFrame | None = None,
 ) -> DataFrame:
     """A left `lookup` for each key and dimension, planned in one scan of `plan_on` or `facts`."""
-    for key, salting in plan_saltings(plan_on or facts, list(dimensions)).items():
-        facts = lookup(facts, dimensions[key], key, spread_by, salting=salting)
+    large = [key for key, dimension in dimensions.items() if not is_broadcastable(dimension)]
+    saltings = plan_saltings(plan_on or facts, large) if large else {}
+    for key, dimension in dimensions.items():
+        facts = lookup(facts, dimension, key, spread_by, salting=saltings.get(key, NO_SALT))
     return facts
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import day_of, seconds, seconds_between
 from ledgerlens.functions.money import TOTAL, or_zero, total
 from ledgerlens.functions.signals import is_failed_login, is_type
-from ledgerlens.operators.joins import lookup, plan_salting, unknown_to
+from ledgerlens.operators.joins import lookup, unknown_to
 from ledgerlens.operators.timeline import Timeline, as_of, span_totals
 from ledgerlens.schema import LOGIN_ORDER, TXN_ORDER
 from ledgerlens.session import materialize
@@ -163,9 +163,8 @@ def unowned_account_logins(spark: SparkSession, source: Source) -> DataFrame:
         F.max("login_time").alias("last_login"),
     )
     owners = _owners(spark, source).withColumnRenamed("customer_id", "owner_id")
-    salting = plan_salting(logins, "account_id")
     return (
-        lookup(pairs, owners, "account_id", ["customer_id"], "left", salting)
+        lookup(pairs, owners, "account_id", ["customer_id"], plan_on=logins)
         .where(~F.col("owner_id").eqNullSafe(F.col("customer_id")))
         .select("customer_id", "account_id", "owner_id", *pairs.columns[2:])
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import month_label, month_of
-from ledgerlens.operators.joins import lookup, plan_salting
+from ledgerlens.operators.joins import lookup
 from ledgerlens.schema import MONEY
 from ledgerlens.sources.tables import Source, read_table
 
@@ -33,7 +33,7 @@ def approx_merchant_reach(spark: SparkSession, source: Source) -> DataFrame:
     month = month_of("txn_timestamp").alias("month")
     visits = txns.groupBy("account_id", "merchant_id", month).count()
     return (
-        lookup(visits, owners, "account_id", period, "inner", plan_salting(txns, "account_id"))
+        lookup(visits, owners, "account_id", period, "inner", plan_on=txns)
         .groupBy(*period)
         .agg(
             F.sum("count").alias("txn_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import day_of
 from ledgerlens.functions.money import total
 from ledgerlens.functions.signals import each_hit, has_status
-from ledgerlens.operators.joins import enrich, lookup, plan_salting
+from ledgerlens.operators.joins import enrich, lookup
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
@@ -57,12 +57,11 @@ def common_purchase_points(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("card_id")
         .agg(F.min("txn_timestamp").alias("first_fraud"))
     )
-    salting = plan_salting(uses, "card_id")
     return (
         uses.where(F.col("merchant_id").isNotNull())
         .groupBy("card_id", "merchant_id")
         .agg(F.min("txn_timestamp").alias("first_visit"))
-        .transform(lookup, first_frauds, "card_id", ["merchant_id"], salting=salting)
+        .transform(lookup, first_frauds, "card_id", ["merchant_id"], plan_on=uses)
         .groupBy("merchant_id")
         .agg(
             F.count("*").alias("cards_seen"),

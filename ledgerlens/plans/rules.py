@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import signals
 from ledgerlens.functions.clock import minute_of, seconds_between
 from ledgerlens.functions.money import MEASURE, mean, total
-from ledgerlens.operators.joins import lookup, plan_salting
+from ledgerlens.operators.joins import lookup
 from ledgerlens.plans.summaries import BY_ACCOUNT, CONSPICUOUS, LOGIN_HABITS, VISITS
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
@@ -199,8 +199,7 @@ def rule_card_many_cities(
     txns = VISITS.read(spark, source)
     cities = read_table(spark, source, "merchants").select("merchant_id", "city")
     visits = txns.select("card_id", "merchant_id").distinct()
-    salting = plan_salting(txns, "merchant_id")
-    placed = lookup(visits, cities, "merchant_id", ["card_id"], "inner", salting)
+    placed = lookup(visits, cities, "merchant_id", ["card_id"], "inner", plan_on=txns)
     return _many_values(placed, "card_id", "city", "different_cities", limits.card_cities)
 
 
@@ -211,8 +210,7 @@ def rule_merchant_exposure(
     txns = VISITS.read(spark, source)
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
     visits = txns.select("account_id", "merchant_id").distinct()
-    salting = plan_salting(txns, "account_id")
-    owned = lookup(visits, owners, "account_id", ["merchant_id"], "inner", salting)
+    owned = lookup(visits, owners, "account_id", ["merchant_id"], "inner", plan_on=txns)
     limit = limits.merchant_customers
     return _many_values(owned, "merchant_id", "customer_id", "unique_customers", limit)
 

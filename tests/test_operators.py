@@ -95,6 +95,12 @@ def test_lookup_spreads_a_dominant_key_evenly(spark, skewed, large_dimensions, s
     assert max(per_task.values()) < ROWS / 10
 
 
+def test_lookup_plans_no_salt_for_a_dimension_that_is_broadcast(spark, capsys):
+    unreadable = spark.range(10**9).withColumn("key", F.expr("id div (id - id)"))
+    lookup(unreadable, spark.range(9).toDF("key"), "key", ["id"], "inner").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_peak_counts(events):
     triples, timeline = events
     peaks = Counter()
