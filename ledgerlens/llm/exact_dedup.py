@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.rows import by_smallest_id, keyed
-from ledgerlens.operators.joins import Salting, heavy_share, lookup, salting_for
+from ledgerlens.llm.rows import by_smallest_id, keyed, split_large_groups
+from ledgerlens.operators.joins import lookup
 from ledgerlens.session import materialize
 
 ASCII_WHITESPACE = "\t\n\v\f\r "
@@ -31,13 +31,6 @@ def _groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _large_groups(groups: DataFrame) -> Salting:
-    """How to split the largest groups, from their stored sizes rather than from the texts."""
-    spark, total = groups.sparkSession, groups.agg(F.sum("group_size")).first()[0] or 0
-    large = groups.where(F.col("group_size") > max(1, total * heavy_share(spark)))
-    return salting_for(spark, large.select("content_hash", "group_size").collect(), total)
-
-
 def exact_duplicates(
     documents: DataFrame,
     normalise: Derivation | None = None,
@@ -64,7 +57,7 @@ def exact_duplicates(
         .withColumn("content_sha256", F.sha2("content", 256))
     )
     groups, also_on = materialize(_groups(rows, ["content_hash"])), []
-    salting = _large_groups(groups)
+    salting = split_large_groups(groups, "content_hash")
 
     collisions = groups.where("is_mixed").select("content_hash", F.lit(True).alias("collides"))
     if not collisions.isEmpty():

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -11,54 +12,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import Batches, fold, map_texts
-from ledgerlens.llm.rows import by_smallest_id, keyed, row_key, with_group_totals
+from ledgerlens.llm.rows import by_smallest_id, keyed, row_key, split_large_groups
 from ledgerlens.llm.spans import cut_spans
+from ledgerlens.operators.joins import lookup
 from ledgerlens.session import materialize
 
-LINES = rb"\n"
-PARAGRAPHS = rb"\n\s*\n"
 BATCH_BYTES = 2**21
 
-_UNIT = pa.struct(dict.fromkeys(["row", "start", "end"], pa.int64()) | {"digest": pa.binary()})
+_FOUND = pa.struct(dict.fromkeys(["row", "start", "end"], pa.int64()) | {"digest": pa.binary()})
 
 
-def _units(text: bytes, separator: bytes, min_chars: int) -> Iterator[tuple[int, int, bytes]]:
+@dataclass(frozen=True)
+class Unit:
+    """Text up to a match of the pattern `separator`. Under `min_chars` it may recur by chance."""
+
+    separator: bytes
+    min_chars: int
+
+
+PARAGRAPHS = Unit(rb"\n\s*\n", 20)
+LINES = Unit(rb"\n", 20)
+# Crawled prose has a whole paragraph on each line, so a quotation in it repeats no line.
+CLAUSES = Unit(rb"[.!?,;:]\s|\n", 40)
+
+
+def _digests(text: bytes, units: Sequence[Unit]) -> Iterator[tuple[int, int, bytes]]:
     """The start, end and 128-bit digest of each unit that is long enough, with its separator."""
-    ends = [match.end() for match in re.finditer(separator, text)]
-    for start, end in zip([0, *ends], [*ends, len(text)]):
-        normalised = fold(text[start:end].decode(errors="replace"))
-        if normalised and len(normalised) >= min_chars:
-            yield start, end, xxhash.xxh3_128_digest(normalised.encode())
+    found: dict[bytes, list[tuple[int, int]]] = {}
+    for unit in units:
+        ends = [match.end() for match in re.finditer(unit.separator, text)]
+        for start, end in zip([0, *ends], [*ends, len(text)]):
+            if end - start >= unit.min_chars:
+                normalised = fold(text[start:end].decode(errors="replace"))
+                if normalised and len(normalised) >= unit.min_chars:
+                    digest = xxhash.xxh3_128_digest(normalised.encode())
+                    found.setdefault(digest, []).append((start, end))
+    # A line of one clause is a unit of both kinds, but no repeat of itself.
+    for digest, spans in found.items():
+        reached = 0
+        for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if start >= reached:
+                yield start, end, digest
+                reached = end
 
 
 def remove_repeated_units(
-    documents: DataFrame,
-    separator: bytes = LINES,
-    min_chars: int = 20,
-    rank: Column | None = None,
+    documents: DataFrame, units: Sequence[Unit] = (LINES, CLAUSES), rank: Column | None = None
 ) -> DataFrame:
     """For every row: `doc_id`, the `text` that is left, its former `n_bytes` and `removed` spans.
 
-    Units end at matches of the pattern `separator` and compare in lower case with single spaces.
-    Of equal units the first stays: by the document's number `rank`, if given, then by id, both with
-    nulls last, then by position. Units under `min_chars` recur by chance and always stay. Spans are
-    half-open byte offsets into the original text and include a unit's separator.
+    Units compare in lower case with single spaces. Of equal units the first stays: by the
+    document's number `rank`, if given, then by id, both with nulls last, then by position. Spans
+    are half-open byte offsets into the original text and include a unit's separator.
 
     A null text counts as empty. Rows that agree in id and text are one document and get the same
-    result. Only digests are grouped, and a unit that stands in a third of all documents is split
-    over the tasks. Texts are shuffled once, to meet their spans.
+    result. Only digests are grouped, each task reducing its own first, and a unit that stands in a
+    third of all documents is split over the tasks. Texts are shuffled once, to meet their spans.
     """
 
     def find_units(batches: Batches) -> Batches:
         for batch in batches:
-            found = (
+            found = [
                 (row, *unit)
                 for row, text in enumerate(batch["text"].to_pylist())
-                for unit in _units(text or b"", separator, min_chars)
-            )
-            row, *unit = pa.array(found, _UNIT).flatten()
+                for unit in _digests(text or b"", units)
+            ]
+            row, *unit = pa.array(found, _FOUND).flatten()
             owners = batch.drop_columns("text").take(row)
-            yield pa.record_batch(owners.columns + unit, owners.schema.names + _UNIT.names[1:])
+            yield pa.record_batch(owners.columns + unit, owners.schema.names + _FOUND.names[1:])
 
     ranked = documents.select(
         (F.lit(0) if rank is None else rank).cast("double").alias("rank"),
@@ -67,9 +88,15 @@ def remove_repeated_units(
         F.col("text").cast("binary"),
     )
     schema = "rank double, doc_id bigint, row_key binary, start bigint, end bigint, digest binary"
-    units = materialize(map_texts(ranked, find_units, schema, BATCH_BYTES))
+    occurrences = map_texts(ranked, find_units, schema, BATCH_BYTES)
     place = F.struct(F.isnull("rank").alias("has_no_rank"), "rank", *by_smallest_id(), "start")
-    with_first = with_group_totals(units, ["digest"], ["row_key"], first=(F.min, place))
-    return cut_spans(keyed(documents), with_first.where(place != F.col("first"))).select(
+    repeated = materialize(
+        occurrences.groupBy("digest")
+        .agg(F.min(place).alias("first"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
+    )
+    salting = split_large_groups(repeated, "digest")
+    copies = lookup(occurrences, repeated, "digest", ["row_key", "start"], "inner", salting)
+    return cut_spans(keyed(documents), copies.where(place != F.col("first"))).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed"
     )

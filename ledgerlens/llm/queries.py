@@ -106,7 +106,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, and where those lines stood."""
+    """Every document without the lines and long clauses seen before, and where those stood."""
     cut = remove_repeated_units(read_corpus_table(spark, folder, "documents"))
     return cut.select("doc_id", *_removal_counts(), "removed", "text")
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import Salting, heavy_share, salting_for
 from ledgerlens.session import parallelism
 
 _PIECE = "_piece"
@@ -58,6 +59,13 @@ def by_smallest_id() -> list[Column]:
     return [F.col("doc_id").isNull().alias("has_no_id"), F.col("doc_id"), F.col("row_key")]
 
 
+def split_large_groups(groups: DataFrame, key: str) -> Salting:
+    """How to salt a join of rows with their stored groups, going by each one's `group_size`."""
+    spark, total = groups.sparkSession, groups.agg(F.sum("group_size")).first()[0] or 0
+    large = groups.where(F.col("group_size") > max(1, total * heavy_share(spark)))
+    return salting_for(spark, large.select(key, "group_size").collect(), total)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -32,16 +32,19 @@ def without_repeated_strings(texts: list[str | None], length: int) -> list[tuple
     return results
 
 
-def without_repeated_lines(texts: list[str | None], min_chars: int) -> list[tuple[list, bytes]]:
-    """For each text, taken in the order given, the removed spans and the bytes that are left."""
+def without_repeated_lines(texts: list[str | None]) -> list[tuple[list, bytes]]:
+    """For each text in turn, what goes and stays if lines from 20 and clauses from 40 on count."""
     seen, results = set(), []
     for text in texts:
         is_removed = []
         for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
-            normalised = " ".join(line.lower().split())
-            is_removed += [normalised in seen] * len(line.encode())
-            if len(normalised) >= min_chars:
-                seen.add(normalised)
+            whole = " ".join(line.lower().split())
+            line_goes = whole in seen
+            for clause in re.split(r"(?<=[.!?,;:]\s)", line, flags=re.ASCII):
+                part = " ".join(clause.lower().split())
+                is_removed += [line_goes or len(part) >= 40 and part in seen] * len(clause.encode())
+                seen.update([part] if len(part) >= 40 else [])
+            seen.update([whole] if len(whole) >= 20 else [])
         results.append(_cut((text or "").encode(), is_removed))
     return results
 

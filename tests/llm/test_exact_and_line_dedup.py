@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_dedup import exact_duplicates, without_whitespace
-from ledgerlens.llm.line_dedup import PARAGRAPHS, remove_repeated_units
+from ledgerlens.llm.line_dedup import LINES, PARAGRAPHS, remove_repeated_units
 from ledgerlens.llm.rows import with_group_totals
 from tests.comparing import rows_of
 from tests.llm.corpora import documents_of, prose
@@ -65,7 +66,8 @@ def test_later_lines_go_and_their_offsets_count_bytes(spark):
         (2, "é\nSame  LINE\nok\nsame line"),
         (1, "ok\nsame line\r\nother one\nother one\nsame line\nend"),
     ]
-    assert _cuts(remove_repeated_units(documents_of(spark, rows), min_chars=5)) == [
+    found = remove_repeated_units(documents_of(spark, rows), [replace(LINES, min_chars=5)])
+    assert _cuts(found) == [
         ("1", "ok\nsame line\r\nother one\nend", [(24, 44)]),
         ("2", "é\nok\n", [(3, 14), (17, 26)]),
     ]
@@ -73,11 +75,19 @@ def test_later_lines_go_and_their_offsets_count_bytes(spark):
 
 def test_paragraphs_stay_with_the_best_ranked_document(spark):
     rows = [(1, "a b\nc\n\nfirst"), (2, "second\n \na\nb c"), (3, "a b c")]
+    paragraphs = replace(PARAGRAPHS, min_chars=1)
     rank = F.when(F.col("doc_id") < 3, -F.col("doc_id"))
-    found = remove_repeated_units(documents_of(spark, rows), PARAGRAPHS, min_chars=1, rank=rank)
+    found = remove_repeated_units(documents_of(spark, rows), [paragraphs], rank)
     assert [text for _, text, _ in _cuts(found)] == ["first", "second\n \na\nb c", ""]
 
 
+def test_a_quotation_inside_a_line_goes_but_its_short_clauses_stay(spark):
+    quoted = f"{prose(1, 12)}, in short, {prose(2, 12)}. "
+    rows = [(1, f"First. {quoted}End"), (2, f"Second: {quoted.upper()}Other end")]
+    found = _cuts(remove_repeated_units(documents_of(spark, rows)))
+    assert [text for _, text, _ in found] == [rows[0][1], "Second: IN SHORT, Other end"]
+
+
 def test_odd_rows_lose_lines_in_a_defined_way(spark):
     line, other = prose(1, 10) + "\n", prose(2, 100_000)
     rows = [(1, None), (2, ""), (None, line), (3, line), (3, line), (4, line * 20_000), (4, other)]

@@ -59,7 +59,7 @@ def test_line_dedup_agrees_with_one_pass_in_order(spark, sample_corpus):
     found = sorted(queries.line_dedup(spark, sample_corpus).collect())
     assert [row.doc_id for row in found] == list(ids)
     cuts = [(list(map(tuple, row.removed)), row.text.encode()) for row in found]
-    assert cuts == brute_force.without_repeated_lines(texts, 20)
+    assert cuts == brute_force.without_repeated_lines(texts)
     assert all(row.n_bytes - row.n_removed == len(row.text.encode()) for row in found)
 
 
