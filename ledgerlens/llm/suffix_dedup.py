@@ -26,7 +26,7 @@ from ledgerlens.llm.rows import keyed
 from ledgerlens.llm.spans import cut_spans
 from ledgerlens.llm.suffix_sort import common_lengths, sort_with_overlaps
 from ledgerlens.operators.ordered import number_rows
-from ledgerlens.session import materialize, parallelism
+from ledgerlens.session import default_settings, materialize, parallelism
 
 SAMPLES_PER_BUCKET = 64
 # Of the suffixes of a sampled document, one in so many is drawn.
@@ -35,6 +35,8 @@ PACKET_BYTES = 2**24
 ANCHOR_BATCH_BYTES = 2**17
 
 _SPANS = "row_key binary, start bigint, end bigint, digest binary"
+# Has Spark free the disk that the records took before it shuffles the texts.
+_DISCARD_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _gathered(chunks: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -80,7 +82,7 @@ class _Buckets:
             order = np.argsort(bucket, kind="stable")
             starts = np.flatnonzero(changes(bucket[order]))
             raw = records.view(np.uint8).reshape(len(records), -1)
-            packets = [zstandard.compress(raw[part], 1) for part in np.split(order, starts[1:])]
+            packets = [zstandard.compress(raw[part]) for part in np.split(order, starts[1:])]
             yield pa.record_batch({"bucket": bucket[order[starts]], "packet": packets})
 
     def find_repeats(self, packets: pa.Table) -> pa.Table:
@@ -189,12 +191,13 @@ def remove_repeated_strings(
     count = min(max(needed, parallelism(rows.sparkSession)), max_buckets)
     buckets = _Buckets(anchoring, _draw_splitters(texts, anchoring, count, suffixes))
 
-    found = materialize(
-        map_texts(texts, buckets.deal, "bucket int, packet binary", ANCHOR_BATCH_BYTES)
-        .repartitionById(len(buckets.splitters) + 1, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda packets: buckets.find_repeats(packets), _SPANS)
-    )
+    with default_settings(rows.sparkSession, _DISCARD_SHUFFLE):
+        found = materialize(
+            map_texts(texts, buckets.deal, "bucket int, packet binary", ANCHOR_BATCH_BYTES)
+            .repartitionById(len(buckets.splitters) + 1, "bucket")
+            .groupBy("bucket")
+            .applyInArrow(lambda packets: buckets.find_repeats(packets), _SPANS)
+        )
     # A bucket reports each of its distinct boundary windows once, so these groups are small.
     across = (
         found.where(F.isnotnull("digest"))
