@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import changes
-from ledgerlens.llm.batches import Batches, byte_view, map_texts, sum_over_texts
+from ledgerlens.llm.batches import Batches, map_texts, sum_over_texts
 from ledgerlens.llm.rows import by_smallest_id, keyed, with_group_totals
 from ledgerlens.llm.shingles import COUNTER_BITS, shingle_sets, shingle_weights, signatures
 from ledgerlens.llm.signature_tree import merge_similar
@@ -64,11 +64,11 @@ class _Similarity:
             yield pa.record_batch(columns, ["doc_id", "row_key", "size", "set_key", "set_check"])
 
     def sign(self, weights: np.ndarray, batches: Batches) -> Batches:
-        """A row per set and signature. Only a signature that may be frequent has a `spread`."""
+        """A row per set and signature. One that may be frequent keeps its task's `spread`."""
         for batch in batches:
             sets = shingle_sets(batch["text"], self.words)
             keys, distinct = np.unique(sets.digests()[:, 0], return_index=True)
-            spreads = byte_view(batch["row_key"])[0].view("<i4")[4 * distinct]
+            spreads = batch["spread"].to_numpy()[distinct]
             for row, signature, is_rare in signatures(sets.take(distinct), weights, self.threshold):
                 columns = [signature, keys[row], pa.array(spreads[row], mask=is_rare)]
                 yield pa.record_batch(columns, ["signature", "set_key", "spread"])
@@ -101,7 +101,7 @@ def _bundles(rows: DataFrame, similarity: _Similarity) -> DataFrame:
     counts = sum_over_texts(rows.select("text"), similarity.count, (2**COUNTER_BITS,))
     weights = shingle_weights(counts)
     signed = map_texts(
-        rows.select("row_key", "text"),
+        rows.select(F.spark_partition_id().alias("spread"), "text"),
         lambda batches: similarity.sign(weights, batches),
         "signature bigint, set_key bigint, spread int",
     )
@@ -112,7 +112,7 @@ def _bundles(rows: DataFrame, similarity: _Similarity) -> DataFrame:
     frequent = with_group_totals(
         signed.where(~is_rare).drop(*ends),
         ["signature"],
-        ["spread"],
+        ["spread", "set_key"],
         bundle=(F.min, "set_key"),
         last=(F.max, "set_key"),
     )
@@ -129,14 +129,18 @@ def _each_of(parts: Column) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), parts - 1)
 
 
+def _tile(number: Column) -> Column:
+    """An id for a bundle's tile. One bundle's are consecutive, so they go to different tasks."""
+    return (F.shiftrightunsigned("bundle", 2) + number).alias("tile")
+
+
 def _within_tiles(members: DataFrame) -> DataFrame:
     """Seat each member in one tile of its bundle, and a few bridges in all of them."""
     tiles = F.col("tiles")
     is_bridge = _part_of(tiles * SETS_PER_BRIDGE, seed=1) == 0
     own = F.when(is_bridge, _each_of(tiles)).otherwise(F.array(_part_of(tiles)))
-    return members.withColumn("column", F.explode(own)).select(
-        F.xxhash64("bundle", "column").alias("tile"), "node", F.col("node").alias("class")
-    )
+    seated = members.withColumn("column", F.explode(own))
+    return seated.select(_tile(F.col("column")), "node", F.col("node").alias("class"))
 
 
 def _across_tiles(members: DataFrame, classes: DataFrame, tile_cost: int) -> DataFrame:
@@ -165,13 +169,14 @@ def _across_tiles(members: DataFrame, classes: DataFrame, tile_cost: int) -> Dat
         .withColumn("column", F.explode(F.array_remove(_each_of(F.col("tiles")), F.col("column"))))
         .withColumn("line", _part_of(F.col("lines"), seed=2))
     )
-    tile = F.xxhash64("bundle", "line", "column").alias("tile")
+    tile = _tile(F.col("line") * F.col("tiles") + F.col("column"))
     return hosts.unionByName(strays).select(tile, "node", "class")
 
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Bring the texts to their seats and join every tile with itself."""
-    tiles = seats.join(texts, "node").repartition(parallelism(seats.sparkSession), "tile")
+    tasks = parallelism(seats.sparkSession)
+    tiles = seats.join(texts, "node").repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
     tiles = tiles.sortWithinPartitions("tile").select("tile", "class", "text")
     return materialize(map_texts(tiles, similarity.link, "src bigint, dst bigint"))
 

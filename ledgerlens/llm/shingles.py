@@ -83,8 +83,10 @@ def shingle_sets(texts: pa.Array, words: int) -> ShingleSets:
 
 def shingle_weights(counts: np.ndarray) -> np.ndarray:
     """The weight for each counter: `RARE_WEIGHT`, unless its count stands out from the rest."""
-    doublings = np.ceil(np.log2(np.maximum(counts / (2 * counts.mean() + 8), 1)))
-    return np.maximum(RARE_WEIGHT / 2**doublings, 1).astype(np.uint8)
+    weights, bound = np.full(len(counts), RARE_WEIGHT, np.uint8), 2 * counts.mean() + 8
+    for doublings in range(RARE_WEIGHT.bit_length() - 1):
+        weights >>= counts > bound * 2**doublings
+    return weights
 
 
 def signatures(
