@@ -82,19 +82,25 @@ class Features:
 
 def choose_features(totals: np.ndarray, limit: int) -> Features:
     """The `limit` n-grams most surely commoner in toxic texts; none if a class is empty."""
-    seen = np.flatnonzero(totals[1])
-    clean, toxic = totals[:, seen] * COUNT_UNIT
     share = (totals[1].sum() + 1) / (totals.sum() + 2)
-    ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
-    evidence = sum(
-        count * np.log(np.maximum(count, COUNT_UNIT) / (expected * (clean + toxic)))
-        for count, expected in ((toxic, share), (clean, 1 - share))
-    )
-    telling = np.flatnonzero((ratios > 0) & (evidence > 0) & totals[0].any())
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:limit]])
+
+    def most_telling(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        clean, toxic = totals[:, hashes] * COUNT_UNIT
+        ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
+        evidence = sum(
+            count * np.log(np.maximum(count, COUNT_UNIT) / (expected * (clean + toxic)))
+            for count, expected in ((toxic, share), (clean, 1 - share))
+        )
+        telling = np.flatnonzero((ratios > 0) & (evidence > 0))
+        best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:limit]])
+        return hashes[best], ratios[best], evidence[best]
+
+    # Choosing among the winners of small heats needs little memory and gives the same n-grams.
+    heats = np.array_split(np.flatnonzero((totals[1] > 0) & totals[0].any()), 32)
+    hashes, ratios, evidence = most_telling(np.concatenate([most_telling(h)[0] for h in heats]))
     is_used = np.zeros(2**HASH_BITS, bool)
-    is_used[seen[best]] = True
-    return Features(seen[best], ratios[best], evidence[best], is_used)
+    is_used[hashes] = True
+    return Features(hashes, ratios, evidence, is_used)
 
 
 def fit_weights(
@@ -154,8 +160,8 @@ def train_toxicity_model(
     are collected to fit the weights. Without any usable label, every text scores 0.5.
     """
     sample = labelled_sample(documents, labels, max_training_rows)
-    totals = sum_over_texts(sample, add_class_counts, (2, 2**HASH_BITS))
-    features = choose_features(totals, max_features)
+    shape = (2, 2**HASH_BITS)
+    features = choose_features(sum_over_texts(sample, add_class_counts, shape), max_features)
     cells = map_column("text", features.as_lists, "array<struct<feature: int, value: float>>")
     rows = sample.select("draw", "label", cells.alias("cells")).toArrow().sort_by("draw")
     examples, marks = rows["cells"].combine_chunks(), rows["label"].to_numpy()
