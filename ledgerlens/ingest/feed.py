@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ledgerlens.ingest.constraints import refuse_duplicates, refuse_orphans
 from ledgerlens.ingest.journal import Journal, UpsertJournal
 from ledgerlens.ingest.parsing import parse_messages
 from ledgerlens.schema import TXNS
-from ledgerlens.session import materialize, new_folder
+from ledgerlens.session import concurrently, materialize, new_folder
 from ledgerlens.sources.tables import Source, StoredTable, read_table, snapshot
 
 
@@ -17,7 +19,7 @@ def _validate(feed: DataFrame, source: Source) -> DataFrame:
     """Each message once, parsed and checked against the parent tables in `source`."""
     parents = snapshot(feed.sparkSession, source, (key.parent for key in TXNS.foreign_keys))
     parsed = materialize(parse_messages(feed.dropDuplicates(["feed_id"])))
-    return refuse_orphans(parsed, TXNS, ["feed_id"], parents)
+    return materialize(refuse_orphans(parsed, TXNS, ["feed_id"], parents))
 
 
 def load_txn_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -29,11 +31,12 @@ def load_txn_feed(spark: SparkSession, source: Source, output: str | None = None
     `output` skips the messages already seen and adds to the table without rewriting it.
     """
     output = output or new_folder(spark, "txn-feed")
-    table = StoredTable(spark, output, TXNS).start_from(source)
+    table = StoredTable(spark, output, TXNS)
     journal = Journal(table, output, "txn_feed", ["feed_id"])
     messages = journal.unseen(read_table(spark, source, "txn_feed"))
     if messages is not None:
-        valid = _validate(messages, source)
+        steps = (table.start_from, partial(_validate, messages))
+        _, valid = concurrently(spark, lambda step: step(source), steps)
         journal.record(refuse_duplicates(valid, TXNS, ["feed_id"], journal.accepted()))
     journal.carry_out()
     loaded = F.when(F.col("verdict") == "loaded", F.col("row"))
@@ -58,7 +61,5 @@ def merge_txn_feed(spark: SparkSession, source: Source, output: str | None = Non
     table = StoredTable(spark, output, TXNS).start_from(source)
     combined = F.col("row").withField("created_at", F.coalesce("stored", "row")["created_at"])
     return UpsertJournal(table, output, "txn_versions", ["feed_id"]).merge(
-        read_table(spark, source, "txn_feed"),
-        lambda messages: materialize(_validate(messages, source)),
-        combined,
+        read_table(spark, source, "txn_feed"), partial(_validate, source=source), combined
     )

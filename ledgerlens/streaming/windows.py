@@ -64,21 +64,24 @@ class _LiveRule:
         deadline = F.col("txn_timestamp") + seconds(limits.lateness_seconds)
         is_late = F.coalesce("created_at", "txn_timestamp") > deadline
 
-        def take(on_time: DataFrame, label: str) -> None:
-            # Evidence is written last, so until then it holds just the batches before this one.
-            if not evidence.has(label):
-                with cached(self.condense(on_time)) as new:
-                    self._judge_again(new, evidence, label)
-                    evidence.append(new, label).compact()
-
         def apply(batch: DataFrame, label: str) -> None:
-            steps = {take: batch.where(~is_late), late.append: batch.where(is_late)}
-            concurrently(spark, lambda step: step(steps[step], label), steps)
+            with cached(self.condense(batch.where(~is_late))) as new:
+                before, after = self._judge_again(new, evidence, label)
+                with cached(after):
+                    writes = (
+                        lambda: evidence.append(new, label).compact(),
+                        lambda: exchange(self.findings, before, after, label),
+                        lambda: late.append(batch.where(is_late), label),
+                    )
+                    concurrently(spark, lambda write: write(), writes)
 
         job.run(lambda txns: to_batches(txns, apply), "txns")
         return self.findings.rows()
 
-    def _judge_again(self, new: DataFrame, evidence: KeyedTable, label: str) -> None:
+    def _judge_again(
+        self, new: DataFrame, evidence: KeyedTable, label: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The findings that `new` evidence can affect: as stored, and as they should be."""
         time = F.col(self.findings.time).cast(TIME)
         day, reach = (F.unix_date(t.cast("date")) for t in (time, time + seconds(self.lookback)))
         days = {n for (n,) in new.select(F.explode(F.sequence(day, reach))).distinct().collect()}
@@ -86,9 +89,11 @@ class _LiveRule:
         earlier = evidence.rows({number - back for number in days for back in days_back})
 
         before = narrowed(self.findings.rows(days), new, self.subject)
-        after = self.judge(new.unionByName(narrowed(earlier, new, self.subject)))
-        with cached(after.where(F.array_contains(literal_array(days, "int"), day))) as after:
-            exchange(self.findings, before, after.select(before.columns), label)
+        known = narrowed(earlier, new, self.subject)
+        # A batch that is offered again after a stop may have stored its evidence already.
+        after = self.judge(known if evidence.has(label) else new.unionByName(known))
+        is_affected = F.array_contains(literal_array(days, "int"), day)
+        return before, after.where(is_affected).select(before.columns)
 
 
 def stream_minute_velocity(

@@ -64,7 +64,7 @@ def thirds(bank: str, table: str) -> list[list[dict]]:
         ("stream_login_failure_runs", "logins", "evidence/failure_runs"),
         ("stream_minute_velocity", "txns", "evidence/bursts"),
         ("stream_daily_outflow", "txns", "output/outflows"),
-        ("stream_card_city_hop", "txns", "evidence/hops"),
+        ("stream_card_city_hop", "txns", "output/hops"),
     ],
 )
 def test_shuffled_files_and_a_kill_in_mid_batch_do_not_change_the_result(
