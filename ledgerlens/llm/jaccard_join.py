@@ -7,7 +7,7 @@ then joined with itself through a tree of its own. Copies of one set take part o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, pairwise
@@ -22,7 +22,7 @@ from ledgerlens.llm.arrays import changes
 from ledgerlens.llm.batches import Batches, map_texts, sum_over_texts
 from ledgerlens.llm.rows import by_smallest_id, keyed, with_group_totals
 from ledgerlens.llm.shingles import COUNTER_BITS, shingle_sets, shingle_weights, signatures
-from ledgerlens.llm.signature_tree import merge_similar
+from ledgerlens.llm.signature_tree import linked_pairs, merge_similar
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.joins import lookup
 from ledgerlens.session import materialize, parallelism
@@ -81,6 +81,24 @@ class _Similarity:
             if edges := dict(zip(before[before != after], after[before != after])):
                 yield pa.record_batch({"src": list(edges), "dst": list(edges.values())})
 
+    def tally(self, batches: Batches) -> Batches:
+        """For each tile and node, how many rows the sets that it is linked with stand for.
+
+        A pair counts only between the two sides of a tile, and in the lowest bundle that it shares.
+        """
+        for tile in _tiles(batches):
+            node, copies, *labels = (
+                tile[name].to_numpy() for name in ("node", "copies", "met_in", "side")
+            )
+            earlier, links = list(map(set, tile["earlier"].to_pylist())), np.zeros_like(copies)
+            sets = shingle_sets(tile["text"], self.words)
+            for left, right in linked_pairs(sets, self.threshold, *labels):
+                pairs = zip(left.tolist(), right.tolist())
+                is_new = np.fromiter((earlier[a].isdisjoint(earlier[b]) for a, b in pairs), bool)
+                np.add.at(links, left[is_new], copies[right[is_new]])
+                np.add.at(links, right[is_new], copies[left[is_new]])
+            yield pa.record_batch({"node": node[links > 0], "links": links[links > 0]})
+
 
 def _catalogue(rows: DataFrame, similarity: _Similarity) -> DataFrame:
     """Each row's set `size` and `set_key`, a unique `number`, and as `node` its first copy's."""
@@ -173,37 +191,79 @@ def _across_tiles(members: DataFrame, classes: DataFrame, tile_cost: int) -> Dat
     return hosts.unionByName(strays).select(tile, "node", "class")
 
 
-def _links(seats: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Bring the texts to their seats and join every tile with itself."""
-    tasks = parallelism(seats.sparkSession)
-    tiles = seats.join(texts, "node").repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
-    tiles = tiles.sortWithinPartitions("tile").select("tile", "class", "text")
-    return materialize(map_texts(tiles, similarity.link, "src bigint, dst bigint"))
+def _between_parts(members: DataFrame) -> DataFrame:
+    """Cut each bundle into parts, and give every two of them a tile, and each one with itself.
 
-
-def _classes(rows: DataFrame, nodes: DataFrame, similarity: _Similarity, limit: int) -> DataFrame:
-    """The `component` of every `node` that is similar to another."""
-    costs = nodes.select("set_key", "node", "row_key", (F.col("size") + SET_COST).alias("cost"))
-    members = materialize(_bundles(rows, similarity).join(costs, "set_key"))
-    needed = members.select("node", "row_key").distinct()
-    texts = materialize(
-        rows.join(needed, "row_key").dropDuplicates(["row_key"]).select("node", "text")
+    A member brings the `earlier` bundles that it is in, which are no more than its signatures.
+    Members that have `met_in` the same one, or sit on the same `side`, need no comparing.
+    """
+    own_bundles = F.collect_list("bundle").over(Window.partitionBy("node"))
+    part, other, parts = _part_of(F.col("tiles")), F.col("other"), F.col("tiles")
+    return (
+        members.withColumn("earlier", own_bundles)
+        .withColumn("earlier", F.filter("earlier", lambda bundle: bundle < F.col("bundle")))
+        .withColumn("other", F.explode(_each_of(parts)))
+        .select(
+            _tile(F.least(part, other) * parts + F.greatest(part, other)),
+            "node",
+            "copies",
+            "earlier",
+            F.coalesce(F.array_min("earlier"), "node").alias("met_in"),
+            F.when(part == other, F.col("node")).otherwise(part).alias("side"),
+        )
     )
-    fair_share = (members.agg(F.sum("cost")).first()[0] or 0) / parallelism(rows.sparkSession)
-    tile_cost = min(limit, max(fair_share, limit * SMALLEST_TILE_SHARE))
-    members = with_group_totals(members, ["bundle"], ["node"], total=(F.sum, "cost"))
-    tiles = F.ceil(F.col("total") / tile_cost).alias("tiles")
-    members = materialize(members.select("bundle", "node", "cost", tiles))
 
-    links = _links(_within_tiles(members), texts, similarity)
-    classes = connected_components(links)
-    seats = _across_tiles(members.where(F.col("tiles") > 1), classes, tile_cost)
-    further = _links(seats, texts, similarity)
-    return classes if further.isEmpty() else connected_components(links.union(further))
+
+class _SelfJoin:
+    """The bundles of some distinct sets, with their sizes in `tiles`, and their members' texts."""
+
+    def __init__(self, rows: DataFrame, nodes: DataFrame, similarity: _Similarity, limit: int):
+        self.similarity, self.tasks = similarity, parallelism(rows.sparkSession)
+        costs = nodes.select("set_key", "node", "row_key", (F.col("size") + SET_COST).alias("cost"))
+        members = materialize(_bundles(rows, similarity).join(costs, "set_key"))
+        needed = members.select("node", "row_key").distinct()
+        self.texts = materialize(
+            rows.join(needed, "row_key").dropDuplicates(["row_key"]).select("node", "text")
+        )
+        fair_share = (members.agg(F.sum("cost")).first()[0] or 0) / self.tasks
+        self.tile_cost = min(limit, max(fair_share, limit * SMALLEST_TILE_SHARE))
+        members = with_group_totals(members, ["bundle"], ["node"], total=(F.sum, "cost"))
+        tiles = F.ceil(F.col("total") / self.tile_cost).alias("tiles")
+        self.members = materialize(members.select("bundle", "node", "cost", tiles))
+
+    def classes(self) -> DataFrame:
+        """The `component` of every `node` that is similar to another."""
+        links = self._links(_within_tiles(self.members))
+        classes = connected_components(links)
+        cut_up = self.members.where(F.col("tiles") > 1)
+        further = self._links(_across_tiles(cut_up, classes, self.tile_cost))
+        return classes if further.isEmpty() else connected_components(links.union(further))
+
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """For each `node` and its number of `copies`, the `n_links` that one of them has."""
+        seats = _between_parts(self.members.join(copies, "node"))
+        similar = self._in_tiles(seats, self.similarity.tally, "node bigint, links bigint")
+        same = copies.select("node", (F.col("copies") - 1).alias("links"))
+        return materialize(similar.union(same).groupBy("node").agg(F.sum("links").alias("n_links")))
+
+    def _links(self, seats: DataFrame) -> DataFrame:
+        return materialize(self._in_tiles(seats, self.similarity.link, "src bigint, dst bigint"))
+
+    def _in_tiles(
+        self, seats: DataFrame, work: Callable[[Batches], Batches], schema: str
+    ) -> DataFrame:
+        """Bring the texts to their seats and have `work` join every tile with itself."""
+        task = (F.col("tile") % self.tasks).cast("int")
+        tiles = seats.join(self.texts, "node").repartitionById(self.tasks, task)
+        return map_texts(tiles.sortWithinPartitions("tile"), work, schema)
 
 
 def near_duplicate_classes(
-    documents: DataFrame, words: int = 5, threshold: float = 0.8, tile_shingles: int = 2**19
+    documents: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = 2**19,
+    count_links: bool = False,
 ) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id`, `kept` and `row_key`.
 
@@ -213,6 +273,10 @@ def near_duplicate_classes(
     blank text has no shingles and is linked with nothing. Rows that agree in id and text get the
     same result.
 
+    `count_links` adds `n_links`, the exact number of other rows that a row is linked with. Pairs
+    are counted inside the tasks and never emitted, but the work then grows with the square of a
+    crowd of different near copies, where finding its class is linear.
+
     A tree holds up to about twice `tile_shingles`, which does not affect the result.
     """
     if words < 1 or not 0 < threshold <= 1:
@@ -220,12 +284,17 @@ def near_duplicate_classes(
     rows, similarity = keyed(documents), _Similarity(words, Fraction(threshold).limit_denominator())
     catalogue = _catalogue(rows, similarity)
     nodes = catalogue.where(F.col("number") == F.col("node"))
-    classes = _classes(rows, nodes, similarity, tile_shingles)
+    join = _SelfJoin(rows, nodes, similarity, tile_shingles)
 
-    is_blank = F.col("size") == 0
+    is_blank, extra = F.col("size") == 0, []
     component = F.when(is_blank, F.col("number")).otherwise(F.coalesce("component", "node"))
-    classified = lookup(catalogue, classes, "node", ["number"]).withColumn("component", component)
-    classified = materialize(classified.select("doc_id", "row_key", "size", "number", "component"))
+    classified = lookup(catalogue, join.classes(), "node", ["number"])
+    if count_links:
+        copies = catalogue.where(~is_blank).groupBy("node").agg(F.count("*").alias("copies"))
+        counts, extra = join.link_counts(copies), [F.zeroifnull("n_links").alias("n_links")]
+        classified = lookup(classified, counts, "node", ["number"], plan_on=catalogue)
+    described = ["doc_id", "row_key", "size", "number", component.alias("component"), *extra]
+    classified = materialize(classified.select(described))
     first = F.min, F.struct(*by_smallest_id())
     return with_group_totals(classified, ["component"], ["number"], first=first).select(
         "doc_id",
@@ -233,4 +302,5 @@ def near_duplicate_classes(
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.row_key") == F.col("row_key")).alias("kept"),
         "row_key",
+        *extra,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,6 +15,8 @@ FAN_OUT = 4
 BITS_PER_SHINGLE = 8
 WORDS_PER_STEP = 2**15
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 _CHILD_PAIRS = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
 
 
@@ -56,8 +59,11 @@ def _are_similar(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> boo
     return _suffices(overlap, len(one) + len(other), threshold)
 
 
-def _leaves(sets: ShingleSets) -> _Level:
-    """One node per set. The commonest shingles get bits of their own, and the rest wrap around."""
+def _leaves(sets: ShingleSets) -> tuple[_Level, bool]:
+    """One node per set, and whether every shared shingle has a bit of its own.
+
+    The commonest shingles are served first, and the rest wrap around.
+    """
     _, shingle, counts = np.unique(sets.hashes, return_inverse=True, return_counts=True)
     common = np.flatnonzero(counts > 1)
     width = 64 * (min(len(common), BITS_PER_SHINGLE * len(sets.hashes) // len(sets)) // 64 + 1)
@@ -68,45 +74,88 @@ def _leaves(sets: ShingleSets) -> _Level:
     flags = np.zeros((len(sets), width), bool)
     flags[owner, bit[shingle[shared]]] = True
     hidden = np.bincount(owner, minlength=len(sets)) - np.count_nonzero(flags, axis=1)
-    return _Level(np.packbits(flags, axis=1).view(np.uint64), hidden, sets.sizes, sets.sizes)
+    bitmaps = np.packbits(flags, axis=1).view(np.uint64)
+    return _Level(bitmaps, hidden, sets.sizes, sets.sizes), len(common) <= width
 
 
-def merge_similar(sets: ShingleSets, classes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each non-empty set, the lowest of `classes` that similar sets connect its own with.
+def _crowds(labels: np.ndarray) -> np.ndarray:
+    """A number for each label that several sets bear, and -1 for all the others."""
+    _, number, size = np.unique(labels, return_inverse=True, return_counts=True)
+    return np.where(size[number] > 1, number, -1)
+
 
-    The tree is traversed against itself. A pair of nodes is dropped if no overlap below it can be
-    large enough, or if all its sets are in one class by then. A crowd of near copies therefore
-    costs about one exact comparison per member.
+class _Tree:
+    """A tree whose leaves are the non-empty sets in `order`, each with its `labels` of every kind.
+
+    Two sets that agree in any kind of label are never paired.
     """
-    _, class_number, class_size = np.unique(classes, return_inverse=True, return_counts=True)
-    crowd = np.where(class_size[class_number] > 1, class_number, -1)
-    # Sets with the same lowest hash are likely to be alike, which keeps their parents tight.
-    order = np.lexsort((sets.sizes, sets.hashes[sets.offsets[:-1]], crowd))
-    sets, classes = sets.take(order), classes[order]
-    levels = [_leaves(sets)]
-    while len(levels[-1].bitmaps) > 1:
-        levels.append(levels[-1].parents())
-
-    step = WORDS_PER_STEP // levels[0].bitmaps.shape[1] + 1
-    waiting = [(len(levels) - 1, np.array([0]), np.array([0]))]
-    while waiting:
-        height, left, right = waiting.pop()
-        firsts = np.arange(0, len(sets), FAN_OUT**height)
-        low, high = np.minimum.reduceat(classes, firsts), np.maximum.reduceat(classes, firsts)
-        apart = np.minimum(low[left], low[right]) < np.maximum(high[left], high[right])
-        left, right = left[apart], right[apart]
-        hopeful = levels[height].may_link(left, right, threshold)
-        left, right = left[hopeful], right[hopeful]
-        if height == 0:
-            for one, other in zip(left.tolist(), right.tolist()):
-                pair = classes[one], classes[other]
-                if pair[0] != pair[1] and _are_similar(sets[one], sets[other], threshold):
-                    classes[classes == max(pair)] = min(pair)
-        else:
+
+    def __init__(self, sets: ShingleSets, *labels: np.ndarray):
+        # Sets with the same lowest hash are likely to be alike, which keeps their parents tight.
+        self.order = np.lexsort((sets.sizes, sets.hashes[sets.offsets[:-1]], *map(_crowds, labels)))
+        self.sets, self.labels = sets.take(self.order), [kind[self.order] for kind in labels]
+        leaves, self.is_exact = _leaves(self.sets)
+        self.levels = [leaves]
+        while len(self.levels[-1].bitmaps) > 1:
+            self.levels.append(self.levels[-1].parents())
+
+    def candidates(self, threshold: Fraction) -> Iterator[Pairs]:
+        """The pairs of leaves that may link, a bounded number at a time.
+
+        The tree is traversed against itself. A pair of nodes is dropped if no overlap below it can
+        be large enough, or if all its sets bear one label. Labels may be merged along the way.
+        """
+        step = WORDS_PER_STEP // self.levels[0].bitmaps.shape[1] + 1
+        waiting = [(len(self.levels) - 1, np.array([0]), np.array([0]))]
+        while waiting:
+            height, left, right = waiting.pop()
+            left, right = self._apart(height, left, right)
+            hopeful = self.levels[height].may_link(left, right, threshold)
+            left, right = left[hopeful], right[hopeful]
+            if height == 0:
+                yield left, right
+                continue
             left = (FAN_OUT * left[:, None] + _CHILD_PAIRS[0]).ravel()
             right = (FAN_OUT * right[:, None] + _CHILD_PAIRS[1]).ravel()
-            exists = np.flatnonzero((left <= right) & (right < len(levels[height - 1].bitmaps)))
+            children = len(self.levels[height - 1].bitmaps)
+            exists = np.flatnonzero((left <= right) & (right < children))
             for first in range(0, len(exists), step):
                 pairs = exists[first : first + step]
                 waiting.append((height - 1, left[pairs], right[pairs]))
-    return classes[np.argsort(order)]
+
+    def _apart(self, height: int, left: np.ndarray, right: np.ndarray) -> Pairs:
+        """The pairs of nodes below which there is more than one label of each kind."""
+        firsts = np.arange(0, len(self.sets), FAN_OUT**height)
+        for labels in self.labels:
+            low, high = np.minimum.reduceat(labels, firsts), np.maximum.reduceat(labels, firsts)
+            apart = np.minimum(low[left], low[right]) < np.maximum(high[left], high[right])
+            left, right = left[apart], right[apart]
+        return left, right
+
+
+def merge_similar(sets: ShingleSets, classes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each non-empty set, the lowest of `classes` that similar sets connect its own with.
+
+    Sets that are in one class by then are not compared, so a crowd of near copies costs about one
+    exact comparison per member.
+    """
+    tree = _Tree(sets, classes)
+    sets, (classes,) = tree.sets, tree.labels
+    for left, right in tree.candidates(threshold):
+        for one, other in zip(left.tolist(), right.tolist()):
+            pair = classes[one], classes[other]
+            if pair[0] != pair[1] and _are_similar(sets[one], sets[other], threshold):
+                classes[classes == max(pair)] = min(pair)
+    return classes[np.argsort(tree.order)]
+
+
+def linked_pairs(sets: ShingleSets, threshold: Fraction, *labels: np.ndarray) -> Iterator[Pairs]:
+    """Each pair of similar sets that differ in all `labels`, once, a bounded number at a time."""
+    tree = _Tree(sets, np.arange(len(sets)), *labels)
+    for left, right in tree.candidates(threshold):
+        left, right = tree.order[left], tree.order[right]
+        if not tree.is_exact:
+            verdicts = (_are_similar(sets[a], sets[b], threshold) for a, b in zip(left, right))
+            is_linked = np.fromiter(verdicts, bool)
+            left, right = left[is_linked], right[is_linked]
+        yield left, right

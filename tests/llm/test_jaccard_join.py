@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from random import Random
 
@@ -74,6 +74,19 @@ def test_the_tree_finds_the_same_classes_as_all_pairs(threshold):
     assert list(found) == [row[2] for row in jaccard_classes(list(enumerate(texts)), 3, threshold)]
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [_families(5, 400), [edited(prose(0, 100), 1 + n % 4, n) for n in range(200)]],
+    ids=["shingles share bits", "each shingle has its own bit"],
+)
+def test_the_tree_yields_each_link_between_labels_once(texts):
+    sets, labels = shingle_sets(pa.array(texts), 3), np.arange(len(texts)) % 3
+    found = signature_tree.linked_pairs(sets, Fraction(4, 5), labels)
+    pairs = sorted(tuple(sorted(pair)) for left, right in found for pair in zip(left, right))
+    expected = similar_pairs([shingles(text, 3) for text in texts], 0.8)
+    assert pairs == [(i, j) for i, j in expected if labels[i] != labels[j]] != []
+
+
 def test_a_crowd_costs_one_comparison_per_member(monkeypatch):
     calls, compare = [], signature_tree._are_similar
     monkeypatch.setattr(signature_tree, "_are_similar", lambda *a: calls.append(1) or compare(*a))
@@ -95,6 +108,22 @@ def test_no_link_is_lost_between_tiles(spark, words, threshold):
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_each_link_counts_once_however_many_bundles_and_tiles_hold_it(spark):
+    crowd = [edited(prose("crowd", 200), 1 + n % 4, n) for n in range(150)]
+    texts = crowd + [crowd[0]] * 40 + [crowd[1].upper(), None, "", ""] + _families(3, 150)
+    rows = list(enumerate(texts)) + [(None, crowd[2]), (5, crowd[5])]
+    found = near_duplicate_classes(documents_of(spark, rows), 3, 0.9, 5_000, count_links=True)
+    pairs = similar_pairs([shingles(text, 3) for _, text in rows], 0.9)
+    links = Counter(row for pair in pairs for row in pair)
+    expected = Counter((doc_id, links[row]) for row, (doc_id, _) in enumerate(rows))
+    assert Counter(rows_of(found, "doc_id", "n_links")) == expected
+
+
+def test_an_empty_table_has_no_links_to_count(spark):
+    found = near_duplicate_classes(documents_of(spark, []), count_links=True)
+    assert found.dtypes[-1] == ("n_links", "bigint") and found.collect() == []
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     nine, long = " ".join("abcdefghijk"), " ".join(f"w{n}" for n in range(150_000))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\twords"), (5, "two\twords")]
