@@ -19,6 +19,8 @@ COUNTER_BITS = 22
 PARTS_PER_DIFFERENCE = 3
 # A rare shingle weighs this much in a part, and half as much for each doubling of its frequency.
 RARE_WEIGHT = 64
+# A counter stands out once it exceeds the median by this count plus so many median deviations.
+RARE_COUNT, RARE_DEVIATIONS = 8, 8
 
 
 @dataclass(frozen=True)
@@ -82,10 +84,16 @@ def shingle_sets(texts: pa.Array, words: int) -> ShingleSets:
 
 
 def shingle_weights(counts: np.ndarray) -> np.ndarray:
-    """The weight for each counter: `RARE_WEIGHT`, unless its count stands out from the rest."""
-    weights, bound = np.full(len(counts), RARE_WEIGHT, np.uint8), 2 * counts.mean() + 8
+    """The weight for each counter: `RARE_WEIGHT`, unless its count stands out from the rest.
+
+    In a large corpus countless rare shingles fill all counters about equally. Boilerplate need only
+    show above the scatter of that level, which grows far more slowly than the level itself.
+    """
+    excess = counts - int(np.median(counts))
+    bound = RARE_COUNT + RARE_DEVIATIONS * np.median(np.abs(excess), overwrite_input=True)
+    weights = np.full(len(counts), RARE_WEIGHT, np.uint8)
     for doublings in range(RARE_WEIGHT.bit_length() - 1):
-        weights >>= counts > bound * 2**doublings
+        weights >>= excess > bound * 2**doublings
     return weights
 
 

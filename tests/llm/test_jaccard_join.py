@@ -32,9 +32,11 @@ def _families(seed: int, count: int) -> list[str]:
     return texts
 
 
-def _signatures_of(texts: list[str], words: int, threshold: float) -> dict[int, set]:
+def _signatures_of(texts: list[str], words: int, threshold: float, rest: int = 0) -> dict[int, set]:
+    """`rest` is how many shingles the rest of the corpus adds to a counter, on average."""
     sets, found = shingle_sets(pa.array(texts), words), defaultdict(set)
-    weights = shingle_weights(np.bincount(sets.counters, minlength=2**COUNTER_BITS))
+    others = np.random.default_rng(0).poisson(rest, 2**COUNTER_BITS)
+    weights = shingle_weights(others + np.bincount(sets.counters, minlength=2**COUNTER_BITS))
     for numbers, values, _ in signatures(sets, weights, Fraction(str(threshold))):
         for number, value in zip(numbers, values):
             found[number].add(value)
@@ -60,6 +62,13 @@ def test_similar_sets_share_a_signature(words, threshold):
     assert pairs and all(signed[i] & signed[j] for i, j in pairs)
 
 
+def test_boilerplate_still_shows_where_a_large_corpus_fills_every_counter():
+    footer = prose("footer", 100)
+    texts = [f"{footer} {prose(n, 100)}" for n in range(3_000)]
+    signed = _signatures_of(texts, 3, 0.9, rest=3_000).values()
+    assert len(set().union(*signed)) > 0.999 * sum(map(len, signed))
+
+
 def test_boilerplate_makes_no_common_signature():
     texts = [f"{prose('footer', 100)} {prose(n, 100)}" for n in range(300)]
     signed = _signatures_of(texts, 3, 0.9).values()
