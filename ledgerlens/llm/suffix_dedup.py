@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.anchors import Anchoring
-from ledgerlens.llm.arrays import changes
+from ledgerlens.llm.arrays import changes, scramble
 from ledgerlens.llm.batches import Batches, map_texts
 from ledgerlens.llm.rows import keyed
 from ledgerlens.llm.spans import cut_spans
@@ -34,6 +34,7 @@ SAMPLE_THINNING = 16
 PACKET_BYTES = 2**24
 ANCHOR_BATCH_BYTES = 2**17
 
+_PACKETS = "bucket int, shard int, packet binary"
 _SPANS = "row_key binary, start bigint, end bigint, digest binary"
 # Has Spark free the disk that the records took before it shuffles the texts.
 _DISCARD_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -68,25 +69,32 @@ def _span_table(
 
 @dataclass(frozen=True)
 class _Buckets:
-    """Bucket b holds the records whose key is at least `splitters[b - 1]` and below the next."""
+    """Bucket b holds the records whose key is at least `splitters[b - 1]` and below the next.
+
+    It is worked off in so many `shards`, by a hash of the lead, which equal windows have in common.
+    """
 
     anchoring: Anchoring
     splitters: np.ndarray
+    shards: int = 1
 
     def deal(self, batches: Batches) -> Batches:
-        """Turn texts into compressed packets of records, each for one bucket."""
+        """Turn texts into compressed packets of records, each for one shard of one bucket."""
         chunks = chain.from_iterable(map(self.anchoring.records, batches))
         for records in _gathered(chunks, PACKET_BYTES):
             keys = np.ascontiguousarray(records["key"]).view(self.splitters.dtype).ravel()
             bucket = np.searchsorted(self.splitters, keys, "right").astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            starts = np.flatnonzero(changes(bucket[order]))
+            leads = np.ascontiguousarray(records["key"][:, : self.anchoring.lead]).view("<u8")
+            shard = (scramble(leads).sum(axis=1) % self.shards).astype(np.int32)
+            order = np.lexsort((shard, bucket))
+            starts = np.flatnonzero(changes(bucket[order], shard[order]))
             raw = records.view(np.uint8).reshape(len(records), -1)
             packets = [zstandard.compress(raw[part]) for part in np.split(order, starts[1:])]
-            yield pa.record_batch({"bucket": bucket[order[starts]], "packet": packets})
+            columns = [bucket[order[starts]], shard[order[starts]], packets]
+            yield pa.record_batch(columns, ["bucket", "shard", "packet"])
 
     def find_repeats(self, packets: pa.Table) -> pa.Table:
-        """The spans that repeat within one bucket, and its boundary windows with their `digest`."""
+        """The spans that repeat within one shard, and its boundary windows with their `digest`."""
         length, lead = self.anchoring.length, self.anchoring.lead
         unpacked = (zstandard.decompress(packet.as_buffer()) for packet in packets["packet"])
         records = np.frombuffer(b"".join(unpacked), self.anchoring.record)
@@ -181,21 +189,22 @@ def remove_repeated_strings(
     row counts, whatever its id, so repeated rows remove one another.
 
     A task sorts about `bucket_bytes` of records at a time. `max_buckets` bounds the splitters that
-    each executor holds; beyond it the buckets grow instead. Neither affects the result. Windows are
-    compared byte by byte within a bucket, and by 128-bit digests across buckets.
+    each executor holds; beyond it the buckets grow and are sorted shard by shard. Neither affects
+    the result. Windows are compared byte by byte within a bucket, and by 128-bit digests across.
     """
     rows, anchoring = keyed(documents), Anchoring(min_length)
     texts = rows.select("row_key", "text")
     suffixes = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / anchoring.reach
     needed = math.ceil(suffixes * anchoring.record.itemsize / bucket_bytes)
     count = min(max(needed, parallelism(rows.sparkSession)), max_buckets)
-    buckets = _Buckets(anchoring, _draw_splitters(texts, anchoring, count, suffixes))
+    splitters = _draw_splitters(texts, anchoring, count, suffixes)
+    buckets = _Buckets(anchoring, splitters, shards=max(1, math.ceil(needed / count)))
 
     with default_settings(rows.sparkSession, _DISCARD_SHUFFLE):
         found = materialize(
-            map_texts(texts, buckets.deal, "bucket int, packet binary", ANCHOR_BATCH_BYTES)
+            map_texts(texts, buckets.deal, _PACKETS, ANCHOR_BATCH_BYTES)
             .repartitionById(len(buckets.splitters) + 1, "bucket")
-            .groupBy("bucket")
+            .groupBy("bucket", "shard")
             .applyInArrow(lambda packets: buckets.find_repeats(packets), _SPANS)
         )
     # A bucket reports each of its distinct boundary windows once, so these groups are small.

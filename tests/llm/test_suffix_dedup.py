@@ -53,6 +53,16 @@ def test_repeats_are_found_across_many_small_buckets(spark, length, bucket_bytes
     _assert_exact(spark, _patchwork(length, length), length, bucket_bytes=bucket_bytes)
 
 
+def test_buckets_that_outgrow_a_task_are_sorted_in_shards(spark):
+    _assert_exact(spark, _patchwork(1, 45), 45, bucket_bytes=3_000, max_buckets=4)
+
+    texts = [prose(n, 500) for n in range(100)]
+    batch = pa.record_batch({"row_key": [bytes(16)] * len(texts), "text": texts})
+    (packets,) = suffix_dedup._Buckets(Anchoring(400), np.empty(0, "S408"), shards=8).deal([batch])
+    sizes = list(map(len, packets["packet"].to_pylist()))
+    assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_the_length_is_exact_and_matches_stop_at_documents(spark):
     a, b, c = (prose(seed, 100)[:400] for seed in "abc")
     texts = [f"1{a}2", f"3{a}4", f"5{b[:399]}6", f"7{b[:399]}8", c, c[:200], c[200:], "z" * 401]
