@@ -102,7 +102,7 @@ def label_from_investigations(
     An outcome replaces any label but a definite one that came from an investigation itself. Stored
     labels that say the opposite of an outcome, replaced or not, are added once to
     `<output>/contradicted_labels` for review. Returns the merged table with each row's `action`:
-    'inserted', 'updated' or 'unchanged'.
+    'inserted', 'updated' or 'unchanged'. The table is rewritten only if a stored label changes.
     """
     output = output or new_folder(spark, "labels")
     table = StoredTable(spark, output, TRANSACTION_LABELS)
@@ -122,5 +122,9 @@ def label_from_investigations(
     stays = outcome.isNull() | is_settled
     action = F.when(stays, "unchanged").when(stored.isNull(), "inserted").otherwise("updated")
     merged = both.withColumns({"row": F.when(stays, stored).otherwise(outcome), "action": action})
-    table.replace(merged.select("row.*"))
+    updated, inserted = (merged.where(F.col("action") == name) for name in ("updated", "inserted"))
+    if not table.exists() or not updated.isEmpty():
+        table.replace(merged.select("row.*"))
+    elif not inserted.isEmpty():
+        table.append(inserted.select("row.*"))
     return merged.select("row.*", "action")
