@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import Batches, fold, map_texts
-from ledgerlens.llm.rows import by_smallest_id, keyed, row_key, split_large_groups
+from ledgerlens.llm.rows import (
+    by_smallest_id,
+    keyed,
+    row_key,
+    split_large_groups,
+    with_group_totals,
+)
 from ledgerlens.llm.spans import cut_spans
 from ledgerlens.operators.joins import lookup
 from ledgerlens.session import materialize
 
 BATCH_BYTES = 2**21
 
-_FOUND = pa.struct(dict.fromkeys(["row", "start", "end"], pa.int64()) | {"digest": pa.binary()})
+_NUMBERS = ["row", "start", "end", "reach", "needed"]
+_FOUND = pa.struct(dict.fromkeys(_NUMBERS, pa.int64()) | {"digest": pa.binary()})
+# Any run of Unicode white space in UTF-8. U+3000 is the last such character.
+_BLANK = re.compile(f"(?:{'|'.join(filter(str.isspace, map(chr, range(0x3001))))})*".encode())
 
 
 @dataclass(frozen=True)
 class Unit:
-    """Text up to a match of the pattern `separator`. Under `min_chars` it may recur by chance."""
+    """Text of at least `min_chars`, up to a match of the pattern `separator`.
+
+    Under `sure_chars` it may recur by chance, so a repeat needs further evidence.
+    """
 
     separator: bytes
     min_chars: int
+    sure_chars: int = 1
 
 
 PARAGRAPHS = Unit(rb"\n\s*\n", 20)
-LINES = Unit(rb"\n", 20)
+LINES = Unit(rb"\n", 1, sure_chars=20)
 # Crawled prose has a whole paragraph on each line, so a quotation in it repeats no line.
 CLAUSES = Unit(rb"[.!?,;:]\s|\n", 40)
 
 
-def _digests(text: bytes, units: Sequence[Unit]) -> Iterator[tuple[int, int, bytes]]:
-    """The start, end and 128-bit digest of each unit that is long enough, with its separator."""
-    found: dict[bytes, list[tuple[int, int]]] = {}
+def _digests(text: bytes, units: Sequence[Unit]) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """The start, end, reach, needed copies and 128-bit digest of each unit, with its separator.
+
+    A unit reaches over the white space after it, and needs enough copies to fill `sure_chars`.
+    """
+    found: dict[bytes, list[tuple[int, int, int]]] = {}
     for unit in units:
         ends = [match.end() for match in re.finditer(unit.separator, text)]
         for start, end in zip([0, *ends], [*ends, len(text)]):
@@ -46,16 +63,36 @@ def _digests(text: bytes, units: Sequence[Unit]) -> Iterator[tuple[int, int, byt
                 normalised = fold(text[start:end].decode(errors="replace"))
                 if normalised and len(normalised) >= unit.min_chars:
                     digest = xxhash.xxh3_128_digest(normalised.encode())
-                    found.setdefault(digest, []).append((start, end))
+                    needed = math.ceil(unit.sure_chars / len(normalised))
+                    found.setdefault(digest, []).append((start, end, needed))
     # A line of one clause is a unit of both kinds, but no repeat of itself.
     for digest, spans in found.items():
         reached = 0
-        for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        for start, end, needed in sorted(spans, key=lambda span: (span[0], -span[1])):
             if start >= reached:
-                yield start, end, digest
+                yield start, end, _BLANK.match(text, end).end(), needed, digest
                 reached = end
 
 
+def _beyond_chance(copies: DataFrame) -> DataFrame:
+    """The spans of the later copies that adjoin another, or whose unit has the `needed` number."""
+    span = ["row_key", "start", "end"]
+    in_order = Window.partitionBy("row_key").orderBy("start", "end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    follows = F.max("reach").over(earlier) >= F.col("start")
+    precedes = F.lead("start").over(in_order) <= F.col("reach")
+    is_short = F.col("needed") > 1
+    marked = materialize(
+        copies.select(*span, "reach", "needed", F.when(is_short, F.col("digest")).alias("digest"))
+        .repartition("row_key")
+        .distinct()
+        .select(*span, "needed", "digest", (follows | precedes).alias("in_run"))
+    )
+    counted = with_group_totals(marked.where(is_short), ["digest"], span, copies=(F.sum, F.lit(1)))
+    proven = counted.where(F.col("in_run") | (F.col("copies") >= F.col("needed")))
+    return marked.where(~is_short).select(span).union(proven.select(span))
+
+
 def remove_repeated_units(
     documents: DataFrame, units: Sequence[Unit] = (LINES, CLAUSES), rank: Column | None = None
 ) -> DataFrame:
@@ -65,6 +102,10 @@ def remove_repeated_units(
     document's number `rank`, if given, then by id, both with nulls last, then by position. Spans
     are half-open byte offsets into the original text and include a unit's separator.
 
+    A later copy of a unit under `sure_chars` goes if all its later copies together have that many
+    characters, or if only white space parts it from a later copy of any unit. So boilerplate and
+    repeated lists go however short their lines are, while a rare short line amid new text stays.
+
     A null text counts as empty. Rows that agree in id and text are one document and get the same
     result. Only digests are grouped, each task reducing its own first, and a unit that stands in a
     third of all documents is split over the tasks. Texts are shuffled once, to meet their spans.
@@ -87,7 +128,10 @@ def remove_repeated_units(
         row_key(),
         F.col("text").cast("binary"),
     )
-    schema = "rank double, doc_id bigint, row_key binary, start bigint, end bigint, digest binary"
+    schema = (
+        "rank double, doc_id bigint, row_key binary, "
+        "start bigint, end bigint, reach bigint, needed bigint, digest binary"
+    )
     occurrences = map_texts(ranked, find_units, schema, BATCH_BYTES)
     place = F.struct(F.isnull("rank").alias("has_no_rank"), "rank", *by_smallest_id(), "start")
     repeated = materialize(
@@ -97,6 +141,7 @@ def remove_repeated_units(
     )
     salting = split_large_groups(repeated, "digest")
     copies = lookup(occurrences, repeated, "digest", ["row_key", "start"], "inner", salting)
-    return cut_spans(keyed(documents), copies.where(place != F.col("first"))).select(
+    spans = _beyond_chance(copies.where(place != F.col("first")))
+    return cut_spans(keyed(documents), spans).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed"
     )

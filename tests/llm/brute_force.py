@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 
 def _cut(data: bytes, is_removed: list[bool]) -> tuple[list[tuple[int, int]], bytes]:
@@ -33,18 +33,35 @@ def without_repeated_strings(texts: list[str | None], length: int) -> list[tuple
 
 
 def without_repeated_lines(texts: list[str | None]) -> list[tuple[list, bytes]]:
-    """For each text in turn, what goes and stays if lines from 20 and clauses from 40 on count."""
+    """For each text in turn, what goes and stays if all lines and clauses from 40 on count.
+
+    A repeated line stays only if its later copies total under 20 characters and no repeat adjoins.
+    """
+
+    def folded(text: str) -> str:
+        return " ".join(text.lower().split())
+
+    counts = Counter(folded(line) for text in texts for line in (text or "").split("\n"))
     seen, results = set(), []
     for text in texts:
-        is_removed = []
+        clauses, is_repeat, is_sure = [], [], []
         for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
-            whole = " ".join(line.lower().split())
-            line_goes = whole in seen
-            for clause in re.split(r"(?<=[.!?,;:]\s)", line, flags=re.ASCII):
-                part = " ".join(clause.lower().split())
-                is_removed += [line_goes or len(part) >= 40 and part in seen] * len(clause.encode())
+            whole = folded(line)
+            line_repeats = whole in seen
+            pieces = re.split(r"(?<=[.!?,;:]\s)", line, flags=re.ASCII)
+            for clause in pieces if len(whole) >= 40 else [line]:
+                part = folded(clause)
+                clauses.append(clause)
+                is_repeat.append(line_repeats or len(part) >= 40 and part in seen)
+                is_sure.append(len(whole) * max(counts[whole] - 1, 1) >= 20)
                 seen.update([part] if len(part) >= 40 else [])
-            seen.update([whole] if len(whole) >= 20 else [])
+            seen.update([whole] if whole else [])
+        for one, other in pairwise(n for n, clause in enumerate(clauses) if clause.strip()):
+            if is_repeat[one] and is_repeat[other]:
+                is_sure[one] = is_sure[other] = True
+        is_removed = []
+        for clause, repeats, sure in zip(clauses, is_repeat, is_sure):
+            is_removed += [repeats and sure] * len(clause.encode())
         results.append(_cut((text or "").encode(), is_removed))
     return results
 

@@ -88,6 +88,28 @@ def test_a_quotation_inside_a_line_goes_but_its_short_clauses_stay(spark):
     assert [text for _, text, _ in found] == [rows[0][1], "Second: IN SHORT, Other end"]
 
 
+def _texts_left(spark, rows: list[tuple]) -> list[str]:
+    return [row.text for row in sorted(remove_repeated_units(documents_of(spark, rows)).collect())]
+
+
+def test_a_frequent_short_line_stays_only_once(spark):
+    rows = [(n, f"{prose(n, 12)}\nTop\n{prose(-n, 12)}") for n in range(1, 31)]
+    expected = [rows[0][1], *(text.replace("Top\n", "") for _, text in rows[1:]), "again\n"]
+    assert _texts_left(spark, [*rows, (31, "again\n" * 180)]) == expected
+
+
+@pytest.mark.parametrize("gap", ["", "\n \r\n"])
+def test_a_passage_of_short_lines_goes_on_its_first_repeat(spark, gap):
+    passage = "".join(f"item {n}\n{gap}" for n in range(30))
+    rows = [(1, f"First\n{passage}End"), (2, f"Second\n{passage}Other end")]
+    assert _texts_left(spark, rows) == [rows[0][1], f"Second\n{gap * 30}Other end"]
+
+
+def test_a_rare_short_line_amid_new_text_stays_however_often_its_row_recurs(spark):
+    rows = [(n, f"{prose(n, 12)}\nYes.\n{prose(-n, 12)}") for n in [1, 2] + [3] * 10]
+    assert _texts_left(spark, rows) == [text for _, text in rows]
+
+
 def test_odd_rows_lose_lines_in_a_defined_way(spark):
     line, other = prose(1, 10) + "\n", prose(2, 100_000)
     rows = [(1, None), (2, ""), (None, line), (3, line), (3, line), (4, line * 20_000), (4, other)]
