@@ -8,6 +8,7 @@ lost, since some group of g pieces must have fewer than g edits, and one of its
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -35,6 +36,18 @@ BATCH_BYTES = 2**20
 
 _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32()})
 _USE = np.dtype([(name, np.int64) for name in ("piece", "item", "group", "end", "end_in_group")])
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between their words.
+_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+_INSIDE_WORD = re.compile(rf"(?<=[^\W_{_UNSPACED}])[^\W_{_UNSPACED}]")
+
+
+def _stands_as_words(item: str, text: str, start: int, end: int) -> bool:
+    """Whether the item stands between `start` and `end` without splitting a word of the text."""
+    while (at := text.find(item, start, end)) >= 0:
+        if not (_INSIDE_WORD.match(text, at) or _INSIDE_WORD.match(text, at + len(item))):
+            return True
+        start = at + 1
+    return False
 
 
 def _even_cuts(length: int, parts: int) -> list[int]:
@@ -52,13 +65,20 @@ def _position_bits(patterns: Sequence[str]) -> np.ndarray:
 
 
 class ItemIndex:
-    """The pieces of some items, given as (id, folded text), and the groups that they form."""
+    """The pieces of some items, given as (id, folded text), and the groups that they form.
+
+    An item under `exact_below` characters is a single piece, which must stand as whole words.
+    """
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float):
+    def __init__(
+        self, items: Sequence[tuple[int | None, str]], error_rate: float, exact_below: int = 0
+    ):
         self.ids, self.texts = zip(*items)
         self.lengths = np.array([len(text) for text in self.texts])
         rate = Fraction(str(error_rate))
         self.budgets = np.array([int(len(text) * rate) for text in self.texts])
+        self.is_short = self.lengths < exact_below
+        self.budgets[self.is_short] = 0
 
         pieces: dict[str, int] = {}
         uses, groups, group_budgets = [], [], []
@@ -88,7 +108,12 @@ class ItemIndex:
         folded = [fold(text) for text in texts.to_pylist()]
         found: list[dict[int, int]] = [{} for _ in folded]
         for row, item, start, end in self._regions(folded):
-            distance = best_distance(self.texts[item], folded[row][max(start, 0) : end])
+            start = max(start, 0)
+            if self.is_short[item]:
+                if _stands_as_words(self.texts[item], folded[row], start, end):
+                    found[row][item] = 0
+                continue
+            distance = best_distance(self.texts[item], folded[row][start:end])
             if distance <= found[row].get(item, self.budgets[item]):
                 found[row][item] = distance
         matches = [[(self.ids[item], distance) for item, distance in row.items()] for row in found]
@@ -133,13 +158,11 @@ class ItemIndex:
         return reduce(np.minimum, distances) <= budgets
 
 
-def _blocks(
-    benchmark: DataFrame, min_chars: int, block_chars: int
-) -> Iterator[list[tuple[int | None, str]]]:
-    """The usable items, fetched a partition at a time, in lists of about `block_chars`."""
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+    """The non-blank items, fetched a partition at a time, in lists of about `block_chars`."""
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", valid_text()).toLocalIterator():
-        if (folded := fold(text)) and len(folded) >= min_chars:
+        if folded := fold(text):
             block.append((item_id, folded))
             size += len(folded)
         if size >= block_chars:
@@ -153,15 +176,17 @@ def find_benchmark_items(
     documents: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.1,
-    min_chars: int = 30,
+    exact_below: int = 30,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
     """A row of `doc_id`, `row_key`, `item_id` and `distance` for each item that a document holds.
 
     Texts compare in lower case with single spaces. A document holds an item of `benchmark`
     (`item_id`, `text`) if a part of it is within `error_rate` times the item's length in edits.
-    Null texts match nothing, nor do items under `min_chars`, which would match by chance. Null and
-    repeated ids pass through, and every row of either table gives matches of its own.
+    With edits, an item under `exact_below` characters would match by chance, so it must stand
+    unchanged and on word boundaries. That holds even for an item of one common word. Null and
+    blank texts match nothing. Null and repeated ids pass through, and every row of either table
+    gives matches of its own.
 
     Documents are never shuffled. They are scanned once per `block_chars` of benchmark text, which
     bounds what is sent to the executors.
@@ -171,8 +196,9 @@ def find_benchmark_items(
     rows = keyed(documents)
     columns = "doc_id bigint, row_key binary, item_id bigint, distance int"
     found = [empty(rows.sparkSession, columns)]
-    for items in _blocks(benchmark, min_chars, block_chars):
+    for items in _blocks(benchmark, block_chars):
         kind = "array<struct<item_id: bigint, distance: int>>"
-        matches = map_column(valid_text(), ItemIndex(items, error_rate).search, kind, BATCH_BYTES)
+        index = ItemIndex(items, error_rate, exact_below)
+        matches = map_column(valid_text(), index.search, kind, BATCH_BYTES)
         found.append(materialize(rows.select("doc_id", "row_key", F.inline(matches))))
     return stack(found)

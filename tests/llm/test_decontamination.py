@@ -59,6 +59,19 @@ def test_odd_rows_on_both_sides(spark, block_chars):
     rows += [(4, f"{prose('long', 200_000, 'bb')} {c[:50]}Q{c[51:]}"), (5, prose("clean", 500))]
     found = find_benchmark_items(documents_of(spark, rows), benchmark, block_chars=block_chars)
     assert rows_of(found, "doc_id", "item_id", "distance") == [
-        *[(3, None, 0), (3, None, 0), (4, 3, 1)],
+        *[(3, 6, 0), (3, 6, 0), (3, 6, 0), (3, None, 0), (3, None, 0)],
+        *[(4, 3, 1), (4, 6, 0), (5, 6, 0)],
         *[(None, 1, 0), (None, 1, 0)],
     ]
+
+
+def test_short_items_match_unchanged_and_on_word_boundaries(spark):
+    # The questions and the documents that quote them are made up for the test.
+    items = [(1, "Who built the bridge of Zor?"), (2, "na na"), (3, "谁建了这座桥"), (4, " \n")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = [(1, 'Asked: "WHO built the\n bridge of Zor?"'), (2, "Who built the bridge of Zur?")]
+    rows += [(3, "banana na na"), (4, "banana na, na nap"), (5, "na n"), (6, "a"), (7, "na na")]
+    rows += [(8, "请问谁建了这座桥呢")]
+    found = find_benchmark_items(documents_of(spark, rows).coalesce(1), benchmark)
+    expected = [(1, 1, 0), (3, 2, 0), (7, 2, 0), (8, 3, 0)]
+    assert rows_of(found, "doc_id", "item_id", "distance") == expected
