@@ -23,14 +23,16 @@ HASH_BITS = 22
 PASSAGE_CHARS = 1_000
 # Damped counts are added up as whole multiples of this.
 COUNT_UNIT = 2**-10
+# N-grams that share a weight differ by less than this in the log of one plus their evidence.
+BAND_WIDTH = 2**-5
 
 TRAINING_STEPS = 800
 ROWS_PER_STEP = 2_000
 WEIGHT_DECAY = 0.1
 
 
-def ngram_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The text number, hash and damped count of all distinct n-grams, or of the `wanted` hashes.
+def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The text number, hash and damped count of all distinct n-grams.
 
     N-grams lie within one word in lower case, which has a space on either side.
     """
@@ -43,7 +45,7 @@ def ngram_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
         rolled *= ODD_MULTIPLIER
         if size >= SHORTEST_NGRAM:
             hashes = (rolled >> 64 - HASH_BITS).view(np.int64)
-            at = np.flatnonzero(in_word if wanted is None else in_word & wanted.take(hashes))
+            at = np.flatnonzero(in_word)
             found.append(owners(np.searchsorted(at, offsets)) << HASH_BITS | hashes[at])
         in_word &= is_letter[size - 1 :]
     pairs, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -60,56 +62,63 @@ def add_class_counts(totals: np.ndarray, batch: pa.RecordBatch) -> None:
 
 @dataclass(frozen=True)
 class Features:
-    """The ascending `hashes` of the n-grams in use, their log-count `ratios` and G statistics."""
+    """The feature `numbers` and log-count `ratios` of all n-gram hashes.
 
-    hashes: np.ndarray
+    Each feature adds up `sizes` n-grams, whose mean G statistic is its `evidence`.
+    """
+
+    numbers: np.ndarray
     ratios: np.ndarray
     evidence: np.ndarray
-    is_used: np.ndarray
+    sizes: np.ndarray
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text number, feature number and scaled value of every feature that is not zero."""
-        text, hashes, counts = ngram_counts(texts, self.is_used)
-        feature = np.searchsorted(self.hashes, hashes)
-        return text, feature, counts * self.ratios[feature]
+        """The text number, feature number and scaled value of every distinct n-gram."""
+        text, hashes, counts = ngram_counts(texts)
+        return text, self.numbers.take(hashes), counts * self.ratios.take(hashes)
 
     def as_lists(self, texts: pa.Array) -> pa.Array:
         text, feature, value = self.of(texts)
-        columns = [feature.astype(np.int32), value.astype(np.float32)]
+        pairs, pair = np.unique(text * len(self.evidence) + feature, return_inverse=True)
+        text, feature = np.divmod(pairs, len(self.evidence))
+        columns = [feature.astype(np.int32), np.bincount(pair, value).astype(np.float32)]
         cells = pa.StructArray.from_arrays(columns, ["feature", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), cells)
 
 
-def choose_features(totals: np.ndarray, limit: int) -> Features:
-    """The `limit` n-grams most surely commoner in toxic texts; none if a class is empty."""
-    share = (totals[1].sum() + 1) / (totals.sum() + 2)
+def build_features(totals: np.ndarray, own_weights: int) -> Features:
+    """Features for all n-grams seen in either class. If a class is empty, every ratio is zero.
 
-    def most_telling(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        clean, toxic = totals[:, hashes] * COUNT_UNIT
-        ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
-        evidence = sum(
-            count * np.log(np.maximum(count, COUNT_UNIT) / (expected * (clean + toxic)))
-            for count, expected in ((toxic, share), (clean, 1 - share))
-        )
-        telling = np.flatnonzero((ratios > 0) & (evidence > 0))
-        best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:limit]])
-        return hashes[best], ratios[best], evidence[best]
-
-    # Choosing among the winners of small heats needs little memory and gives the same n-grams.
-    heats = np.array_split(np.flatnonzero((totals[1] > 0) & totals[0].any()), 32)
-    hashes, ratios, evidence = most_telling(np.concatenate([most_telling(h)[0] for h in heats]))
-    is_used = np.zeros(2**HASH_BITS, bool)
-    is_used[hashes] = True
-    return Features(hashes, ratios, evidence, is_used)
+    The `own_weights` most telling n-grams are a feature each. The others are added up in bands of
+    one sign and like evidence, each still scaled by its own log-count ratio.
+    """
+    share = (totals[1].sum() + 1) / (totals.sum() + 2)
+    hashes = np.flatnonzero(totals.any(axis=0) & totals.any(axis=1).all())
+    clean, toxic = totals[:, hashes] * COUNT_UNIT
+    ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
+    evidence = sum(
+        count * np.log(np.maximum(count, COUNT_UNIT) / (expected * (clean + toxic)))
+        for count, expected in ((toxic, share), (clean, 1 - share))
+    )
+    bands = 2 * (np.log1p(evidence) / BAND_WIDTH).astype(np.int32) + (ratios > 0)
+    most_telling = np.argsort(-evidence, kind="stable")[:own_weights]
+    bands[most_telling] = -1 - np.arange(len(most_telling))
+    feature = np.searchsorted(np.unique(bands), bands)
+    sizes = np.maximum(np.bincount(feature, minlength=1), 1)
+    numbers = np.zeros(2**HASH_BITS, np.min_scalar_type(len(sizes)))
+    all_ratios = np.zeros(2**HASH_BITS, np.float32)
+    numbers[hashes], all_ratios[hashes] = feature, ratios
+    return Features(numbers, all_ratios, np.bincount(feature, evidence, 1) / sizes, sizes)
 
 
 def fit_weights(
-    rows: pa.ListArray, labels: np.ndarray, evidence: np.ndarray
+    rows: pa.ListArray, labels: np.ndarray, evidence: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of a logistic regression on rows of `Features.as_lists`.
 
     A weight is held back the less, the more evidence its feature has. Otherwise the many n-grams
-    that chance put into a few toxic texts would together outweigh the true signs.
+    that chance put into a few toxic texts would together outweigh the true signs. A shared weight
+    decays once for each of its `sizes` n-grams.
     """
     if not len(labels):
         return np.zeros(len(evidence)), 0.0
@@ -124,7 +133,7 @@ def fit_weights(
         logits = np.bincount(text, value * (weights * freedom)[feature], high - low) + bias
         error = (sigmoid(logits) - labels[low:high]) / (high - low)
         slope = np.bincount(feature, value * error[text], len(weights)) * freedom
-        return [slope + WEIGHT_DECAY * weights / len(labels), error.sum()]
+        return [slope + WEIGHT_DECAY * sizes * weights / len(labels), error.sum()]
 
     log_odds = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
     start = [np.zeros(len(evidence)), np.array([log_odds])]
@@ -152,17 +161,18 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 30_000,
-    max_features: int = 2_048,
+    own_weights: int = 2_048,
 ) -> ToxicityModel:
     """Learn from a `labelled_sample` of at most `max_training_rows`; `labels` is (doc_id, label).
 
-    Spark counts the n-grams of each class. Only the values of the `max_features` most telling ones
-    are collected to fit the weights. Without any usable label, every text scores 0.5.
+    Spark counts the n-grams of each class, and all of them enter the score. Those beyond the
+    `own_weights` most telling share their weights in bands, which keeps the rows small that are
+    collected to fit them. Without any usable label, every text scores 0.5.
     """
     sample = labelled_sample(documents, labels, max_training_rows)
     shape = (2, 2**HASH_BITS)
-    features = choose_features(sum_over_texts(sample, add_class_counts, shape), max_features)
+    features = build_features(sum_over_texts(sample, add_class_counts, shape), own_weights)
     cells = map_column("text", features.as_lists, "array<struct<feature: int, value: float>>")
     rows = sample.select("draw", "label", cells.alias("cells")).toArrow().sort_by("draw")
     examples, marks = rows["cells"].combine_chunks(), rows["label"].to_numpy()
-    return ToxicityModel(features, *fit_weights(examples, marks, features.evidence))
+    return ToxicityModel(features, *fit_weights(examples, marks, features.evidence, features.sizes))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +125,29 @@ def test_ngrams_stay_within_words_and_texts():
         assert sorted(values[text == number]) == pytest.approx(expected)
 
 
+def test_the_rarer_of_many_hundred_insults_are_learnt_too(spark):
+    # The insults are random letters, made up for the test.
+    insults = ["".join(Random(n).choices(ascii_lowercase, k=8)) for n in range(600)]
+    used = insults[:200] * 8 + insults[200:] * 4
+    texts = [f"{prose(n, 20)} {word}" for n, word in enumerate(used + [""] * len(used))]
+    labels = spark.createDataFrame([(n, int(n < len(used))) for n in range(len(texts))], LABELS)
+    model = toxicity.train_toxicity_model(documents_of(spark, list(enumerate(texts))), labels)
+
+    def flagged(words: list[str]) -> int:
+        unseen = [f"{prose(-n, 20)} {word}" for n, word in enumerate(words, 1)]
+        return (model.score_batch(pa.array(unseen)).to_numpy() >= 0.7).sum()
+
+    assert (flagged(insults[200:]), flagged([""] * 400)) == (400, 0)
+
+
+def test_a_word_of_clean_texts_only_lowers_the_score(spark):
+    texts = [(n, prose(n, 20) + ["", " xoxoxo"][n % 2]) for n in range(200)]
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n, _ in texts], LABELS)
+    model = toxicity.train_toxicity_model(documents_of(spark, texts), labels)
+    friendly, unknown = model.score_batch(pa.array(["xoxoxo", "quququ"])).to_pylist()
+    assert friendly < unknown / 2
+
+
 def test_languages_are_told_apart_even_a_rare_one(spark, vocabulary):
     known = [(n, prose(n, 40, "aa" if n % 3 else "bb"), "aa" if n % 3 else "bb") for n in range(90)]
     known += [(90, prose(90, 80, "cc"), "cc")]
