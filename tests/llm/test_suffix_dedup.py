@@ -90,6 +90,20 @@ def test_a_passage_in_most_documents_is_spread_over_the_buckets(spark):
     assert len(packets) >= 28
 
 
+def test_a_common_passage_leaves_its_buckets_in_few_rows(spark, monkeypatch):
+    stored, materialize = [], suffix_dedup.materialize
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(suffix_dedup, "materialize", watched)
+    passage = prose("shared", 100)[:395]
+    rows = [(n, f"{prose(n, 80)} {passage} {prose(-n - 1, 3)}") for n in range(400)]
+    _assert_exact(spark, rows, 400, bucket_bytes=30_000)
+    assert stored[-1].count() < 25 * len(rows)
+
+
 def test_periodic_text_needs_few_records():
     batch = pa.record_batch({"row_key": [bytes(16)], "text": ["again " * 50_000]})
     assert sum(map(len, Anchoring(400).records(batch))) <= 3
