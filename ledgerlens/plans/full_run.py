@@ -18,7 +18,7 @@ from ledgerlens.plans import kpis, rules
 from ledgerlens.plans.summaries import LOGIN_HABITS, SummarisedTables
 from ledgerlens.plans.views import VIEWS
 from ledgerlens.schema import ACTIVITY_TABLES, IMPORT_FILES, STORED_TABLES, TXN_FEED
-from ledgerlens.session import concurrently, new_folder
+from ledgerlens.session import concurrently, materialize, new_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.periods import Period, tables_within
 from ledgerlens.sources.tables import (
@@ -125,29 +125,33 @@ def period_reports(
     periods = [period] if period else _months_with_events(spark, source)
     if not periods:
         return empty(spark, _PERIOD_TOTALS)
-    needed = ("customers", "accounts", "merchants", "txns", "logins", "transfers")
+    # Joined by shuffle: a broadcast would collect a table anew for every report of every period.
+    masters = snapshot(spark, source, ("customers", "accounts", "merchants"))
+    masters = {name: rows.hint("merge") for name, rows in masters.items()}
 
     def summarise(period: Period) -> tuple[str, SummarisedTables]:
-        within = tables_within(spark, source, period, needed)
+        within = masters | tables_within(spark, source, period, ("txns", "logins", "transfers"))
         return f"{period.first}_{period.last}", SummarisedTables(spark, within, limits=limits)
 
-    def write(task: tuple[str, Report]) -> tuple[str, DataFrame]:
+    def write(task: tuple[str, Report]) -> DataFrame:
         dates, report = task
         table = OutputTable(spark, f"{output}/{dates}/{report.__name__}")
         written = table.replace(_run(report, spark, tables[dates])).read()
         measure = rules.measure_of if report in rules.RULES else kpis.measure_of
-        return f"{dates}_{report.__name__}", written.select(measure(report, written))
+        return written.select(measure(report, written))
+
+    def totals(dates: str) -> DataFrame:
+        """A job per period, since every task sends back metrics for all the scans in its job."""
+        results = {report.__name__: measures[dates, report] for report in _PERIOD_REPORTS}
+        first, last = (F.lit(day).cast("date") for day in dates.split("_"))
+        counted = tally(results, "report", F.sum("measure").alias("measure_total"))
+        ends = first.alias("period_start"), last.alias("period_end")
+        return materialize(counted.select(*ends, "*"))
 
     tables = dict(concurrently(spark, summarise, periods))
-    measures = dict(concurrently(spark, write, product(tables, _PERIOD_REPORTS)))
-    first, last, report = (F.split("result", "_", 3)[part] for part in range(3))
-    return tally(measures, "result", F.sum("measure").alias("measure_total")).select(
-        first.cast("date").alias("period_start"),
-        last.cast("date").alias("period_end"),
-        report.alias("report"),
-        "row_count",
-        "measure_total",
-    )
+    tasks = list(product(tables, _PERIOD_REPORTS))
+    measures = dict(zip(tasks, concurrently(spark, write, tasks)))
+    return stack(concurrently(spark, totals, tables))
 
 
 def refresh_activity_tables(

@@ -48,6 +48,26 @@ def test_every_month_is_written_and_a_rerun_replaces_only_its_own(spark, bank, o
     assert february and sorted(Path(output, "2024-02-01_2024-02-29").rglob("*")) == february
 
 
+def test_a_backfill_broadcasts_no_table_and_totals_each_month_alone(
+    spark, bank, output, monkeypatch, capsys
+):
+    write = OutputTable._write
+
+    def explained(table, rows, *others):
+        rows.explain()
+        return write(table, rows, *others)
+
+    monkeypatch.setattr(OutputTable, "_write", explained)
+    txns = [{"txn_timestamp": time, "merchant_id": 1} for time in EDGES[:2]]
+    source = bank(customers=[{}], accounts=[{}], merchants=[{}], txns=txns)
+    totals = period_reports(spark, source, output)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    totals.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert rows_of(totals) == stated_by_sql(source)
+
+
 @pytest.mark.parametrize("is_dated", [False, True])
 def test_a_period_holds_its_whole_days_and_reads_no_other_date(spark, bank, output, is_dated):
     source = bank(txns=[{"txn_timestamp": time} for time in EDGES])
