@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ingest.constraints import passing, refused
 from ledgerlens.operators.frames import stack
-from ledgerlens.operators.joins import narrowed, unknown_to
+from ledgerlens.operators.joins import narrowed, sift, unknown_to
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import StoredTable
 
@@ -95,7 +95,9 @@ class UpsertJournal(Journal):
             return merged.withColumn("action", F.lit("unchanged"))
         changes = stack(applied).where(F.col("action").isNotNull())
         actions = changes.groupBy(f"row.{key}").agg(F.min("action").alias("action"))
-        return merged.join(actions, key, "left").fillna({"action": "unchanged"})
+        candidates, others = sift(merged, actions, [key])
+        marked = candidates.join(actions, key, "left").unionByName(others, allowMissingColumns=True)
+        return marked.fillna({"action": "unchanged"})
 
     def _decide(self, parsed: DataFrame, combined: Column) -> DataFrame:
         spec, stored = self.table.spec, F.col("stored")
@@ -106,7 +108,8 @@ class UpsertJournal(Journal):
         known = delivered = versions(parsed)
         if self.entries.exists():
             known = known.union(narrowed(versions(self.entries.read()), delivered, spec.key))
-        held = narrowed(self.table.rows(), delivered, spec.key)
+        candidates, _ = sift(self.table.rows(), delivered, [spec.key])
+        held = narrowed(candidates, delivered, spec.key)
         newest = (
             known.groupBy(spec.key)
             .agg(F.max(F.struct(*self.position)).alias("newest"))

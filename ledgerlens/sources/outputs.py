@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.functions.clock import day_number, day_of
 from ledgerlens.operators.frames import empty
+from ledgerlens.operators.joins import sift
 from ledgerlens.sources import folders
 
 EVENT_DATE = "event_date"
@@ -206,7 +207,10 @@ class KeyedTable(OutputTable):
             return
 
         def revised(stored: DataFrame) -> DataFrame:
-            return added.unionByName(stored.join(removed.select(self.key), self.key, "left_anti"))
+            keys = removed.select(self.key)
+            candidates, others = sift(stored, keys, self.key)
+            kept = candidates.join(keys, self.key, "left_anti")
+            return added.unionByName(kept).unionByName(others)
 
         if self.time:
             dates = [day for (day,) in removed.select(day_of(self.time)).distinct().collect()]

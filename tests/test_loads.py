@@ -9,6 +9,7 @@ import pytest
 from ledgerlens.ingest import feed, files
 from ledgerlens.ingest.journal import quarantine
 from ledgerlens.ingest.storage import create_tables
+from ledgerlens.operators import joins
 from ledgerlens.plans.alerts import raise_alerts
 from ledgerlens.plans.full_run import refresh_activity_tables, run_all_reports
 from ledgerlens.plans.kpis import kpi_top_spenders, publish_kpis
@@ -251,6 +252,29 @@ def test_a_stale_message_does_not_undo_a_reversal(spark, bank, output):
     assert spark.read.parquet(*folders).columns == TXNS.columns
 
 
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_a_large_delivery_sifts_the_stored_rows_before_any_shuffle(
+    spark, bank, output, large_dimensions, monkeypatch, capsys, words
+):
+    write = OutputTable._write
+
+    def explained(table, rows, *others):
+        rows.explain()
+        return write(table, rows, *others)
+
+    monkeypatch.setattr(OutputTable, "_write", explained)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    messages = [{"transaction_id": n, "amount": str(10 + n % 2)} for n in range(170, 220)]
+    source = bank(accounts=[{}], txns=[{}] * 200, txn_feed=messages)
+    merged = feed.merge_txn_feed(spark, source, output)
+    merged.explain()
+    plans = capsys.readouterr().out.splitlines()
+    steps = [line for line in plans if "- Project" not in line and "- Filter" not in line]
+    readers = [above for above, line in zip(steps, steps[1:]) if "event_date#" in line]
+    assert len(readers) >= 3 and all("BroadcastHashJoin" in line for line in readers)
+    assert assert_matches_sql(merged, sql_of("merge_txn_feed"), source) == 219
+
+
 def test_a_correction_writes_only_its_old_and_its_new_date(spark, bank, output):
     txns = [{"txn_timestamp": at(86_400 * (n // 2))} for n in range(10)]
     moved = [{"transaction_id": 3, "txn_timestamp": "2024-03-05 00:00:00"}]
