@@ -16,6 +16,7 @@ from ledgerlens.operators.frames import stack
 from ledgerlens.operators.joins import lookup, narrowed, plan_saltings
 from ledgerlens.operators.ordered import number_rows
 from ledgerlens.schema import TableSpec
+from ledgerlens.session import materialize
 
 
 def passing(parsed: DataFrame) -> DataFrame:
@@ -43,8 +44,10 @@ def refuse_orphans(
         return lookup(linked, known, key, position, "left_anti", salting[key]).select(*position)
 
     orphans = stack(without_parent(key.name, parents[key.parent]) for key in spec.foreign_keys)
+    # Once stored, their size is known, and a few orphans do not make Spark shuffle all wide rows.
+    orphans = materialize(orphans.distinct())
     return (
-        parsed.join(orphans.distinct().withColumn("fault", F.lit("orphan")), list(position), "left")
+        parsed.join(orphans.withColumn("fault", F.lit("orphan")), list(position), "left")
         .withColumn("verdict", F.coalesce("verdict", "fault"))
         .drop("fault")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.ingest.constraints import refuse_duplicates, refuse_orphans
@@ -18,7 +18,10 @@ from ledgerlens.sources.tables import Source, StoredTable, read_table, snapshot
 def _validate(feed: DataFrame, source: Source) -> DataFrame:
     """Each message once, parsed and checked against the parent tables in `source`."""
     parents = snapshot(feed.sparkSession, source, (key.parent for key in TXNS.foreign_keys))
-    parsed = materialize(parse_messages(feed.dropDuplicates(["feed_id"])))
+    # Cheaper than `dropDuplicates`, which would put every column through two aggregations.
+    copy = F.row_number().over(Window.partitionBy("feed_id").orderBy("feed_id"))
+    messages = feed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    parsed = materialize(parse_messages(messages))
     return materialize(refuse_orphans(parsed, TXNS, ["feed_id"], parents))
 
 

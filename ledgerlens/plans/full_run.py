@@ -18,7 +18,7 @@ from ledgerlens.plans import kpis, rules
 from ledgerlens.plans.summaries import LOGIN_HABITS, SummarisedTables
 from ledgerlens.plans.views import VIEWS
 from ledgerlens.schema import ACTIVITY_TABLES, IMPORT_FILES, STORED_TABLES, TXN_FEED
-from ledgerlens.session import concurrently, materialize, new_folder
+from ledgerlens.session import concurrently, hashed_joins, materialize, new_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.periods import Period, tables_within
 from ledgerlens.sources.tables import (
@@ -74,7 +74,8 @@ def run_all_reports(
     given, loaded = snapshot(spark, source, inputs), f"{output}/load"
     # The loads validate against the tables as given, so they can run side by side.
     loads = (load_txn_feed, load_master_files, load_activity)
-    concurrently(spark, lambda load: load(spark, given, loaded), loads)
+    with hashed_joins(spark):
+        concurrently(spark, lambda load: load(spark, given, loaded), loads)
 
     label, manifest = _state_label(spark, loaded, limits), OutputTable(spark, f"{output}/manifest")
     if manifest.label() == label:
@@ -89,7 +90,8 @@ def run_all_reports(
             table.replace(_run(reports[name], spark, tables), label)
         return table.read()
 
-    written = dict(zip(reports, concurrently(spark, write, reports)))
+    with hashed_joins(spark):
+        written = dict(zip(reports, concurrently(spark, write, reports)))
     written |= {f"load/{name}": rows for name, rows in tables.items()}
     counts = tally({name: rows.select() for name, rows in written.items()}, "path").select(
         F.substring_index("path", "/", 1).alias("stage"),

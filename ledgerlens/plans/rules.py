@@ -198,8 +198,7 @@ def rule_card_many_cities(
     """Cards used at merchants registered in more than `card_cities` cities."""
     txns = VISITS.read(spark, source)
     cities = read_table(spark, source, "merchants").select("merchant_id", "city")
-    visits = txns.select("card_id", "merchant_id").distinct()
-    placed = lookup(visits, cities, "merchant_id", ["card_id"], "inner", plan_on=txns)
+    placed = lookup(txns, cities, "merchant_id", ["card_id", "first_txn"], "inner")
     return _many_values(placed, "card_id", "city", "different_cities", limits.card_cities)
 
 
@@ -209,8 +208,7 @@ def rule_merchant_exposure(
     """Merchants used by more than `merchant_customers` customers, all at risk in one breach."""
     txns = VISITS.read(spark, source)
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
-    visits = txns.select("account_id", "merchant_id").distinct()
-    owned = lookup(visits, owners, "account_id", ["merchant_id"], "inner", plan_on=txns)
+    owned = lookup(txns, owners, "account_id", ["merchant_id", "first_txn"], "inner")
     limit = limits.merchant_customers
     return _many_values(owned, "merchant_id", "customer_id", "unique_customers", limit)
 
