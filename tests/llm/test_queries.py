@@ -11,7 +11,7 @@ import pytest
 from ledgerlens.llm import queries, queries_sql
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import read_rows, write_corpus
+from tests.llm.corpora import prose, read_rows, write_corpus
 
 COLUMNS = {
     queries.sentencepiece_tokens: "token_ids array<int>, n_tokens bigint, round_trip boolean",
@@ -46,6 +46,7 @@ def test_suffix_array_dedup_agrees_with_counting_every_window(spark, sample_corp
     ids, texts = zip(*read_rows(sample_corpus, "documents", "doc_id", "text"))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (spans, kept.decode(errors="replace"))
         for doc_id, size, (spans, kept) in zip(
             ids, (len(t.encode()) for t in texts), brute_force.without_repeated_strings(texts, 400)
         )
@@ -54,6 +55,23 @@ def test_suffix_array_dedup_agrees_with_counting_every_window(spark, sample_corp
     assert any(0 < removed < size for _, size, removed, *_ in expected)
 
 
+def test_suffix_array_dedup_shows_what_was_cut_and_what_is_left(spark, tmp_path):
+    passage, clean = prose("shared", 100)[:400], prose("clean", 100)
+    # Made up for the test: "é" and "è" share their first byte, so that cut splits a character.
+    texts = [f"a{passage}b", f"cd{passage}é", f"{passage}è!", passage, clean, None]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    found = sorted(queries.suffix_array_dedup(spark, folder).collect())
+    assert [(list(map(tuple, row.removed)), row.text) for row in found] == [
+        ([(1, 401)], "ab"),
+        ([(2, 403)], "cd\ufffd"),
+        ([(0, 401)], "\ufffd!"),
+        ([(0, 400)], ""),
+        ([], clean),
+        ([], ""),
+    ]
+    assert found[1].kept_sha256 == hashlib.sha256(b"cd\xa9").hexdigest()
+
+
 def test_line_dedup_agrees_with_one_pass_in_order(spark, sample_corpus):
     ids, texts = zip(*read_rows(sample_corpus, "documents", "doc_id", "text"))
     found = sorted(queries.line_dedup(spark, sample_corpus).collect())
