@@ -15,7 +15,7 @@ from ledgerlens.ingest.feed import load_txn_feed
 from ledgerlens.ingest.files import load_master_files
 from ledgerlens.operators.frames import empty, stack, tally
 from ledgerlens.plans import kpis, rules
-from ledgerlens.plans.summaries import LOGIN_HABITS, SummarisedTables
+from ledgerlens.plans.summaries import BY_MERCHANT, LOGIN_HABITS, SUMMARIES, SummarisedTables
 from ledgerlens.plans.views import VIEWS
 from ledgerlens.schema import ACTIVITY_TABLES, IMPORT_FILES, STORED_TABLES, TXN_FEED
 from ledgerlens.session import concurrently, hashed_joins, materialize, new_folder
@@ -33,6 +33,8 @@ from ledgerlens.thresholds import DEFAULTS, Thresholds
 Report = Callable[..., DataFrame]
 
 _STAGES = {"views": VIEWS, "kpis": kpis.KPIS, "rules": rules.RULES}
+# The merchants' subtotals have a single reader, a step that is stored itself.
+_SUMMARIES = tuple(summary for summary in SUMMARIES if summary is not BY_MERCHANT)
 _UNDATED_REPORTS = (
     *(kpis.kpi_avg_balance_by_type, kpis.kpi_branch_balance, kpis.kpi_multi_card_customers),
     *(rules.rule_risky_merchants, rules.rule_many_alerts, rules.rule_shared_card),
@@ -81,7 +83,8 @@ def run_all_reports(
     if manifest.label() == label:
         return manifest.read()
     stored = snapshot(spark, loaded, (spec.name for spec in STORED_TABLES))
-    tables = SummarisedTables(spark, stored, limits=limits)
+    with hashed_joins(spark):
+        tables = SummarisedTables(spark, stored, _SUMMARIES, limits, kpis.SHARED_STEPS)
     reports = {f"{stage}/{one.__name__}": one for stage, group in _STAGES.items() for one in group}
 
     def write(name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerlens.plans.summaries import (
     BY_MERCHANT,
     LOGIN_HABITS,
     SummarisedTables,
+    shared,
 )
 from ledgerlens.session import concurrently, new_folder
 from ledgerlens.sources.outputs import OutputTable
@@ -37,6 +38,7 @@ def _by_day(spark: SparkSession, source: Source) -> DataFrame:
     return _subtotals(BY_DAY.read(spark, source), "txn_date")
 
 
+@shared
 def _by_account(spark: SparkSession, source: Source, only_type: str | None = None) -> DataFrame:
     txns = BY_ACCOUNT.read(spark, source)
     owners = read_table(spark, source, "accounts").select("account_id", "customer_id")
@@ -44,6 +46,7 @@ def _by_account(spark: SparkSession, source: Source, only_type: str | None = Non
     return _subtotals(chosen, "account_id").join(owners, "account_id")
 
 
+@shared
 def _by_customer(spark: SparkSession, source: Source, only_type: str | None = None) -> DataFrame:
     names = read_table(spark, source, "customers").select("customer_id", "first_name", "last_name")
     return (
@@ -54,11 +57,16 @@ def _by_customer(spark: SparkSession, source: Source, only_type: str | None = No
     )
 
 
+@shared
 def _by_merchant(spark: SparkSession, source: Source) -> DataFrame:
     shops = read_table(spark, source, "merchants").select("merchant_id", "merchant_name", "city")
     return _subtotals(BY_MERCHANT.read(spark, source), "merchant_id").join(shops, "merchant_id")
 
 
+# Joins that would run again for every KPI that needs them, and once more to plan each sort.
+SHARED_STEPS = ((_by_account, "debit"), (_by_account, "credit"), (_by_customer,), (_by_merchant,))
+
+
 def _count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.groupBy(key).agg(F.sum("events").alias(name))
 
@@ -288,8 +296,8 @@ def publish_kpis(spark: SparkSession, source: Source, output: str | None = None)
     """
     output = output or new_folder(spark, "kpis")
     needed = ("customers", "branches", "accounts", "cards", "merchants", "txns", "logins")
-    shared = (BY_DAY, BY_ACCOUNT, BY_MERCHANT)
-    tables = SummarisedTables(spark, snapshot(spark, source, needed), shared)
+    summaries = (BY_DAY, BY_ACCOUNT, BY_MERCHANT)
+    tables = SummarisedTables(spark, snapshot(spark, source, needed), summaries)
 
     def publish(kpi: Callable[..., DataFrame]) -> DataFrame:
         written = OutputTable(spark, f"{output}/{kpi.__name__}").replace(kpi(spark, tables)).read()

@@ -102,8 +102,8 @@ def rule_failed_transactions(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts with more than `failed_txns` failed transactions, as when a card is being tested."""
-    failed = BY_ACCOUNT.read(spark, source).where(signals.has_status("failed"))
-    return _many_events(failed, "account_id", "failed_txns", limits.failed_txns)
+    failed = BY_ACCOUNT.read(spark, source).where(F.col("failed") > 0)
+    return _above(failed, "account_id", F.sum("failed"), "failed_txns", limits.failed_txns)
 
 
 def rule_high_outflow(
@@ -119,8 +119,8 @@ def rule_structuring(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Accounts with more than `small_txns` transactions below `small_amount`."""
-    small = BY_ACCOUNT.read(spark, source, limits).where("is_small")
-    return _many_events(small, "account_id", "txn_count", limits.small_txns)
+    small = BY_ACCOUNT.read(spark, source, limits).where(F.col("small") > 0)
+    return _above(small, "account_id", F.sum("small"), "txn_count", limits.small_txns)
 
 
 def rule_many_countries(

@@ -2,13 +2,15 @@
 
 A report adds up subtotals. Run alone, it gets one subtotal per event, which costs nothing and lets
 its filters and columns reach the scan. A job with many reports stores the summaries first, and the
-same reports then read those instead.
+same reports then read those instead. The same goes for the `shared` steps that reports take next,
+such as joining totals to their owners.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,15 @@ _DERIVED = {
     "txn_date": lambda limits: day_of("txn_timestamp"),
     "first_txn": lambda limits: F.col("txn_timestamp"),
     "last_txn": lambda limits: F.col("txn_timestamp"),
-    "is_small": signals.is_small,
+    "failed": lambda limits: signals.has_status("failed").cast("int"),
+    "small": lambda limits: signals.is_small(limits).cast("int"),
+}
+_MERGED_BY = {
+    **dict.fromkeys(("events", "failed", "small"), F.sum),
+    "amount": total,
+    "first_txn": F.min,
+    "last_txn": F.max,
 }
-_MERGED_BY = {"events": F.sum, "amount": total, "first_txn": F.min, "last_txn": F.max}
 
 
 @dataclass(frozen=True)
@@ -72,7 +80,7 @@ _TURNOVER = ("events", "amount")
 
 BY_DAY = Summary("txns", ("txn_date", "transaction_type", "channel", "status"), _TURNOVER)
 BY_ACCOUNT = Summary(
-    "txns", ("account_id", "transaction_type", "status", "merchant_country", "is_small"), _TURNOVER
+    "txns", ("account_id", "transaction_type", "merchant_country"), (*_TURNOVER, "failed", "small")
 )
 BY_MERCHANT = Summary("txns", ("merchant_id",), _TURNOVER)
 VISITS = Summary("txns", ("account_id", "card_id", "merchant_id"), ("first_txn", "last_txn"))
@@ -84,8 +92,23 @@ LOGIN_HABITS = Summary(
 SUMMARIES = (BY_DAY, BY_ACCOUNT, BY_MERCHANT, VISITS, CONSPICUOUS, LOGIN_HABITS)
 
 
+def shared(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let `step(spark, source, *arguments)` take its result from a source that has stored it."""
+
+    @wraps(step)
+    def read(spark: SparkSession, source: Source, *arguments: object) -> DataFrame:
+        if isinstance(source, SummarisedTables) and (read, *arguments) in source.summaries:
+            return source.summaries[(read, *arguments)]
+        return step(spark, source, *arguments)
+
+    return read
+
+
 class SummarisedTables(dict):
-    """Tables by name, as a source for reports, with some summaries computed once and stored."""
+    """Tables by name, as a source for reports, with some summaries computed once and stored.
+
+    Each of `steps` is a `shared` function followed by its arguments. Their results are stored too.
+    """
 
     def __init__(
         self,
@@ -93,9 +116,15 @@ class SummarisedTables(dict):
         tables: Mapping[str, DataFrame],
         summaries: Iterable[Summary] = SUMMARIES,
         limits: Thresholds = DEFAULTS,
+        steps: Iterable[tuple] = (),
     ):
         def store(summary: Summary) -> tuple[Summary, DataFrame]:
             return summary, materialize(summary.condense(tables[summary.table], limits))
 
+        def take(step: tuple) -> tuple[tuple, DataFrame]:
+            function, *arguments = step
+            return step, materialize(function(spark, self, *arguments))
+
         super().__init__(tables)
         self.limits, self.summaries = limits, dict(concurrently(spark, store, summaries))
+        self.summaries.update(concurrently(spark, take, steps))

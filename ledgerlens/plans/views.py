@@ -98,8 +98,10 @@ def view_top_alerts(spark: SparkSession, source: Source, count: int = 30) -> Dat
     txns = read_table(spark, source, "txns")
     txns = _as_struct(txns, "txn", "transaction_id", "amount", "transaction_type")
     owners = _as_struct(read_table(spark, source, "accounts"), "owner", "account_id", "customer_id")
+    # The next lookup reads these few rows twice, which must not mean two scans of the transactions.
+    with_txns = checkpoint(enrich_few(alerts, txns, "transaction_id"))
     return (
-        enrich_few(enrich_few(alerts, txns, "transaction_id"), owners, "account_id")
+        enrich_few(with_txns, owners, "account_id")
         .select(*alert_columns, "txn.*", "owner.*")
         .orderBy(*worst_first)
         .limit(count)

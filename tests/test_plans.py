@@ -10,7 +10,7 @@ from ledgerlens.catalog import JOBS
 from ledgerlens.ingest.constraints import refuse_duplicates, refuse_orphans
 from ledgerlens.ingest.parsing import parse_messages
 from ledgerlens.plans import kpis, networks, rules, sweep, timed_rules, views
-from ledgerlens.plans.summaries import LOGIN_HABITS, SUMMARIES, VISITS, SummarisedTables
+from ledgerlens.plans.summaries import BY_ACCOUNT, LOGIN_HABITS, SUMMARIES, VISITS, SummarisedTables
 from ledgerlens.schema import STORED_TABLES, TXNS
 from ledgerlens.session import hashed_joins, materialize
 from ledgerlens.sources.tables import read_table, snapshot
@@ -87,6 +87,32 @@ def test_reports_that_run_together_share_their_scans(spark, sample_bank, plan_of
     assert scans(plan_of(other_limit, tables), "txns") == 1
 
 
+def test_kpis_that_run_together_share_their_joins(spark, sample_bank, plan_of):
+    tables = snapshot(spark, sample_bank, (spec.name for spec in STORED_TABLES))
+    tables = SummarisedTables(spark, tables, [BY_ACCOUNT], steps=kpis.SHARED_STEPS)
+    for kpi in (
+        *(kpis.kpi_customer_avg_amount, kpis.kpi_customer_txn_count),
+        *(kpis.kpi_account_credits, kpis.kpi_account_debits),
+        *(kpis.kpi_merchant_revenue, kpis.kpi_city_revenue, kpis.kpi_top_merchants),
+    ):
+        assert "Join" not in plan_of(kpi, tables)
+    assert scans(plan_of(kpis.kpi_top_spenders, tables), "accounts") == 0
+
+
+def test_status_and_size_add_no_rows_to_the_account_summary(spark, bank):
+    txns = read_table(spark, bank(txns=[{}, {"status": "failed"}, {"amount": 900}]), "txns")
+    assert BY_ACCOUNT.condense(txns, Thresholds()).count() == 1
+
+
+def test_rules_on_counted_transactions_filter_in_the_scan(plan_of):
+    assert "EqualTo(status,failed)" in plan_of(rules.rule_failed_transactions)
+    assert "LessThan(amount,500.00)" in plan_of(rules.rule_structuring)
+
+
+def test_top_alerts_do_not_scan_the_transactions_again_to_find_owners(plan_of):
+    assert scans(plan_of(views.view_top_alerts), "txns") == 0
+
+
 def test_the_sweep_reads_little_beyond_its_two_summaries(spark, sample_bank, plan_of):
     tables = snapshot(spark, sample_bank, (spec.name for spec in STORED_TABLES))
     tables = SummarisedTables(spark, tables, (VISITS, LOGIN_HABITS))
