period_reports: summarise all months in one pass

Symptom: A backfill read the whole event and master tables again for every month.
Evidence: Six months took 43 scans of the transactions and 42 of the accounts.
Fix: Compute the summaries, joined totals and the reports on raw events once, with the month as a key. They are stored in a folder per month, and each month's reports read only their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1996 -> 2020 s, shuffle 4.54 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 4.47 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 153 -> 268 MB; at 6 GB of input CPU 7867 -> 5281 s, shuffle 26.87 -> 22.93 GB, spill 0.00 -> 0.00 GB, read 83.08 -> 27.51 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 252 -> 638 MB; with hot keys, at 1 GB of input CPU 2812 -> 1416 s, shuffle 4.27 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 13.52 -> 4.37 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 152 -> 268 MB.

@@ -15,10 +15,17 @@ from ledgerlens.ingest.feed import load_txn_feed
 from ledgerlens.ingest.files import load_master_files
 from ledgerlens.operators.frames import empty, stack, tally
 from ledgerlens.plans import kpis, rules
-from ledgerlens.plans.summaries import BY_MERCHANT, LOGIN_HABITS, SUMMARIES, SummarisedTables
+from ledgerlens.plans.summaries import (
+    BY_MERCHANT,
+    LOGIN_HABITS,
+    SUMMARIES,
+    MonthlyTables,
+    SummarisedTables,
+    shared,
+)
 from ledgerlens.plans.views import VIEWS
 from ledgerlens.schema import ACTIVITY_TABLES, IMPORT_FILES, STORED_TABLES, TXN_FEED
-from ledgerlens.session import concurrently, hashed_joins, materialize, new_folder
+from ledgerlens.session import concurrently, hashed_joins, materialize, new_folder, smaller_scans
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.periods import Period, tables_within
 from ledgerlens.sources.tables import (
@@ -40,6 +47,8 @@ _UNDATED_REPORTS = (
     *(rules.rule_risky_merchants, rules.rule_many_alerts, rules.rule_shared_card),
 )
 _PERIOD_REPORTS = [report for report in kpis.KPIS + rules.RULES if report not in _UNDATED_REPORTS]
+# These would scan a table for each month, and can measure all months at once instead.
+_MONTHLY_RULES = (rules.rule_high_velocity, rules.rule_many_transfers, rules.rule_high_outflow)
 _ACTIVITY_REPORTS = (
     *(kpis.kpi_branch_balance, kpis.kpi_customer_login_count),
     *(rules.rule_many_transfers, *rules.LOGIN_RULES),
@@ -54,6 +63,11 @@ def _run(report: Report, spark: SparkSession, tables: SummarisedTables) -> DataF
     return report(spark, tables, tables.limits) if report in rules.RULES else report(spark, tables)
 
 
+@shared
+def _result(spark: SparkSession, tables: SummarisedTables, report: Report) -> DataFrame:
+    return _run(report, spark, tables)
+
+
 def _state_label(spark: SparkSession, folder: str, limits: Thresholds) -> str:
     """A name for all that the reports depend on. It changes with any new load or limit."""
     writes = [next(StoredTable(spark, folder, spec).writes()).number for spec in STORED_TABLES]
@@ -124,7 +138,8 @@ def period_reports(
     """Run the 39 KPIs and rules about events for one `period`, or else for every calendar month.
 
     Each result replaces the earlier one in `<output>/<first date>_<last date>/<report>`, and other
-    periods stay. Returns control totals: each result's rows and the sum of its measure.
+    periods stay. All months share their scans of the events. Returns control totals: each result's
+    rows and the sum of its measure.
     """
     output = output or new_folder(spark, "periods")
     periods = [period] if period else _months_with_events(spark, source)
@@ -134,14 +149,22 @@ def period_reports(
     masters = snapshot(spark, source, ("customers", "accounts", "merchants"))
     masters = {name: rows.hint("merge") for name, rows in masters.items()}
 
-    def summarise(period: Period) -> tuple[str, SummarisedTables]:
-        within = masters | tables_within(spark, source, period, ("txns", "logins", "transfers"))
-        return f"{period.first}_{period.last}", SummarisedTables(spark, within, limits=limits)
+    def within(period: Period) -> dict[str, DataFrame]:
+        return masters | tables_within(spark, source, period, ("txns", "logins", "transfers"))
+
+    def summarise() -> list[SummarisedTables]:
+        if period:
+            return [SummarisedTables(spark, within(period), _SUMMARIES, limits, kpis.SHARED_STEPS)]
+        steps = [*kpis.MONTHLY_STEPS, *((_result, rule) for rule in _MONTHLY_RULES)]
+        # A scanning task keeps the rows of all months, so it gets a smaller share of the files.
+        with smaller_scans(spark, len(periods)):
+            months = MonthlyTables(spark, within(Period()), _SUMMARIES, limits, steps)
+        return [months.of_month(spark, within(month), month.first) for month in periods]
 
     def write(task: tuple[str, Report]) -> DataFrame:
         dates, report = task
         table = OutputTable(spark, f"{output}/{dates}/{report.__name__}")
-        written = table.replace(_run(report, spark, tables[dates])).read()
+        written = table.replace(_result(spark, tables[dates], report)).read()
         measure = rules.measure_of if report in rules.RULES else kpis.measure_of
         return written.select(measure(report, written))
 
@@ -153,7 +176,7 @@ def period_reports(
         ends = first.alias("period_start"), last.alias("period_end")
         return materialize(counted.select(*ends, "*"))
 
-    tables = dict(concurrently(spark, summarise, periods))
+    tables = {f"{one.first}_{one.last}": held for one, held in zip(periods, summarise())}
     tasks = list(product(tables, _PERIOD_REPORTS))
     measures = dict(zip(tasks, concurrently(spark, write, tasks)))
     return stack(concurrently(spark, totals, tables))

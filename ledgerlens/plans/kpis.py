@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import month_label, month_of
@@ -22,18 +22,23 @@ from ledgerlens.plans.summaries import (
     BY_MERCHANT,
     LOGIN_HABITS,
     SummarisedTables,
+    month_key,
     shared,
+    with_month,
 )
 from ledgerlens.session import concurrently, new_folder
 from ledgerlens.sources.outputs import OutputTable
 from ledgerlens.sources.tables import Source, read_table, snapshot
 
+TOP_TRANSACTIONS = 10
+
 
 def _subtotals(rows: DataFrame, *keys: Column | str) -> DataFrame:
     sums = F.sum("events").alias("txn_count"), total("amount").alias("amount")
-    return rows.groupBy(*keys).agg(*sums)
+    return rows.groupBy(*keys, *month_key(rows)).agg(*sums)
 
 
+@shared
 def _by_day(spark: SparkSession, source: Source) -> DataFrame:
     return _subtotals(BY_DAY.read(spark, source), "txn_date")
 
@@ -49,9 +54,9 @@ def _by_account(spark: SparkSession, source: Source, only_type: str | None = Non
 @shared
 def _by_customer(spark: SparkSession, source: Source, only_type: str | None = None) -> DataFrame:
     names = read_table(spark, source, "customers").select("customer_id", "first_name", "last_name")
+    accounts = _by_account(spark, source, only_type)
     return (
-        _by_account(spark, source, only_type)
-        .groupBy("customer_id")
+        accounts.groupBy("customer_id", *month_key(accounts))
         .agg(F.sum("txn_count").alias("txn_count"), total("amount").alias("amount"))
         .join(names, "customer_id")
     )
@@ -63,8 +68,25 @@ def _by_merchant(spark: SparkSession, source: Source) -> DataFrame:
     return _subtotals(BY_MERCHANT.read(spark, source), "merchant_id").join(shops, "merchant_id")
 
 
+@shared
+def _largest(spark: SparkSession, source: Source, count: int) -> DataFrame:
+    """The transactions among which the `count` largest are, of each month if months stay apart."""
+    txns = read_table(spark, source, "txns").select("transaction_id", "amount", "txn_timestamp")
+    txns = with_month(txns, "txn_timestamp", source)
+    if not (month := month_key(txns)):
+        return txns
+    place = F.row_number().over(Window.partitionBy(month).orderBy(_largest_first()))
+    return txns.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _largest_first() -> list[Column]:
+    return [F.desc("amount"), F.asc("transaction_id")]
+
+
 # Joins that would run again for every KPI that needs them, and once more to plan each sort.
 SHARED_STEPS = ((_by_account, "debit"), (_by_account, "credit"), (_by_customer,), (_by_merchant,))
+# What is worth computing for all months at once.
+MONTHLY_STEPS = (*SHARED_STEPS, (_by_day,), (_largest, TOP_TRANSACTIONS))
 
 
 def _count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -121,14 +143,11 @@ def kpi_total_debits(spark: SparkSession, source: Source) -> DataFrame:
     return debits.agg(total("amount").alias("total_revenue"))
 
 
-def kpi_top_transactions(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def kpi_top_transactions(
+    spark: SparkSession, source: Source, count: int = TOP_TRANSACTIONS
+) -> DataFrame:
     """The largest transactions; ties go to the lower id."""
-    return (
-        read_table(spark, source, "txns")
-        .select("transaction_id", "amount", "txn_timestamp")
-        .orderBy(F.desc("amount"), "transaction_id")
-        .limit(count)
-    )
+    return _largest(spark, source, count).orderBy(_largest_first()).limit(count)
 
 
 def kpi_customer_avg_amount(spark: SparkSession, source: Source) -> DataFrame:

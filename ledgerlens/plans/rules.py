@@ -17,7 +17,14 @@ from ledgerlens.functions import signals
 from ledgerlens.functions.clock import minute_of, seconds_between
 from ledgerlens.functions.money import MEASURE, mean, total
 from ledgerlens.operators.joins import lookup
-from ledgerlens.plans.summaries import BY_ACCOUNT, CONSPICUOUS, LOGIN_HABITS, VISITS
+from ledgerlens.plans.summaries import (
+    BY_ACCOUNT,
+    CONSPICUOUS,
+    LOGIN_HABITS,
+    VISITS,
+    month_key,
+    with_month,
+)
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
@@ -25,7 +32,8 @@ from ledgerlens.thresholds import DEFAULTS, Thresholds
 def _above(
     rows: DataFrame, subject: str, measure: Column, name: str, limit: int | Decimal
 ) -> DataFrame:
-    return rows.groupBy(subject).agg(measure.alias(name)).where(F.col(name) > limit)
+    measured = rows.groupBy(subject, *month_key(rows)).agg(measure.alias(name))
+    return measured.where(F.col(name) > limit)
 
 
 def _many_events(summary: DataFrame, subject: str, name: str, limit: int) -> DataFrame:
@@ -84,7 +92,7 @@ def burst_measures() -> list[Column]:
 def minute_bursts(txns: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """One row per account and calendar minute with more than `velocity` transactions."""
     return (
-        txns.groupBy("account_id", minute_of("txn_timestamp").alias("minute"))
+        txns.groupBy("account_id", minute_of("txn_timestamp").alias("minute"), *month_key(txns))
         .agg(*burst_measures())
         .where(F.col("txn_count") > limits.velocity)
         .drop("minute")
@@ -95,7 +103,8 @@ def rule_high_velocity(
     spark: SparkSession, source: Source, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Bursts of more than `velocity` transactions on an account within one calendar minute."""
-    return minute_bursts(read_table(spark, source, "txns"), limits)
+    txns = read_table(spark, source, "txns")
+    return minute_bursts(with_month(txns, "txn_timestamp", source), limits)
 
 
 def rule_failed_transactions(
@@ -160,6 +169,7 @@ def rule_many_transfers(
 ) -> DataFrame:
     """Accounts, of this bank or another, that send more than `transfers` transfers."""
     transfers = read_table(spark, source, "transfers")
+    transfers = with_month(transfers, "transfer_timestamp", source)
     return _above(transfers, "from_account", F.count("*"), "transfer_count", limits.transfers)
 
 

@@ -10,18 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import signals
-from ledgerlens.functions.clock import day_of
+from ledgerlens.functions.clock import day_of, month_of
 from ledgerlens.functions.money import total
-from ledgerlens.session import concurrently, materialize
+from ledgerlens.schema import TABLES
+from ledgerlens.session import concurrently, materialize, materialize_by
 from ledgerlens.sources.tables import Source, read_table
 from ledgerlens.thresholds import DEFAULTS, Thresholds
 
+_MONTH = "event_month"
+
 # Summary columns that an event does not have under that name.
 _DERIVED = {
     "events": lambda limits: F.lit(1),
@@ -39,6 +43,17 @@ _MERGED_BY = {
 }
 
 
+def with_month(events: DataFrame, time: str, source: Source) -> DataFrame:
+    """Add the month of `time` to `events` if `source` keeps months apart."""
+    is_monthly = isinstance(source, MonthlyTables)
+    return events.withColumn(_MONTH, month_of(time)) if is_monthly else events
+
+
+def month_key(rows: DataFrame) -> list[str]:
+    """The column by which any grouping of `rows` must keep months apart, if they have it."""
+    return [_MONTH] if _MONTH in rows.columns else []
+
+
 @dataclass(frozen=True)
 class Summary:
     """The `measures` of a `table` for each combination of `keys`; `events` counts its rows."""
@@ -54,14 +69,19 @@ class Summary:
         if isinstance(source, SummarisedTables) and limits in (None, source.limits):
             if self in source.summaries:
                 return source.summaries[self]
-        return self._per_event(read_table(spark, source, self.table), limits or DEFAULTS)
+        events = with_month(read_table(spark, source, self.table), self.time, source)
+        return self._per_event(events, limits or DEFAULTS)
+
+    @property
+    def time(self) -> str:
+        return TABLES[self.table].event_time
 
     def condense(self, events: DataFrame, limits: Thresholds) -> DataFrame:
         merged = (_MERGED_BY[name](name).alias(name) for name in self.measures)
-        return self._per_event(events, limits).groupBy(*self.keys).agg(*merged)
+        return self._per_event(events, limits).groupBy(*self.keys, *month_key(events)).agg(*merged)
 
     def _per_event(self, events: DataFrame, limits: Thresholds) -> DataFrame:
-        names = self.keys + self.measures
+        names = (*self.keys, *self.measures, *month_key(events))
         return events.select(*(_DERIVED[n](limits).alias(n) if n in _DERIVED else n for n in names))
 
 
@@ -119,12 +139,36 @@ class SummarisedTables(dict):
         steps: Iterable[tuple] = (),
     ):
         def store(summary: Summary) -> tuple[Summary, DataFrame]:
-            return summary, materialize(summary.condense(tables[summary.table], limits))
+            events = with_month(tables[summary.table], summary.time, self)
+            return summary, self._store(summary.condense(events, limits))
 
         def take(step: tuple) -> tuple[tuple, DataFrame]:
             function, *arguments = step
-            return step, materialize(function(spark, self, *arguments))
+            return step, self._store(function(spark, self, *arguments))
 
         super().__init__(tables)
         self.limits, self.summaries = limits, dict(concurrently(spark, store, summaries))
         self.summaries.update(concurrently(spark, take, steps))
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
+
+class MonthlyTables(SummarisedTables):
+    """Summaries and steps that are computed for all calendar months at once and stored by month.
+
+    Every step must group by `month_key`. The source for a month's reports is `of_month`.
+    """
+
+    def of_month(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame], first: date
+    ) -> SummarisedTables:
+        """The `tables` of the month that begins on `first`, with its part of all that is stored."""
+        month = SummarisedTables(spark, tables, (), self.limits)
+        is_own = F.col(_MONTH) == F.lit(str(first)).cast("date")
+        for key, rows in self.summaries.items():
+            month.summaries[key] = rows.where(is_own).drop(_MONTH)
+        return month
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return materialize_by(rows, _MONTH)

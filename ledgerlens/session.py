@@ -16,6 +16,7 @@ CONCURRENT_JOBS = 8
 ROWS_PER_TASK = 100_000
 
 _HASHED_PARTITION_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -95,6 +96,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, in a folder per value of `column`, so that each can be read alone."""
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, fill in those of `defaults` that the session leaves open."""
@@ -116,6 +124,13 @@ def hashed_joins(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def smaller_scans(spark: SparkSession, factor: int) -> Iterator[None]:
+    """Within a block, spread a large scan over `factor` times as many tasks as a shuffle."""
+    with default_settings(spark, {_MIN_SCAN_TASKS: str(factor * parallelism(spark))}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them several times."""

@@ -1,11 +1,18 @@
 """Reports that share stored results, against the same reports run alone, on untidy tables."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ledgerlens.catalog import JOBS
 from ledgerlens.plans import kpis, rules, views
+from ledgerlens.plans.full_run import period_reports
 from ledgerlens.plans.summaries import SummarisedTables
 from ledgerlens.schema import TABLES
 from ledgerlens.session import concurrently
+from ledgerlens.sources.outputs import OutputTable
+from ledgerlens.sources.periods import Period, tables_within
 from ledgerlens.sources.tables import snapshot
 from ledgerlens.thresholds import Thresholds
 from tests.banks import at, records
@@ -50,6 +57,34 @@ def test_stored_steps_change_no_report(spark, untidy_bank):
             assert rows_of(rule(spark, source, LOW_LIMITS)) == [(1, count), (None, 1)]
 
 
+def test_a_backfill_writes_what_each_month_gives_alone(spark, untidy_bank, output):
+    totals = period_reports(spark, untidy_bank, output, limits=LOW_LIMITS).collect()
+
+    def compare(total) -> None:
+        month = Period(total.period_start, total.period_end)
+        limits = [LOW_LIMITS] if total.report.startswith("rule_") else []
+        alone = JOBS[total.report](spark, sources[month], *limits)
+        written = OutputTable(spark, f"{output}/{month.first}_{month.last}/{total.report}").read()
+        assert (written.dtypes, rows_of(written)) == (alone.dtypes, rows_of(alone)), total
+
+    months = [Period(date(2024, n, 1), date(2024, n, last)) for n, last in ((3, 31), (4, 30))]
+    sources = {month: tables_within(spark, untidy_bank, month, TABLES) for month in months}
+    assert len(totals) == 2 * 39
+    concurrently(spark, compare, totals)
+
+
+def test_more_months_need_no_more_scans_of_the_events(spark, untidy_bank, monkeypatch):
+    write, read = DataFrameWriter.parquet, []
+
+    def noted(writer, *arguments):
+        read.extend(file.rpartition("/")[2] for file in writer._df.inputFiles())
+        return write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    period_reports(spark, untidy_bank)
+    assert [read.count(f"{name}.parquet") for name in ("txns", "logins", "transfers")] == [7, 1, 1]
+
+
 def test_top_alerts_keep_null_and_repeated_ids(spark, untidy_bank):
     top = views.view_top_alerts(spark, untidy_bank)
     found = rows_of(top, "alert_id", "transaction_id", "customer_id")
