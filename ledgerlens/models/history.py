txn_history_features: build both timelines from narrow stored rows

Symptom: Nearly every step went back to the transactions or to a wide copy of the result.
Evidence: The transactions were scanned 8 times, and the stored account history 4 times just to add the merchant's fraud count.
Fix: Work out the merchant's history first, on the rows that have a merchant. One scan of that result gives both the reads and the steps of the account's timeline, whose totals go straight to the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1436 -> 829 s, shuffle 4.80 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.71 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5067 -> 3020 s, shuffle 28.81 -> 25.87 GB, spill 0.19 -> 0.18 GB, read 24.29 -> 16.20 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1741 -> 1354 s, shuffle 5.61 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.77 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -6,6 +6,8 @@ key's timeline, and a transaction reads the running totals just before its own i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ledgerlens.functions.money import or_zero
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import running
 from ledgerlens.operators.timeline import number_runs, slot_spans
-from ledgerlens.session import materialize, new_folder
+from ledgerlens.session import materialize, new_folder, smaller_scans
 from ledgerlens.sources.outputs import KeyedTable
 from ledgerlens.sources.tables import Source, read_table
 
@@ -23,18 +25,23 @@ SPANS = {"24h": 24 * 3_600, "30d": 720 * 3_600}
 # Within one instant, transactions read before any step is taken.
 _READ, _STEP = 0, 1
 _ORDER = ("at", "turn", "id")
+_ACCOUNT_TOTALS = (
+    *(f"{measure}_{name}" for name in SPANS for measure in ("count", "amount")),
+    *("merchants_30d", "last_seen"),
+)
+# On its account's timeline a transaction has a read, three steps and up to two for its merchant.
+_ROWS_PER_TXN = 5
 
 
-def _place(at: Column | str, turn: int, row_id: str) -> list[Column]:
+def _place(at: Column | str, turn: Column | int, row_id: str) -> list[Column]:
     at = F.col(at) if isinstance(at, str) else at
     return [at.alias("at"), F.lit(turn).alias("turn"), F.col(row_id).alias("id")]
 
 
-def _custom(txns: DataFrame) -> DataFrame:
+def _custom(visits: DataFrame) -> DataFrame:
     """The runs of an account's visits to a merchant without a pause of over 30 days; 0 is first."""
-    pair = F.struct("account_id", "merchant_id")
-    visits = txns.dropna(subset="merchant_id").withColumn("pair", pair)
-    slots = slot_spans(visits, "pair", "txn_timestamp", SPANS["30d"])
+    paired = visits.withColumn("pair", F.struct("account_id", "merchant_id"))
+    slots = slot_spans(paired, "pair", "txn_timestamp", SPANS["30d"])
     return (
         number_runs(slots, "pair", SPANS["30d"])
         .groupBy("pair", "run")
@@ -44,16 +51,21 @@ def _custom(txns: DataFrame) -> DataFrame:
 
 
 def _account_steps(txns: DataFrame, custom: DataFrame) -> DataFrame:
-    """A transaction enters both spans and leaves each; a merchant counts throughout a run."""
-    delay = F.col("delay")
+    """A transaction reads, enters both spans and leaves each; a merchant counts throughout a run.
+
+    The read is the row without a delay, so one scan of the transactions gives all their rows.
+    """
+    delay, is_read = F.col("delay"), F.col("delay").isNull()
     changes = {}
     for name, span in SPANS.items():
         sign = F.when(delay == 0, 1).when(delay == span, -1)
         changes |= {f"count_{name}": sign, f"amount_{name}": F.col("amount") * sign}
-    moves = txns.withColumn("delay", F.explode(F.lit([0, *SPANS.values()]))).select(
+    delayed = F.col("at") + F.coalesce(delay, F.lit(0)) * seconds(1)
+    moves = txns.withColumn("delay", F.explode(F.lit([None, 0, *SPANS.values()]))).select(
         "account_id",
-        *_place(F.col("txn_timestamp") + delay * seconds(1), _STEP, "transaction_id"),
-        F.when(delay == 0, F.col("txn_timestamp")).alias("last_seen"),
+        *_place(delayed, F.when(is_read, _READ).otherwise(_STEP), "id"),
+        *(F.when(is_read, F.col(name)).alias(name) for name in ("new_merchant", "merchant_frauds")),
+        F.when(delay == 0, F.col("at")).alias("last_seen"),
         *(change.alias(name) for name, change in changes.items()),
     )
     forgotten = F.col("run_end") + seconds(SPANS["30d"])
@@ -64,41 +76,50 @@ def _account_steps(txns: DataFrame, custom: DataFrame) -> DataFrame:
     return moves.unionByName(merchants, allowMissingColumns=True)
 
 
-def _read_totals(reads: DataFrame, steps: DataFrame, key: str, size: int) -> DataFrame:
-    """Give `reads` the sums of their key's earlier steps, or for `last_seen` the latest."""
-    values = {name: F.col(name) for name in steps.columns if name not in (key, *_ORDER)}
+def _read_totals(timeline: DataFrame, key: str, totals: Iterable[str], size: int) -> DataFrame:
+    """The reads, with the sums of their key's earlier steps, or for `last_seen` the latest."""
+    values = {name: F.col(name) for name in totals}
 
     def aggregate(name: str) -> Column:
         return F.max(name) if name == "last_seen" else F.sum(name)
 
-    merged = reads.unionByName(steps, allowMissingColumns=True)
-    return running(merged, key, _ORDER, aggregate, values, size).where(F.col("turn") == _READ)
-
-
-def _account_history(txns: DataFrame, count: int) -> DataFrame:
-    custom = materialize(_custom(txns))
-    first_visits = custom.where(F.col("run") == 0).drop("run", "run_end")
-    visits = lookup(txns, first_visits, "account_id", ["transaction_id"], also_on=["merchant_id"])
-    reads = materialize(
-        visits.select(
-            "account_id",
-            "merchant_id",
-            *_place("txn_timestamp", _READ, "transaction_id"),
-            (F.col("txn_timestamp") == F.col("run_start")).alias("new_merchant"),
-        )
-    )
-    return _read_totals(reads, _account_steps(txns, custom), "account_id", size=5 * count)
+    return running(timeline, key, _ORDER, aggregate, values, size).where(F.col("turn") == _READ)
+
+
+def _reads(txns: DataFrame) -> DataFrame:
+    place = _place("txn_timestamp", _READ, "transaction_id")
+    return txns.select("account_id", "merchant_id", "amount", *place)
 
 
 def _with_merchant_frauds(reads: DataFrame, frauds: DataFrame, count: int) -> DataFrame:
     """A fraud counts against its merchant once it has both happened and been labelled."""
     known_at = F.greatest("txn_timestamp", "labeled_at")
-    steps = frauds.dropna(subset=["merchant_id", "labeled_at"]).select(
+    steps = frauds.dropna(subset="labeled_at").select(
         "merchant_id", *_place(known_at, _STEP, "transaction_id"), F.lit(1).alias("merchant_frauds")
     )
-    counted = _read_totals(reads.dropna(subset="merchant_id"), steps, "merchant_id", count)
-    elsewhere = reads.where(F.col("merchant_id").isNull())
-    return counted.fillna({"merchant_frauds": 0}).unionByName(elsewhere, allowMissingColumns=True)
+    timeline = reads.unionByName(steps, allowMissingColumns=True)
+    counted = _read_totals(timeline, "merchant_id", ["merchant_frauds"], count)
+    return counted.fillna({"merchant_frauds": 0})
+
+
+def _merchant_history(
+    visits: DataFrame, custom: DataFrame, labels: DataFrame, count: int
+) -> DataFrame:
+    """The reads of transactions at a merchant, with `merchant_frauds` and `new_merchant`."""
+    needed = ["transaction_id", "merchant_id", "txn_timestamp", "labeled_at"]
+    frauds = materialize(visits.join(labels, "transaction_id").select(needed))
+    reads = _with_merchant_frauds(_reads(visits), frauds, count)
+    firsts = custom.where(F.col("run") == 0).drop("run", "run_end")
+    return (
+        lookup(reads, firsts, "account_id", ["id"], also_on=["merchant_id"], plan_on=visits)
+        .withColumn("new_merchant", F.col("at") == F.col("run_start"))
+        .drop("run_start")
+    )
+
+
+def _account_history(reads: DataFrame, custom: DataFrame, count: int) -> DataFrame:
+    timeline = _account_steps(materialize(reads.drop("merchant_id", "turn")), custom)
+    return _read_totals(timeline, "account_id", _ACCOUNT_TOTALS, _ROWS_PER_TXN * count)
 
 
 def txn_history_features(
@@ -113,10 +134,15 @@ def txn_history_features(
     """
     txns = read_table(spark, source, "txns")
     labels = read_table(spark, source, "transaction_labels").where("is_fraud")
-    needed = ["transaction_id", "merchant_id", "txn_timestamp", "labeled_at"]
-    frauds = materialize(txns.join(labels, "transaction_id").select(needed))
-    count = txns.count()
-    history = _with_merchant_frauds(materialize(_account_history(txns, count)), frauds, count)
+    has_merchant = F.col("merchant_id").isNotNull()
+    needed = ["transaction_id", "account_id", "merchant_id", "amount", "txn_timestamp"]
+    visits = materialize(txns.where(has_merchant).select(needed))
+    custom, count = materialize(_custom(visits)), txns.count()
+    # Merchants come first, so that only narrow rows are stored on the way.
+    reads = _merchant_history(visits, custom, labels, count).unionByName(
+        _reads(txns.where(~has_merchant)), allowMissingColumns=True
+    )
+    history = _account_history(reads, custom, count)
 
     def number(name: str) -> Column:
         return F.coalesce(name, F.lit(0)).alias(name)
@@ -133,4 +159,7 @@ def txn_history_features(
     )
     path = f"{output or new_folder(spark, 'history')}/txn_history"
     table = KeyedTable(spark, path, features.schema.toDDL(), ["transaction_id"], "txn_timestamp")
-    return table.replace(features).rows().drop("txn_timestamp")
+    # A scanning task multiplies its narrow rows, so it gets a smaller share of them.
+    with smaller_scans(spark, _ROWS_PER_TXN):
+        table.replace(features)
+    return table.rows().drop("txn_timestamp")
