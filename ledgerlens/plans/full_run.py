@@ -6,10 +6,11 @@ import hashlib
 from collections.abc import Callable
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import month_of
+from ledgerlens.functions.literals import literal_array
 from ledgerlens.ingest.activity import load_activity
 from ledgerlens.ingest.feed import load_txn_feed
 from ledgerlens.ingest.files import load_master_files
@@ -100,17 +101,21 @@ def run_all_reports(
     with hashed_joins(spark):
         tables = SummarisedTables(spark, stored, _SUMMARIES, limits, kpis.SHARED_STEPS)
     reports = {f"{stage}/{one.__name__}": one for stage, group in _STAGES.items() for one in group}
+    outputs = {name: OutputTable(spark, f"{output}/{name}") for name in reports}
+    finished = {name: table.read() for name, table in outputs.items() if table.label() == label}
+    finished |= {f"load/{name}": rows for name, rows in tables.items()}
 
-    def write(name: str) -> DataFrame:
-        table = OutputTable(spark, f"{output}/{name}")
-        if table.label() != label:
-            table.replace(_run(reports[name], spark, tables), label)
-        return table.read()
+    def write(name: str) -> dict:
+        """Rows are counted on their way out, which spares opening every file again."""
+        rows, written = _run(reports[name], spark, tables), Observation()
+        outputs[name].replace(rows.observe(written, F.count("*").alias("row_count")), label)
+        return {"path": name, "row_count": written.get["row_count"]}
 
     with hashed_joins(spark):
-        written = dict(zip(reports, concurrently(spark, write, reports)))
-    written |= {f"load/{name}": rows for name, rows in tables.items()}
-    counts = tally({name: rows.select() for name, rows in written.items()}, "path").select(
+        entries = concurrently(spark, write, [name for name in reports if name not in finished])
+    new = F.inline(literal_array(entries, "struct<path: string, row_count: bigint>"))
+    counts = tally({name: rows.select() for name, rows in finished.items()}, "path")
+    counts = counts.unionByName(spark.range(1, numPartitions=1).select(new)).select(
         F.substring_index("path", "/", 1).alias("stage"),
         F.substring_index("path", "/", -1).alias("output_name"),
         "row_count",

@@ -354,6 +354,26 @@ def test_a_stopped_full_run_keeps_what_it_finished(spark, bank, output, stopping
     assert [counts[name] for name in ("logins", "transfers", "rule_many_logins")] == [21, 1, 1]
 
 
+def test_a_full_run_counts_its_reports_without_reading_them_back(spark, bank, output, monkeypatch):
+    read, stages = OutputTable.read, set()
+
+    def noted(table, *arguments):
+        stages.add(Path(table.path).relative_to(output).parts[0])
+        return read(table, *arguments)
+
+    repeated = [{"transaction_id": 1, "transaction_type": "refund"}] * 2
+    source = bank(**DELIVERY | {"txns": [*repeated, {"transaction_id": 9, "account_id": None}]})
+    with monkeypatch.context() as patch:
+        patch.setattr(OutputTable, "read", noted)
+        manifest = rows_of(run_all_reports(spark, source, output))
+    assert stages == {"load", "manifest"} and len(manifest) == 61
+    for stage, name, row_count in manifest:
+        if stage == "load":
+            assert read_table(spark, f"{output}/load", name).count() == row_count
+        else:
+            assert OutputTable(spark, f"{output}/{stage}/{name}").read().count() == row_count
+
+
 def test_a_full_run_writes_nothing_for_a_wrong_schema(spark, empty_bank, output):
     tables = snapshot(spark, empty_bank, set(TABLES) - {"cards"})
     tables["txns"] = tables["txns"].withColumn("amount", tables["txns"].amount.cast("double"))
